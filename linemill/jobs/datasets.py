@@ -5,21 +5,25 @@ from collections.abc import Iterable, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import NumericType, StructType
+from pyspark.sql.types import NumericType
 
+from linemill.functions.paths import is_hidden
 from linemill.operators.custom import with_bucket
 from linemill.operators.validation import fail_on_bad_lines, is_ok
 from linemill.plans.storage import TARGET_FILE_BYTES
 from linemill.plans.traffic import check_traffic
 from linemill.plans.urls import route_lines
 from linemill.scratch import checkpoint
-from linemill.sources.folders import make_folder, new_folder
+from linemill.sources.folders import new_folder
 from linemill.sources.sinks import QUARANTINE, Format, add_empty_buckets, write_partitioned, write_rows
 from linemill.sources.text import read_lines
+from linemill.sources.tree import list_files
 from linemill.sources.tsv import check_tsv
 from linemill.sources.versions import Versions
 
-QUARANTINE_SCHEMA = "file_path string, verdict string, line string"
+RAW_COLUMNS = ("file_path", "verdict", "line")
+RECORDS_PART = "quarantined=false"
+QUARANTINE_PART = "quarantined=true"
 
 
 def ingest_traffic(spark: SparkSession, landing: str, table: str, lenient: bool = True) -> None:
@@ -35,30 +39,33 @@ def ingest_tsv(spark: SparkSession, landing: str, table: str, schema: str, lenie
 def ingest(checked: DataFrame, table: str, lenient: bool) -> None:
     """Store checked lines as a full version of ``table``, which replaces what readers saw before.
 
-    One pass writes the good lines, typed, to ``part=records`` and the bad ones, raw, to ``part=quarantine``.
-    Unless ``lenient``, a bad line fails the load. Until a load is complete the table stays as it was.
+    One pass writes the good lines, typed, to ``quarantined=false`` and the bad ones, raw, to
+    ``quarantined=true``. Unless ``lenient``, a bad line fails the load. Until a load is complete the table
+    stays as it was, so a stopped load can be run again.
     """
     spark = checked.sparkSession
-    raw = StructType.fromDDL(QUARANTINE_SCHEMA).names
-    parts = (checked if lenient else fail_on_bad_lines(checked)).select(
-        *[F.when(~is_ok() if name in raw else is_ok(), F.col(name)).alias(name) for name in checked.columns],
-        F.when(is_ok(), "records").otherwise("quarantine").alias("part"),
+    rows = (checked if lenient else fail_on_bad_lines(checked)).select(
+        *[F.when(is_ok() != (name in RAW_COLUMNS), F.col(name)).alias(name) for name in checked.columns],
+        (~is_ok()).alias("quarantined"),
     )
     with Versions(spark, table).publish(full=True) as draft:
-        parts.write.partitionBy("part").parquet(draft)
-        for part in ("records", "quarantine"):
-            make_folder(spark, f"{draft}/part={part}")
+        rows.write.partitionBy("quarantined").parquet(draft)
+        # A part without rows still gets a file, from which readers take the schema.
+        for part in (RECORDS_PART, QUARANTINE_PART):
+            checked.where(F.lit(False)).write.mode("ignore").parquet(f"{draft}/{part}")
 
 
-def read_ingested(spark: SparkSession, table: str, schema: str) -> DataFrame:
-    """The records of a table's latest load."""
-    return spark.read.schema(schema).parquet(f"{Versions(spark, table).latest().path}/part=records")
+def read_table(spark: SparkSession, table: str) -> DataFrame:
+    """The records of an ingested table's latest load, or else the rows of a plain Parquet table."""
+    versions = Versions(spark, table).published()
+    if not versions:
+        return spark.read.parquet(table)
+    return spark.read.parquet(f"{versions[-1].path}/{RECORDS_PART}").drop(*RAW_COLUMNS)
 
 
 def read_quarantined(spark: SparkSession, table: str) -> DataFrame:
     """The lines that a table's latest load set aside."""
-    folder = f"{Versions(spark, table).latest().path}/part=quarantine"
-    return spark.read.schema(QUARANTINE_SCHEMA).parquet(folder)
+    return spark.read.parquet(f"{Versions(spark, table).latest().path}/{QUARANTINE_PART}").select(*RAW_COLUMNS)
 
 
 def export_tsv(rows: DataFrame, target: str) -> None:
@@ -85,6 +92,14 @@ def compact_text(spark: SparkSession, source: str, target: str, target_bytes: in
         write_rows(lines.repartition(max(1, math.ceil(n_bytes / target_bytes))), draft)
 
 
+def compact_parquet(spark: SparkSession, source: str, target: str, target_bytes: int = TARGET_FILE_BYTES) -> None:
+    """Rewrite a Parquet table of many files as files of about ``target_bytes``, judging by its listing."""
+    with new_folder(spark, target) as draft:
+        data_files = list_files(spark, source).where(~is_hidden("file_path"))
+        n_bytes = data_files.agg(F.sum("n_bytes")).first()[0] or 0
+        spark.read.parquet(source).repartition(max(1, math.ceil(n_bytes / target_bytes))).write.parquet(draft)
+
+
 def write_routed(
     lines: DataFrame, output: str, rules: Iterable[tuple[str, str]], default: str, column: str = "line"
 ) -> None:

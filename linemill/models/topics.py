@@ -16,6 +16,7 @@ from linemill.session import shuffle_partitions
 
 # Words beyond the vocabulary share this many features, so that every word counts in a model of fixed size.
 N_SHARED_FEATURES = 64
+MIN_WEIGHT = 0.01
 # The online optimizer learns from a batch of about this many files in each iteration.
 FILES_PER_ITERATION = 20_000
 
@@ -39,7 +40,7 @@ def learn_topics(
     n_topics: int = 8,
     n_words: int = 10,
     vocabulary_size: int = 4000,
-    iterations: int = 30,
+    iterations: int = 20,
     seed: int = 0,
 ) -> Topics:
     """Learn topics from ``(word, file_name, cnt)`` rows. Each file's shares add up to 1."""
@@ -74,15 +75,23 @@ def _vocabulary(counts: DataFrame, size: int) -> DataFrame:
 def _file_vectors(counts: DataFrame, vocabulary: DataFrame, n_known: int) -> DataFrame:
     """One vector per file, no longer than the features however large the file is.
 
-    Counts are damped by a logarithm. Otherwise the commonest words and the largest file decide every topic.
+    A feature weighs as much as its count exceeds what a file of that length would have by chance. On plain
+    counts the words that are common everywhere drown the topics.
     """
     shared_feature = n_known + F.pmod(F.hash("word"), F.lit(N_SHARED_FEATURES))
-    entries = F.sort_array(F.collect_list(F.struct("feature", "weight")))
-    return (
+    cells = checkpoint(
         lookup_join(counts, vocabulary, ["word"], "left")
         .groupBy("file_name", F.coalesce("feature", shared_feature).alias("feature"))
-        .agg(F.log2(1 + F.sum("cnt")).alias("weight"))
+        .agg(F.sum("cnt").alias("cnt"))
+    )
+    n_words = cells.agg(F.sum("cnt")).first()[0]
+    rates = checkpoint(cells.groupBy("feature").agg((F.sum("cnt") / n_words).alias("rate")))
+    by_chance = F.col("rate") * F.sum("cnt").over(Window.partitionBy("file_name"))
+    entries = F.sort_array(F.collect_list(F.struct("feature", "weight")))
+    return (
+        lookup_join(cells, rates, ["feature"])
         .repartition(shuffle_partitions(counts.sparkSession), "file_name")
+        .withColumn("weight", F.greatest(F.col("cnt") - by_chance, F.lit(MIN_WEIGHT)))
         .groupBy("file_name")
         .agg(_sparse_vector(n_known + N_SHARED_FEATURES, entries.feature, entries.weight).alias("features"))
     )

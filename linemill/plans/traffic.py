@@ -28,15 +28,12 @@ SUCCESS_STATUS = 200
 UNKNOWN_PROVINCE = "unknown"
 
 SUMMARY_SCHEMA = "phone string, up_flow bigint, down_flow bigint, sum_flow bigint"
-RECORD_SCHEMA = (
-    "record_id string, phone string, ip string, host string, "
-    "up_flow bigint, down_flow bigint, sum_flow bigint, status int"
-)
 
 
 def check_traffic(lines: DataFrame, min_phone_length: int = 0) -> DataFrame:
-    """Add the columns of ``RECORD_SCHEMA`` and a ``verdict`` to rows that have a ``line``.
+    """Add the typed record and a ``verdict`` to rows that have a ``line``.
 
+    A record has ``record_id``, ``phone``, ``ip``, ``host``, the three flows and ``status``.
     The verdict is the first that applies of ``null_line``, ``too_few_fields``, ``bad_up``, ``bad_down``,
     ``short_phone`` and ``ok``.
     """

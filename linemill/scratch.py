@@ -1,5 +1,7 @@
 """Intermediate results that outlive any executor, kept in the folder named by ``spark.checkpoint.dir``."""
 
+import atexit
+import shutil
 import tempfile
 import uuid
 
@@ -19,7 +21,7 @@ def shared_folder(spark: SparkSession) -> str:
         configured = spark.conf.get(CHECKPOINT_DIR, None)
         if not configured and not context.master.startswith("local"):
             raise RuntimeError(f"Set {CHECKPOINT_DIR} to a folder that every executor can reach")
-        context.setCheckpointDir(configured or tempfile.mkdtemp(prefix="linemill-"))
+        context.setCheckpointDir(configured or _temporary_folder())
     return context.getCheckpointDir()
 
 
@@ -44,3 +46,10 @@ def spool(rows: DataFrame) -> DataFrame:
     path = scratch_path(spark, "spool")
     rows.write.parquet(path)
     return spark.read.schema(rows.schema).parquet(path)
+
+
+def _temporary_folder() -> str:
+    """A new folder on this machine, which goes away with this process."""
+    folder = tempfile.mkdtemp(prefix="linemill-")
+    atexit.register(shutil.rmtree, folder, ignore_errors=True)
+    return folder

@@ -22,6 +22,8 @@ def check_tsv(lines: DataFrame, schema: str) -> DataFrame:
     take what Spark can cast.
     """
     columns = StructType.fromDDL(schema).fields
+    if taken := {column.name for column in columns} & {*lines.columns, "verdict"}:
+        raise ValueError(f"The schema must not use the column names {sorted(taken)}")
     texts = [F.nullif(F.get("_fields", index), F.lit("")) for index in range(len(columns))]
     values = [_parse(text, column.dataType).alias(column.name) for text, column in zip(texts, columns)]
     verdict = F.when(~F.array_size("_fields").eqNullSafe(len(columns)), "wrong_field_count")

@@ -37,4 +37,7 @@ def route_stream(
 
 def read_routed(spark: SparkSession, path: str) -> DataFrame:
     """``(line, route)`` for every line that ``route_stream`` has committed."""
-    return spark.read.schema("line string, route string").text(path)
+    schema = "line string, route string"
+    if not spark.read.text(path).inputFiles():
+        return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).text(path)
