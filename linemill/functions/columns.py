@@ -1,4 +1,6 @@
-"""Accepting a column either by name or as an expression."""
+"""Small helpers for writing column expressions."""
+
+from collections.abc import Collection, Iterable
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -9,3 +11,14 @@ ColumnLike = Column | str
 def as_column(column: ColumnLike) -> Column:
     """The column with that name, or the expression itself."""
     return F.col(column) if isinstance(column, str) else column
+
+
+def hash_is_among(names: Iterable[str], hashes: Collection[int]) -> Column:
+    """Whether the ``xxhash64`` of the named columns is one of ``hashes``.
+
+    The list goes to the JVM as one SQL text, where ``isin`` would make a call for every value.
+    """
+    if not hashes:
+        return F.lit(False)
+    columns = ", ".join(f"`{name}`" for name in names)
+    return F.expr(f"xxhash64({columns}) IN ({', '.join(f'{value}L' for value in hashes)})")

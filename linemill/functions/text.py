@@ -30,6 +30,11 @@ def split_fields(line: ColumnLike, separator: str) -> Column:
     return F.when(has_pieces, split_at(trimmed, separator)).otherwise(F.array().cast("array<string>"))
 
 
+def split_lines(text: ColumnLike) -> Column:
+    """The lines of a non-empty text. They end at LF, CRLF or a lone CR, and the last may have no end."""
+    return F.regexp_extract_all(text, F.lit(r"(?!\z)([^\r\n]*)(?:\r\n|\r|\n|\z)"), 1)
+
+
 def tokens(line: ColumnLike) -> Column:
     """What the word-count jobs count: the pieces between single spaces, inner empty ones included."""
     return split_fields(line, " ")

@@ -17,7 +17,7 @@ from linemill.scratch import checkpoint
 from linemill.sources.folders import new_folder
 from linemill.sources.sinks import QUARANTINE, Format, add_empty_buckets, write_partitioned, write_rows
 from linemill.sources.text import read_lines
-from linemill.sources.tree import list_files
+from linemill.sources.tree import list_files, read_tree_lines
 from linemill.sources.tsv import check_tsv
 from linemill.sources.versions import Versions
 
@@ -83,11 +83,11 @@ def export_tsv(rows: DataFrame, target: str) -> None:
 def compact_text(spark: SparkSession, source: str, target: str, target_bytes: int = TARGET_FILE_BYTES) -> None:
     """Rewrite the lines of many text files, in no particular order, as files of about ``target_bytes``.
 
-    The small files are opened only once. Their lines are then measured, because the sizes in a
-    listing say little about compressed files or other line ends.
+    The small files are opened only once. Their lines are then measured, because with other line ends the
+    sizes in the listing are not those of the output.
     """
     with new_folder(spark, target) as draft:
-        lines = checkpoint(read_lines(spark, source).select("line"))
+        lines = checkpoint(read_tree_lines(spark, source).select("line"))
         n_bytes = lines.agg(F.sum(F.octet_length("line") + 1)).first()[0] or 0
         write_rows(lines.repartition(max(1, math.ceil(n_bytes / target_bytes))), draft)
 

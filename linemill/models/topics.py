@@ -12,13 +12,13 @@ from pyspark.sql.types import StructType
 from linemill.operators.joins import lookup_join
 from linemill.operators.ranking import top_per_group
 from linemill.scratch import checkpoint
-from linemill.session import shuffle_partitions
+from linemill.session import shuffle_partitions, task_slots
 
 # Words beyond the vocabulary share this many features, so that every word counts in a model of fixed size.
 N_SHARED_FEATURES = 64
 MIN_WEIGHT = 0.01
-# The online optimizer learns from a batch of about this many files in each iteration.
-FILES_PER_ITERATION = 20_000
+# In each iteration the online optimizer learns from a fresh batch of about this many files per task slot.
+BATCH_FILES_PER_SLOT = 250
 
 
 @dataclass(frozen=True)
@@ -57,7 +57,7 @@ def learn_topics(
     model = LDA(
         k=n_topics,
         maxIter=iterations,
-        subsamplingRate=min(1.0, FILES_PER_ITERATION / files.count()),
+        subsamplingRate=min(1.0, BATCH_FILES_PER_SLOT * task_slots(spark) / files.count()),
         learningOffset=1.0,
         seed=seed,
     ).fit(files)

@@ -21,6 +21,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from linemill.functions.columns import hash_is_among
 from linemill.scratch import checkpoint
 from linemill.session import broadcast_limit, hot_key_rows, shuffle_partitions
 
@@ -48,7 +49,8 @@ def lookup_join(rows: DataFrame, table: DataFrame, on: Sequence[str], how: str =
     """Broadcast ``table`` if it measures small enough, and otherwise fall back on a salted shuffle."""
     if fits_broadcast(table):
         return rows.join(F.broadcast(table), list(on), how)
-    return salted_join(rows, table, on, how)
+    # The hint overrules an estimate that the measurement has just shown to be too low.
+    return salted_join(rows, table.hint("merge"), on, how)
 
 
 def salted_join(rows: DataFrame, table: DataFrame, on: Sequence[str], how: str = "inner") -> DataFrame:
@@ -151,7 +153,7 @@ class HotKeys:
         return table.withColumn(_SALT, F.explode(F.sequence(F.lit(0), last_salt)))
 
     def _is_hot(self) -> Column:
-        return F.xxhash64(*self.key_types).isin(self.hashes)
+        return hash_is_among(self.key_types, self.hashes)
 
 
 def _piece(rows: DataFrame, n_pieces: Column) -> Column:

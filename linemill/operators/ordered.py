@@ -1,7 +1,7 @@
 """Running sums, row numbers and ordered lists over groups of any size.
 
 A window sends each group to one task. Here the rows are cut into ranges of the whole sort order instead,
-so a large group spans many tasks and a small one stays in one. Only the groups that touch a cut need to
+so a large group spans many tasks and a small one stays in one. Only the groups that hold a cut need to
 hear from other ranges, and there are at most two of those per range.
 
 The input is read several times and shuffled once, so it must be a stored table or a checkpoint. Orders
@@ -9,26 +9,17 @@ are ascending with nulls first; see ``descending`` and ``nulls_last``. Rows that
 in one range, so end the order with something that tells rows apart.
 """
 
-import math
 from collections.abc import Mapping, Sequence
-from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType
 
 from linemill.functions.columns import ColumnLike, as_column
 from linemill.functions.numbers import whole_quotient
-from linemill.session import task_slots
+from linemill.operators.ranges import RANGE, Ranges
 
-ROWS_PER_RANGE = 2_000_000
-# Part files are numbered with five digits, so more ranges would not list in order.
-MAX_RANGES = 100_000
-SAMPLED_ROWS_PER_RANGE = 200
-MAX_SAMPLED_ROWS = 1_000_000
 ITEMS_PER_CHUNK = 10_000
 
-_RANGE = "_range"
 _PIECE = "_piece"
 
 
@@ -55,16 +46,15 @@ def ordered_sums(
     sorting within its partitions sorts it globally.
     """
     totals = totals or {}
-    ranges = _Ranges.of(rows, [*keys, *order])
-    placed = rows.withColumn(_RANGE, ranges.number())
-    piece = Window.partitionBy(*keys, _RANGE)
+    ranges = Ranges.of(rows, keys, order)
+    piece = Window.partitionBy(*keys, RANGE)
     so_far = piece.orderBy(*order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    local = placed.repartitionById(ranges.count, _RANGE).withColumns(
+    local = ranges.partition(rows).withColumns(
         {name: F.sum(value).over(so_far) for name, value in running.items()}
         | {name: F.sum(value).over(piece) for name, value in totals.items()}
-        | {_PIECE: F.struct(*keys, _RANGE)}
+        | {_PIECE: F.struct(*keys, RANGE)}
     )
-    carried = _sums_across_ranges(placed.where(ranges.group_touches_cut(keys)), keys, running, totals)
+    carried = _sums_across_ranges(ranges.place(rows.where(ranges.group_is_cut)), keys, running, totals)
     other, types = F.col("_carried"), dict(local.dtypes)
     whole = {name: F.coalesce(F.col(name) + other[name], name, other[name]) for name in running}
     whole |= {name: F.coalesce(other[name], name) for name in totals}
@@ -72,7 +62,7 @@ def ordered_sums(
     return (
         local.join(F.broadcast(carried), _PIECE, "left")
         .withColumns({name: value.cast(types[name]) for name, value in whole.items()})
-        .drop(_RANGE, _PIECE, "_carried")
+        .drop(RANGE, _PIECE, "_carried")
     )
 
 
@@ -99,16 +89,15 @@ def collect_in_chunks(
     ``items`` holds at most ``chunk_size`` structs of the fields. Chunk numbers ascend but have gaps. The
     result is range-partitioned by keys and chunk number.
     """
-    ranges = _Ranges.of(rows, [*keys, *fields])
-    place = F.row_number().over(Window.partitionBy(*keys, _RANGE).orderBy(*fields))
-    chunk_no = F.shiftleft(F.col(_RANGE).cast("bigint"), 32) + F.floor((place - 1) / chunk_size)
+    ranges = Ranges.of(rows, keys, fields)
+    place = F.row_number().over(Window.partitionBy(*keys, RANGE).orderBy(*fields))
+    chunk_no = F.shiftleft(F.col(RANGE).cast("bigint"), 32) + F.floor((place - 1) / chunk_size)
     return (
-        rows.withColumn(_RANGE, ranges.number())
-        .repartitionById(ranges.count, _RANGE)
+        ranges.partition(rows)
         .withColumn("chunk_no", chunk_no)
-        .groupBy(*keys, _RANGE, "chunk_no")
+        .groupBy(*keys, RANGE, "chunk_no")
         .agg(F.sort_array(F.collect_list(F.struct(*fields))).alias("items"))
-        .drop(_RANGE)
+        .drop(RANGE)
     )
 
 
@@ -121,71 +110,17 @@ def join_chunks(texts: Column, separator: str) -> Column:
     return F.array_join(F.sort_array(F.collect_list(chunk))["text"], separator)
 
 
-@dataclass(frozen=True)
-class _Ranges:
-    """Cut points that divide a sort order into ranges of about equal size.
-
-    They are fixed as a literal before any row is placed. Every scan, and every task that is run again,
-    therefore puts a row in the same range, which ``repartitionByRange`` does not promise.
-    """
-
-    sort_key: Column
-    cuts: Column
-    count: int
-
-    @classmethod
-    def of(cls, rows: DataFrame, order: Sequence[ColumnLike]) -> "_Ranges":
-        """Choose the cuts from a sample of bounded size. They affect balance only, never results."""
-        n_rows = rows.count()
-        count = min(max(2, task_slots(rows.sparkSession), math.ceil(n_rows / ROWS_PER_RANGE)), MAX_RANGES)
-        n_sampled = min(count * SAMPLED_ROWS_PER_RANGE, MAX_SAMPLED_ROWS)
-        sort_key = F.struct(*[as_column(column).alias(f"_{index}") for index, column in enumerate(order)])
-        sample = rows.select(sort_key.alias("key")).sample(n_sampled / max(n_rows, n_sampled), seed=0)
-        evenly_spaced = F.transform(
-            F.sequence(F.lit(1), F.lit(count - 1)),
-            lambda cut: F.get("keys", (cut / count * F.size("keys")).cast("int")),
-        )
-        as_json = (
-            sample.agg(F.sort_array(F.collect_list("key")).alias("keys"))
-            .select(F.to_json(F.array_compact(evenly_spaced)))
-            .first()[0]
-        )
-        cuts = F.sort_array(F.from_json(F.lit(as_json), ArrayType(sample.schema["key"].dataType)))
-        return cls(sort_key, cuts, count)
-
-    def number(self) -> Column:
-        """A row's range: the number of cuts at or before it, found by binary search."""
-        strides = [1 << bit for bit in reversed(range((self.count - 1).bit_length()))]
-
-        def advance(passed: Column, stride: Column) -> Column:
-            further = passed + stride
-            return F.when(F.get(self.cuts, further - 1) <= self.sort_key, further).otherwise(passed)
-
-        return F.aggregate(F.lit(strides), F.lit(0), advance)
-
-    def group_touches_cut(self, keys: Sequence[str]) -> Column:
-        """Whether a row's group is that of a cut next to its range, and so may go on in other ranges."""
-
-        def in_group(cut: Column) -> Column:
-            same = F.lit(True)
-            for index, key in enumerate(keys):
-                same &= cut[f"_{index}"].eqNullSafe(F.col(key))
-            return same
-
-        return in_group(F.get(self.cuts, F.col(_RANGE) - 1)) | in_group(F.get(self.cuts, F.col(_RANGE)))
-
-
 def _sums_across_ranges(
     placed: DataFrame, keys: Sequence[str], running: Mapping[str, Column], totals: Mapping[str, Column]
 ) -> DataFrame:
     """For each piece of a group: the running sums of its earlier pieces and the totals of all of them."""
-    pieces = placed.groupBy(*keys, _RANGE).agg(
+    pieces = placed.groupBy(*keys, RANGE).agg(
         *[F.sum(value).alias(name) for name, value in {**running, **totals}.items()]
     )
     group = Window.partitionBy(*keys)
-    earlier = group.orderBy(_RANGE).rowsBetween(Window.unboundedPreceding, -1)
+    earlier = group.orderBy(RANGE).rowsBetween(Window.unboundedPreceding, -1)
     carried = F.struct(
         *[F.sum(name).over(earlier).alias(name) for name in running],
         *[F.sum(name).over(group).alias(name) for name in totals],
     )
-    return pieces.select(F.struct(*keys, _RANGE).alias(_PIECE), carried.alias("_carried"))
+    return pieces.select(F.struct(*keys, RANGE).alias(_PIECE), carried.alias("_carried"))

@@ -9,6 +9,7 @@ from typing import NamedTuple
 from pyspark.sql import SparkSession
 
 SUCCESS_MARKER = "_SUCCESS"
+GLOB_CHARACTER = r"[\\*?\[\]{}]"
 
 
 class Location(NamedTuple):
@@ -25,9 +26,18 @@ def locate(spark: SparkSession, path: str) -> Location:
     return Location(uri.getScheme(), uri.getAuthority() or "", uri.getPath())
 
 
+def base_uri(spark: SparkSession, path: str) -> str:
+    """How the URIs that Spark reports for the files of a folder, a glob or a lone file begin."""
+    qualified = _resolve(spark, path)[1].toString()
+    wildcard = re.search(GLOB_CHARACTER, qualified)
+    if wildcard or is_file(spark, path):
+        qualified = qualified[: qualified.rindex("/", 0, wildcard.start() if wildcard else None) + 1]
+    return spark._jvm.org.apache.hadoop.fs.Path(qualified).toUri().toString().rstrip("/") + "/"
+
+
 def literal_pattern(path: str) -> str:
     """Escape a path for Spark's readers, which would otherwise take it as a glob."""
-    return re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", path)
+    return re.sub(GLOB_CHARACTER, r"\\\g<0>", path)
 
 
 def exists(spark: SparkSession, path: str) -> bool:

@@ -2,28 +2,30 @@
 
 Every reader takes a file, a folder or a glob, and descends into subfolders. Spark packs small files into
 shared tasks and splits large ones. Files and folders whose names start with ``_`` or ``.`` are skipped.
-``file_path`` is relative to the path that was given.
+``file_path`` is relative to the deepest folder that the given path names outright.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from linemill.functions.paths import is_hidden, parent_path, unescape_path
+from linemill.functions.paths import parent_path, unescape_path
 from linemill.functions.text import split_at
-from linemill.sources.folders import locate
+from linemill.sources.folders import base_uri, literal_pattern
 
 BYTE_ORDER_MARK = "\N{ZERO WIDTH NO-BREAK SPACE}"
 
 _SPLIT = ["file_path", "split_start", "split_length"]
 
 
-def read_lines(spark: SparkSession, path: str) -> DataFrame:
-    """One ``(file_path, line)`` row per line, blank ones included.
+def read_lines(spark: SparkSession, path: str, only: Sequence[str] | None = None) -> DataFrame:
+    """One ``(file_path, line)`` row per line, blank ones included, of all files or ``only`` of some.
 
     A line ends at LF, CRLF or a lone CR. Compressed files are unpacked, a byte order mark is dropped, and
     bytes that are not UTF-8 become U+FFFD.
     """
-    return _scan(spark, path).select("file_path", F.make_valid_utf8("line").alias("line"))
+    return _scan(spark, path, only).select("file_path", F.make_valid_utf8("line").alias("line"))
 
 
 def read_key_values(spark: SparkSession, path: str, separator: str = "\t") -> DataFrame:
@@ -78,14 +80,12 @@ def read_lines_with_offsets(spark: SparkSession, path: str) -> DataFrame:
     )
 
 
-def _scan(spark: SparkSession, path: str, **options: str) -> DataFrame:
+def _scan(spark: SparkSession, path: str, only: Sequence[str] | None = None, **options: str) -> DataFrame:
     """Raw lines with the split of the file from which they were read, and their order inside that split."""
-    depth = locate(spark, path).path.rstrip("/").count("/")
-    scheme_and_root = rf"\A[^/]*(//[^/]*)?(/[^/]+){{0,{depth}}}/"
-    relative = F.regexp_replace("_metadata.file_path", scheme_and_root, "")
-    files = spark.read.options(recursiveFileLookup="true", **options).format("text").load(path)
-    # Spark lets hidden names through if they hold "=". This filter is applied per file, not per line.
-    return files.where(~is_hidden(relative)).select(
+    sources = path if only is None else [literal_pattern(f"{path}/{file_path}") for file_path in only]
+    files = spark.read.options(recursiveFileLookup="true", **options).format("text").load(sources)
+    relative = F.substring_index("_metadata.file_path", base_uri(spark, path), -1)
+    return files.select(
         unescape_path(relative).alias("file_path"),
         F.col("_metadata.file_size").alias("file_size"),
         F.col("_metadata.file_block_start").alias("split_start"),

@@ -19,15 +19,18 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from linemill.functions.paths import base_name
+from linemill.functions.paths import base_name, is_hidden
+from linemill.functions.text import split_lines
 from linemill.scratch import checkpoint
 from linemill.session import task_slots
-from linemill.sources.folders import locate, make_folder, new_folder, work_folder
+from linemill.sources.folders import exists, locate, make_folder, new_folder, work_folder
+from linemill.sources.text import read_lines
 
 FOLDERS_PER_WALK = 100
 WALKS_PER_TASK = 100
 BYTES_PER_TASK = 128 * 1024**2
 BYTES_PER_BATCH = 16 * 1024**2
+MAX_SMALL_FILE_BYTES = 32 * 1024**2
 # Opening a file takes about as long as reading this many bytes of it.
 OPEN_COST_BYTES = 64 * 1024
 
@@ -51,6 +54,8 @@ def list_files(spark: SparkSession, root: str, folders_per_walk: int = FOLDERS_P
     A task walks at most ``folders_per_walk`` folders down from each one that it is given, and hands back
     those it has not entered. The next pass deals them out again, so a lopsided tree is shared evenly.
     """
+    if not exists(spark, root):
+        raise FileNotFoundError(f"There is no folder at {root}")
     uri = _arrow_uri(spark, root)
 
     def walk(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -97,6 +102,24 @@ def read_files(listing: DataFrame, root: str) -> DataFrame:
     return paths.mapInArrow(read, from_arrow_schema(_FILE))
 
 
+def read_tree_lines(spark: SparkSession, root: str, max_small_bytes: int = MAX_SMALL_FILE_BYTES) -> DataFrame:
+    """``(file_path, line)`` for a tree of very many plain text files. Hidden names are skipped.
+
+    Small files are listed and read whole by tasks, at a fraction of what Spark's text source spends per file.
+    Only the few larger ones go to that source, which can split them. A small file that is not UTF-8, such as
+    a compressed one, fails the job; ``read_lines`` takes those.
+    """
+    listing = list_files(spark, root).where(~is_hidden("file_path") & (F.col("n_bytes") > 0))
+    is_small = F.col("n_bytes") <= max_small_bytes
+    text = F.coalesce(
+        F.try_validate_utf8(F.col("content").cast("string")),
+        F.raise_error(F.concat(F.lit("Not UTF-8 text: "), "file_path")),
+    )
+    lines = read_files(listing.where(is_small), root).select("file_path", F.explode(split_lines(text)).alias("line"))
+    large = [row.file_path for row in listing.where(~is_small).select("file_path").collect()]
+    return lines.unionByName(read_lines(spark, root, only=large)) if large else lines
+
+
 def write_files(files: DataFrame, root: str, order: str | None = None) -> None:
     """Create the new folder ``root`` with exactly the files given as ``(file_path, content)``.
 

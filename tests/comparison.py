@@ -1,10 +1,14 @@
-"""Comparing a DataFrame with what DuckDB makes of the same tables."""
+"""Inspecting a DataFrame, and comparing it with what DuckDB makes of the same tables."""
 
+import io
 import math
+from collections import Counter
+from contextlib import redirect_stdout
 from pathlib import Path
 
 import duckdb
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from linemill.sources.tables import SCHEMAS
 
@@ -21,6 +25,25 @@ def connect(tables: str) -> duckdb.DuckDBPyConnection:
     return connection
 
 
+def fetch(sql: str, tables: str) -> list[tuple]:
+    """The rows that DuckDB gives for the SQL."""
+    with connect(tables) as connection:
+        return connection.sql(sql).fetchall()
+
+
+def plan_of(frame: DataFrame) -> str:
+    """The physical plan as text."""
+    with redirect_stdout(io.StringIO()) as printed:
+        frame.explain()
+    return printed.getvalue()
+
+
+def largest_share(frame: DataFrame) -> float:
+    """The share of the rows that the fullest partition holds."""
+    sizes = Counter(row[0] for row in frame.select(F.spark_partition_id(), "*").collect())
+    return max(sizes.values()) / sizes.total()
+
+
 def in_order(rows) -> list[tuple]:
     """Rows as plain tuples in a fixed order, nulls first."""
     return sorted(map(tuple, rows), key=lambda row: [(value is not None, value) for value in row])

@@ -68,3 +68,13 @@ def awkward_tables(spark: SparkSession, tmp_path_factory: pytest.TempPathFactory
 @pytest.fixture(scope="session")
 def empty_tables(spark: SparkSession, tmp_path_factory: pytest.TempPathFactory) -> str:
     return write_tables(tmp_path_factory.mktemp("empty"), {})
+
+
+@pytest.fixture(params=["sample_tables", "awkward_tables"])
+def filled_tables(request: pytest.FixtureRequest) -> str:
+    return request.getfixturevalue(request.param)
+
+
+@pytest.fixture(params=["sample_tables", "awkward_tables", "empty_tables"])
+def any_tables(request: pytest.FixtureRequest) -> str:
+    return request.getfixturevalue(request.param)
