@@ -14,9 +14,12 @@ def parse_links(lines: DataFrame) -> DataFrame:
     Spaces around names are dropped, and so are empty names, links to oneself and lines without a colon.
     """
     halves = split_at("line", ":", limit=2)
-    listed = lines.select(
-        F.trim(F.get(halves, 0)).alias("person"), F.explode(split_at(F.get(halves, 1), ",")).alias("friend")
-    ).withColumn("friend", F.trim("friend"))
+    # The person is cut out before the list is exploded, or the line would be split again for every friend.
+    listed = (
+        lines.select(F.trim(F.get(halves, 0)).alias("person"), F.get(halves, 1).alias("friends"))
+        .select("person", F.explode(split_at("friends", ",")).alias("friend"))
+        .withColumn("friend", F.trim("friend"))
+    )
     person, friend = F.col("person"), F.col("friend")
     return checkpoint(listed.where((person != "") & (friend != "") & (person != friend)).distinct())
 

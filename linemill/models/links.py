@@ -2,7 +2,7 @@
 
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.linalg import Matrices
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from linemill.graph.links import neighbours
@@ -12,8 +12,8 @@ from linemill.operators.ranking import top_per_group
 from linemill.scratch import checkpoint
 
 SIGNALS = ["shared", "closeness", "lists_back"]
-# Signals are kept to this many decimals, so that equal examples can be counted instead of repeated.
-SIGNAL_DECIMALS = 2
+# Signals move in steps of this size, so that equal examples can be counted instead of repeated.
+SIGNAL_STEP = 0.01
 
 
 def hide_links(links: DataFrame, one_in: int, seed: int = 0) -> tuple[DataFrame, DataFrame]:
@@ -54,12 +54,16 @@ def _candidates(links: DataFrame, k: int) -> DataFrame:
         .select(
             *PAIR,
             F.col("n_via").alias("n_shared"),
-            F.round(F.log1p("n_via"), SIGNAL_DECIMALS).alias("shared"),
-            F.round(F.sqrt("closeness"), SIGNAL_DECIMALS).alias("closeness"),
+            _in_steps(F.log1p("n_via")).alias("shared"),
+            _in_steps(F.sqrt("closeness")).alias("closeness"),
             F.col("lists_back").isNotNull().alias("lists_back"),
         )
     )
 
 
+def _in_steps(signal: Column) -> Column:
+    return F.floor(signal / SIGNAL_STEP) * SIGNAL_STEP
+
+
 def _with_features(rows: DataFrame) -> DataFrame:
     return VectorAssembler(inputCols=SIGNALS, outputCol="features").transform(rows)

@@ -11,11 +11,12 @@ from linemill.scratch import checkpoint
 
 ITEM = ["order_id", "product_id"]
 
-# A rule needs this many baskets behind it, and is damped as if this many more had shown nothing.
-MIN_RULE_ORDERS = 2
+# A rule needs this many baskets behind it, and this many standard deviations more than chance gives.
+MIN_RULE_ORDERS = 3
+MIN_DEVIATIONS = 4
+# Its gain is damped as if this many more baskets had shown nothing, and a smaller gain counts as none.
 DAMPING_ORDERS = 10
-# A product that adds less than this to the chance of another counts as unrelated to it.
-MIN_GAIN = 0.01
+MIN_GAIN = 0.03
 
 
 def hide_last_product(items: DataFrame, min_products: int = 3) -> DataFrame:
@@ -29,14 +30,15 @@ def hide_last_product(items: DataFrame, min_products: int = 3) -> DataFrame:
 
 def learn_rules(items: DataFrame) -> DataFrame:
     """``(given, product_id, chance, gain)``: a product's chance in any basket, and what ``given`` adds."""
-    pairs = product_pairs(items, MIN_RULE_ORDERS)
     by_chance = F.col("n_orders") / F.col("lift")
+    excess = F.col("n_orders") - by_chance
+    pairs = product_pairs(items, MIN_RULE_ORDERS).where(excess >= MIN_DEVIATIONS * F.sqrt(by_chance))
     directions = [
         F.struct(
             F.col(f"product_{given}").alias("given"),
             F.col(f"product_{other}").alias("product_id"),
             (by_chance / F.col(f"n_{given}")).alias("chance"),
-            ((F.col("n_orders") - by_chance) / (F.col(f"n_{given}") + DAMPING_ORDERS)).alias("gain"),
+            (excess / (F.col(f"n_{given}") + DAMPING_ORDERS)).alias("gain"),
         )
         for given, other in ("ab", "ba")
     ]

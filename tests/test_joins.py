@@ -65,8 +65,9 @@ def test_grid_join_equals_a_plain_join(facts, table, as_if_large):
 
 def test_grid_join_spreads_the_output_of_one_key(spark, configure):
     configure(HOT_KEY_ROWS, 100)
-    left, right = (spark.range(200).select(F.lit("k").alias("key"), F.col("id").alias(name)) for name in "ab")
-    joined = grid_join(left, right, ["key"])
+    # Unless the key is stored data, Catalyst folds the constant away and no join on it remains.
+    rows = spark.range(200).select(F.lit("k").alias("key"), "id").checkpoint()
+    joined = grid_join(rows.toDF("key", "a"), rows.toDF("key", "b"), ["key"])
     assert joined.distinct().count() == joined.count() == 200 * 200
     assert largest_share(joined) < 0.25
 
