@@ -14,8 +14,22 @@ from linemill.plans.storage import TARGET_FILE_BYTES, direct_children
 from linemill.session import build_session
 from linemill.sources.folders import new_folder
 from linemill.sources.sinks import write_rows, write_sorted
+from linemill.sources.tables import SCHEMAS, load_table, stream_table
 from linemill.sources.text import read_lines
-from linemill.sources.tree import list_files
+from linemill.sources.tree import list_files, list_tree
+from linemill.streaming.orders import keep_order_totals
+from linemill.streaming.sinks import await_all
+from linemill.streaming.text import keep_word_counts
+from linemill.streaming.traffic import keep_hourly_traffic, keep_traffic_summary, land_once, raise_quota_alerts
+
+STREAMED_TABLE = {
+    "word-count": "text_lines",
+    "traffic-summary": "traffic_log",
+    "traffic-hourly": "traffic_log",
+    "traffic-dedup": "traffic_log",
+    "quota-alerts": "traffic_log",
+    "order-totals": "product_orders",
+}
 
 logger = logging.getLogger("linemill")
 
@@ -89,6 +103,13 @@ def build_parser() -> argparse.ArgumentParser:
     listing.add_argument("--children", action="store_true", help="sum up the root's direct children instead")
     command("pack", file_tables.pack_tree, "root", "container")
     command("unpack", file_tables.unpack_tree, "container", "root")
+    command("upload", _apply_changes, "changes", "container")
+
+    stream = command("stream", _stream)
+    stream.add_argument("kind", choices=STREAMED_TABLE)
+    for positional in ("tables", "output"):
+        stream.add_argument(positional)
+    stream.add_argument("--interval", help="such as '1 minute'; without it, stop when the input is used up")
 
     command("query", _run_query, "query", "tables", "output")
     return parser
@@ -148,8 +169,31 @@ def _compact(spark: SparkSession, source: str, target: str, fmt: str, target_byt
 def _list(spark: SparkSession, root: str, output: str, children: bool) -> None:
     """Write path, name, length and modification time of every file below a folder."""
     with new_folder(spark, output) as draft:
-        files = list_files(spark, root)
-        write_rows(direct_children(files) if children else files, draft)
+        write_rows(direct_children(list_tree(spark, root)) if children else list_files(spark, root), draft)
+
+
+def _apply_changes(spark: SparkSession, changes: str, container: str) -> None:
+    """Apply a Parquet table of uploads and deletes to a container of packed files."""
+    rows = spark.read.schema(SCHEMAS["file_changes"]).parquet(changes)
+    file_tables.packed_files(spark, container).apply(file_tables.with_content(rows))
+
+
+def _stream(spark: SparkSession, kind: str, tables: str, output: str, interval: str | None) -> None:
+    """Keep a stored result current while files arrive in a folder of tables, resuming after any stop."""
+    rows = stream_table(spark, tables, STREAMED_TABLE[kind])
+    match kind:
+        case "word-count":
+            await_all(keep_word_counts(rows, output, interval))
+        case "traffic-summary":
+            await_all(*keep_traffic_summary(rows, output, f"{output.rstrip('/')}-quarantine", interval))
+        case "traffic-hourly":
+            await_all(keep_hourly_traffic(rows, output, interval))
+        case "traffic-dedup":
+            await_all(land_once(rows, output, interval))
+        case "quota-alerts":
+            await_all(raise_quota_alerts(rows, output, interval=interval))
+        case "order-totals":
+            await_all(keep_order_totals(rows, load_table(spark, tables, "products"), output, interval))
 
 
 def _run_query(spark: SparkSession, query: str, tables: str, output: str) -> None:

@@ -13,6 +13,15 @@ def as_column(column: ColumnLike) -> Column:
     return F.col(column) if isinstance(column, str) else column
 
 
+def row_lot(names: Iterable[str]) -> Column:
+    """An arbitrary number per row, by which the rows of one key can be dealt over several tasks.
+
+    The input partition separates identical rows. Neither it nor the named columns depend on the order in
+    which rows arrive, so a task that is run again draws the same lots, which ``rand`` does not promise.
+    """
+    return F.xxhash64(*names, F.spark_partition_id())
+
+
 def hash_is_among(names: Iterable[str], hashes: Collection[int]) -> Column:
     """Whether the ``xxhash64`` of the named columns is one of ``hashes``.
 

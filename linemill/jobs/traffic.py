@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from linemill.operators.validation import is_ok
 from linemill.plans import traffic
-from linemill.plans.usage import DAILY_SKETCH_SCHEMA, active_phones, daily_phone_sketches
+from linemill.plans.sketches import DAILY_SKETCH_SCHEMA, active_phones, daily_phone_sketches
 from linemill.scratch import checkpoint
 from linemill.sources.folders import new_folder, require_complete
 from linemill.sources.sinks import QUARANTINE, add_empty_buckets, write_partitioned, write_rows, write_sorted

@@ -21,7 +21,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from linemill.functions.columns import hash_is_among
+from linemill.functions.columns import hash_is_among, row_lot
 from linemill.scratch import checkpoint
 from linemill.session import broadcast_limit, hot_key_rows, shuffle_partitions
 
@@ -157,12 +157,7 @@ class HotKeys:
 
 
 def _piece(rows: DataFrame, n_pieces: Column) -> Column:
-    """One of ``n_pieces`` for each row.
-
-    The input partition separates identical rows. Neither it nor the row's content depends on the order in
-    which rows arrive, so a task that is run again makes the same choice.
-    """
-    return F.pmod(F.xxhash64(*rows.columns, F.spark_partition_id()), n_pieces).cast("int")
+    return F.pmod(row_lot(rows.columns), n_pieces).cast("int")
 
 
 def _grid_shapes(left: DataFrame, right: DataFrame, on: Sequence[str]) -> DataFrame:

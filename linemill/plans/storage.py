@@ -13,14 +13,14 @@ TARGET_FILE_BYTES = 128 * 1024**2
 UNKNOWN_OWNER = "unknown"
 
 
-def direct_children(files: DataFrame) -> DataFrame:
-    """From a listing with relative paths: each child of the root, its ``kind``, and what lies below it.
-
-    A folder that has no file below it does not show in a listing of files, and so not here either.
-    """
-    kind = F.when(F.col("file_path").contains("/"), "directory").otherwise("file")
-    return files.groupBy(F.substring_index("file_path", "/", 1).alias("child_name"), kind.alias("kind")).agg(
-        F.count("*").alias("n_files"), F.sum("n_bytes").alias("n_bytes")
+def direct_children(tree: DataFrame) -> DataFrame:
+    """From the entries of a tree: each child of the root, its ``kind``, and the files and bytes it holds."""
+    is_file = F.col("kind") == "file"
+    child_kind = F.when(F.col("file_path").contains("/"), "directory").otherwise(F.col("kind"))
+    children = tree.groupBy(F.substring_index("file_path", "/", 1).alias("child_name"), child_kind.alias("kind"))
+    return children.agg(
+        F.count_if(is_file).alias("n_files"),
+        F.sum(F.when(is_file, F.col("n_bytes")).otherwise(0)).alias("n_bytes"),
     )
 
 

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from linemill.jobs.traffic import estimate_active_phones, store_daily_sketches
 from linemill.plans import usage
+from linemill.plans.sketches import flow_quantiles
 from linemill.plans.traffic import parse_traffic, regional_records
 from linemill.queries.traffic import RECORDS_SQL, REGIONAL_RECORDS_SQL
 from linemill.scratch import scratch_path
@@ -81,7 +82,7 @@ def approx_active_phones(spark: SparkSession, tables: str) -> DataFrame:
 
 def approx_traffic_quantiles(spark: SparkSession, tables: str) -> DataFrame:
     """The estimated median, 90th and 99th percentile of record size in each regional bucket."""
-    return usage.flow_quantiles(regional_records(_log(spark, tables)))
+    return flow_quantiles(regional_records(_log(spark, tables)))
 
 
 def _log(spark: SparkSession, tables: str) -> DataFrame:

@@ -21,8 +21,11 @@ class Location(NamedTuple):
 
 
 def locate(spark: SparkSession, path: str) -> Location:
-    """Resolve a path against the session's default file system and working folder."""
-    uri = _resolve(spark, path)[1].toUri()
+    """Where an existing path really is, given the default file system, working folder and mount table."""
+    file_system, target = _resolve(spark, path)
+    if not file_system.exists(target):
+        raise FileNotFoundError(f"{path} does not exist")
+    uri = file_system.resolvePath(target).toUri()
     return Location(uri.getScheme(), uri.getAuthority() or "", uri.getPath())
 
 

@@ -10,7 +10,7 @@ from typing import Literal
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from linemill.functions.columns import ColumnLike
+from linemill.functions.columns import ColumnLike, row_lot
 from linemill.functions.text import tsv_line
 from linemill.sources.folders import make_folder
 
@@ -38,7 +38,7 @@ def write_rows(rows: DataFrame, path: str, fmt: Format = "text", partition_by: S
 
 def write_sorted(rows: DataFrame, path: str, order: Sequence[ColumnLike], fmt: Format = "text") -> None:
     """Write files that, taken in name order, form one sorted run. Text sorts by its UTF-8 bytes."""
-    write_rows(rows.orderBy(*order), path, fmt)
+    write_rows(_sorted(rows, order), path, fmt)
 
 
 def write_partitioned(
@@ -49,10 +49,15 @@ def write_partitioned(
     The shuffle is by ranges of value and order, so an output with most of the rows is written by many tasks
     as several files, which in name order form one sorted run.
     """
-    write_rows(rows.orderBy(by, *order), path, fmt, partition_by=[by])
+    write_rows(_sorted(rows, [by, *order]), path, fmt, partition_by=[by])
 
 
 def add_empty_buckets(spark: SparkSession, path: str, n_buckets: int) -> None:
     """Give each numbered bucket that received no row a folder too, so that readers find all of them."""
     for bucket in range(n_buckets):
         make_folder(spark, f"{path}/bucket={bucket}")
+
+
+def _sorted(rows: DataFrame, order: Sequence[ColumnLike]) -> DataFrame:
+    """Sort with ties broken by lot, since Spark would otherwise put all rows of a hot key in one range."""
+    return rows.orderBy(*order, row_lot(rows.columns))

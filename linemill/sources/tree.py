@@ -23,11 +23,12 @@ from linemill.functions.paths import base_name, is_hidden
 from linemill.functions.text import split_lines
 from linemill.scratch import checkpoint
 from linemill.session import task_slots
-from linemill.sources.folders import exists, locate, make_folder, new_folder, work_folder
+from linemill.sources.folders import locate, make_folder, new_folder, work_folder
 from linemill.sources.text import read_lines
 
-FOLDERS_PER_WALK = 100
+FOLDERS_PER_WALK = 32
 WALKS_PER_TASK = 100
+ENTRIES_PER_BATCH = 10_000
 BYTES_PER_TASK = 128 * 1024**2
 BYTES_PER_BATCH = 16 * 1024**2
 MAX_SMALL_FILE_BYTES = 32 * 1024**2
@@ -37,10 +38,12 @@ OPEN_COST_BYTES = 64 * 1024
 # Where Arrow knows a file system by another scheme than Spark does.
 ARROW_SCHEMES = {"s3a": "s3"}
 
+_KINDS = {fs.FileType.File: "file", fs.FileType.Directory: "directory"}
+_PENDING = "pending"
 _ENTRY = pa.schema(
     [
         ("file_path", pa.string()),
-        ("is_file", pa.bool_()),
+        ("kind", pa.string()),
         ("n_bytes", pa.int64()),
         ("modified_at", pa.timestamp("us", "UTC")),
     ]
@@ -48,14 +51,13 @@ _ENTRY = pa.schema(
 _FILE = pa.schema([("file_path", pa.string()), ("content", pa.binary())])
 
 
-def list_files(spark: SparkSession, root: str, folders_per_walk: int = FOLDERS_PER_WALK) -> DataFrame:
-    """Every file below ``root`` as ``(file_path, file_name, n_bytes, modified_at)``. No file is opened.
+def list_tree(spark: SparkSession, root: str, folders_per_walk: int = FOLDERS_PER_WALK) -> DataFrame:
+    """Everything below ``root`` as ``(file_path, kind, n_bytes, modified_at)``. No file is opened.
 
-    A task walks at most ``folders_per_walk`` folders down from each one that it is given, and hands back
-    those it has not entered. The next pass deals them out again, so a lopsided tree is shared evenly.
+    ``kind`` is ``file`` or ``directory``. A task enters at most ``folders_per_walk`` folders from each one
+    that it is given, and hands back the rest. The next pass deals those out again, so a lopsided tree is
+    shared evenly. The entries of a single folder come from one call, and so from one task.
     """
-    if not exists(spark, root):
-        raise FileNotFoundError(f"There is no folder at {root}")
     uri = _arrow_uri(spark, root)
 
     def walk(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -64,19 +66,23 @@ def list_files(spark: SparkSession, root: str, folders_per_walk: int = FOLDERS_P
             yield from _walk(file_system, base, start, folders_per_walk)
 
     found = []
+    is_pending = F.col("kind") == _PENDING
     pending = spark.range(1, numPartitions=1).select(F.lit("").alias("file_path"))
     while True:
-        entries = checkpoint(pending.mapInArrow(walk, from_arrow_schema(_ENTRY)))
-        found.append(entries.where("is_file"))
-        pending = entries.where(~F.col("is_file")).select("file_path")
+        entries = checkpoint(pending.mapInArrow(walk, from_arrow_schema(_ENTRY)).hint("rebalance"))
+        found.append(entries.where(~is_pending))
+        pending = entries.where(is_pending).select("file_path")
         n_pending = pending.count()
         if not n_pending:
-            break
+            return reduce(DataFrame.unionByName, found)
         n_tasks = max(min(n_pending, task_slots(spark)), n_pending // WALKS_PER_TASK)
-        pending = pending.repartition(n_tasks, "file_path")
-    return reduce(DataFrame.unionByName, found).select(
-        "file_path", base_name("file_path").alias("file_name"), "n_bytes", "modified_at"
-    )
+        pending = pending.repartition(n_tasks)
+
+
+def list_files(spark: SparkSession, root: str) -> DataFrame:
+    """Every file below ``root`` as ``(file_path, file_name, n_bytes, modified_at)``."""
+    files = list_tree(spark, root).where(F.col("kind") == "file")
+    return files.select("file_path", base_name("file_path").alias("file_name"), "n_bytes", "modified_at")
 
 
 def read_files(listing: DataFrame, root: str) -> DataFrame:
@@ -128,6 +134,7 @@ def write_files(files: DataFrame, root: str, order: str | None = None) -> None:
     """
     spark = files.sparkSession
     with new_folder(spark, root, marker=False) as draft, work_folder(spark, root) as attempts:
+        make_folder(spark, draft)
         make_folder(spark, attempts)
         tree_uri, attempts_uri = _arrow_uri(spark, draft), _arrow_uri(spark, attempts)
 
@@ -166,17 +173,25 @@ def _paths(batches: Iterator[pa.RecordBatch]) -> Iterator[str]:
 
 
 def _walk(file_system: fs.FileSystem, base: str, start: str, max_folders: int) -> Iterator[pa.RecordBatch]:
-    """The files of up to ``max_folders`` folders from ``start`` down, then the folders not yet entered."""
+    """The entries of up to ``max_folders`` folders from ``start`` down, then the folders not yet entered."""
     folders = deque([start])
     for _ in range(max_folders):
         if not folders:
             break
-        files = []
-        for entry in file_system.get_file_info(fs.FileSelector(base + folders.popleft())):
-            path = entry.path[len(base) :].lstrip("/")
-            if entry.type == fs.FileType.Directory:
-                folders.append(path)
-            elif entry.is_file:
-                files.append(dict(file_path=path, is_file=True, n_bytes=entry.size, modified_at=entry.mtime))
-        yield pa.RecordBatch.from_pylist(files, _ENTRY)
-    yield pa.RecordBatch.from_pylist([dict(file_path=path, is_file=False) for path in folders], _ENTRY)
+        entries = [
+            {
+                "file_path": info.path[len(base) :].lstrip("/"),
+                "kind": _KINDS[info.type],
+                "n_bytes": info.size,
+                "modified_at": info.mtime,
+            }
+            for info in file_system.get_file_info(fs.FileSelector(base + folders.popleft()))
+            if info.type in _KINDS
+        ]
+        folders.extend(entry["file_path"] for entry in entries if entry["kind"] == "directory")
+        yield from _in_batches(entries)
+    yield from _in_batches([{"file_path": path, "kind": _PENDING} for path in folders])
+
+
+def _in_batches(entries: list[dict]) -> list[pa.RecordBatch]:
+    return pa.Table.from_pylist(entries, _ENTRY).to_batches(ENTRIES_PER_BATCH)

@@ -47,9 +47,10 @@ def append_stream(
 
 def await_all(*queries: StreamingQuery) -> None:
     """Wait for streams to end. If one fails or the wait is interrupted, none is left running."""
+    running = list(queries)
     try:
-        for query in queries:
-            query.awaitTermination()
+        while running:
+            running = [query for query in running if not query.awaitTermination(timeout=1)]
     finally:
         for query in queries:
             query.stop()

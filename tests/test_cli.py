@@ -9,7 +9,8 @@ import pytest
 
 from linemill.cli import main
 from linemill.jobs.datasets import read_quarantined, read_table
-from tests.awkward import traffic_line
+from linemill.streaming.text import word_count_table
+from tests.awkward import traffic_line, write_table
 from tests.comparison import rows_of
 from tests.files import output_text, part_files, read_tree, write_tree
 
@@ -189,6 +190,22 @@ def test_route(run, source, out):
     assert [output_text(out / f"route={name}") for name in ("first", "second", "other")] == ["ab\n", "b\n", "\n"]
 
 
+def test_pack_upload_unpack(run, tmp_path, out):
+    container, changes = tmp_path / "container", tmp_path / "changes.parquet"
+    write_table(changes, "file_changes", [(1, "delete", "old", None), (2, "put", "new/f", "text")])
+    assert run("pack", write_tree(tmp_path / "in", {"old/f": "x", "kept": "y"}), container) == 0
+    assert run("upload", changes, container) == 0
+    assert run("unpack", container, out) == 0
+    assert read_tree(out) == {"kept": b"y", "new/f": b"text"}
+
+
+def test_a_stream_resumes_where_it_ended(spark, run, tmp_path, out):
+    for number, line in enumerate(["a b", "b"]):
+        write_table(tmp_path / f"text_lines.parquet/{number}.parquet", "text_lines", [("f", number, line)])
+        assert run("stream", "word-count", tmp_path, out) == 0
+    assert rows_of(word_count_table(spark, str(out)).read()) == [("a", 1), ("b", 2)]
+
+
 def test_a_ready_made_query_is_stored_as_parquet(spark, run, tiny_tables, out):
     assert run("query", "traffic.partition_balance_report", tiny_tables, out) == 0
     assert spark.read.parquet(str(out)).count() == 10

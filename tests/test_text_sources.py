@@ -92,6 +92,14 @@ def test_a_large_partition_is_one_sorted_run_of_several_files(spark, tmp_path, c
     assert output_text(tmp_path / "out/part=big").split() == [str(n) for n in reversed(range(900))]
 
 
+def test_the_copies_of_a_hot_key_are_written_by_several_tasks(spark, tmp_path, configure):
+    configure("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    rows = spark.range(1000, numPartitions=20).select(F.when(F.col("id") < 900, "hot").otherwise("z").alias("key"))
+    sinks.write_sorted(rows, str(tmp_path / "out"), ["key"])
+    assert output_text(tmp_path / "out") == "hot\n" * 900 + "z\n" * 100
+    assert max(len(part.read_text().split()) for part in part_files(tmp_path / "out")) <= 250
+
+
 def test_an_unfinished_output_is_not_read(spark, tmp_path):
     with pytest.raises(FileNotFoundError, match="not a complete output"):
         read_output(spark, write_tree(tmp_path, {"part-00000": "a\t1\n"}), "word string, cnt bigint")

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from linemill.jobs.file_tables import pack_tree, unpack_tree
 from linemill.plans.storage import direct_children
-from linemill.sources.tree import list_files, read_tree_lines, write_files
+from linemill.sources.tree import list_files, list_tree, read_tree_lines, write_files
 from tests.comparison import in_order, rows_of
 from tests.files import read_tree, write_tree
 
@@ -22,15 +22,26 @@ TEXT_FILES = {
 }
 
 
-@pytest.mark.parametrize("folders_per_walk", [1, 100])
-def test_every_file_is_listed(spark, tmp_path, folders_per_walk):
+def test_every_file_is_listed(spark, tmp_path):
     root = write_tree(tmp_path / "the root #1", TEXT_FILES)
     os.utime(f"{root}/top.txt", (0, 1_700_000_000))
-    listing = list_files(spark, root, folders_per_walk)
+    listing = list_files(spark, root)
     expected = [(path, os.path.basename(path), len(content)) for path, content in TEXT_FILES.items()]
     assert rows_of(listing.drop("modified_at")) == in_order(expected)
-    assert listing.where("file_path = 'top.txt'").select(F.unix_seconds("modified_at")).first()[0] == 1_700_000_000
-    assert ("a", "directory", 2, 7) in rows_of(direct_children(listing))
+    assert ("top.txt", 1_700_000_000) in rows_of(listing.select("file_path", F.unix_seconds("modified_at")))
+
+
+def test_children_include_empty_folders_however_the_walk_is_divided(spark, tmp_path):
+    root = write_tree(tmp_path, TEXT_FILES)
+    os.makedirs(f"{root}/hollow/inside")
+    assert rows_of(direct_children(list_tree(spark, root, folders_per_walk=1))) == [
+        ("_hidden", "directory", 1, 1),
+        ("a", "directory", 2, 7),
+        ("a b", "directory", 1, 60),
+        ("empty", "file", 1, 0),
+        ("hollow", "directory", 0, 0),
+        ("top.txt", "file", 1, 6),
+    ]
 
 
 def test_listing_a_missing_folder_fails(spark, tmp_path):
