@@ -1,10 +1,9 @@
 """Friends of friends."""
 
-import math
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from linemill.graph.links import degrees
 from linemill.operators.joins import grid_join, lookup_join, salted_join
 from linemill.operators.ordered import descending, number_rows
 from linemill.operators.ranking import join_leading, top_per_group
@@ -31,30 +30,29 @@ def two_step_paths(links: DataFrame, keep: int, also: DataFrame | None = None) -
     """``(person, candidate, n_via, closeness)`` for paths from a person through a friend to a candidate.
 
     ``n_via`` is the exact number of such friends. ``closeness`` sums one over the length of their lists,
-    leaving out hubs: people whose list is longer than the square root of the number of links.
+    leaving out *hubs*: people through whom more paths lead than the graph has links.
 
-    Everyone who lists a hub reaches the hub's whole list, and writing all that out is quadratic. Of the
-    candidates reached through hubs alone, only those are returned that can be among a person's ``keep``
-    best new ones by ``n_via`` and name. The pairs in ``also`` are returned in any case.
+    Writing out every path through a hub is quadratic. So of the candidates reached through hubs alone, only
+    those are returned that can be among a person's ``keep`` best new ones by ``n_via`` and name. The pairs in
+    ``also`` are returned in any case.
     """
-    sizes = checkpoint(links.groupBy("person").agg(F.count("*").alias("size")))
-    n_links, longest = sizes.agg(F.sum("size"), F.max("size")).first()
-    hub_size = math.sqrt(max(n_links or 0, hot_key_rows(links.sparkSession)))
-    first = links.select("person", F.col("friend").alias("via"))
-    onward = checkpoint(
-        salted_join(links, sizes, ["person"]).withColumnsRenamed({"person": "via", "friend": "candidate"})
-    )
-    paths = grid_join(first, onward.where(F.col("size") <= hub_size), ["via"]).select(*PAIR, "size")
+    many_paths = max(links.count(), hot_key_rows(links.sparkSession))
+    is_hub = F.col("n_friends").cast("double") * F.col("n_listed_by") > many_paths
+    people = checkpoint(degrees(links).select("person", F.col("n_friends").alias("size"), is_hub.alias("is_hub")))
+
+    first = links.withColumnRenamed("friend", "via")
+    onward = salted_join(links, people, ["person"]).withColumnsRenamed({"person": "via", "friend": "candidate"})
+    onward = checkpoint(onward)
+    paths = grid_join(first, onward.where(~F.col("is_hub")), ["via"]).select(*PAIR, "size")
     if also is not None:
         paths = paths.unionByName(also, allowMissingColumns=True)
-    if (longest or 0) <= hub_size:
+    if people.where("is_hub").isEmpty():
         return _count_paths(paths)
 
-    hub_lists = onward.where(F.col("size") > hub_size).drop("size")
-    followers = _followers(first, hub_lists)
-    reach = _reach(followers, hub_lists)
+    followers = _followers(first, people)
+    reach = _reach(followers, onward.where("is_hub").select("via", "candidate"))
     # Of the entries ahead of a candidate, only the person and their own friends can be ruled out later.
-    depths = followers.join(sizes, "person").select("person", "circle", (F.col("size") + 1 + keep).alias("depth"))
+    depths = followers.select("person", "circle", (F.col("size") + 1 + keep).alias("depth"))
     leading = join_leading(depths, reach.drop("n_hubs"), ["circle"], "depth").select(*PAIR)
     pairs = checkpoint(_count_paths(paths.unionByName(leading, allowMissingColumns=True)))
     pairs = checkpoint(lookup_join(pairs, followers.select("person", "circle"), ["person"], "left"))
@@ -69,16 +67,18 @@ def _count_paths(paths: DataFrame) -> DataFrame:
     return paths.groupBy(*PAIR).agg(F.count("size").alias("n_via"), closeness.alias("closeness"))
 
 
-def _followers(first: DataFrame, hub_lists: DataFrame) -> DataFrame:
+def _followers(first: DataFrame, people: DataFrame) -> DataFrame:
     """The people who list hubs. Those who list the very same ``hubs`` form one ``circle``.
 
-    There are fewer hubs than the square root of the number of links, which bounds the arrays.
+    There are fewer hubs than twice the square root of the number of links, which bounds the arrays.
     """
+    hubs = people.where("is_hub").select(F.col("person").alias("via"))
     return checkpoint(
-        lookup_join(first, checkpoint(hub_lists.select("via").distinct()), ["via"])
+        lookup_join(first, hubs, ["via"])
         .groupBy("person")
         .agg(F.sort_array(F.collect_list("via")).alias("hubs"))
         .withColumn("circle", F.unhex(F.sha2(F.to_json("hubs"), 256)))
+        .join(people.select("person", "size"), "person")
     )
 
 

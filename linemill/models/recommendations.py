@@ -49,8 +49,10 @@ def recommend_products(items: DataFrame, orders: DataFrame, k: int = 5) -> DataF
     """For each ``order_id`` of ``orders``, the ``k`` likeliest products that its basket in ``items`` lacks.
 
     A product's score is its chance in any basket plus the gains from the products in this one. Products that
-    no rule points to differ only in popularity, so only the most popular of them need to be scored.
+    no rule points to differ only in popularity, so only the most popular of them need to be scored. Ties are
+    settled by lot, as the order of ids says nothing about products.
     """
+    lot = F.xxhash64("product_id")
     n_baskets = items.select("order_id").distinct().count()
     baskets = checkpoint(salted_join(items, orders.select("order_id"), ["order_id"], "left_semi"))
 
@@ -58,7 +60,7 @@ def recommend_products(items: DataFrame, orders: DataFrame, k: int = 5) -> DataF
     by_rule = grid_join(given, checkpoint(learn_rules(items)), ["given"]).drop("given")
 
     counts = checkpoint(items.groupBy("product_id").count())
-    ranking = checkpoint(number_rows(counts, [], [descending("count"), "product_id"]))
+    ranking = checkpoint(number_rows(counts, [], [descending("count"), lot]))
     depths = checkpoint(baskets.groupBy("order_id").agg((F.count("*") + k).alias("depth")))
     by_popularity = join_leading(depths, ranking, [], "depth").select(
         *ITEM, (F.col("count") / n_baskets).alias("chance")
@@ -73,5 +75,5 @@ def recommend_products(items: DataFrame, orders: DataFrame, k: int = 5) -> DataF
         .agg((F.max("chance") + gain).alias("score"), F.bool_or("owned").alias("owned"))
         .where(F.col("owned").isNull())
     )
-    best = top_per_group(scored, ["order_id"], [F.desc("score"), F.xxhash64("product_id")], k)
+    best = top_per_group(scored, ["order_id"], [F.desc("score"), lot], k)
     return best.select("order_id", "position", "product_id")

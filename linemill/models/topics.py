@@ -32,6 +32,7 @@ class Topics:
         """The mixes with ``topic_words``: each topic's main words, most telling first, joined by spaces."""
         in_order = F.sort_array(F.collect_list(F.struct("position", "word")))["word"]
         labels = self.words.groupBy("topic").agg(F.array_join(in_order, " ").alias("topic_words"))
+        # The broadcast has one row per topic.
         return self.mixes.join(F.broadcast(labels), "topic").select(*self.mixes.columns, "topic_words")
 
 

@@ -113,7 +113,10 @@ def join_chunks(texts: Column, separator: str) -> Column:
 def _sums_across_ranges(
     placed: DataFrame, keys: Sequence[str], running: Mapping[str, Column], totals: Mapping[str, Column]
 ) -> DataFrame:
-    """For each piece of a group: the running sums of its earlier pieces and the totals of all of them."""
+    """For each piece of a group: the running sums of its earlier pieces and the totals of all of them.
+
+    Without keys Spark warns that this window has no partitions. It holds one row per range.
+    """
     pieces = placed.groupBy(*keys, RANGE).agg(
         *[F.sum(value).alias(name) for name, value in {**running, **totals}.items()]
     )

@@ -1,5 +1,7 @@
 """Queries on which files of ``text_lines`` hold which words."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
 from linemill.jobs.index import read_index, store_index
@@ -33,9 +35,9 @@ SEARCH_HITS_SQL = f"""
 """
 
 
-def index_search(spark: SparkSession, tables: str) -> DataFrame:
-    """The files that hold all ``SEARCH_TERMS``, best first, answered from a stored index."""
-    return index.search(_stored_index(spark, tables), SEARCH_TERMS)
+def index_search(spark: SparkSession, tables: str, terms: Sequence[str] = SEARCH_TERMS) -> DataFrame:
+    """The files that hold all ``terms``, best first, answered from a stored index."""
+    return index.search(_stored_index(spark, tables), terms)
 
 
 FILE_KEYWORDS_SQL = f"""

@@ -1,6 +1,6 @@
 """Queries on the words and lines of ``text_lines``."""
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -101,9 +101,9 @@ PHRASE_PLACES_SQL = f"""
 """
 
 
-def phrase_search(spark: SparkSession, tables: str) -> DataFrame:
-    """Every place where the words of ``PHRASE`` follow each other in a line."""
-    return words.find_phrase(load_table(spark, tables, "text_lines"), PHRASE)
+def phrase_search(spark: SparkSession, tables: str, phrase: Sequence[str] = PHRASE) -> DataFrame:
+    """Every place where the words of ``phrase`` follow each other in a line."""
+    return words.find_phrase(load_table(spark, tables, "text_lines"), phrase)
 
 
 LINE_BATCHES_SQL = """

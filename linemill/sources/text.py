@@ -106,9 +106,10 @@ def _split_sizes(lines: DataFrame, run: Column) -> DataFrame:
 def _with_size_before(lines: DataFrame, splits: DataFrame, order: list[str]) -> DataFrame:
     """Add the summed ``size`` of all earlier lines. No task sees more of a file than one split."""
     earlier = Window.partitionBy(*_SPLIT).orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
-    earlier_splits = F.coalesce("earlier_splits", F.raise_error("Input was split differently on a reread"))
+    # Both scans are planned together, but the size of splits follows the number of executors at that instant.
+    resplit = F.raise_error("The two scans split the input differently; set spark.sql.files.minPartitionNum")
     return (
         lines.withColumn("earlier_lines", F.coalesce(F.sum("size").over(earlier), F.lit(0)))
         .join(splits.drop("size", "file_size"), _SPLIT, "left")
-        .withColumn("size_before", earlier_splits + F.col("earlier_lines"))
+        .withColumn("size_before", F.coalesce("earlier_splits", resplit) + F.col("earlier_lines"))
     )

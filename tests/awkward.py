@@ -13,8 +13,12 @@ import pyarrow.parquet as pq
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from linemill.session import HOT_KEY_ROWS
 from linemill.sources.tables import SCHEMAS
 
+# Settings under which tiny inputs take the paths meant for huge ones: no broadcasts, and many hot keys.
+AS_IF_LARGE = {"spark.sql.autoBroadcastJoinThreshold": "-1", HOT_KEY_ROWS: "4"}
+
 BLOCK = 128 * 1024**2
 
 

@@ -6,18 +6,21 @@ from collections.abc import Callable, Iterator
 import pytest
 from pyspark.sql import SparkSession
 
-from linemill.session import HOT_KEY_ROWS, build_session
-from tests.awkward import AWKWARD_ROWS, write_tables
+from linemill.session import build_session
+from tests.awkward import AS_IF_LARGE, AWKWARD_ROWS, write_tables
 
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory: pytest.TempPathFactory) -> SparkSession:
     settings = {
-        "spark.master": "local[*]",
+        # A failed task gets a second attempt, as it would on a cluster.
+        "spark.master": "local[*,2]",
         "spark.driver.memory": "4g",
         "spark.sql.shuffle.partitions": "8",
         "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
         "spark.ui.showConsoleProgress": "false",
+        "spark.sql.codegen.cache.maxEntries": "2000",
+        "spark.python.sql.dataFrameDebugging.enabled": "false",
         # Clocks here jump from 02:00 to 03:00 on 2025-03-09, which exposes any use of the session's zone.
         "spark.sql.session.timeZone": "America/New_York",
     }
@@ -45,9 +48,8 @@ def configure(spark: SparkSession) -> Iterator[Callable[[str, object], None]]:
 
 @pytest.fixture
 def as_if_large(configure: Callable[[str, object], None]) -> None:
-    """Make tiny inputs take the paths meant for huge ones: nothing fits a broadcast, and many keys are hot."""
-    configure("spark.sql.autoBroadcastJoinThreshold", -1)
-    configure(HOT_KEY_ROWS, 4)
+    for name, value in AS_IF_LARGE.items():
+        configure(name, value)
 
 
 @pytest.fixture(scope="session")

@@ -1,8 +1,11 @@
 """Every query that SQL can state gives what DuckDB gives."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from linemill.queries import friends, index, orders, storage, streams, traffic, urls, usage, words
+from tests.awkward import AS_IF_LARGE
 from tests.comparison import assert_matches_sql
 
 SQL_OF = {
@@ -72,16 +75,32 @@ SQL_OF = {
     streams.stream_order_totals: streams.UNITS_PER_NAME_SQL,
 }
 
-pytestmark = pytest.mark.parametrize("query", SQL_OF, ids=lambda query: query.__name__)
+# Each folder of tables, by the name of its fixture, with the settings under which it is queried.
+SETTINGS_FOR = {"sample_tables": {}, "awkward_tables": AS_IF_LARGE, "empty_tables": {}}
 
 
-def test_sample_tables(spark, sample_tables, query):
-    assert_matches_sql(query(spark, sample_tables), SQL_OF[query], sample_tables)
+def compare(spark, query, tables, settings):
+    session = spark.newSession()
+    for name, value in settings.items():
+        session.conf.set(name, value)
+    assert_matches_sql(query(session, tables), SQL_OF[query], tables)
 
 
-def test_awkward_rows_on_the_paths_for_large_inputs(spark, awkward_tables, as_if_large, query):
-    assert_matches_sql(query(spark, awkward_tables), SQL_OF[query], awkward_tables)
+@pytest.fixture(scope="module")
+def comparisons(request, spark):
+    """Start the selected comparisons side by side, since a query on small tables leaves most cores idle."""
+    selected = [item.callspec.params for item in request.session.items if item.module is request.module]
+    pool = ThreadPoolExecutor(max_workers=4)
+    yield {
+        (case["query"], case["tables"]): pool.submit(
+            compare, spark, case["query"], request.getfixturevalue(case["tables"]), SETTINGS_FOR[case["tables"]]
+        )
+        for case in selected
+    }
+    pool.shutdown(cancel_futures=True)
 
 
-def test_empty_tables(spark, empty_tables, query):
-    assert_matches_sql(query(spark, empty_tables), SQL_OF[query], empty_tables)
+@pytest.mark.parametrize("tables", SETTINGS_FOR)
+@pytest.mark.parametrize("query", SQL_OF)
+def test_query_matches_its_sql(comparisons, query, tables):
+    comparisons[query, tables].result()
