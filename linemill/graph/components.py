@@ -11,37 +11,43 @@ from linemill.scratch import checkpoint, spool
 def connected_components(links: DataFrame) -> DataFrame:
     """Everyone with their ``component``, named for its smallest member, and its ``n_members``.
 
-    In each pass everyone merges into the neighbour with the lowest hash, and the graph shrinks by a constant
+    In each pass everyone merges into someone nearby with a lower hash, and the graph shrinks by a constant
     factor whatever its shape (Boegeholz et al., "In-database connected component analysis", 2020). A long
     chain therefore takes a logarithmic number of passes, not one per link.
     """
     edges = spool(neighbours(links))
     merges = []
     while not merges or not edges.isEmpty():
-        merges.append(checkpoint(_choose_leaders(edges, seed=len(merges))))
-        edges = spool(_contract(edges, merges[-1]))
+        # Only someone with many neighbours can be a hot key, at either end of an edge or as a leader.
+        hot = HotKeys.of(edges, ["person"])
+        merges.append(checkpoint(_choose_leaders(edges, hot, seed=len(merges))))
+        edges = spool(_edges_between_leaders(edges, merges[-1], hot))
 
-    roots = merges.pop()
-    while merges:
-        later = roots.select(F.col("person").alias("leader"), F.col("leader").alias("root"))
-        joined = salted_join(merges.pop(), later, ["leader"], "left")
-        roots = joined.select("person", F.coalesce("root", "leader").alias("leader"))
-    roots = checkpoint(roots)
+    roots = checkpoint(_last_leaders(merges))
     groups = roots.groupBy("leader").agg(F.min("person").alias("component"), F.count("*").alias("n_members"))
     return lookup_join(roots, checkpoint(groups), ["leader"]).drop("leader")
 
 
-def _choose_leaders(edges: DataFrame, seed: int) -> DataFrame:
-    """For everyone, whoever has the lowest hash among their neighbours and themselves."""
+def _choose_leaders(edges: DataFrame, hot: HotKeys, seed: int) -> DataFrame:
+    """``(person, leader)``: from everyone, take two steps to the neighbour, or self, with the lowest hash."""
     lot_of_friend, own_lot = (F.xxhash64(name, F.lit(seed)) for name in ("friend", "person"))
-    leader = F.when(F.min(lot_of_friend) < own_lot, F.min_by("friend", lot_of_friend))
-    return edges.groupBy("person").agg(F.coalesce(leader, "person").alias("leader"))
+    lower_friend = F.when(F.min(lot_of_friend) < own_lot, F.min_by("friend", lot_of_friend))
+    step = edges.groupBy("person").agg(F.coalesce(lower_friend, "person").alias("leader"))
+    return hot.join(step.toDF("start", "person"), step).select(F.col("start").alias("person"), "leader")
+
+
+def _edges_between_leaders(edges: DataFrame, leaders: DataFrame, hot: HotKeys) -> DataFrame:
+    def replace_person_and_flip(rows: DataFrame) -> DataFrame:
+        return hot.join(rows, leaders).select(F.col("friend").alias("person"), F.col("leader").alias("friend"))
 
+    both_replaced = replace_person_and_flip(replace_person_and_flip(edges))
+    return both_replaced.where(F.col("person") != F.col("friend")).distinct()
 
-def _contract(edges: DataFrame, leaders: DataFrame) -> DataFrame:
-    """The edges between different leaders. They are symmetric, so both ends have the same hot keys."""
-    hot = HotKeys.of(edges, ["person"])
-    for _ in range(2):
-        replaced = hot.join(edges, leaders)
-        edges = replaced.select(F.col("friend").alias("person"), F.col("leader").alias("friend"))
-    return edges.where(F.col("person") != F.col("friend")).distinct()
+
+def _last_leaders(merges: list[DataFrame]) -> DataFrame:
+    """Follow everyone through all passes. Working back from the last keeps most of the joins small."""
+    roots = merges[-1]
+    for merge in reversed(merges[:-1]):
+        joined = salted_join(merge, roots.toDF("leader", "root"), ["leader"], "left")
+        roots = joined.select("person", F.coalesce("root", "leader").alias("leader"))
+    return roots

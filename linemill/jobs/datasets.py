@@ -43,12 +43,13 @@ def ingest(checked: DataFrame, table: str, lenient: bool) -> None:
     ``quarantined=true``. Unless ``lenient``, a bad line fails the load. Until a load is complete the table
     stays as it was, so a stopped load can be run again.
     """
-    spark = checked.sparkSession
+    quarantined = ~is_ok()
     rows = (checked if lenient else fail_on_bad_lines(checked)).select(
-        *[F.when(is_ok() != (name in RAW_COLUMNS), F.col(name)).alias(name) for name in checked.columns],
-        (~is_ok()).alias("quarantined"),
+        *[F.when(~quarantined, F.col(name)).alias(name) for name in checked.columns if name not in RAW_COLUMNS],
+        *[F.when(quarantined, F.col(name)).alias(name) for name in RAW_COLUMNS],
+        quarantined.alias("quarantined"),
     )
-    with Versions(spark, table).publish(full=True) as draft:
+    with Versions(checked.sparkSession, table).publish(full=True) as draft:
         rows.write.partitionBy("quarantined").parquet(draft)
         # A part without rows still gets a file, from which readers take the schema.
         for part in (RECORDS_PART, QUARANTINE_PART):
@@ -88,16 +89,16 @@ def compact_text(spark: SparkSession, source: str, target: str, target_bytes: in
     """
     with new_folder(spark, target) as draft:
         lines = checkpoint(read_tree_lines(spark, source).select("line"))
-        n_bytes = lines.agg(F.sum(F.octet_length("line") + 1)).first()[0] or 0
-        write_rows(lines.repartition(max(1, math.ceil(n_bytes / target_bytes))), draft)
+        n_bytes = lines.agg(F.sum(F.octet_length("line") + 1)).first()[0]
+        write_rows(lines.repartition(_n_files(n_bytes, target_bytes)), draft)
 
 
 def compact_parquet(spark: SparkSession, source: str, target: str, target_bytes: int = TARGET_FILE_BYTES) -> None:
     """Rewrite a Parquet table of many files as files of about ``target_bytes``, judging by its listing."""
     with new_folder(spark, target) as draft:
         data_files = list_files(spark, source).where(~is_hidden("file_path"))
-        n_bytes = data_files.agg(F.sum("n_bytes")).first()[0] or 0
-        spark.read.parquet(source).repartition(max(1, math.ceil(n_bytes / target_bytes))).write.parquet(draft)
+        n_bytes = data_files.agg(F.sum("n_bytes")).first()[0]
+        spark.read.parquet(source).repartition(_n_files(n_bytes, target_bytes)).write.parquet(draft)
 
 
 def write_routed(
@@ -121,3 +122,7 @@ def write_by_rule(
     with new_folder(rows.sparkSession, output) as draft:
         write_partitioned(with_bucket(rows, rule, n_outputs), draft, "bucket", keys, fmt)
         add_empty_buckets(rows.sparkSession, draft, n_outputs)
+
+
+def _n_files(n_bytes: int | None, target_bytes: int) -> int:
+    return max(1, math.ceil((n_bytes or 0) / target_bytes))

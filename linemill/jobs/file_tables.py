@@ -69,8 +69,7 @@ class FileTable:
 
     def read(self) -> DataFrame:
         """The rows of the files that are present now."""
-        self.versions.latest()
-        base, *deltas = self.versions.current()
+        base, *deltas = self.versions.current(required=True)
         rows = self._read_part([base, *deltas], "rows", self.schema)
         if not deltas:
             return rows.drop("version")

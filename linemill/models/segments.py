@@ -5,6 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from linemill.functions.numbers import whole_quotient
 from linemill.operators.ordered import number_rows
 from linemill.scratch import checkpoint
 
@@ -23,7 +24,7 @@ def usage_levels(records: DataFrame) -> DataFrame:
 
 
 def segment_phones(records: DataFrame, n_segments: int = 4, tolerance: float = 0.005) -> DataFrame:
-    """Each phone with its usage levels and the ``segment`` that k-means puts it in, lightest users first.
+    """Each phone with its usage levels and the ``segment`` that k-means puts it in.
 
     The search starts from equal groups by download level and can only improve on them, and it gives the same
     segments on every run. MLlib's k-means takes no starting point, so it promises neither. The search stops
@@ -34,25 +35,24 @@ def segment_phones(records: DataFrame, n_segments: int = 4, tolerance: float = 0
     if not n_phones:
         return phones.withColumn("segment", F.lit(0))
     ranked = number_rows(phones, [], ["down_level", "phone"])
-    quantile = F.floor((F.col("position") - 1) * n_segments / n_phones)
-    centres, _ = _means(ranked, quantile, quantile)
-    means, _ = _means(phones, _nearest(centres), _nearest(centres))
+    centres, _ = _segment_means(ranked, whole_quotient((F.col("position") - 1) * n_segments, n_phones))
+    segment = _nearest(centres)
+    centres, _ = _segment_means(phones, segment)
     while True:
-        next_means, n_moved = _means(phones, _nearest(means), previous=_nearest(centres))
+        proposed = _nearest(centres)
+        centres, n_moved = _segment_means(phones, proposed, before=segment)
         if n_moved <= tolerance * n_phones:
-            return phones.withColumn("segment", _nearest(centres))
-        centres, means = means, next_means
+            return phones.withColumn("segment", segment)
+        segment = proposed
 
 
-def _means(phones: DataFrame, segment: Column, previous: Column) -> tuple[list[Centre], int]:
-    """The mean of each segment that has phones, and how many phones were in another one before."""
+def _segment_means(phones: DataFrame, segment: Column, before: Column | None = None) -> tuple[list[Centre], int]:
+    """In one pass: the mean of each segment that has phones, and how many phones were elsewhere ``before``."""
+    moved = F.lit(False) if before is None else F.col("segment") != before
     segments = (
-        phones.withColumns({"segment": segment, "previous": previous})
+        phones.withColumn("segment", segment)
         .groupBy("segment")
-        .agg(
-            F.array(*[F.avg(level) for level in LEVELS]).alias("mean"),
-            F.count_if(F.col("segment") != F.col("previous")).alias("n_moved"),
-        )
+        .agg(F.array(*[F.avg(level) for level in LEVELS]).alias("mean"), F.count_if(moved).alias("n_moved"))
         .collect()
     )
     return [row.mean for row in sorted(segments)], sum(row.n_moved for row in segments)

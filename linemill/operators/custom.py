@@ -57,11 +57,12 @@ def reduce_groups(
 
     Rows are folded where they are read and only states are shuffled, so a key that holds most of the table
     costs no more than any other. A task that has ``max_open_states`` keys sends them on and starts afresh.
+    Keys are compared in Python, so they must be scalars other than NaN.
     """
     key_fields = rows.select(*keys).schema.fields
 
     def key_of(record: Record) -> tuple:
-        return tuple(record[name] for name in keys)
+        return tuple(map(record.get, keys))
 
     def fold_rows(records: Iterator[Record]) -> Iterator[tuple]:
         states = {}
@@ -96,6 +97,18 @@ def _as_struct(schema: StructType | str) -> StructType:
     return StructType.fromDDL(schema) if isinstance(schema, str) else schema
 
 
+def _records(batch: pa.RecordBatch) -> Iterator[Record]:
+    names = batch.schema.names
+    return (dict(zip(names, values)) for values in zip(*map(_python_values, batch.columns)))
+
+
+def _python_values(column: pa.Array) -> list:
+    """The values of a column. Where NumPy loses nothing, going through it is several times faster."""
+    if pa.types.is_string(column.type) or (pa.types.is_integer(column.type) and not column.null_count):
+        return column.to_numpy(zero_copy_only=False).tolist()
+    return column.to_pylist()
+
+
 def _map_records(
     rows: DataFrame, convert: Callable[[Iterator[Record]], Iterator[Sequence[Any]]], schema: StructType | str
 ) -> DataFrame:
@@ -104,7 +117,7 @@ def _map_records(
     arrow_schema = to_arrow_schema(schema)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        results = convert(record for batch in batches for record in batch.to_pylist())
+        results = convert(record for batch in batches for record in _records(batch))
         while chunk := list(islice(results, ROWS_PER_BATCH)):
             columns = [list(column) for column in zip(*chunk, strict=True)]
             yield pa.record_batch(columns, schema=arrow_schema)

@@ -2,10 +2,11 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from linemill.jobs.file_tables import FileTable, fingerprints, packed_files, with_content, word_index
+from linemill.jobs.file_tables import FileTable, fingerprints, packed_files, unpack_tree, with_content, word_index
 from linemill.plans import storage
 from linemill.scratch import scratch_path
 from linemill.sources.tables import load_table
+from linemill.sources.tree import list_files, read_files
 
 _USAGE_SQL = """
     count(*) AS n_files, CAST(sum(n_bytes) AS BIGINT) AS n_bytes,
@@ -67,6 +68,17 @@ def block_host_report(spark: SparkSession, tables: str) -> DataFrame:
     return storage.block_host_report(load_table(spark, tables, "file_listing"))
 
 
+FINGERPRINTS_SQL = "SELECT file_path, strlen(file_text) AS n_bytes, md5(file_text) AS content_md5 FROM small_files"
+
+
+def whole_file_unpack(spark: SparkSession, tables: str) -> DataFrame:
+    """The packed ``small_files`` restored as a folder tree, with the size and digest of each file found there."""
+    container, root = scratch_path(spark, "container"), scratch_path(spark, "tree")
+    packed_files(spark, container).create(with_content(load_table(spark, tables, "small_files")))
+    unpack_tree(spark, container, root)
+    return fingerprints(read_files(list_files(spark, root), root))
+
+
 CURRENT_FILES_SQL = """
     SELECT * FROM (
         SELECT file_path, file_text, NULL::BIGINT AS change_id FROM small_files

@@ -122,6 +122,7 @@ def read_tree_lines(spark: SparkSession, root: str, max_small_bytes: int = MAX_S
         F.raise_error(F.concat(F.lit("Not UTF-8 text: "), "file_path")),
     )
     lines = read_files(listing.where(is_small), root).select("file_path", F.explode(split_lines(text)).alias("line"))
+    # The text source needs its paths in this process. There is at most one for every ``max_small_bytes`` of input.
     large = [row.file_path for row in listing.where(~is_small).select("file_path").collect()]
     return lines.unionByName(read_lines(spark, root, only=large)) if large else lines
 

@@ -19,6 +19,14 @@ def test_flat_map_gives_none_or_many_rows(spark):
     assert rows_of(result.groupBy("id").agg(F.count_distinct("numbers"))) == [(1, 12_000), (2, 24_000)]
 
 
+def test_values_reach_the_logic_and_come_back_unchanged(spark):
+    rows = spark.range(2, numPartitions=1).selectExpr(
+        f"nullif(id, 0) + {2**62}", "string(nullif(id, 0))", "id / 3.0", "date'2025-03-09'", "binary('x')", "id > 0"
+    )
+    rows = rows.toDF(*"abcdef")
+    assert rows_of(flat_map(rows, lambda row: [tuple(row.values())], rows.schema)) == rows_of(rows)
+
+
 def test_errors_in_a_users_logic_fail_the_job(spark):
     with pytest.raises(Exception, match="ZeroDivisionError"):
         flat_map(spark.range(3), lambda row: [(1 // row["id"],)], "n bigint").collect()

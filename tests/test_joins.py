@@ -78,3 +78,12 @@ def test_repeated_join_serves_many_tables_and_releases_its_cache(spark, facts, t
         for side in (table, table.where("name > 70")):
             assert rows_of(join_facts(side)) == rows_of(facts.join(side, "key"))
     assert len(spark.sparkContext._jsc.getPersistentRDDs()) <= cached_before
+
+
+def test_repeated_join_neither_shuffles_nor_sorts_its_rows_again(facts, table, as_if_large):
+    with repeated_join(facts, ["key"]) as join_facts:
+        joined = join_facts(table)
+        joined.collect()
+        above_the_cache = plan_of(joined).split("InMemoryTableScan")[0]
+    assert "SortMergeJoin" in above_the_cache
+    assert "Exchange" not in above_the_cache and "Sort " not in above_the_cache

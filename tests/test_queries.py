@@ -62,6 +62,7 @@ SQL_OF = {
     storage.small_file_report: storage.SMALL_FILE_REPORT_SQL,
     storage.storage_by_owner: storage.OWNER_STORAGE_SQL,
     storage.block_host_report: storage.HOST_BLOCKS_SQL,
+    storage.whole_file_unpack: storage.FINGERPRINTS_SQL,
     storage.packed_files_merge: storage.MERGED_FILES_SQL,
     storage.inverted_index_update: storage.UPDATED_INDEX_SQL,
     urls.url_host_counts: urls.HOST_COUNTS_SQL,
