@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 
 from linemill.functions.columns import hash_is_among, row_lot
 from linemill.scratch import checkpoint
-from linemill.session import broadcast_limit, hot_key_rows, shuffle_partitions
+from linemill.session import broadcast_limit, hot_key_rows, partitions_for, shuffle_partitions
 
 # Keys beyond the hottest thousand hold under a thousandth of the rows each and are joined unsalted.
 MAX_SALTED_KEYS = 1000
@@ -71,7 +71,7 @@ def repeated_join(rows: DataFrame, on: Sequence[str]) -> Iterator[Callable[[Data
     hot = HotKeys.of(rows, on)
     laid_out = (
         hot.scatter(rows)
-        .repartition(shuffle_partitions(rows.sparkSession), *hot.join_keys)
+        .repartition(partitions_for(rows.sparkSession, rows.count()), *hot.join_keys)
         .sortWithinPartitions(*hot.join_keys)
         .persist()
     )
@@ -87,10 +87,13 @@ def grid_join(left: DataFrame, right: DataFrame, on: Sequence[str]) -> DataFrame
     A left row goes to every cell of one grid row and a right row to every cell of one grid column, so each
     matching pair meets exactly once.
     """
-    n_partitions = shuffle_partitions(left.sparkSession)
-    grids = checkpoint(_grid_shapes(left, right, on))
+    spark = left.sparkSession
+    sizes = checkpoint(_join_sizes(left, right, on))
+    n_rows, n_heavy_keys = sizes.agg(F.sum("n_rows"), F.count("heavy")).first()
+    n_partitions = partitions_for(spark, n_rows or 0)
     keys = list(on)
-    if grids.count():
+    if n_heavy_keys:
+        grids = _grid_shapes(sizes.where(F.col("heavy").isNotNull()).select("heavy.*"), n_partitions)
         left = _place_on_grid(left, grids, on, own="_row", other="_column")
         right = _place_on_grid(right, grids, on, own="_column", other="_row")
         keys += ["_row", "_column"]
@@ -160,26 +163,33 @@ def _piece(rows: DataFrame, n_pieces: Column) -> Column:
     return F.pmod(row_lot(rows.columns), n_pieces).cast("int")
 
 
-def _grid_shapes(left: DataFrame, right: DataFrame, on: Sequence[str]) -> DataFrame:
-    """The number of grid rows and columns for each key whose join output is too large for one task."""
-    spark = left.sparkSession
-    cell_rows = hot_key_rows(spark)
-    max_pieces = PIECES_PER_PARTITION * shuffle_partitions(spark)
-
-    def pieces(size: str) -> Column:
-        return F.least(F.ceil(F.col(size) / math.sqrt(cell_rows)), F.lit(max_pieces)).cast("int")
-
-    is_left = F.col("_is_left")
+def _join_sizes(left: DataFrame, right: DataFrame, on: Sequence[str]) -> DataFrame:
+    """The rows that a join reads and makes, ``n_rows``, for each ``heavy`` key and for all others together."""
+    is_left, n_left, n_right = F.col("_is_left"), F.col("_n_left"), F.col("_n_right")
+    n_pairs = n_left.cast("double") * n_right
+    heavy = F.when(n_pairs > hot_key_rows(left.sparkSession), F.struct(*on, n_left, n_right))
     return (
         left.select(*on, F.lit(True).alias("_is_left"))
         .unionByName(right.select(*on, F.lit(False).alias("_is_left")))
+        .dropna()
         .groupBy(*on)
         .agg(F.count_if(is_left).alias("_n_left"), F.count_if(~is_left).alias("_n_right"))
-        .where(F.col("_n_left").cast("double") * F.col("_n_right") > cell_rows)
-        .select(*on, pieces("_n_left").alias("_row"), pieces("_n_right").alias("_column"))
+        .groupBy(heavy.alias("heavy"))
+        .agg(F.sum(n_left + n_right + n_pairs).alias("n_rows"))
     )
 
 
+def _grid_shapes(heavy_keys: DataFrame, n_partitions: int) -> DataFrame:
+    """For each key, the number of grid rows and columns that gives square cells of a size that is not hot."""
+    side = math.sqrt(hot_key_rows(heavy_keys.sparkSession))
+
+    def pieces(size: str) -> Column:
+        return F.least(F.ceil(F.col(size) / side), F.lit(PIECES_PER_PARTITION * n_partitions)).cast("int")
+
+    shapes = heavy_keys.withColumns({"_row": pieces("_n_left"), "_column": pieces("_n_right")})
+    return shapes.drop("_n_left", "_n_right")
+
+
 def _place_on_grid(rows: DataFrame, grids: DataFrame, on: Sequence[str], own: str, other: str) -> DataFrame:
     """Pick one place along the ``own`` axis and copy the row along the ``other``."""
     return (

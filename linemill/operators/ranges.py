@@ -5,7 +5,6 @@ where a row belongs. Here the cuts are chosen once and become part of the expres
 task that is run again after the loss of an executor, then puts a row in the same range.
 """
 
-import math
 from collections.abc import Sequence
 from dataclasses import dataclass
 
@@ -14,13 +13,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DataType
 
 from linemill.functions.columns import ColumnLike, as_column, hash_is_among
-from linemill.session import task_slots
+from linemill.session import partitions_for
 
 RANGE = "_range"
 
-ROWS_PER_RANGE = 2_000_000
-# Part files are numbered with five digits, so more ranges would not list in order.
-MAX_RANGES = 100_000
 SAMPLED_ROWS_PER_RANGE = 200
 MAX_SAMPLED_ROWS = 1_000_000
 
@@ -42,7 +38,7 @@ class Ranges:
     def of(cls, rows: DataFrame, keys: Sequence[str], order: Sequence[ColumnLike]) -> "Ranges":
         """Choose the cuts from a sample of bounded size. They affect balance only, never results."""
         n_rows = rows.count()
-        n_ranges = min(max(2, task_slots(rows.sparkSession), math.ceil(n_rows / ROWS_PER_RANGE)), MAX_RANGES)
+        n_ranges = partitions_for(rows.sparkSession, n_rows)
         n_sampled = min(n_ranges * SAMPLED_ROWS_PER_RANGE, MAX_SAMPLED_ROWS)
         sort_key = F.struct(*[as_column(part).alias(f"_{index}") for index, part in enumerate([*keys, *order])])
         sample = rows.sample(n_sampled / max(n_rows, n_sampled), seed=0).select(sort_key.alias("key"))

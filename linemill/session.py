@@ -1,5 +1,6 @@
 """The Spark session, and the session settings from which jobs size their work."""
 
+import math
 import re
 from collections.abc import Mapping
 
@@ -8,6 +9,10 @@ from pyspark.sql import SparkSession
 HOT_KEY_ROWS = "spark.linemill.hotKeyRows"
 DEFAULT_HOT_KEY_ROWS = 50_000
 
+ROWS_PER_PARTITION = 2_000_000
+# Part files are numbered with five digits, so more partitions would not list in order.
+MAX_PARTITIONS = 100_000
+
 SESSION_SETTINGS = {
     "spark.sql.ansi.enabled": "true",
     "spark.sql.adaptive.enabled": "true",
@@ -33,6 +38,11 @@ def task_slots(spark: SparkSession) -> int:
     return spark.sparkContext.defaultParallelism
 
 
+def partitions_for(spark: SparkSession, n_rows: float) -> int:
+    """A width for a shuffle that adaptive execution cannot size: one that fills the cluster and bounds a task."""
+    return min(max(2, task_slots(spark), math.ceil(n_rows / ROWS_PER_PARTITION)), MAX_PARTITIONS)
+
+
 def hot_key_rows(spark: SparkSession) -> int:
     """The number of rows above which one join key is spread over several tasks."""
     return int(spark.conf.get(HOT_KEY_ROWS, str(DEFAULT_HOT_KEY_ROWS)))

@@ -30,7 +30,7 @@ def events(spark):
 @pytest.mark.parametrize("keys", [["key"], []])
 @pytest.mark.parametrize("rows_per_range", [2_000_000, 30])
 def test_ordered_sums_equal_a_window(events, monkeypatch, keys, rows_per_range):
-    monkeypatch.setattr("linemill.operators.ranges.ROWS_PER_RANGE", rows_per_range)
+    monkeypatch.setattr("linemill.session.ROWS_PER_PARTITION", rows_per_range)
     group = Window.partitionBy(*keys)
     so_far = group.orderBy("time", F.desc("id"))
     expected = events.select(
@@ -47,7 +47,7 @@ def test_ordered_sums_equal_a_window(events, monkeypatch, keys, rows_per_range):
 
 
 def test_a_hot_group_spans_many_tasks_in_global_order(events, monkeypatch):
-    monkeypatch.setattr("linemill.operators.ranges.ROWS_PER_RANGE", 250)
+    monkeypatch.setattr("linemill.session.ROWS_PER_PARTITION", 250)
     numbered = ordered.number_rows(events.dropna(subset=["key"]), ["key"], ["id"])
     assert largest_share(numbered) < 0.25
     as_stored = numbered.sortWithinPartitions("key", "position").select("key", "id").collect()
