@@ -2,7 +2,7 @@
 
 from dataclasses import dataclass
 
-from pyspark.ml.clustering import LDA, LDAModel
+from pyspark.ml.clustering import LDA
 from pyspark.ml.functions import vector_to_array
 from pyspark.ml.linalg import VectorUDT
 from pyspark.sql import Column, DataFrame, Window
@@ -38,13 +38,17 @@ class Topics:
 
 def learn_topics(
     counts: DataFrame,
-    n_topics: int = 8,
+    max_topics: int = 16,
     n_words: int = 10,
     vocabulary_size: int = 4000,
-    iterations: int = 20,
+    iterations: int = 12,
     seed: int = 0,
 ) -> Topics:
-    """Learn topics from ``(word, file_name, cnt)`` rows. Each file's shares add up to 1."""
+    """Learn topics from ``(word, file_name, cnt)`` rows. Each file's shares add up to 1.
+
+    With no topics to spare the model tends to merge two themes and waste a topic on none. So ``max_topics``
+    should be generous: a topic that turns out to lead in no file is left out.
+    """
     spark = counts.sparkSession
     counts = checkpoint(counts)
     vocabulary = checkpoint(_vocabulary(counts, vocabulary_size))
@@ -56,14 +60,22 @@ def learn_topics(
         )
     files = checkpoint(_file_vectors(counts, vocabulary, n_known))
     model = LDA(
-        k=n_topics,
+        k=max_topics,
         maxIter=iterations,
         subsamplingRate=min(1.0, BATCH_FILES_PER_SLOT * task_slots(spark) / files.count()),
         learningOffset=1.0,
         seed=seed,
     ).fit(files)
-    shares = F.posexplode(vector_to_array(F.col("topicDistribution"))).alias("topic", "share")
-    return Topics(_main_words(model, vocabulary, n_words), model.transform(files).select("file_name", shares))
+    shares = vector_to_array(F.col("topicDistribution")).alias("shares")
+    mixes = checkpoint(model.transform(files).select("file_name", shares))
+    leading = (F.array_position("shares", F.array_max("shares")) - 1).cast("int")
+    in_use = F.col("topic").isin(mixes.agg(F.collect_set(leading)).first()[0])
+    return Topics(
+        _main_words(model.describeTopics(model.vocabSize()).where(in_use), vocabulary, n_words),
+        mixes.select("file_name", F.posexplode("shares").alias("topic", "share"))
+        .where(in_use)
+        .withColumn("share", F.col("share") / F.sum("share").over(Window.partitionBy("file_name"))),
+    )
 
 
 def _vocabulary(counts: DataFrame, size: int) -> DataFrame:
@@ -105,12 +117,12 @@ def _sparse_vector(size: int, indices: Column, values: Column) -> Column:
     return F.from_json(F.to_json(F.struct(vector)), StructType().add("vector", VectorUDT()))["vector"]
 
 
-def _main_words(model: LDAModel, vocabulary: DataFrame, n_words: int) -> DataFrame:
+def _main_words(topics: DataFrame, vocabulary: DataFrame, n_words: int) -> DataFrame:
     """The words that are both likely in a topic and more likely there than in the others."""
-    weights = model.describeTopics(model.vocabSize()).select(
-        "topic", F.inline(F.arrays_zip(F.col("termIndices").alias("feature"), F.col("termWeights").alias("weight")))
-    )
+    terms = F.arrays_zip(F.col("termIndices").alias("feature"), F.col("termWeights").alias("weight"))
+    weights = topics.select("topic", F.inline(terms))
     usual = F.avg("weight").over(Window.partitionBy("feature"))
     rated = weights.withColumn("relevance", F.col("weight") * F.ln(F.col("weight") / usual))
-    best = top_per_group(rated.join(vocabulary, "feature"), ["topic"], [F.desc("relevance"), "word"], n_words)
+    order = [F.desc("relevance"), F.desc("weight"), "word"]
+    best = top_per_group(rated.join(vocabulary, "feature"), ["topic"], order, n_words)
     return best.select("topic", "position", "word")

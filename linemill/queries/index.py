@@ -56,8 +56,8 @@ def file_keywords(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def file_topics(spark: SparkSession, tables: str) -> DataFrame:
-    """Each file's share of eight learned topics, with every topic's main words."""
-    return learn_topics(_term_counts(spark, tables), n_topics=8).described_mixes()
+    """Each file's share of the learned topics, with every topic's main words."""
+    return learn_topics(_term_counts(spark, tables)).described_mixes()
 
 
 def _term_counts(spark: SparkSession, tables: str) -> DataFrame:

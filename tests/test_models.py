@@ -136,7 +136,7 @@ def test_planted_topics_are_recovered(spark):
         for theme in themes
         for number in range(12)
     ]
-    topics = learn_topics(term_counts(spark.createDataFrame(files, "file_name string, line string")), n_topics=3)
+    topics = learn_topics(term_counts(spark.createDataFrame(files, "file_name string, line string")), max_topics=3)
     themes_of_words = rows_of(topics.words.select("topic", F.substring("word", 1, 1)).distinct())
     leading = topics.mixes.where("share > 0.5").select("topic", F.substring("file_name", 1, 1))
     assert sorted(theme for _, theme in themes_of_words) == ["a", "b", "c"]
