@@ -94,7 +94,8 @@ def build_parser() -> argparse.ArgumentParser:
 
     ingest = command("ingest", _ingest, "landing", "table")
     ingest.add_argument("--schema", help="columns of a regular table, such as 'id int, name string'")
-    ingest.add_argument("--strict", action="store_true", help="fail on a bad line instead of quarantining it")
+    ingest.add_argument("--strict", dest="lenient", action="store_false", help="fail on a bad line")
+    ingest.add_argument("--no-replace", dest="replace", action="store_false", help="fail if the table exists")
     command("export", _export, "table", "target")
     compact = command("compact", _compact, "source", "target")
     compact.add_argument("--format", dest="fmt", choices=["text", "parquet"], default="text")
@@ -147,12 +148,12 @@ def _route(spark: SparkSession, source: str, output: str, rules: list[tuple[str,
     datasets.write_routed(read_lines(spark, source), output, rules, default)
 
 
-def _ingest(spark: SparkSession, landing: str, table: str, schema: str | None, strict: bool) -> None:
+def _ingest(spark: SparkSession, landing: str, table: str, schema: str | None, lenient: bool, replace: bool) -> None:
     """Load gateway logs, or with --schema any tab-separated files, as the new content of a table."""
     if schema is None:
-        datasets.ingest_traffic(spark, landing, table, lenient=not strict)
+        datasets.ingest_traffic(spark, landing, table, lenient, replace)
     else:
-        datasets.ingest_tsv(spark, landing, table, schema, lenient=not strict)
+        datasets.ingest_tsv(spark, landing, table, schema, lenient, replace)
 
 
 def _export(spark: SparkSession, table: str, target: str) -> None:

@@ -26,18 +26,20 @@ RECORDS_PART = "quarantined=false"
 QUARANTINE_PART = "quarantined=true"
 
 
-def ingest_traffic(spark: SparkSession, landing: str, table: str, lenient: bool = True) -> None:
-    """Load raw gateway logs as the new content of a typed table. See ``ingest``."""
-    ingest(check_traffic(read_lines(spark, landing)), table, lenient)
+def ingest_traffic(spark: SparkSession, landing: str, table: str, lenient: bool = True, replace: bool = True) -> None:
+    """Load raw gateway logs as the content of a typed table. See ``ingest``."""
+    ingest(check_traffic(read_lines(spark, landing)), table, lenient, replace)
 
 
-def ingest_tsv(spark: SparkSession, landing: str, table: str, schema: str, lenient: bool = True) -> None:
-    """Load tab-separated files with a declared schema as the new content of a table. See ``ingest``."""
-    ingest(check_tsv(read_lines(spark, landing), schema), table, lenient)
+def ingest_tsv(
+    spark: SparkSession, landing: str, table: str, schema: str, lenient: bool = True, replace: bool = True
+) -> None:
+    """Load tab-separated files with a declared schema as the content of a table. See ``ingest``."""
+    ingest(check_tsv(read_lines(spark, landing), schema), table, lenient, replace)
 
 
-def ingest(checked: DataFrame, table: str, lenient: bool) -> None:
-    """Store checked lines as a full version of ``table``, which replaces what readers saw before.
+def ingest(checked: DataFrame, table: str, lenient: bool, replace: bool) -> None:
+    """Store checked lines as a full version of ``table``. Unless ``replace``, an existing table is refused.
 
     One pass writes the good lines, typed, to ``quarantined=false`` and the bad ones, raw, to
     ``quarantined=true``. Unless ``lenient``, a bad line fails the load. Until a load is complete the table
@@ -49,7 +51,8 @@ def ingest(checked: DataFrame, table: str, lenient: bool) -> None:
         *[F.when(quarantined, F.col(name)).alias(name) for name in RAW_COLUMNS],
         quarantined.alias("quarantined"),
     )
-    with Versions(checked.sparkSession, table).publish(full=True) as draft:
+    versions = Versions(checked.sparkSession, table)
+    with versions.publish(full=True) if replace else versions.create() as draft:
         rows.write.partitionBy("quarantined").parquet(draft)
         # A part without rows still gets a file, from which readers take the schema.
         for part in (RECORDS_PART, QUARANTINE_PART):

@@ -45,7 +45,7 @@ class FileTable:
         """Store the original files. Give their ``paths`` separately if ``files`` is costly to read twice."""
         no_id = F.lit(None).cast("bigint")
         catalog = (files if paths is None else paths).select("file_path", F.lit(True), no_id, no_id)
-        with self.versions.publish(full=True, number=0) as draft:
+        with self.versions.create() as draft:
             self.derive(files).write.parquet(f"{draft}/rows")
             catalog.toDF(*CATALOG_COLUMNS).write.parquet(f"{draft}/catalog")
 

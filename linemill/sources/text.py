@@ -10,13 +10,15 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from linemill.functions.numbers import whole_quotient
 from linemill.functions.paths import parent_path, unescape_path
 from linemill.functions.text import split_at
 from linemill.sources.folders import base_uri, literal_pattern
 
 BYTE_ORDER_MARK = "\N{ZERO WIDTH NO-BREAK SPACE}"
+LINES_PER_BLOCK = 32_768
 
-_SPLIT = ["file_path", "split_start", "split_length"]
+_BLOCK = ["file_path", "split_start", "split_length", "block_no"]
 
 
 def read_lines(spark: SparkSession, path: str, only: Sequence[str] | None = None) -> DataFrame:
@@ -39,8 +41,8 @@ def read_key_values(spark: SparkSession, path: str, separator: str = "\t") -> Da
 def read_numbered_lines(spark: SparkSession, path: str) -> DataFrame:
     """``(file_path, position, line)``, counting lines from 1 through each folder's files in name order."""
     lines = _scan(spark, path).withColumn("size", F.lit(1))
-    splits = _split_sizes(lines, run=parent_path("file_path"))
-    return _with_size_before(lines, splits, ["read_order"]).select(
+    blocks = _block_sizes(lines, run=parent_path("file_path"))
+    return _with_size_before(lines, blocks, ["read_order"]).select(
         "file_path", (F.col("size_before") + 1).alias("position"), F.make_valid_utf8("line").alias("line")
     )
 
@@ -64,13 +66,13 @@ def read_lines_with_offsets(spark: SparkSession, path: str) -> DataFrame:
     # missing if the file lacks its last line end.
     mark_bytes = len(BYTE_ORDER_MARK.encode())
     unexplained = F.col("file_size") - F.sum("size").over(Window.partitionBy("file_path"))
-    splits = _split_sizes(pieces, run=F.col("file_path"))
-    splits = splits.withColumn("has_mark", unexplained.isin(mark_bytes - 1, mark_bytes))
+    blocks = _block_sizes(pieces, run=F.col("file_path"))
+    blocks = blocks.withColumn("has_mark", unexplained.isin(mark_bytes - 1, mark_bytes))
 
     has_mark, before = F.col("has_mark"), F.col("size_before")
     mark = F.when(has_mark & (before == 0), BYTE_ORDER_MARK).otherwise("")
     return (
-        _with_size_before(pieces, splits, ["read_order", "piece_no"])
+        _with_size_before(pieces, blocks, ["read_order", "piece_no"])
         .where("is_line")
         .select(
             "file_path",
@@ -96,20 +98,32 @@ def _scan(spark: SparkSession, path: str, only: Sequence[str] | None = None, **o
     )
 
 
-def _split_sizes(lines: DataFrame, run: Column) -> DataFrame:
-    """One row per split: the summed ``size`` of its lines, and that of the earlier splits of its ``run``."""
-    earlier = Window.partitionBy(run).orderBy(*_SPLIT).rowsBetween(Window.unboundedPreceding, -1)
-    splits = lines.groupBy(*_SPLIT, "file_size").agg(F.sum("size").alias("size"))
-    return splits.withColumn("earlier_splits", F.coalesce(F.sum("size").over(earlier), F.lit(0)))
+def _in_blocks(lines: DataFrame) -> DataFrame:
+    """Add ``block_no``, which cuts each split into runs of consecutive lines."""
+    return lines.withColumn("block_no", whole_quotient(F.col("read_order"), LINES_PER_BLOCK))
 
 
-def _with_size_before(lines: DataFrame, splits: DataFrame, order: list[str]) -> DataFrame:
-    """Add the summed ``size`` of all earlier lines. No task sees more of a file than one split."""
-    earlier = Window.partitionBy(*_SPLIT).orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
-    # Both scans are planned together, but the size of splits follows the number of executors at that instant.
+def _block_sizes(lines: DataFrame, run: Column) -> DataFrame:
+    """One row per block: the summed ``size`` of its lines, and that of the earlier blocks of its ``run``."""
+    earlier = Window.partitionBy(run).orderBy(*_BLOCK).rowsBetween(Window.unboundedPreceding, -1)
+    return (
+        _in_blocks(lines)
+        .groupBy(*_BLOCK, "file_size")
+        .agg(F.sum("size").alias("size"), F.min("read_order").alias("first_line"))
+        .withColumn("earlier_blocks", F.coalesce(F.sum("size").over(earlier), F.lit(0)))
+    )
+
+
+def _with_size_before(lines: DataFrame, blocks: DataFrame, order: list[str]) -> DataFrame:
+    """Add the summed ``size`` of all earlier lines. No window holds more of a file than one block."""
+    so_far = Window.partitionBy(*_BLOCK).orderBy(*order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    # Both scans are planned together, but how files are split follows the number of executors at that instant.
+    same_block = F.col("first_seen") == F.col("first_line")
     resplit = F.raise_error("The two scans split the input differently; set spark.sql.files.minPartitionNum")
+    size_before = F.col("earlier_blocks") + F.col("size_so_far") - F.col("size")
     return (
-        lines.withColumn("earlier_lines", F.coalesce(F.sum("size").over(earlier), F.lit(0)))
-        .join(splits.drop("size", "file_size"), _SPLIT, "left")
-        .withColumn("size_before", F.coalesce("earlier_splits", resplit) + F.col("earlier_lines"))
+        _in_blocks(lines)
+        .withColumns({"size_so_far": F.sum("size").over(so_far), "first_seen": F.min("read_order").over(so_far)})
+        .join(blocks.drop("size", "file_size"), _BLOCK, "left")
+        .withColumn("size_before", F.when(same_block, size_before).otherwise(resplit))
     )

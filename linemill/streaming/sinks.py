@@ -62,7 +62,7 @@ def _start(spark: SparkSession, writer: DataStreamWriter, path: str, interval: s
     writer = writer.trigger(processingTime=interval) if interval else writer.trigger(availableNow=True)
     if spark.conf.get(STATE_STORE_SETTING, None):
         return writer.start()
-    # No record is too late to count, so state is never dropped and must not be limited to the heap.
+    # No record is too late to count, so state keeps growing and must not be limited to the heap.
     spark.conf.set(STATE_STORE_SETTING, ROCKSDB_STATE_STORE)
     try:
         return writer.start()

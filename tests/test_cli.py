@@ -111,6 +111,7 @@ def test_each_ingest_replaces_the_table_unless_it_fails(spark, run, tmp_path, so
     assert read_quarantined(spark, table).isEmpty()
 
     assert run("ingest", source([GOOD_LOG[1], "cut"]), table, "--strict") == 1
+    assert run("ingest", tmp_path / "in", table, "--no-replace") == 1
     assert read_table(spark, table).count() == len(GOOD_LOG)
 
     for _ in range(2):

@@ -69,6 +69,16 @@ def test_copies_in_later_batches_are_dropped(spark, feed, path, awkward_tables):
     assert_matches_sql(traffic.read_landed(spark, path), stream_queries.DISTINCT_LINES_SQL, awkward_tables)
 
 
+@pytest.mark.parametrize(("memory", "n_copies"), [("1 hour", 1), ("1 millisecond", 2)])
+def test_a_bounded_memory_forgets_lines_but_drops_no_late_one(spark, tmp_path, path, configure, memory, n_copies):
+    configure("spark.sql.shuffle.partitions", 2)
+    recent, ancient = datetime(2025, 3, 1), datetime(1999, 1, 1)
+    for number, time in enumerate([recent, ancient, recent]):
+        write_table(tmp_path / f"traffic_log.parquet/{number}.parquet", "traffic_log", [("f", number, time, time, "x")])
+        await_all(traffic.land_once(stream_table(spark, str(tmp_path), "traffic_log"), path, memory=memory))
+    assert rows_of(traffic.read_landed(spark, path)) == [("x", ancient)] + [("x", recent)] * n_copies
+
+
 def test_order_totals(spark, feed, path, awkward_tables):
     products = load_table(spark, awkward_tables, "products")
     feed("product_orders", lambda rows: [orders.keep_order_totals(rows, products, path)])

@@ -36,7 +36,8 @@ def test_keys_and_values_split_at_the_first_separator(spark, tmp_path):
 
 
 @pytest.mark.parametrize("split_bytes", [37, 2**27])
-def test_offsets_point_at_their_lines(spark, tmp_path, configure, split_bytes):
+def test_offsets_point_at_their_lines(spark, tmp_path, configure, monkeypatch, split_bytes):
+    monkeypatch.setattr("linemill.sources.text.LINES_PER_BLOCK", 3)
     configure("spark.sql.files.maxPartitionBytes", split_bytes)
     generator = random.Random(0)
     mark = "\N{ZERO WIDTH NO-BREAK SPACE}"
@@ -51,7 +52,8 @@ def test_offsets_point_at_their_lines(spark, tmp_path, configure, split_bytes):
     assert rows_of(read_lines_with_offsets(spark, write_tree(tmp_path, files))) == in_order(expected)
 
 
-def test_line_numbers_run_through_the_files_of_each_folder(spark, tmp_path, configure):
+def test_line_numbers_run_through_the_files_of_each_folder(spark, tmp_path, configure, monkeypatch):
+    monkeypatch.setattr("linemill.sources.text.LINES_PER_BLOCK", 4)
     configure("spark.sql.files.maxPartitionBytes", 20)
     spans = {"a/1": range(1, 40), "a/2": range(40, 60), "b/1": range(1, 9)}
     root = write_tree(tmp_path, {name: "\n".join(map(str, span)) for name, span in spans.items()})
