@@ -104,7 +104,8 @@ def build_parser() -> argparse.ArgumentParser:
     listing.add_argument("--children", action="store_true", help="sum up the root's direct children instead")
     command("pack", file_tables.pack_tree, "root", "container")
     command("unpack", file_tables.unpack_tree, "container", "root")
-    command("upload", _apply_changes, "changes", "container")
+    upload = command("upload", _apply_changes, "changes", "container")
+    upload.add_argument("--compact", action="store_true", help="then rewrite the container without its deltas")
 
     stream = command("stream", _stream)
     stream.add_argument("kind", choices=STREAMED_TABLE)
@@ -173,10 +174,13 @@ def _list(spark: SparkSession, root: str, output: str, children: bool) -> None:
         write_rows(direct_children(list_tree(spark, root)) if children else list_files(spark, root), draft)
 
 
-def _apply_changes(spark: SparkSession, changes: str, container: str) -> None:
+def _apply_changes(spark: SparkSession, changes: str, container: str, compact: bool) -> None:
     """Apply a Parquet table of uploads and deletes to a container of packed files."""
     rows = spark.read.schema(SCHEMAS["file_changes"]).parquet(changes)
-    file_tables.packed_files(spark, container).apply(file_tables.with_content(rows))
+    packed = file_tables.packed_files(spark, container)
+    packed.apply(file_tables.with_content(rows))
+    if compact:
+        packed.compact()
 
 
 def _stream(spark: SparkSession, kind: str, tables: str, output: str, interval: str | None) -> None:

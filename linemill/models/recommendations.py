@@ -42,7 +42,9 @@ def learn_rules(items: DataFrame) -> DataFrame:
         )
         for given, other in ("ab", "ba")
     ]
-    return pairs.select(F.inline(F.array(*directions))).where(F.col("gain") >= MIN_GAIN)
+    rules = pairs.select(F.inline(F.array(*directions))).where(F.col("gain") >= MIN_GAIN)
+    # Fixed-point gains add up the same in any order, which keeps ties, and so the result, repeatable.
+    return rules.withColumn("gain", F.col("gain").cast("decimal(8,7)"))
 
 
 def recommend_products(items: DataFrame, orders: DataFrame, k: int = 5) -> DataFrame:
@@ -66,8 +68,7 @@ def recommend_products(items: DataFrame, orders: DataFrame, k: int = 5) -> DataF
         *ITEM, (F.col("count") / n_baskets).alias("chance")
     )
 
-    # Fixed-point gains add up the same in any order, which keeps ties, and so the result, repeatable.
-    gain = F.coalesce(F.sum(F.col("gain").cast("decimal(8,7)")), F.lit(0))
+    gain = F.coalesce(F.sum("gain"), F.lit(0))
     scored = (
         by_rule.unionByName(by_popularity, allowMissingColumns=True)
         .unionByName(baskets.withColumn("owned", F.lit(True)), allowMissingColumns=True)

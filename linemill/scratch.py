@@ -1,9 +1,11 @@
 """Intermediate results that outlive any executor, kept in the folder named by ``spark.checkpoint.dir``."""
 
 import atexit
+import posixpath
 import shutil
 import tempfile
 import uuid
+from urllib.parse import urlsplit
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -17,11 +19,15 @@ def shared_folder(spark: SparkSession) -> str:
     that would scatter the files over the executors' disks, so there it is an error.
     """
     context = spark.sparkContext
-    if context.getCheckpointDir() is None:
-        configured = spark.conf.get(CHECKPOINT_DIR, None)
-        if not configured and not context.master.startswith("local"):
+    configured, current = spark.conf.get(CHECKPOINT_DIR, None), context.getCheckpointDir()
+    if configured:
+        # Spark applies the setting itself only if it was there when the context started.
+        if current is None or posixpath.normpath(urlsplit(configured).path).lstrip("./") not in current:
+            context.setCheckpointDir(configured)
+    elif current is None:
+        if not context.master.startswith("local"):
             raise RuntimeError(f"Set {CHECKPOINT_DIR} to a folder that every executor can reach")
-        context.setCheckpointDir(configured or _temporary_folder())
+        context.setCheckpointDir(_temporary_folder())
     return context.getCheckpointDir()
 
 

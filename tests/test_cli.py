@@ -195,7 +195,7 @@ def test_pack_upload_unpack(run, tmp_path, out):
     container, changes = tmp_path / "container", tmp_path / "changes.parquet"
     write_table(changes, "file_changes", [(1, "delete", "old", None), (2, "put", "new/f", "text")])
     assert run("pack", write_tree(tmp_path / "in", {"old/f": "x", "kept": "y"}), container) == 0
-    assert run("upload", changes, container) == 0
+    assert run("upload", changes, container) == run("upload", changes, container, "--compact") == 0
     assert run("unpack", container, out) == 0
     assert read_tree(out) == {"kept": b"y", "new/f": b"text"}
 

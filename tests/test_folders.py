@@ -65,6 +65,14 @@ def test_a_cluster_never_falls_back_on_a_local_folder():
     session.sparkContext.setCheckpointDir.assert_called_once_with("hdfs:///shared")
 
 
+@pytest.mark.parametrize(("current", "n_changes"), [("file:/elsewhere/1", 1), ("hdfs://nn/shared/1", 0)])
+def test_the_setting_wins_over_an_earlier_choice(current, n_changes):
+    session = session_without_checkpoints("yarn", "hdfs:///shared/")
+    session.sparkContext.getCheckpointDir.return_value = current
+    shared_folder(session)
+    assert session.sparkContext.setCheckpointDir.call_count == n_changes
+
+
 def test_one_machine_falls_back_on_a_temporary_folder():
     session = session_without_checkpoints("local[2]", None)
     shared_folder(session)
