@@ -55,13 +55,14 @@ class FileTable:
         A ``put`` adds or overwrites a file. A ``delete`` removes a file, or a folder with all below it.
         Other kinds are ignored. Only the content that ends up current is derived from and stored.
         """
+        number = self.versions.next_number()
         catalog = checkpoint(_merge_catalog(self.catalog(), changes))
         if catalog.where(_changed("present", "change_id", "delete_id")).isEmpty():
             return False
         replaced = catalog.where(_changed("present", "change_id"))
         uploads = changes.where(F.col("change_kind") == "put").dropDuplicates(["change_id"])
         current = uploads.join(replaced.where("present"), "change_id", "left_semi")
-        with self.versions.publish(full=False) as draft:
+        with self.versions.publish(full=False, number=number) as draft:
             self.derive(current.select("file_path", "content")).write.parquet(f"{draft}/rows")
             replaced.where("old_present").select("file_path").write.parquet(f"{draft}/retired")
             catalog.select(*CATALOG_COLUMNS).write.parquet(f"{draft}/catalog")
@@ -85,10 +86,9 @@ class FileTable:
 
     def compact(self) -> None:
         """Write the current rows as a full version, so that readers no longer have deltas to merge."""
-        rows, catalog = self.read(), self.catalog()
         with self.versions.publish(full=True) as draft:
-            rows.write.parquet(f"{draft}/rows")
-            catalog.write.parquet(f"{draft}/catalog")
+            self.read().write.parquet(f"{draft}/rows")
+            self.catalog().write.parquet(f"{draft}/catalog")
 
     def _read_part(self, versions: list[Version], part: str, schema: str) -> DataFrame:
         reader = self.versions.spark.read.schema(schema)

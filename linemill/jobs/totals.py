@@ -21,15 +21,11 @@ LOG_SCHEMA = "logged_at timestamp_ntz, line string"
 
 def merge_delivery(spark: SparkSession, delivery: str, table: str) -> int:
     """Add the files of ``delivery`` that the table does not cover yet, and return how many those were."""
-    if not exists(spark, delivery):
-        raise FileNotFoundError(f"There is no delivery at {delivery}")
     versions = Versions(spark, table)
-    is_first = not versions.published()
-    folders = {
-        unquote(name.removeprefix(FILE_FOLDER_PREFIX)): f"{delivery}/{name}"
-        for name in child_names(spark, delivery)
-        if name.startswith(FILE_FOLDER_PREFIX)
-    }
+    # Taking the number first makes this merge fail, rather than lose files, if another one overtakes it.
+    number = versions.next_number()
+    is_first = number == 0
+    folders = _delivered_files(spark, delivery)
     merged = _file_names(spark, []) if is_first else read_merged_files(spark, table)
     # No more names come back than the delivery has, however long the table's history is.
     unseen = _file_names(spark, list(folders)).join(merged, "file_name", "left_anti")
@@ -37,7 +33,7 @@ def merge_delivery(spark: SparkSession, delivery: str, table: str) -> int:
     if new_files or is_first:
         log = spark.read.schema(LOG_SCHEMA).parquet(*[literal_pattern(folders[name]) for name in new_files])
         totals = phone_totals(parse_traffic(log), None if is_first else read_totals(spark, table))
-        with versions.publish(full=True) as draft:
+        with versions.publish(full=True, number=number) as draft:
             totals.write.parquet(f"{draft}/totals")
             covered = merged.unionByName(_file_names(spark, new_files))
             covered.hint("rebalance").write.parquet(f"{draft}/files")
@@ -54,5 +50,16 @@ def read_merged_files(spark: SparkSession, table: str) -> DataFrame:
     return spark.read.schema("file_name string").parquet(f"{Versions(spark, table).latest().path}/files")
 
 
+def _delivered_files(spark: SparkSession, delivery: str) -> dict[str, str]:
+    """The folder of each log file in a delivery, by the file's name."""
+    if not exists(spark, delivery):
+        raise FileNotFoundError(f"There is no delivery at {delivery}")
+    names = [name for name in child_names(spark, delivery) if not name.startswith(("_", "."))]
+    for name in names:
+        if not name.startswith(FILE_FOLDER_PREFIX):
+            raise ValueError(f"{delivery}/{name} is not a {FILE_FOLDER_PREFIX}<name> folder")
+    return {unquote(name.removeprefix(FILE_FOLDER_PREFIX)): f"{delivery}/{name}" for name in names}
+
+
 def _file_names(spark: SparkSession, names: list[str]) -> DataFrame:
     return spark.createDataFrame(pa.table({"file_name": pa.array(names, pa.string())}))

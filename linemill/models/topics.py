@@ -12,13 +12,14 @@ from pyspark.sql.types import StructType
 from linemill.operators.joins import lookup_join
 from linemill.operators.ranking import top_per_group
 from linemill.scratch import checkpoint
-from linemill.session import shuffle_partitions, task_slots
+from linemill.session import shuffle_partitions
 
 # Words beyond the vocabulary share this many features, so that every word counts in a model of fixed size.
 N_SHARED_FEATURES = 64
 MIN_WEIGHT = 0.01
-# In each iteration the online optimizer learns from a fresh batch of about this many files per task slot.
-BATCH_FILES_PER_SLOT = 250
+# Each iteration of the online optimizer learns from a fresh batch: this share of the files, but at least so many.
+BATCH_SHARE = 0.25
+MIN_BATCH_FILES = 2000
 
 
 @dataclass(frozen=True)
@@ -62,7 +63,7 @@ def learn_topics(
     model = LDA(
         k=max_topics,
         maxIter=iterations,
-        subsamplingRate=min(1.0, BATCH_FILES_PER_SLOT * task_slots(spark) / files.count()),
+        subsamplingRate=min(1.0, max(BATCH_SHARE, MIN_BATCH_FILES / files.count())),
         learningOffset=1.0,
         seed=seed,
     ).fit(files)

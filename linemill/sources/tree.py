@@ -22,7 +22,7 @@ from pyspark.sql.pandas.types import from_arrow_schema
 from linemill.functions.paths import base_name, is_hidden
 from linemill.functions.text import split_lines
 from linemill.scratch import checkpoint
-from linemill.session import task_slots
+from linemill.session import shuffle_partitions, task_slots
 from linemill.sources.folders import locate, make_folder, new_folder, work_folder
 from linemill.sources.text import read_lines
 
@@ -153,8 +153,10 @@ def write_files(files: DataFrame, root: str, order: str | None = None) -> None:
                 file_system.move(attempt, base + path)
             return iter(())
 
-        grouped = files.repartition("file_path").sortWithinPartitions("file_path", *([order] if order else []))
-        written = grouped.select("file_path", "content").mapInArrow(write, "file_path string")
+        # The width is fixed because adaptive execution counts bytes, whereas the cost here is per file.
+        grouped = files.repartition(shuffle_partitions(spark), "file_path")
+        in_order = grouped.sortWithinPartitions("file_path", *([order] if order else []))
+        written = in_order.select("file_path", "content").mapInArrow(write, "file_path string")
         written.write.format("noop").mode("append").save()
 
 

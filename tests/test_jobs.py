@@ -75,6 +75,11 @@ def test_totals_count_each_log_file_once(spark, tmp_path):
     assert rows_of(totals.read_merged_files(spark, table)) == [("a",), ("b[1]",)]
 
 
+def test_a_delivery_in_another_layout_is_refused(spark, tmp_path):
+    with pytest.raises(ValueError, match="is not a file_name="):
+        totals.merge_delivery(spark, write_tree(tmp_path / "in", {"gateway.log": "x"}), str(tmp_path / "table"))
+
+
 ORIGINAL_FILES = {"a/x": "old one", "a/y": "old\r\ntwo", "ab/x": "kept kept", "b/c/x": "old", "e": ""}
 
 
