@@ -16,7 +16,7 @@ def parse_integer(text: ColumnLike, data_type: DataType | str = "bigint") -> Col
     return F.when(text.rlike(r"\A[+-]?[0-9]+\z"), text.try_cast(data_type))
 
 
-def whole_quotient(dividend: Column, divisor: int) -> Column:
+def whole_quotient(dividend: Column, divisor: Column | int) -> Column:
     """Integer division. Unlike ``/`` it does not pass through floating point, so it is exact at any size."""
     return F.call_function("div", dividend, F.lit(divisor))
 

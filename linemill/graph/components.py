@@ -5,11 +5,18 @@ from pyspark.sql import functions as F
 
 from linemill.graph.links import neighbours
 from linemill.operators.joins import HotKeys, lookup_join, salted_join
-from linemill.scratch import checkpoint, spool
+from linemill.scratch import checkpoint, release, spool
 
 
 def connected_components(links: DataFrame) -> DataFrame:
-    """Everyone with their ``component``, named for its smallest member, and its ``n_members``.
+    """Everyone with their ``component``, named for its smallest member, and its ``n_members``."""
+    roots = checkpoint(component_roots(links))
+    groups = roots.groupBy("leader").agg(F.min("person").alias("component"), F.count("*").alias("n_members"))
+    return lookup_join(roots, checkpoint(groups), ["leader"]).drop("leader")
+
+
+def component_roots(links: DataFrame) -> DataFrame:
+    """``(person, leader)``, where all members of a component have the same one of them as their leader.
 
     In each pass everyone merges into someone nearby with a lower hash, and the graph shrinks by a constant
     factor whatever its shape (Boegeholz et al., "In-database connected component analysis", 2020). A long
@@ -21,11 +28,11 @@ def connected_components(links: DataFrame) -> DataFrame:
         # Only someone with many neighbours can be a hot key, at either end of an edge or as a leader.
         hot = HotKeys.of(edges, ["person"])
         merges.append(checkpoint(_choose_leaders(edges, hot, seed=len(merges))))
-        edges = spool(_edges_between_leaders(edges, merges[-1], hot))
-
-    roots = checkpoint(_last_leaders(merges))
-    groups = roots.groupBy("leader").agg(F.min("person").alias("component"), F.count("*").alias("n_members"))
-    return lookup_join(roots, checkpoint(groups), ["leader"]).drop("leader")
+        contracted = spool(_edges_between_leaders(edges, merges[-1], hot))
+        release(edges)
+        edges = contracted
+    release(edges)
+    return _last_leaders(merges)
 
 
 def _choose_leaders(edges: DataFrame, hot: HotKeys, seed: int) -> DataFrame:

@@ -4,6 +4,7 @@ Adaptive execution splits a skewed join only if both inputs come straight from a
 input bytes. That misses a join with a table's own aggregate, and a join whose output dwarfs its input.
 
 =====================  =====================================================================
+``as_key_table``       the right side holds only numbers, and the left is too wide to sort
 ``lookup_join``        the right side is probably small, with few rows per key
 ``salted_join``        the right side may be large, with few rows per key
 ``repeated_join``      as ``salted_join``, with the same left side in every pass of a loop
@@ -23,10 +24,8 @@ from pyspark.sql import functions as F
 
 from linemill.functions.columns import hash_is_among, row_lot
 from linemill.scratch import checkpoint
-from linemill.session import broadcast_limit, hot_key_rows, partitions_for, shuffle_partitions
+from linemill.session import broadcast_keys, broadcast_limit, hot_key_rows, partitions_for, shuffle_partitions
 
-# Keys beyond the hottest thousand hold under a thousandth of the rows each and are joined unsalted.
-MAX_SALTED_KEYS = 1000
 SAMPLED_ROWS_PER_HOT_KEY = 100
 # Several pieces per partition even out the chance collisions of hash partitioning.
 PIECES_PER_PARTITION = 4
@@ -36,13 +35,28 @@ _SALT = "_salt"
 
 
 def fits_broadcast(table: DataFrame) -> bool:
-    """Measure ``table`` and tell whether it is within ``spark.sql.autoBroadcastJoinThreshold``."""
+    """Measure ``table`` and tell whether it is within ``spark.sql.autoBroadcastJoinThreshold``.
+
+    A table whose statistics put it beyond the limit is read only until it has shown too many rows to fit.
+    """
     limit = broadcast_limit(table.sparkSession)
     if limit < 0:
         return False
+    least_row_bytes = BYTES_PER_FIELD * len(table.columns)
+    if _estimated_bytes(table) > limit and _has_more_rows(table, limit // least_row_bytes):
+        return False
     as_text = F.concat_ws("", *[F.col(name).cast("string") for name in table.columns])
-    row_bytes = F.octet_length(as_text) + BYTES_PER_FIELD * len(table.columns)
-    return (table.agg(F.sum(row_bytes)).first()[0] or 0) <= limit
+    return (table.agg(F.sum(F.octet_length(as_text) + least_row_bytes)).first()[0] or 0) <= limit
+
+
+def as_key_table(table: DataFrame) -> DataFrame:
+    """Mark a table of a few fixed-width columns as the side of a join that is held in a hash table.
+
+    It is broadcast if it has at most ``spark.linemill.broadcastKeys`` rows. Otherwise both sides are shuffled,
+    and adaptive execution splits the partitions of the other side that a hot key has made too large.
+    """
+    too_many = _has_more_rows(table, broadcast_keys(table.sparkSession))
+    return table.hint("shuffle_hash") if too_many else F.broadcast(table)
 
 
 def lookup_join(rows: DataFrame, table: DataFrame, on: Sequence[str], how: str = "inner") -> DataFrame:
@@ -104,18 +118,25 @@ def grid_join(left: DataFrame, right: DataFrame, on: Sequence[str]) -> DataFrame
 
 @dataclass(frozen=True)
 class HotKeys:
-    """The keys of a table that are too frequent for one task, known by their 64-bit hashes."""
+    """The keys of a table that are too frequent for one task.
+
+    ``tiers`` maps a number of salts, a power of two, to the 64-bit hashes of the keys that get so many.
+    """
 
     key_types: dict[str, str]
-    hashes: list[int]
-    n_salts: int
+    tiers: dict[int, list[int]]
 
     @classmethod
     def of(cls, rows: DataFrame, on: Sequence[str]) -> "HotKeys":
-        """Estimate from a sample which keys have more rows than ``spark.linemill.hotKeyRows``."""
+        """Estimate from a sample which keys have more rows than ``spark.linemill.hotKeyRows``.
+
+        Each gets just enough salts to bring its pieces below that. At most four keys per shuffle partition are
+        salted, since any further one holds less than a quarter of an average partition.
+        """
         spark = rows.sparkSession
         threshold = hot_key_rows(spark)
         fraction = min(1.0, SAMPLED_ROWS_PER_HOT_KEY / threshold)
+        max_pieces = PIECES_PER_PARTITION * shuffle_partitions(spark)
         keys = rows.select(*on)
         hottest = (
             keys.sample(fraction, seed=0)
@@ -123,15 +144,18 @@ class HotKeys:
             .count()
             .where(F.col("count") > threshold * fraction)
             .orderBy(F.desc("count"))
-            .take(MAX_SALTED_KEYS)
+            .take(max_pieces)
         )
-        n_salts = PIECES_PER_PARTITION * shuffle_partitions(spark)
-        return cls(dict(keys.dtypes), [row.key_hash for row in hottest], n_salts)
+        tiers: dict[int, list[int]] = {}
+        for key_hash, n_sampled in hottest:
+            n_pieces = min(math.ceil(n_sampled / (threshold * fraction)), max_pieces)
+            tiers.setdefault(2 ** (n_pieces - 1).bit_length(), []).append(key_hash)
+        return cls(dict(keys.dtypes), tiers)
 
     @property
     def join_keys(self) -> list[str]:
         """The key columns, with the salt if any key needs one."""
-        return [*self.key_types, _SALT] if self.hashes else list(self.key_types)
+        return [*self.key_types, _SALT] if self.tiers else list(self.key_types)
 
     def join(self, rows: DataFrame, table: DataFrame, how: str = "inner") -> DataFrame:
         """Join ``rows`` with ``table``, spreading these keys."""
@@ -140,23 +164,33 @@ class HotKeys:
         return self.scatter(rows).join(self.replicate(table), self.join_keys, how).drop(_SALT)
 
     def scatter(self, rows: DataFrame) -> DataFrame:
-        """Give each row of a hot key one of the salts."""
-        if not self.hashes:
+        """Give each row of a hot key one of that key's salts."""
+        if not self.tiers:
             return rows
-        return rows.withColumn(_SALT, F.when(self._is_hot(), _piece(rows, F.lit(self.n_salts))).otherwise(0))
+        n_salts = self._n_salts()
+        return rows.withColumn(_SALT, F.when(n_salts > 1, _piece(rows, n_salts)).otherwise(0))
 
     def replicate(self, table: DataFrame) -> DataFrame:
-        """Copy each row of a hot key once for every salt."""
+        """Copy each row of a hot key once for each of that key's salts."""
         table_types = dict(table.select(*self.key_types).dtypes)
         if table_types != self.key_types:
             raise TypeError(f"Join keys must have equal types, not {self.key_types} and {table_types}")
-        if not self.hashes:
+        if not self.tiers:
             return table
-        last_salt = F.when(self._is_hot(), self.n_salts - 1).otherwise(0)
-        return table.withColumn(_SALT, F.explode(F.sequence(F.lit(0), last_salt)))
+        return table.withColumn(_SALT, F.explode(F.sequence(F.lit(0), self._n_salts() - 1)))
+
+    def _n_salts(self) -> Column:
+        cases = [F.when(hash_is_among(self.key_types, hashes), n_salts) for n_salts, hashes in self.tiers.items()]
+        return F.coalesce(*cases, F.lit(1))
+
+
+def _estimated_bytes(table: DataFrame) -> int:
+    return int(str(table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+
 
-    def _is_hot(self) -> Column:
-        return hash_is_among(self.key_types, self.hashes)
+def _has_more_rows(table: DataFrame, n_rows: int) -> bool:
+    """Whether there is a row after the first ``n_rows``. Spark stops reading once it has found one."""
+    return bool(table.select().offset(n_rows).take(1))
 
 
 def _piece(rows: DataFrame, n_pieces: Column) -> Column:

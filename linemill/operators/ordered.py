@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from linemill.functions.columns import ColumnLike, as_column
 from linemill.functions.numbers import whole_quotient
 from linemill.operators.ranges import RANGE, Ranges
+from linemill.session import ROWS_PER_PARTITION
 
 ITEMS_PER_CHUNK = 10_000
 
@@ -39,14 +40,15 @@ def ordered_sums(
     order: Sequence[ColumnLike],
     running: Mapping[str, Column],
     totals: Mapping[str, Column] | None = None,
+    rows_per_range: int = ROWS_PER_PARTITION,
 ) -> DataFrame:
     """Add sums over each row's group: ``running`` up to and including the row, ``totals`` over all of it.
 
     Without ``keys`` the whole table is one group. The result is range-partitioned by keys and order, so
-    sorting within its partitions sorts it globally.
+    sorting within its partitions sorts it globally. Lower ``rows_per_range`` if the rows are wide.
     """
     totals = totals or {}
-    ranges = Ranges.of(rows, keys, order)
+    ranges = Ranges.of(rows, keys, order, rows_per_range)
     piece = Window.partitionBy(*keys, RANGE)
     so_far = piece.orderBy(*order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
     local = ranges.partition(rows).withColumns(
@@ -67,10 +69,14 @@ def ordered_sums(
 
 
 def number_rows(
-    rows: DataFrame, keys: Sequence[str], order: Sequence[ColumnLike], name: str = "position"
+    rows: DataFrame,
+    keys: Sequence[str],
+    order: Sequence[ColumnLike],
+    name: str = "position",
+    rows_per_range: int = ROWS_PER_PARTITION,
 ) -> DataFrame:
     """Number each group's rows from 1, as a 64-bit integer."""
-    return ordered_sums(rows, keys, order, {name: F.lit(1)})
+    return ordered_sums(rows, keys, order, {name: F.lit(1)}, rows_per_range=rows_per_range)
 
 
 def number_batches(rows: DataFrame, keys: Sequence[str], order: Sequence[ColumnLike], size: int) -> DataFrame:

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DataType
 
 from linemill.functions.columns import ColumnLike, as_column, hash_is_among
-from linemill.session import partitions_for
+from linemill.session import ROWS_PER_PARTITION, partitions_for
 
 RANGE = "_range"
 
@@ -35,10 +35,16 @@ class Ranges:
     group_is_cut: Column
 
     @classmethod
-    def of(cls, rows: DataFrame, keys: Sequence[str], order: Sequence[ColumnLike]) -> "Ranges":
+    def of(
+        cls,
+        rows: DataFrame,
+        keys: Sequence[str],
+        order: Sequence[ColumnLike],
+        rows_per_range: int = ROWS_PER_PARTITION,
+    ) -> "Ranges":
         """Choose the cuts from a sample of bounded size. They affect balance only, never results."""
         n_rows = rows.count()
-        n_ranges = partitions_for(rows.sparkSession, n_rows)
+        n_ranges = partitions_for(rows.sparkSession, n_rows, rows_per_range)
         n_sampled = min(n_ranges * SAMPLED_ROWS_PER_RANGE, MAX_SAMPLED_ROWS)
         sort_key = F.struct(*[as_column(part).alias(f"_{index}") for index, part in enumerate([*keys, *order])])
         sample = rows.sample(n_sampled / max(n_rows, n_sampled), seed=0).select(sort_key.alias("key"))

@@ -1,30 +1,42 @@
 """Top-k reports and ranks."""
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from linemill.functions.columns import ColumnLike
+from linemill.functions.columns import ColumnLike, row_lot
 from linemill.operators.joins import grid_join, lookup_join
 from linemill.operators.ordered import descending, ordered_sums
 from linemill.scratch import checkpoint
+from linemill.session import shuffle_partitions
 
 GROUP_LIMIT_SETTING = "spark.sql.optimizer.windowGroupLimitThreshold"
+HEATS_MERGED_AT_ONCE = 32
 
 
 def top_per_group(rows: DataFrame, keys: Sequence[str], order: Sequence[ColumnLike], k: int = 1) -> DataFrame:
     """The first ``k`` rows of each group, or of the table if there are no keys, with their ``position``.
 
     Spark keeps the first ``k`` of each group in every input partition before it shuffles, so a hot group
-    reaches its task already cut down. It does so only up to a configured ``k``; beyond that, use
-    ``number_rows``.
+    reaches its task already cut down. It does so only up to a configured ``k``. Beyond that, each group is dealt
+    into heats, whose first ``k`` go on to ever fewer heats, which bounds a task in the same way.
     """
-    max_k = int(rows.sparkSession.conf.get(GROUP_LIMIT_SETTING))
-    if not 1 <= k <= max_k:
-        raise ValueError(f"k must be from 1 to {max_k} ({GROUP_LIMIT_SETTING}), not {k}")
-    position = F.row_number().over(Window.partitionBy(*keys).orderBy(*order))
-    return rows.withColumn("position", position).where(F.col("position") <= k)
+    if k < 1:
+        raise ValueError(f"k must be at least 1, not {k}")
+
+    def leading(entrants: DataFrame, *heat: str) -> DataFrame:
+        position = F.row_number().over(Window.partitionBy(*keys, *heat).orderBy(*order))
+        return entrants.withColumn("_position", position).where(F.col("_position") <= k)
+
+    if k > int(rows.sparkSession.conf.get(GROUP_LIMIT_SETTING)):
+        n_heats = shuffle_partitions(rows.sparkSession)
+        rows = rows.withColumn("_heat", row_lot(rows.columns))
+        while n_heats > 1:
+            rows = leading(rows.withColumn("_heat", F.pmod("_heat", F.lit(n_heats))), "_heat").drop("_position")
+            n_heats = math.ceil(n_heats / HEATS_MERGED_AT_ONCE)
+    return leading(rows).withColumn("position", F.col("_position")).drop("_position", "_heat")
 
 
 def rank_descending(rows: DataFrame, value: str, name: str) -> DataFrame:

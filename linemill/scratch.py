@@ -5,12 +5,15 @@ import posixpath
 import shutil
 import tempfile
 import uuid
+import weakref
 from urllib.parse import urlsplit
 
 from pyspark.sql import DataFrame, SparkSession
 
 CHECKPOINT_DIR = "spark.checkpoint.dir"
 
+_spool_paths: weakref.WeakKeyDictionary[DataFrame, str] = weakref.WeakKeyDictionary()
+
 
 def shared_folder(spark: SparkSession) -> str:
     """This application's own folder below ``spark.checkpoint.dir``.
@@ -51,7 +54,21 @@ def spool(rows: DataFrame) -> DataFrame:
     spark = rows.sparkSession
     path = scratch_path(spark, "spool")
     rows.write.parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    table = spark.read.schema(rows.schema).parquet(path)
+    _spool_paths[table] = path
+    return table
+
+
+def release(*tables: DataFrame) -> None:
+    """Remove the files behind tables that ``spool`` returned, once nothing will read them again.
+
+    Any other DataFrame is left alone.
+    """
+    for table in tables:
+        if path := _spool_paths.pop(table, None):
+            spark = table.sparkSession
+            folder = spark._jvm.org.apache.hadoop.fs.Path(path)
+            folder.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf()).delete(folder, True)
 
 
 def _temporary_folder() -> str:

@@ -8,6 +8,8 @@ from pyspark.sql import SparkSession
 
 HOT_KEY_ROWS = "spark.linemill.hotKeyRows"
 DEFAULT_HOT_KEY_ROWS = 50_000
+BROADCAST_KEYS = "spark.linemill.broadcastKeys"
+DEFAULT_BROADCAST_KEYS = 500_000
 
 ROWS_PER_PARTITION = 2_000_000
 # Part files are numbered with five digits, so more partitions would not list in order.
@@ -38,9 +40,9 @@ def task_slots(spark: SparkSession) -> int:
     return spark.sparkContext.defaultParallelism
 
 
-def partitions_for(spark: SparkSession, n_rows: float) -> int:
+def partitions_for(spark: SparkSession, n_rows: float, rows_per_partition: int = ROWS_PER_PARTITION) -> int:
     """A width for a shuffle that adaptive execution cannot size: one that fills the cluster and bounds a task."""
-    return min(max(2, task_slots(spark), math.ceil(n_rows / ROWS_PER_PARTITION)), MAX_PARTITIONS)
+    return min(max(2, task_slots(spark), math.ceil(n_rows / rows_per_partition)), MAX_PARTITIONS)
 
 
 def hot_key_rows(spark: SparkSession) -> int:
@@ -48,6 +50,11 @@ def hot_key_rows(spark: SparkSession) -> int:
     return int(spark.conf.get(HOT_KEY_ROWS, str(DEFAULT_HOT_KEY_ROWS)))
 
 
+def broadcast_keys(spark: SparkSession) -> int:
+    """The most rows that a table of a few fixed-width columns may have in a broadcast."""
+    return int(spark.conf.get(BROADCAST_KEYS, str(DEFAULT_BROADCAST_KEYS)))
+
+
 def broadcast_limit(spark: SparkSession) -> int:
     """The most bytes that the session allows in a broadcast; negative if broadcasts are switched off."""
     setting = spark.conf.get("spark.sql.autoBroadcastJoinThreshold").strip().lower()
