@@ -79,13 +79,13 @@ def _cell_table(level: int, max_rank: float) -> np.ndarray:
 
     The region of a weight level and a rank level has ``2 ** rank_level`` columns and ``2 ** level`` rows.
     """
-    cells = []
+    regions = []
     for rank_level in range(math.ceil(max_rank).bit_length()):
         width, first_rank = 2.0 ** (level - rank_level), 2**rank_level - 1
-        for row in range(min(2**level, math.ceil((max_rank - first_rank) * width))):
-            for column in range(2**rank_level):
-                place = (2**level + row) << 32 | (2**rank_level + column)
-                cells.append((2**level - 1 + column * width, first_rank + row / width, width, place))
-    table = np.array(cells, [("weight", "f8"), ("rank", "f8"), ("width", "f8"), ("salt", "u8")])
-    table["salt"] = mix(table["salt"] * GOLDEN_GAMMA)
-    return table
+        n_rows = min(2**level, math.ceil((max_rank - first_rank) * width))
+        row, column = np.divmod(np.arange(n_rows * 2**rank_level, dtype=np.uint64), np.uint64(2**rank_level))
+        cells = np.empty(len(row), [("weight", "f8"), ("rank", "f8"), ("width", "f8"), ("salt", "u8")])
+        cells["weight"], cells["rank"], cells["width"] = 2**level - 1 + column * width, first_rank + row / width, width
+        cells["salt"] = mix(mix(2**level + row) + (2**rank_level + column) * GOLDEN_GAMMA)
+        regions.append(cells)
+    return np.concatenate(regions)

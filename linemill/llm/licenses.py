@@ -11,7 +11,7 @@ from itertools import chain
 from operator import or_
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from linemill.functions.columns import let
@@ -78,7 +78,8 @@ def canonical_form(text: Column) -> Column:
 def find_licenses(docs: DataFrame, catalogue: DataFrame | None = None) -> DataFrame:
     """``(doc_id, license, category, scope)`` for each licence that a document is, or has as a paragraph or line.
 
-    ``scope`` is the largest of ``document``, ``paragraph`` and ``line`` that matched; see ``scan_licenses``.
+    ``scope`` is the largest of ``document``, ``paragraph`` and ``line`` that matched. If the entire document is a
+    licence, its parts are not reported as others. See ``scan_licenses`` for odd rows.
     """
     return _matches(docs, catalogue).select("key.doc_id", "license", "category", "scope")
 
@@ -95,9 +96,8 @@ def scan_licenses(docs: DataFrame, catalogue: DataFrame | None = None) -> DataFr
     strictest = F.max(F.struct(F.coalesce(rank, F.lit(len(CATEGORIES) + 1)), "category"))["category"]
     found = _matches(docs, catalogue).groupBy("key")
     found = found.agg(F.sort_array(F.collect_set("license")).alias("licenses"), strictest.alias("category"))
-    others = [docs[index] for index, name in enumerate(docs.columns) if name.lower() not in ("licenses", "category")]
     return (
-        docs.select(document_key(docs).alias("key"), F.struct(*others).alias("row"))
+        docs.select(document_key(docs).alias("key"), F.struct("*").dropFields("licenses", "category").alias("row"))
         .join(checkpoint(found), "key", "left")
         .select(
             "row.*",
@@ -123,12 +123,15 @@ def _matches(docs: DataFrame, catalogue: DataFrame | None) -> DataFrame:
     paragraphs = parts(2, "paragraph", F.split("text", r"\n[^\p{L}\p{N}\n]*+\n"))
     lines = parts(1, "line", F.split("text", r"[\r\n]++"))
     units = docs.where(may_match).select(document_key(docs).alias("key"), F.inline(F.concat(whole, paragraphs, lines)))
+    is_whole = F.col("scope") == "document"
     return (
         units.where(may_match)
         .select("key", "size", "scope", _digest("text"))
         .join(as_key_table(wordings.drop("has_cue")), "digest")
         .groupBy("key", "license", "category")
         .agg(F.max_by("scope", "size").alias("scope"))
+        .withColumn("is_one_license", F.bool_or(is_whole).over(Window.partitionBy("key")))
+        .where(is_whole | ~F.col("is_one_license"))
     )
 
 

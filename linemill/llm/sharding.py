@@ -92,8 +92,8 @@ def assign_shards(
     take consecutive slots in any order. The rows are shuffled once, in ranges of about ``rows_per_file``, so a
     shard of any size is shared by many tasks. ``docs`` must be a stored table, since its keys are read twice more.
     """
-    kept = [docs[index] for index, name in enumerate(docs.columns) if name.lower() not in (*LEVELS, "slot")]
-    placed = docs.select(F.struct(*kept).alias("row"), F.xxhash64("doc_id").alias("lot"), tree.place(key).alias("at"))
+    row = F.struct("*").dropFields(*LEVELS, "slot").alias("row")
+    placed = docs.select(row, F.xxhash64("doc_id").alias("lot"), tree.place(key).alias("at"))
     numbered = number_rows(placed.select("row", "lot", "at.*"), LEVELS, ["lot"], "position", rows_per_file)
     return numbered.select("row.*", *LEVELS, (F.col("position") - 1).alias("slot"))
 
