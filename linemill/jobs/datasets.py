@@ -13,11 +13,10 @@ from linemill.operators.validation import fail_on_bad_lines, is_ok
 from linemill.plans.storage import TARGET_FILE_BYTES
 from linemill.plans.traffic import check_traffic
 from linemill.plans.urls import route_lines
-from linemill.scratch import checkpoint
-from linemill.sources.folders import new_folder
+from linemill.sources.folders import new_folder, total_bytes
 from linemill.sources.sinks import QUARANTINE, Format, add_empty_buckets, write_partitioned, write_rows
-from linemill.sources.text import read_lines
-from linemill.sources.tree import list_files, read_tree_lines
+from linemill.sources.text import read_lines, read_tree_lines
+from linemill.sources.tree import list_files
 from linemill.sources.tsv import check_tsv
 from linemill.sources.versions import Versions
 
@@ -26,6 +25,10 @@ RECORDS_PART = "quarantined=false"
 QUARANTINE_PART = "quarantined=true"
 
 
+class _BadlySized(Exception):
+    """Discards the draft of a compaction whose files are too many or too large."""
+
+
 def ingest_traffic(spark: SparkSession, landing: str, table: str, lenient: bool = True, replace: bool = True) -> None:
     """Load raw gateway logs as the content of a typed table. See ``ingest``."""
     ingest(check_traffic(read_lines(spark, landing)), table, lenient, replace)
@@ -87,13 +90,22 @@ def export_tsv(rows: DataFrame, target: str) -> None:
 def compact_text(spark: SparkSession, source: str, target: str, target_bytes: int = TARGET_FILE_BYTES) -> None:
     """Rewrite the lines of many text files, in no particular order, as files of about ``target_bytes``.
 
-    The small files are opened only once. Their lines are then measured, because with other line ends the
-    sizes in the listing are not those of the output.
+    The lines are read once and shuffled once, into as many files as the listing suggests. Only if they turn out
+    far smaller or larger than that, as with mostly hidden or blank files, are they written again.
     """
-    with new_folder(spark, target) as draft:
-        lines = checkpoint(read_tree_lines(spark, source).select("line"))
-        n_bytes = lines.agg(F.sum(F.octet_length("line") + 1)).first()[0]
-        write_rows(lines.repartition(_n_files(n_bytes, target_bytes)), draft)
+    lines = read_tree_lines(spark, source).select("line")
+    n_files = _n_files(total_bytes(spark, source), target_bytes)
+    # Slightly fewer files leave room for the bytes that go when CRLF becomes LF.
+    n_files -= n_files // 8
+    try:
+        with new_folder(spark, target) as draft:
+            write_rows(lines.repartition(n_files), draft)
+            n_needed = _n_files(total_bytes(spark, draft), target_bytes)
+            if not 2 * n_needed / 3 <= n_files <= n_needed + 1:
+                raise _BadlySized
+    except _BadlySized:
+        with new_folder(spark, target) as draft:
+            write_rows(lines.repartition(n_needed), draft)
 
 
 def compact_parquet(spark: SparkSession, source: str, target: str, target_bytes: int = TARGET_FILE_BYTES) -> None:

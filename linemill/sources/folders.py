@@ -2,8 +2,8 @@
 
 import re
 import uuid
-from collections.abc import Iterator
-from contextlib import contextmanager
+from collections.abc import Iterable, Iterator
+from contextlib import closing, contextmanager
 from typing import NamedTuple
 
 from pyspark.sql import SparkSession
@@ -29,13 +29,40 @@ def locate(spark: SparkSession, path: str) -> Location:
     return Location(uri.getScheme(), uri.getAuthority() or "", uri.getPath())
 
 
-def base_uri(spark: SparkSession, path: str) -> str:
-    """How the URIs that Spark reports for the files of a folder, a glob or a lone file begin."""
+def base_folder(spark: SparkSession, path: str) -> str:
+    """The deepest folder that a folder, a glob or a lone file names outright."""
     qualified = _resolve(spark, path)[1].toString()
     wildcard = re.search(GLOB_CHARACTER, qualified)
     if wildcard or is_file(spark, path):
-        qualified = qualified[: qualified.rindex("/", 0, wildcard.start() if wildcard else None) + 1]
-    return spark._jvm.org.apache.hadoop.fs.Path(qualified).toUri().toString().rstrip("/") + "/"
+        return qualified[: qualified.rindex("/", 0, wildcard.start() if wildcard else None) + 1]
+    return qualified
+
+
+def base_uri(spark: SparkSession, path: str) -> str:
+    """How the URIs that Spark reports for the files below ``base_folder`` begin."""
+    return spark._jvm.org.apache.hadoop.fs.Path(base_folder(spark, path)).toUri().toString().rstrip("/") + "/"
+
+
+def lies_within(spark: SparkSession, path: str, folder: str) -> bool:
+    """Whether ``path`` is ``folder`` or lies below it, judging by their qualified names."""
+    inner, outer = (_resolve(spark, name)[1].toString().rstrip("/") + "/" for name in (path, folder))
+    return inner.startswith(outer)
+
+
+def first_bytes(spark: SparkSession, uris: Iterable[str], n_bytes: int) -> Iterator[bytes]:
+    """How each of a few files begins."""
+    as_path, as_uri = spark._jvm.org.apache.hadoop.fs.Path, spark._jvm.java.net.URI
+    settings = spark._jsc.hadoopConfiguration()
+    for uri in uris:
+        file = as_path(as_uri(uri))
+        with closing(file.getFileSystem(settings).open(file)) as stream:
+            yield bytes(stream.readNBytes(n_bytes))
+
+
+def total_bytes(spark: SparkSession, folder: str) -> int:
+    """The summed length of all files below a folder, as the file system reports it."""
+    file_system, target = _resolve(spark, folder)
+    return file_system.getContentSummary(target).getLength()
 
 
 def literal_pattern(path: str) -> str:

@@ -18,6 +18,7 @@ SCHEMAS = {
     "order_lines": "order_id string, product_id string, price decimal(18,2)",
     "small_files": "file_path string, file_text string",
     "file_changes": "change_id bigint, change_kind string, file_path string, file_text string",
+    "file_moves": "move_id bigint, source_path string, target_path string",
     "file_listing": (
         "file_path string, permission string, owner_name string, group_name string, n_bytes bigint, "
         "modified_at timestamp_ntz, replication int, block_size bigint, "

@@ -3,31 +3,45 @@
 Every reader takes a file, a folder or a glob, and descends into subfolders. Spark packs small files into
 shared tasks and splits large ones. Files and folders whose names start with ``_`` or ``.`` are skipped.
 ``file_path`` is relative to the deepest folder that the given path names outright.
+
+A line is the same wherever it stands, so a U+FEFF that starts a file belongs to its first line. Spark's text
+source drops it as a byte order mark; it is put back, and only then do any lines pass through Python.
 """
 
-from collections.abc import Sequence
+import codecs
+from collections.abc import Iterator
+from itertools import pairwise
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from linemill.functions.numbers import whole_quotient
-from linemill.functions.paths import parent_path, unescape_path
-from linemill.functions.text import split_at
-from linemill.sources.folders import base_uri, literal_pattern
+from linemill.functions.paths import is_hidden, parent_path, unescape_path
+from linemill.functions.text import split_at, split_lines
+from linemill.operators.joins import lookup_join
+from linemill.scratch import checkpoint
+from linemill.sources.folders import base_folder, base_uri, first_bytes
+from linemill.sources.task_files import TaskFolder
 
-BYTE_ORDER_MARK = "\N{ZERO WIDTH NO-BREAK SPACE}"
-LINES_PER_BLOCK = 32_768
+MAX_WHOLE_FILE_BYTES = 32 * 1024**2
+# The starts of up to so many files are looked at directly; for more, that is a job.
+MAX_PEEKS_WITHOUT_JOB = 64
+PEEK_BYTES = 64 * 1024
+# The endings for which Spark's text source unpacks a file.
+COMPRESSED_NAME = r"(?i)\.(bz2|deflate|gz|gzip|lz4|snappy|zst|zstd)\z"
 
-_BLOCK = ["file_path", "split_start", "split_length", "block_no"]
+_SPLIT = ["file_path", "split_start"]
 
 
-def read_lines(spark: SparkSession, path: str, only: Sequence[str] | None = None) -> DataFrame:
-    """One ``(file_path, line)`` row per line, blank ones included, of all files or ``only`` of some.
+def read_lines(spark: SparkSession, path: str) -> DataFrame:
+    """One ``(file_path, line)`` row per line, blank ones included, without a shuffle.
 
-    A line ends at LF, CRLF or a lone CR. Compressed files are unpacked, a byte order mark is dropped, and
-    bytes that are not UTF-8 become U+FFFD.
+    A line ends at LF, CRLF or a lone CR. Bytes that are not UTF-8 become U+FFFD. Compressed files are unpacked,
+    and only they lose a leading U+FEFF.
     """
-    return _scan(spark, path, only).select("file_path", F.make_valid_utf8("line").alias("line"))
+    return _exact_scan(spark, path).select("file_path", F.make_valid_utf8("line").alias("line"))
 
 
 def read_key_values(spark: SparkSession, path: str, separator: str = "\t") -> DataFrame:
@@ -38,92 +52,153 @@ def read_key_values(spark: SparkSession, path: str, separator: str = "\t") -> Da
     )
 
 
+def read_tree_lines(spark: SparkSession, root: str, max_whole_bytes: int = MAX_WHOLE_FILE_BYTES) -> DataFrame:
+    """``(file_path, line)`` for a tree of plain text files, every line exactly as it is stored.
+
+    No file is unpacked, whatever its name, and bytes that are not UTF-8 fail the job. Spark packs the files into
+    tasks. Those above ``max_whole_bytes`` are split instead of being read in one piece, with the same result.
+    """
+    is_small = F.col("_metadata.file_size") <= max(max_whole_bytes, len(codecs.BOM_UTF8))
+    is_whole = is_small | F.col("_metadata.file_name").rlike(COMPRESSED_NAME)
+    is_visible = ~is_hidden(_relative_path(spark, root))
+    files = _load(spark, root, "binaryFile")
+    texts = files.where(is_visible & is_whole).select(_relative_path(spark, root), "content")
+    lines = texts.select("file_path", F.explode(split_lines(_checked_utf8("content"))).alias("line"))
+    if files.where(is_visible & ~is_whole).isEmpty():
+        return lines
+    split = _exact_scan(spark, root, only=is_visible & ~is_whole)
+    return lines.union(split.select("file_path", _checked_utf8("line")))
+
+
 def read_numbered_lines(spark: SparkSession, path: str) -> DataFrame:
-    """``(file_path, position, line)``, counting lines from 1 through each folder's files in name order."""
-    lines = _scan(spark, path).withColumn("size", F.lit(1))
-    blocks = _block_sizes(lines, run=parent_path("file_path"))
-    return _with_size_before(lines, blocks, ["read_order"]).select(
-        "file_path", (F.col("size_before") + 1).alias("position"), F.make_valid_utf8("line").alias("line")
+    """``(file_path, position, line)``, counting lines from 1 through each folder's files in name order.
+
+    The files are read once. Only one row per split is sorted, to learn where that split's numbers start.
+    """
+    # One task reads a split from start to end, so its lines get consecutive numbers.
+    lines = checkpoint(_exact_scan(spark, path).withColumn("read_order", F.monotonically_increasing_id()))
+    so_far = Window.partitionBy(parent_path("file_path")).orderBy(*_SPLIT).rowsBetween(Window.unboundedPreceding, 0)
+    splits = lines.groupBy(*_SPLIT).agg(F.count("*").alias("n_lines"), F.max("read_order").alias("last"))
+    shifts = checkpoint(splits.select(*_SPLIT, (F.sum("n_lines").over(so_far) - F.col("last")).alias("shift")))
+    return lookup_join(lines, shifts, _SPLIT).select(
+        "file_path", (F.col("read_order") + F.col("shift")).alias("position"), F.make_valid_utf8("line").alias("line")
     )
 
 
 def read_lines_with_offsets(spark: SparkSession, path: str) -> DataFrame:
     """``(file_path, byte_offset, line)`` for uncompressed files: each line and where in its file it starts.
 
-    Every byte is accounted for, so a byte order mark is part of the first line.
+    There is one scan and no shuffle: a task looks up where its split's first line starts, and counts on from there.
     """
-    # Splitting at LF alone keeps the CRs in view, which makes every line end exactly one byte. A CRLF then
-    # ends a line and an empty piece; that piece counts towards the offsets and is dropped afterwards.
-    follows_last_cr = (F.col("piece_no") > 0) & (F.col("piece_no") == F.col("last_piece_no"))
-    pieces = (
-        _scan(spark, path, lineSep="\n")
-        .withColumn("last_piece_no", F.octet_length("line") - F.octet_length(F.replace("line", F.lit("\r"))))
-        .select("*", F.posexplode(split_at("line", "\r")).alias("piece_no", "piece"))
-        .withColumn("size", F.octet_length("piece") + 1)
-        .withColumn("is_line", (F.col("piece") != "") | ~follows_last_cr)
-    )
-    # Spark's reader drops a byte order mark, which shows as bytes that no line explains. One fewer is
-    # missing if the file lacks its last line end.
-    mark_bytes = len(BYTE_ORDER_MARK.encode())
-    unexplained = F.col("file_size") - F.sum("size").over(Window.partitionBy("file_path"))
-    blocks = _block_sizes(pieces, run=F.col("file_path"))
-    blocks = blocks.withColumn("has_mark", unexplained.isin(mark_bytes - 1, mark_bytes))
-
-    has_mark, before = F.col("has_mark"), F.col("size_before")
-    mark = F.when(has_mark & (before == 0), BYTE_ORDER_MARK).otherwise("")
-    return (
-        _with_size_before(pieces, blocks, ["read_order", "piece_no"])
-        .where("is_line")
-        .select(
-            "file_path",
-            F.when(has_mark & (before > 0), before + mark_bytes).otherwise(before).alias("byte_offset"),
-            F.concat(mark, F.make_valid_utf8("piece")).alias("line"),
-        )
-    )
+    folder = TaskFolder.at(spark, base_folder(spark, path))
 
+    def count_bytes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for file_path, first_offset, lines in _runs_of_splits(batches, folder):
+            if first_offset is not None:
+                offset = first_offset
+            # Splitting at LF and then at CR makes every line end one byte. A CRLF so ends a line and an empty
+            # piece, which counts towards the offsets and is then dropped.
+            cut = pc.split_pattern(lines["line"], b"\r")
+            pieces, ends = cut.flatten(), cut.offsets.to_numpy()
+            sizes = pc.binary_length(pieces).to_numpy().astype(np.int64) + 1
+            after_last_cr = ends[1:][np.diff(ends) > 1] - 1
+            is_line = np.ones(len(pieces), bool)
+            is_line[after_last_cr] = sizes[after_last_cr] > 1
+            starts = offset + sizes.cumsum() - sizes
+            offset += sizes.sum()
+            rows = {"file_path": pa.repeat(file_path, len(pieces)), "byte_offset": starts, "line": pieces}
+            yield pa.record_batch(rows).filter(is_line)
 
-def _scan(spark: SparkSession, path: str, only: Sequence[str] | None = None, **options: str) -> DataFrame:
-    """Raw lines with the split of the file from which they were read, and their order inside that split."""
-    sources = path if only is None else [literal_pattern(f"{path}/{file_path}") for file_path in only]
-    files = spark.read.options(recursiveFileLookup="true", **options).format("text").load(sources)
-    relative = F.substring_index("_metadata.file_path", base_uri(spark, path), -1)
-    return files.select(
-        unescape_path(relative).alias("file_path"),
-        F.col("_metadata.file_size").alias("file_size"),
-        F.col("_metadata.file_block_start").alias("split_start"),
-        F.col("_metadata.file_block_length").alias("split_length"),
-        # One task reads a split from start to end, so this order is the same in every attempt.
-        F.monotonically_increasing_id().alias("read_order"),
-        F.col("value").alias("line"),
-    )
+    lines = _as_bytes(_scan(_load(spark, path, "text", lineSep="\n"), path))
+    counted = lines.mapInArrow(count_bytes, "file_path string, byte_offset bigint, line binary")
+    return counted.withColumn("line", F.make_valid_utf8(F.col("line").cast("string")))
 
 
-def _in_blocks(lines: DataFrame) -> DataFrame:
-    """Add ``block_no``, which cuts each split into runs of consecutive lines."""
-    return lines.withColumn("block_no", whole_quotient(F.col("read_order"), LINES_PER_BLOCK))
+def list_data_files(spark: SparkSession, path: str) -> DataFrame:
+    """The ``file_path`` of every file that Spark's readers would open, without opening any."""
+    return _load(spark, path, "binaryFile").select(_relative_path(spark, path))
 
 
-def _block_sizes(lines: DataFrame, run: Column) -> DataFrame:
-    """One row per block: the summed ``size`` of its lines, and that of the earlier blocks of its ``run``."""
-    earlier = Window.partitionBy(run).orderBy(*_BLOCK).rowsBetween(Window.unboundedPreceding, -1)
-    return (
-        _in_blocks(lines)
-        .groupBy(*_BLOCK, "file_size")
-        .agg(F.sum("size").alias("size"), F.min("read_order").alias("first_line"))
-        .withColumn("earlier_blocks", F.coalesce(F.sum("size").over(earlier), F.lit(0)))
-    )
+def _load(spark: SparkSession, path: str, source: str, **options: str) -> DataFrame:
+    return spark.read.options(recursiveFileLookup="true", **options).format(source).load(path)
 
 
-def _with_size_before(lines: DataFrame, blocks: DataFrame, order: list[str]) -> DataFrame:
-    """Add the summed ``size`` of all earlier lines. No window holds more of a file than one block."""
-    so_far = Window.partitionBy(*_BLOCK).orderBy(*order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    # Both scans are planned together, but how files are split follows the number of executors at that instant.
-    same_block = F.col("first_seen") == F.col("first_line")
-    resplit = F.raise_error("The two scans split the input differently; set spark.sql.files.minPartitionNum")
-    size_before = F.col("earlier_blocks") + F.col("size_so_far") - F.col("size")
-    return (
-        _in_blocks(lines)
-        .withColumns({"size_so_far": F.sum("size").over(so_far), "first_seen": F.min("read_order").over(so_far)})
-        .join(blocks.drop("size", "file_size"), _BLOCK, "left")
-        .withColumn("size_before", F.when(same_block, size_before).otherwise(resplit))
-    )
+def _relative_path(spark: SparkSession, path: str) -> Column:
+    return unescape_path(F.substring_index("_metadata.file_path", base_uri(spark, path), -1)).alias("file_path")
+
+
+def _scan(files: DataFrame, path: str) -> DataFrame:
+    """Raw lines with the split of the file from which they were read."""
+    split_start = F.col("_metadata.file_block_start").alias("split_start")
+    return files.select(_relative_path(files.sparkSession, path), split_start, F.col("value").alias("line"))
+
+
+def _exact_scan(spark: SparkSession, path: str, only: Column | None = None) -> DataFrame:
+    """``_scan`` of all files, or ``only`` of some, with any U+FEFF that starts a file put back."""
+    files = _load(spark, path, "text")
+    lines = _scan(files if only is None else files.where(only), path)
+    if not _any_starts_with_mark(files, path):
+        return lines
+    folder = TaskFolder.at(spark, base_folder(spark, path))
+
+    def restore(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        return (run for _, _, run in _runs_of_splits(batches, folder))
+
+    raw = _as_bytes(lines)
+    return raw.mapInArrow(restore, raw.schema).withColumn("line", F.col("line").cast("string"))
+
+
+def _any_starts_with_mark(files: DataFrame, path: str) -> bool:
+    spark, n_bytes = files.sparkSession, len(codecs.BOM_UTF8)
+    uris = files._jdf.inputFiles()
+    if len(uris) <= MAX_PEEKS_WITHOUT_JOB:
+        return codecs.BOM_UTF8 in first_bytes(spark, uris, n_bytes)
+    folder = TaskFolder.at(spark, base_folder(spark, path))
+
+    @F.arrow_udf("boolean")
+    def is_marked(paths: pa.Array) -> pa.Array:
+        return pa.array([_first_line(folder, file_path, 0)[1] for file_path in paths.to_pylist()], pa.bool_())
+
+    return list_data_files(spark, path).agg(F.bool_or(is_marked("file_path"))).first()[0] is True
+
+
+def _runs_of_splits(
+    batches: Iterator[pa.RecordBatch], folder: TaskFolder
+) -> Iterator[tuple[str, int | None, pa.RecordBatch]]:
+    """Cut the batches of a scan where the split changes, and put back the mark of a first line.
+
+    Gives each run's file, the offset of its first line if the run opens a split, and its rows.
+    """
+    current = None
+    for batch in filter(len, batches):
+        same = pc.and_(*[pc.equal(batch[name][1:], batch[name][:-1]) for name in _SPLIT])
+        changes = np.flatnonzero(~same.to_numpy(zero_copy_only=False)) + 1
+        for start, end in pairwise([0, *changes.tolist(), len(batch)]):
+            run, offset = batch.slice(start, end - start), None
+            split = tuple(run[name][0].as_py() for name in _SPLIT)
+            if split != current:
+                current, (offset, is_marked) = split, _first_line(folder, *split)
+                if is_marked:
+                    lines = pa.concat_arrays([pa.array([codecs.BOM_UTF8 + run["line"][0].as_py()]), run["line"][1:]])
+                    run = pa.record_batch([*run.columns[:-1], lines], schema=run.schema)
+            yield split[0], offset, run
+
+
+def _first_line(folder: TaskFolder, file_path: str, split_start: int) -> tuple[int, bool]:
+    """Where a split's first line starts, and whether it lost a mark. A later split starts after its first LF."""
+    with folder.open(file_path) as file:
+        if split_start == 0:
+            return 0, file.read(len(codecs.BOM_UTF8)) == codecs.BOM_UTF8
+        file.seek(split_start)
+        while (chunk := file.read(PEEK_BYTES)) and b"\n" not in chunk:
+            split_start += len(chunk)
+        return split_start + chunk.find(b"\n") + 1, False
+
+
+def _as_bytes(lines: DataFrame) -> DataFrame:
+    return lines.withColumn("line", F.col("line").cast("binary"))
+
+
+def _checked_utf8(column: str) -> Column:
+    error = F.raise_error(F.concat(F.lit("Not UTF-8 text: "), "file_path"))
+    return F.coalesce(F.try_validate_utf8(F.col(column).cast("string")), error)

@@ -4,42 +4,39 @@ Spark's file sources leave out empty files and hidden names, and keep the whole
 Here tasks list, read and write through Arrow's file systems, and every file counts.
 """
 
+import hashlib
 import math
 import posixpath
 import uuid
 from collections import deque
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from functools import reduce
-from itertools import groupby
-from urllib.parse import quote
+from itertools import groupby, islice
 
 import pyarrow as pa
 from pyarrow import fs
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from linemill.functions.paths import base_name, is_hidden
-from linemill.functions.text import split_lines
+from linemill.functions.paths import base_name
 from linemill.scratch import checkpoint
 from linemill.session import shuffle_partitions, task_slots
-from linemill.sources.folders import locate, make_folder, new_folder, work_folder
-from linemill.sources.text import read_lines
+from linemill.sources.folders import make_folder, new_folder, work_folder
+from linemill.sources.task_files import TaskFolder
 
 FOLDERS_PER_WALK = 32
-WALKS_PER_TASK = 100
+# A walk asks for the status of so many files itself, and hands back the bare names of any more.
+STATUS_CALLS_PER_WALK = 10_000
+CALLS_PER_TASK = 10_000
 ENTRIES_PER_BATCH = 10_000
 BYTES_PER_TASK = 128 * 1024**2
 BYTES_PER_BATCH = 16 * 1024**2
-MAX_SMALL_FILE_BYTES = 32 * 1024**2
+BYTES_PER_READ = 1024**2
 # Opening a file takes about as long as reading this many bytes of it.
 OPEN_COST_BYTES = 64 * 1024
 
-# Where Arrow knows a file system by another scheme than Spark does.
-ARROW_SCHEMES = {"s3a": "s3"}
-
-_KINDS = {fs.FileType.File: "file", fs.FileType.Directory: "directory"}
-_PENDING = "pending"
+_NOT_ENTERED, _NOT_MEASURED = "not entered", "not measured"
 _ENTRY = pa.schema(
     [
         ("file_path", pa.string()),
@@ -51,32 +48,61 @@ _ENTRY = pa.schema(
 _FILE = pa.schema([("file_path", pa.string()), ("content", pa.binary())])
 
 
-def list_tree(spark: SparkSession, root: str, folders_per_walk: int = FOLDERS_PER_WALK) -> DataFrame:
+def list_tree(
+    spark: SparkSession, root: str, folders_per_walk: int = FOLDERS_PER_WALK, status_calls: int = STATUS_CALLS_PER_WALK
+) -> DataFrame:
     """Everything below ``root`` as ``(file_path, kind, n_bytes, modified_at)``. No file is opened.
 
-    ``kind`` is ``file`` or ``directory``. A task enters at most ``folders_per_walk`` folders from each one
-    that it is given, and hands back the rest. The next pass deals those out again, so a lopsided tree is
-    shared evenly. The entries of a single folder come from one call, and so from one task.
+    ``kind`` is ``file`` or ``directory``; only a file has a size and a time. From each folder that it is given, a
+    task enters at most ``folders_per_walk`` folders and makes at most ``status_calls``, and hands back the rest.
+    The next pass deals those out again, so a lopsided tree or one huge folder is shared evenly.
     """
-    uri = _arrow_uri(spark, root)
+    folder = TaskFolder.at(spark, root)
+
+    def work_off(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        def entries() -> Iterator[dict]:
+            for row in (row for batch in batches for row in batch.to_pylist()):
+                if row["kind"] == _NOT_ENTERED:
+                    yield from walk(folder, row["file_path"], folders_per_walk, status_calls)
+                else:
+                    yield from _measured(row["file_path"], folder.describe(row["file_path"]))
 
-    def walk(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        file_system, base = _open(uri)
-        for start in _paths(batches):
-            yield from _walk(file_system, base, start, folders_per_walk)
+        stream = entries()
+        while some := list(islice(stream, ENTRIES_PER_BATCH)):
+            yield pa.RecordBatch.from_pylist(some, _ENTRY)
 
     found = []
-    is_pending = F.col("kind") == _PENDING
-    pending = spark.range(1, numPartitions=1).select(F.lit("").alias("file_path"))
+    is_pending = F.col("kind").isin(_NOT_ENTERED, _NOT_MEASURED)
+    n_calls = F.sum(F.when(F.col("kind") == _NOT_ENTERED, folders_per_walk).otherwise(1))
+    pending = spark.range(1, numPartitions=1).select(F.lit("").alias("file_path"), F.lit(_NOT_ENTERED).alias("kind"))
     while True:
-        entries = checkpoint(pending.mapInArrow(walk, from_arrow_schema(_ENTRY)).hint("rebalance"))
+        entries = checkpoint(pending.mapInArrow(work_off, from_arrow_schema(_ENTRY)).hint("rebalance"))
         found.append(entries.where(~is_pending))
-        pending = entries.where(is_pending).select("file_path")
-        n_pending = pending.count()
+        pending = entries.where(is_pending).select("file_path", "kind")
+        n_pending, work = pending.agg(F.count("*"), n_calls).first()
         if not n_pending:
             return reduce(DataFrame.unionByName, found)
-        n_tasks = max(min(n_pending, task_slots(spark)), n_pending // WALKS_PER_TASK)
-        pending = pending.repartition(n_tasks)
+        pending = pending.repartition(min(n_pending, max(task_slots(spark), work // CALLS_PER_TASK)))
+
+
+def walk(folder: TaskFolder, start: str, max_folders: int, max_status_calls: int) -> Iterator[dict]:
+    """Stream the entries from ``start`` down, and the work beyond either limit. It holds only folders to enter."""
+    to_enter, n_folders, n_calls, prefix = deque([start]), 1, 0, folder.absolute("")
+    while to_enter:
+        for info in folder.entries(to_enter.popleft()):
+            path = info.path.removeprefix(prefix).lstrip("/")
+            if info.type == fs.FileType.Directory:
+                yield {"file_path": path, "kind": "directory"}
+                if (n_folders := n_folders + 1) <= max_folders:
+                    to_enter.append(path)
+                else:
+                    yield {"file_path": path, "kind": _NOT_ENTERED}
+            elif info.size is not None:
+                yield from _measured(path, info)
+            elif (n_calls := n_calls + 1) <= max_status_calls:
+                yield from _measured(path, folder.describe(path))
+            else:
+                yield {"file_path": path, "kind": _NOT_MEASURED}
 
 
 def list_files(spark: SparkSession, root: str) -> DataFrame:
@@ -85,116 +111,115 @@ def list_files(spark: SparkSession, root: str) -> DataFrame:
     return files.select("file_path", base_name("file_path").alias("file_name"), "n_bytes", "modified_at")
 
 
+def spread_files(listing: DataFrame) -> DataFrame:
+    """Deal the rows of a stored listing over as many tasks as reading their ``n_bytes`` takes."""
+    cost = listing.agg(F.sum(F.col("n_bytes") + OPEN_COST_BYTES)).first()[0] or 0
+    return listing.repartition(max(task_slots(listing.sparkSession), math.ceil(cost / BYTES_PER_TASK)), "file_path")
+
+
 def read_files(listing: DataFrame, root: str) -> DataFrame:
     """The listed files below ``root`` as ``(file_path, content)``, byte for byte. Each must fit in a row."""
-    spark = listing.sparkSession
-    uri = _arrow_uri(spark, root)
+    folder = TaskFolder.at(listing.sparkSession, root)
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        file_system, base = _open(uri)
         files, n_bytes = [], 0
         for path in _paths(batches):
-            with file_system.open_input_stream(base + path, compression=None) as stream:
-                files.append({"file_path": path, "content": stream.read()})
+            with folder.open(path) as file:
+                files.append({"file_path": path, "content": file.read()})
             n_bytes += len(files[-1]["content"])
             if n_bytes >= BYTES_PER_BATCH:
                 yield pa.RecordBatch.from_pylist(files, _FILE)
                 files, n_bytes = [], 0
         yield pa.RecordBatch.from_pylist(files, _FILE)
 
-    cost = listing.agg(F.sum(F.col("n_bytes") + OPEN_COST_BYTES)).first()[0] or 0
-    n_tasks = max(task_slots(spark), math.ceil(cost / BYTES_PER_TASK))
-    paths = listing.select("file_path").repartition(n_tasks, "file_path")
-    return paths.mapInArrow(read, from_arrow_schema(_FILE))
+    return spread_files(listing).select("file_path").mapInArrow(read, from_arrow_schema(_FILE))
 
 
-def read_tree_lines(spark: SparkSession, root: str, max_small_bytes: int = MAX_SMALL_FILE_BYTES) -> DataFrame:
-    """``(file_path, line)`` for a tree of very many plain text files. Hidden names are skipped.
+def file_digest(spark: SparkSession, root: str, path: Column) -> Column:
+    """The SHA-256 of the file at each path below ``root``, streamed, so of any size. Null for a null path."""
+    folder = TaskFolder.at(spark, root)
 
-    Small files are listed and read whole by tasks, at a fraction of what Spark's text source spends per file.
-    Only the few larger ones go to that source, which can split them. A small file that is not UTF-8, such as
-    a compressed one, fails the job; ``read_lines`` takes those.
-    """
-    listing = list_files(spark, root).where(~is_hidden("file_path") & (F.col("n_bytes") > 0))
-    is_small = F.col("n_bytes") <= max_small_bytes
-    text = F.coalesce(
-        F.try_validate_utf8(F.col("content").cast("string")),
-        F.raise_error(F.concat(F.lit("Not UTF-8 text: "), "file_path")),
-    )
-    lines = read_files(listing.where(is_small), root).select("file_path", F.explode(split_lines(text)).alias("line"))
-    # The text source needs its paths in this process. There is at most one for every ``max_small_bytes`` of input.
-    large = [row.file_path for row in listing.where(~is_small).select("file_path").collect()]
-    return lines.unionByName(read_lines(spark, root, only=large)) if large else lines
+    def digest(file_path: str) -> bytes:
+        state = hashlib.sha256()
+        for chunk in _chunks(folder, file_path):
+            state.update(chunk)
+        return state.digest()
+
+    @F.arrow_udf("binary")
+    def digests(paths: pa.Array) -> pa.Array:
+        return pa.array([one and digest(one) for one in paths.to_pylist()], pa.binary())
+
+    return digests(path)
 
 
 def write_files(files: DataFrame, root: str, order: str | None = None) -> None:
     """Create the new folder ``root`` with exactly the files given as ``(file_path, content)``.
 
     A file too large for one row may come as several, which are streamed into it by ascending ``order``.
-    Each file is written under a private name and then moved, so repeated task attempts cannot mix.
     """
     spark = files.sparkSession
-    with new_folder(spark, root, marker=False) as draft, work_folder(spark, root) as attempts:
-        make_folder(spark, draft)
-        make_folder(spark, attempts)
-        tree_uri, attempts_uri = _arrow_uri(spark, draft), _arrow_uri(spark, attempts)
+    with new_folder(spark, root, marker=False) as draft, work_folder(spark, root) as private:
+        tree, attempts = _made(spark, draft), _made(spark, private)
 
         def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            (file_system, base), (_, attempts_base) = _open(tree_uri), _open(attempts_uri)
             rows = (row for batch in batches for row in batch.to_pylist())
             for path, pieces in groupby(rows, lambda row: row["file_path"]):
-                if {"", ".", ".."} & set(path.split("/")):
-                    raise ValueError(f"Not a plain relative path: {path!r}")
-                attempt = attempts_base + uuid.uuid4().hex
-                with file_system.open_output_stream(attempt, compression=None) as stream:
-                    for piece in pieces:
-                        stream.write(piece["content"])
-                file_system.create_dir(posixpath.dirname(base + path))
-                file_system.move(attempt, base + path)
+                _put((piece["content"] for piece in pieces), attempts, tree, path)
             return iter(())
 
         # The width is fixed because adaptive execution counts bytes, whereas the cost here is per file.
         grouped = files.repartition(shuffle_partitions(spark), "file_path")
         in_order = grouped.sortWithinPartitions("file_path", *([order] if order else []))
-        written = in_order.select("file_path", "content").mapInArrow(write, "file_path string")
-        written.write.format("noop").mode("append").save()
+        _run(in_order.select("file_path", "content").mapInArrow(write, "file_path string"))
+
+
+def copy_files(listing: DataFrame, source: str, target: str) -> None:
+    """Stream the listed files from below ``source`` to the same paths below ``target``, over any that are there."""
+    spark = listing.sparkSession
+    with work_folder(spark, target) as private:
+        origin, tree, attempts = TaskFolder.at(spark, source), _made(spark, target), _made(spark, private)
+
+        def copy(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for path in _paths(batches):
+                _put(_chunks(origin, path), attempts, tree, path)
+            return iter(())
+
+        _run(spread_files(listing).select("file_path").mapInArrow(copy, "file_path string"))
+
+
+def _put(chunks: Iterable[bytes], attempts: TaskFolder, tree: TaskFolder, path: str) -> None:
+    """Write a file under a private name and then move it, so that it is whole and task attempts cannot mix."""
+    if {"", ".", ".."} & set(path.split("/")):
+        raise ValueError(f"Not a plain relative path: {path!r}")
+    attempt = attempts.absolute(uuid.uuid4().hex)
+    with tree.file_system.open_output_stream(attempt, compression=None) as stream:
+        for chunk in chunks:
+            stream.write(chunk)
+    tree.file_system.create_dir(posixpath.dirname(tree.absolute(path)))
+    tree.file_system.move(attempt, tree.absolute(path))
+
+
+def _chunks(folder: TaskFolder, path: str) -> Iterator[bytes]:
+    with folder.open(path) as file:
+        size = file.size()
+        for start in range(0, size, BYTES_PER_READ):
+            yield file.read(min(BYTES_PER_READ, size - start))
 
 
-def _arrow_uri(spark: SparkSession, path: str) -> str:
-    scheme, authority, absolute = locate(spark, path)
-    return f"{ARROW_SCHEMES.get(scheme, scheme)}://{authority}{quote(absolute)}"
+def _measured(path: str, info: fs.FileInfo) -> Iterator[dict]:
+    """The entry of a file; none if it has gone or is not a regular one."""
+    if info.type == fs.FileType.File:
+        yield {"file_path": path, "kind": "file", "n_bytes": info.size, "modified_at": info.mtime}
 
 
-def _open(uri: str) -> tuple[fs.FileSystem, str]:
-    """The file system of a folder, and the prefix that turns a relative path into one that it knows."""
-    file_system, folder = fs.FileSystem.from_uri(uri)
-    return file_system, folder.rstrip("/") + "/"
+def _made(spark: SparkSession, path: str) -> TaskFolder:
+    make_folder(spark, path)
+    return TaskFolder.at(spark, path)
 
 
 def _paths(batches: Iterator[pa.RecordBatch]) -> Iterator[str]:
     return (path for batch in batches for path in batch.column("file_path").to_pylist())
 
 
-def _walk(file_system: fs.FileSystem, base: str, start: str, max_folders: int) -> Iterator[pa.RecordBatch]:
-    """The entries of up to ``max_folders`` folders from ``start`` down, then the folders not yet entered."""
-    folders = deque([start])
-    for _ in range(max_folders):
-        if not folders:
-            break
-        entries = [
-            {
-                "file_path": info.path[len(base) :].lstrip("/"),
-                "kind": _KINDS[info.type],
-                "n_bytes": info.size,
-                "modified_at": info.mtime,
-            }
-            for info in file_system.get_file_info(fs.FileSelector(base + folders.popleft()))
-            if info.type in _KINDS
-        ]
-        folders.extend(entry["file_path"] for entry in entries if entry["kind"] == "directory")
-        yield from _in_batches(entries)
-    yield from _in_batches([{"file_path": path, "kind": _PENDING} for path in folders])
-
-
-def _in_batches(entries: list[dict]) -> list[pa.RecordBatch]:
-    return pa.Table.from_pylist(entries, _ENTRY).to_batches(ENTRIES_PER_BATCH)
+def _run(effects: DataFrame) -> None:
+    effects.write.format("noop").mode("append").save()

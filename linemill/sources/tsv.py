@@ -63,18 +63,19 @@ def read_output(
     for index, column in enumerate(rest, start=-len(rest)):
         columns.append(F.element_at(fields, index).cast(column.dataType).alias(column.name))
     if partition is not None:
-        columns.append(_partition_value(partition))
+        columns.append(partition_value(partition))
     if numbered:
         return read_numbered_lines(spark, path).select(*columns, "position")
     return read_lines(spark, path).select(*columns)
 
 
-def _parse(text: Column, data_type: DataType) -> Column:
-    return parse_integer(text, data_type) if isinstance(data_type, IntegralType) else text.try_cast(data_type)
-
-
-def _partition_value(declaration: str) -> Column:
+def partition_value(declaration: str) -> Column:
+    """The declared column, such as ``"bucket int"``, from the ``<name>=<value>`` folder that starts ``file_path``."""
     (column,) = StructType.fromDDL(declaration).fields
     escaped = F.substring_index(F.substring_index("file_path", "/", 1), "=", -1)
     text = F.when(escaped == EMPTY_PARTITION, "").otherwise(unescape_path(escaped))
     return text.cast(column.dataType).alias(column.name)
+
+
+def _parse(text: Column, data_type: DataType) -> Column:
+    return parse_integer(text, data_type) if isinstance(data_type, IntegralType) else text.try_cast(data_type)

@@ -8,6 +8,8 @@ from pyspark.sql.streaming import StreamingQuery
 from linemill.plans.urls import route_lines
 from linemill.plans.words import COUNTS_SCHEMA, word_count
 from linemill.sources.sinks import as_lines
+from linemill.sources.text import read_lines
+from linemill.sources.tsv import partition_value
 from linemill.sources.versions import UpsertTable, Versions
 from linemill.streaming.sinks import append_stream, upsert_stream
 
@@ -37,7 +39,4 @@ def route_stream(
 
 def read_routed(spark: SparkSession, path: str) -> DataFrame:
     """``(line, route)`` for every line that ``route_stream`` has committed."""
-    schema = "line string, route string"
-    if not spark.read.text(path).inputFiles():
-        return spark.createDataFrame([], schema)
-    return spark.read.schema(schema).text(path)
+    return read_lines(spark, path).select("line", partition_value("route string"))

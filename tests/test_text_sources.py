@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from linemill.sources import sinks
 from linemill.sources.text import read_key_values, read_lines, read_lines_with_offsets, read_numbered_lines
 from linemill.sources.tsv import read_output, read_tsv
-from tests.comparison import in_order, rows_of
+from tests.comparison import in_order, plan_of, rows_of
 from tests.files import output_text, part_files, write_tree
 
 
@@ -36,8 +36,8 @@ def test_keys_and_values_split_at_the_first_separator(spark, tmp_path):
 
 
 @pytest.mark.parametrize("split_bytes", [37, 2**27])
-def test_offsets_point_at_their_lines(spark, tmp_path, configure, monkeypatch, split_bytes):
-    monkeypatch.setattr("linemill.sources.text.LINES_PER_BLOCK", 3)
+def test_offsets_point_at_their_lines(spark, tmp_path, configure, split_bytes):
+    configure("spark.sql.execution.arrow.maxRecordsPerBatch", 3)
     configure("spark.sql.files.maxPartitionBytes", split_bytes)
     generator = random.Random(0)
     mark = "\N{ZERO WIDTH NO-BREAK SPACE}"
@@ -49,11 +49,12 @@ def test_offsets_point_at_their_lines(spark, tmp_path, configure, monkeypatch, s
         for line in content.encode().splitlines(keepends=True):
             expected.append((name, offset, line.rstrip(b"\r\n").decode()))
             offset += len(line)
-    assert rows_of(read_lines_with_offsets(spark, write_tree(tmp_path, files))) == in_order(expected)
+    lines = read_lines_with_offsets(spark, write_tree(tmp_path, files))
+    assert plan_of(lines).count("FileScan") == 1 and "Exchange" not in plan_of(lines)
+    assert rows_of(lines) == in_order(expected)
 
 
-def test_line_numbers_run_through_the_files_of_each_folder(spark, tmp_path, configure, monkeypatch):
-    monkeypatch.setattr("linemill.sources.text.LINES_PER_BLOCK", 4)
+def test_line_numbers_run_through_the_files_of_each_folder(spark, tmp_path, configure):
     configure("spark.sql.files.maxPartitionBytes", 20)
     spans = {"a/1": range(1, 40), "a/2": range(40, 60), "b/1": range(1, 9)}
     root = write_tree(tmp_path, {name: "\n".join(map(str, span)) for name, span in spans.items()})
