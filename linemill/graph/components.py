@@ -1,11 +1,15 @@
 """Groups of people connected by any chain of links."""
 
+from collections.abc import Hashable, Iterator
+
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from linemill.graph.links import neighbours
 from linemill.operators.joins import HotKeys, lookup_join, salted_join
 from linemill.scratch import checkpoint, release, spool
+from linemill.session import hot_key_rows
 
 
 def connected_components(links: DataFrame) -> DataFrame:
@@ -20,21 +24,42 @@ def component_roots(links: DataFrame) -> DataFrame:
 
     In each pass everyone merges into someone nearby with a lower hash, and the graph shrinks by a constant
     factor whatever its shape (Boegeholz et al., "In-database connected component analysis", 2020). A long
-    chain therefore takes a logarithmic number of passes, not one per link.
+    chain therefore takes a logarithmic number of passes, not one per link. The last passes would be all overhead,
+    so once no more edges are left than ``spark.linemill.hotKeyRows``, one task merges those.
     """
-    edges = spool(neighbours(links))
+    edges = spool(links.select("person", "friend"))
     merges = []
-    while not merges or not edges.isEmpty():
+    while edges.count() > hot_key_rows(links.sparkSession):
+        both_ways = edges if merges else spool(neighbours(edges))
         # Only someone with many neighbours can be a hot key, at either end of an edge or as a leader.
-        hot = HotKeys.of(edges, ["person"])
-        merges.append(checkpoint(_choose_leaders(edges, hot, seed=len(merges))))
-        contracted = spool(_edges_between_leaders(edges, merges[-1], hot))
-        release(edges)
+        hot = HotKeys.of(both_ways, ["person"])
+        merges.append(checkpoint(_choose_leaders(both_ways, hot, seed=len(merges))))
+        contracted = spool(_edges_between_leaders(both_ways, merges[-1], hot))
+        release(edges, both_ways)
         edges = contracted
+    merges.append(checkpoint(edges.coalesce(1).mapInArrow(_union_find, edges.schema).toDF("person", "leader")))
     release(edges)
     return _last_leaders(merges)
 
 
+def _union_find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Turn a bounded number of edges into one row of person and leader for each of their ends."""
+    parents, schema = {}, None
+
+    def leader_of(person: Hashable) -> Hashable:
+        while (parent := parents.setdefault(person, person)) != person:
+            parents[person] = parents[parent]
+            person = parents[parent]
+        return person
+
+    for batch in batches:
+        schema = batch.schema
+        for person, friend in zip(*batch.to_pydict().values()):
+            parents[leader_of(person)] = leader_of(friend)
+    if parents:
+        yield pa.record_batch([list(parents), [leader_of(person) for person in parents]], schema=schema)
+
+
 def _choose_leaders(edges: DataFrame, hot: HotKeys, seed: int) -> DataFrame:
     """``(person, leader)``: from everyone, take two steps to the neighbour, or self, with the lowest hash."""
     lot_of_friend, own_lot = (F.xxhash64(name, F.lit(seed)) for name in ("friend", "person"))

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from linemill.graph.links import degrees
 from linemill.operators.joins import repeated_join, salted_join
-from linemill.scratch import checkpoint, spool
+from linemill.scratch import checkpoint, release, spool
 
 # A social graph is crossed in fewer passes than this, unless long chains hang off it.
 PASSES_BEFORE_SHORTCUTS = 16
@@ -76,9 +76,12 @@ def _shortcuts(links: DataFrame) -> DataFrame:
             (F.col("length") + F.col("sequel.length") - 1).alias("length"),
             "sequel.open",
         )
-        walks = spool(walks.where(~is_open).unionByName(doubled).hint("rebalance"))
+        shorter, walks = walks, spool(walks.where(~is_open).unionByName(doubled).hint("rebalance"))
+        release(shorter)
         n_open, n_open_before = walks.where(is_open).count(), n_open
-    return walks.where(~is_open).select("person", F.col("last").alias("friend"), "length")
+    shortcuts = checkpoint(walks.where(~is_open).select("person", F.col("last").alias("friend"), "length"))
+    release(walks)
+    return shortcuts
 
 
 def _first_walks(links: DataFrame) -> DataFrame:

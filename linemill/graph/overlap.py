@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from linemill.operators.joins import grid_join, salted_join
+from linemill.operators.joins import grid_join, pairs_within, salted_join
 from linemill.operators.ordered import ordered_sums
 from linemill.scratch import checkpoint
 
@@ -17,10 +17,8 @@ def common_friends(links: DataFrame) -> DataFrame:
     The result itself has a row for every two people who list one friend. For a popular friend those rows
     are produced by many tasks.
     """
-    as_a, as_b = (links.withColumnRenamed("person", name) for name in ("person_a", "person_b"))
     return (
-        grid_join(as_a, as_b, ["friend"])
-        .where(F.col("person_a") < F.col("person_b"))
+        pairs_within(links, "friend", "person")
         .groupBy("person_a", "person_b")
         .agg(
             F.count("*").alias("n_common"),

@@ -1,8 +1,20 @@
-"""Friends of friends."""
+"""Friends of friends.
 
-from pyspark.sql import DataFrame
+Writing out every path from a person through a friend is quadratic in that friend's popularity. So some friends of
+each person are *spared*: the one with the longest list, and any hubs. People who spare the same friends form a
+*circle*, and those lists are merged once per circle. Candidates from the other friends are looked up in the merged
+list, and of the rest only the first few can be anyone's best. Which friends are spared changes the work, never a
+result.
+"""
+
+from collections.abc import Sequence
+from dataclasses import dataclass
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from linemill.functions.columns import ColumnLike
+from linemill.functions.numbers import whole_quotient
 from linemill.graph.links import degrees
 from linemill.operators.joins import grid_join, lookup_join, salted_join
 from linemill.operators.ordered import descending, number_rows
@@ -11,12 +23,16 @@ from linemill.scratch import checkpoint
 from linemill.session import hot_key_rows
 
 PAIR = ["person", "candidate"]
+EVIDENCE = ["n_via", "closeness"]
+# Closeness is counted in parts of this many, since whole numbers add up the same in any order.
+FULL_CLOSENESS = 10**9
 
 
 def suggest_friends(links: DataFrame, k: int = 5) -> DataFrame:
     """For each person, the ``k`` people they do not list whom most of their friends (``n_via``) do."""
-    candidates = not_yet_linked(two_step_paths(links, keep=k), links)
-    best = top_per_group(candidates, ["person"], [F.desc("n_via"), "candidate"], k)
+    paths = TwoSteps.of(links)
+    pairs = paths.contenders(paths.reach, [descending("n_via"), "candidate"], k)
+    best = top_per_group(not_yet_linked(pairs, links), ["person"], [F.desc("n_via"), "candidate"], k)
     return best.select("person", "position", "candidate", "n_via")
 
 
@@ -26,65 +42,76 @@ def not_yet_linked(pairs: DataFrame, links: DataFrame) -> DataFrame:
     return pairs.where(F.col("person") != F.col("candidate")).join(known, PAIR, "left_anti")
 
 
-def two_step_paths(links: DataFrame, keep: int, also: DataFrame | None = None) -> DataFrame:
-    """``(person, candidate, n_via, closeness)`` for paths from a person through a friend to a candidate.
-
-    ``n_via`` is the exact number of such friends. ``closeness`` sums one over the length of their lists,
-    leaving out *hubs*: people through whom more paths lead than the graph has links.
+@dataclass(frozen=True)
+class TwoSteps:
+    """All paths from a person through a friend to a candidate, without a row for each.
 
-    Writing out every path through a hub is quadratic. So of the candidates reached through hubs alone, only
-    those are returned that can be among a person's ``keep`` best new ones by ``n_via`` and name. The pairs in
-    ``also`` are returned in any case.
+    The ``EVIDENCE`` for a pair is ``n_via``, the number of such friends, and ``closeness``, the sum of one over the
+    lengths of their lists. ``expanded`` has a row per path through a friend who is not spared. ``members`` is
+    ``(person, circle, size)``, and ``reach`` the evidence for each ``(circle, candidate)``.
     """
-    many_paths = max(links.count(), hot_key_rows(links.sparkSession))
-    is_hub = F.col("n_friends").cast("double") * F.col("n_listed_by") > many_paths
-    people = checkpoint(degrees(links).select("person", F.col("n_friends").alias("size"), is_hub.alias("is_hub")))
-
-    first = links.withColumnRenamed("friend", "via")
-    onward = salted_join(links, people, ["person"]).withColumnsRenamed({"person": "via", "friend": "candidate"})
-    onward = checkpoint(onward)
-    paths = grid_join(first, onward.where(~F.col("is_hub")), ["via"]).select(*PAIR, "size")
-    if also is not None:
-        paths = paths.unionByName(also, allowMissingColumns=True)
-    if people.where("is_hub").isEmpty():
-        return _count_paths(paths)
-
-    followers = _followers(first, people)
-    reach = _reach(followers, onward.where("is_hub").select("via", "candidate"))
-    # Of the entries ahead of a candidate, only the person and their own friends can be ruled out later.
-    depths = followers.select("person", "circle", (F.col("size") + 1 + keep).alias("depth"))
-    leading = join_leading(depths, reach.drop("n_hubs"), ["circle"], "depth").select(*PAIR)
-    pairs = checkpoint(_count_paths(paths.unionByName(leading, allowMissingColumns=True)))
-    pairs = checkpoint(lookup_join(pairs, followers.select("person", "circle"), ["person"], "left"))
-    return salted_join(pairs, reach.drop("position"), ["circle", "candidate"], "left").select(
-        *PAIR, (F.col("n_via") + F.coalesce("n_hubs", F.lit(0))).alias("n_via"), "closeness"
-    )
-
-
-def _count_paths(paths: DataFrame) -> DataFrame:
-    """One row per pair. A row without a ``size`` only puts its pair on the list."""
-    closeness = F.coalesce(F.sum(1 / F.col("size")), F.lit(0.0))
-    return paths.groupBy(*PAIR).agg(F.count("size").alias("n_via"), closeness.alias("closeness"))
-
-
-def _followers(first: DataFrame, people: DataFrame) -> DataFrame:
-    """The people who list hubs. Those who list the very same ``hubs`` form one ``circle``.
-
-    There are fewer hubs than twice the square root of the number of links, which bounds the arrays.
-    """
-    hubs = people.where("is_hub").select(F.col("person").alias("via"))
-    return checkpoint(
-        lookup_join(first, hubs, ["via"])
-        .groupBy("person")
-        .agg(F.sort_array(F.collect_list("via")).alias("hubs"))
-        .withColumn("circle", F.unhex(F.sha2(F.to_json("hubs"), 256)))
-        .join(people.select("person", "size"), "person")
-    )
-
-
-def _reach(followers: DataFrame, hub_lists: DataFrame) -> DataFrame:
-    """Once per circle, not per person: how many of its hubs list each candidate, and the resulting rank."""
-    circle_hubs = checkpoint(followers.select("circle", F.explode("hubs").alias("via")).distinct())
-    listed = grid_join(circle_hubs, hub_lists, ["via"]).groupBy("circle", "candidate")
-    counts = checkpoint(listed.agg(F.count("*").alias("n_hubs")))
-    return checkpoint(number_rows(counts, ["circle"], [descending("n_hubs"), "candidate"]))
+
+    expanded: DataFrame
+    members: DataFrame
+    reach: DataFrame
+
+    @classmethod
+    def of(cls, links: DataFrame) -> "TwoSteps":
+        """A hub is someone through whom more paths lead than the graph has links.
+
+        There are fewer hubs than twice the square root of the number of links, which bounds the arrays.
+        """
+        many_paths = max(links.count(), hot_key_rows(links.sparkSession))
+        is_hub = F.col("n_friends").cast("double") * F.col("n_listed_by") > many_paths
+        lists = degrees(links).where(F.col("n_friends") > 0)
+        lists = checkpoint(lists.select(F.col("person").alias("via"), "n_friends", is_hub.alias("is_hub")))
+        first = checkpoint(lookup_join(links.select("person", F.col("friend").alias("via")), lists, ["via"], "left"))
+        onward = lookup_join(links.select(F.col("person").alias("via"), "friend"), lists, ["via"]).select(
+            "via",
+            F.col("friend").alias("candidate"),
+            F.lit(1).cast("bigint").alias("n_via"),
+            whole_quotient(F.lit(FULL_CLOSENESS), F.col("n_friends")).alias("closeness"),
+        )
+        onward = checkpoint(onward)
+
+        longest = F.max(F.struct("n_friends", "via"))["via"]
+        spared = F.array_union(F.collect_list(F.when(F.col("is_hub"), F.col("via"))), F.array(longest))
+        members = first.groupBy("person").agg(F.sort_array(spared).alias("spared"), F.count("*").alias("size"))
+        members = checkpoint(members.withColumn("circle", F.unhex(F.md5(F.to_json("spared")))))
+        spared_links = members.select("person", "circle", F.explode("spared").alias("via"))
+        others = checkpoint(first.select("person", "via").join(spared_links, ["person", "via"], "left_anti"))
+        merged = grid_join(checkpoint(spared_links.drop("person").distinct()), onward, ["via"])
+        return cls(
+            grid_join(others, onward, ["via"]).drop("via"),
+            members.drop("spared"),
+            checkpoint(merged.groupBy("circle", "candidate").agg(*_sums())),
+        )
+
+    def evidence(self, also: DataFrame) -> DataFrame:
+        """The whole evidence for the expanded pairs and for those of ``also``, whose further columns are kept.
+
+        The struct ``spared`` is the part of it that comes through spared friends.
+        """
+        marks = [F.max(name).alias(name) for name in also.columns if name not in PAIR]
+        pairs = self.expanded.unionByName(also, allowMissingColumns=True).groupBy(*PAIR).agg(*_sums(), *marks)
+        pairs = checkpoint(lookup_join(checkpoint(pairs), self.members.drop("size"), ["person"], "left"))
+        reach = self.reach.select("circle", "candidate", F.struct(*EVIDENCE).alias("spared"))
+        totals = {name: F.col(name) + F.coalesce(f"spared.{name}", F.lit(0)) for name in EVIDENCE}
+        return salted_join(pairs, reach, ["circle", "candidate"], "left").withColumns(totals).drop("circle")
+
+    def contenders(
+        self, rated: DataFrame, order: Sequence[ColumnLike], k: int, also: DataFrame | None = None
+    ) -> DataFrame:
+        """``evidence`` for at least the pairs that can be among a person's ``k`` best new ones, and for ``also``.
+
+        ``rated`` is ``reach`` with what ``order`` needs. More evidence must never move a candidate back.
+        """
+        ranking = checkpoint(number_rows(rated, ["circle"], order).select("circle", "candidate", "position"))
+        # Of the entries ahead of a candidate, only the person and their own friends can be ruled out later.
+        depths = self.members.withColumn("depth", F.col("size") + 1 + k)
+        leading = join_leading(depths, ranking, ["circle"], "depth").select(*PAIR)
+        return self.evidence(leading if also is None else leading.unionByName(also, allowMissingColumns=True))
+
+
+def _sums() -> list[Column]:
+    return [F.coalesce(F.sum(name), F.lit(0)).alias(name) for name in EVIDENCE]

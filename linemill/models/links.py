@@ -1,13 +1,17 @@
 """Which missing links of the friend graph are likely."""
 
+from functools import reduce
+
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.linalg import Matrices
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from linemill.graph.links import neighbours
-from linemill.graph.suggestions import PAIR, not_yet_linked, two_step_paths
+from linemill.graph.suggestions import EVIDENCE, FULL_CLOSENESS, TwoSteps, not_yet_linked
 from linemill.models.logistic import ProbabilityModel
+from linemill.operators.joins import lookup_join
+from linemill.operators.ordered import descending
 from linemill.operators.ranking import top_per_group
 from linemill.scratch import checkpoint
 
@@ -22,42 +26,73 @@ def hide_links(links: DataFrame, one_in: int, seed: int = 0) -> tuple[DataFrame,
     return links.where(~is_hidden), links.where(is_hidden)
 
 
-def fit_link_model(links: DataFrame, k: int = 5) -> ProbabilityModel:
-    """Hide a tenth of the links, and learn to tell them from the other candidates of the remaining graph."""
-    visible, hidden = hide_links(links, one_in=10)
-    answers = hidden.select("person", F.col("friend").alias("candidate"), F.lit(True).alias("label"))
-    examples = _candidates(visible, k).join(answers, PAIR, "left").fillna(False, ["label"])
-    # No signal may count against a link, so the best candidates by shared neighbours are the best by score.
+def fit_link_model(links: DataFrame) -> ProbabilityModel:
+    """Hide a tenth of the links, and learn to tell them from all other candidates of the remaining graph."""
+    # No signal may count against a link, so more evidence never moves a candidate back.
     return ProbabilityModel.fit(
-        _with_features(examples.groupBy(*SIGNALS, "label").count()),
+        _with_features(count_examples(*hide_links(links, one_in=10))),
         lowerBoundsOnCoefficients=Matrices.dense(1, len(SIGNALS), [0.0] * len(SIGNALS)),
     )
 
 
+def count_examples(visible: DataFrame, hidden: DataFrame) -> DataFrame:
+    """The ``count`` of candidates for each value of the ``SIGNALS`` and of ``label``, whether the link is hidden.
+
+    A candidate shares a neighbour with the person, or lists them. Every one is counted, though most have no row:
+    whoever a circle reaches counts as a plain miss for all its members, and that is taken back for the pairs of
+    which more is known.
+    """
+    paths = TwoSteps.of(checkpoint(neighbours(visible)))
+    selves = paths.members.select("person", F.col("person").alias("friend"))
+    marked = [_marked(hidden, "label"), _marked(visible.select("person", "friend").union(selves), "is_known")]
+    pairs = checkpoint(paths.evidence(_union(_admirers(visible), *marked)))
+    is_candidate = F.col("is_known").isNull() & ((F.col("n_via") > 0) | F.col("lists_back"))
+    circles = checkpoint(paths.members.groupBy("circle").count())
+    examples = _union(
+        pairs.where(is_candidate).select(*EVIDENCE, "lists_back", "label", F.lit(1).alias("count")),
+        lookup_join(paths.reach, circles, ["circle"]).select(*EVIDENCE, "count"),
+        pairs.where(F.col("spared").isNotNull()).select("spared.*", F.lit(-1).alias("count")),
+    )
+    totals = _with_signals(examples).fillna(False, ["label"]).groupBy(*SIGNALS, "label")
+    return totals.agg(F.sum("count").alias("count")).where(F.col("count") > 0)
+
+
 def predict_links(model: ProbabilityModel, links: DataFrame, k: int = 5) -> DataFrame:
     """Each person's ``k`` likeliest missing links, with the evidence and the model's ``score``.
 
     Candidates are those who share a neighbour with the person (``n_shared``) or list them (``lists_back``).
     """
-    scored = model.score(_with_features(_candidates(links, k)))
-    best = top_per_group(scored, ["person"], [F.desc("score"), F.desc("n_shared"), "candidate"], k)
-    return best.select("person", "position", "candidate", "n_shared", "lists_back", "score")
-
-
-def _candidates(links: DataFrame, k: int) -> DataFrame:
-    """The missing links that have any evidence, with their signals."""
-    admirers = links.select(F.col("friend").alias("person"), F.col("person").alias("candidate"))
-    paths = two_step_paths(checkpoint(neighbours(links)), keep=k, also=admirers)
-    return (
-        not_yet_linked(paths, links)
-        .join(admirers.withColumn("lists_back", F.lit(True)), PAIR, "left")
-        .select(
-            *PAIR,
-            F.col("n_via").alias("n_shared"),
-            _in_steps(F.log1p("n_via")).alias("shared"),
-            _in_steps(F.sqrt("closeness")).alias("closeness"),
-            F.col("lists_back").isNotNull().alias("lists_back"),
-        )
+
+    def scored(pairs: DataFrame) -> DataFrame:
+        return model.score(_with_features(_with_signals(pairs)))
+
+    paths = TwoSteps.of(checkpoint(neighbours(links)))
+    order = [-F.col("score"), descending("n_via"), "candidate"]
+    rated = checkpoint(scored(paths.reach.withColumn("lists_back", F.lit(False))))
+    pairs = not_yet_linked(paths.contenders(rated, order, k, also=_admirers(links)), links)
+    best = top_per_group(scored(pairs), ["person"], order, k)
+    return best.select("person", "position", "candidate", F.col("n_via").alias("n_shared"), "lists_back", "score")
+
+
+def _marked(links: DataFrame, mark: str) -> DataFrame:
+    return links.select("person", F.col("friend").alias("candidate"), F.lit(True).alias(mark))
+
+
+def _admirers(links: DataFrame) -> DataFrame:
+    return _marked(links.select(F.col("friend").alias("person"), F.col("person").alias("friend")), "lists_back")
+
+
+def _union(*parts: DataFrame) -> DataFrame:
+    return reduce(lambda rows, more: rows.unionByName(more, allowMissingColumns=True), parts)
+
+
+def _with_signals(pairs: DataFrame) -> DataFrame:
+    return pairs.withColumns(
+        {
+            "shared": _in_steps(F.log1p("n_via")),
+            "closeness": _in_steps(F.sqrt(F.col("closeness") / FULL_CLOSENESS)),
+            "lists_back": F.coalesce("lists_back", F.lit(False)),
+        }
     )
 
 

@@ -1,4 +1,9 @@
-"""Products that a basket is likely to lack."""
+"""Products that a basket is likely to lack.
+
+The model has no tuned setting: each threshold follows from the baskets that it learns from.
+"""
+
+import math
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -11,13 +16,6 @@ from linemill.scratch import checkpoint
 
 ITEM = ["order_id", "product_id"]
 
-# A rule needs this many baskets behind it, and this many standard deviations more than chance gives.
-MIN_RULE_ORDERS = 3
-MIN_DEVIATIONS = 4
-# Its gain is damped as if this many more baskets had shown nothing, and a smaller gain counts as none.
-DAMPING_ORDERS = 10
-MIN_GAIN = 0.03
-
 
 def hide_last_product(items: DataFrame, min_products: int = 3) -> DataFrame:
     """Mark as ``hidden`` the greatest product id of each basket with ``min_products``, to test a model on."""
@@ -28,21 +26,26 @@ def hide_last_product(items: DataFrame, min_products: int = 3) -> DataFrame:
     return salted_join(items, baskets, ["order_id"]).select(*ITEM, hidden.alias("hidden"))
 
 
-def learn_rules(items: DataFrame) -> DataFrame:
-    """``(given, product_id, chance, gain)``: a product's chance in any basket, and what ``given`` adds."""
+def learn_rules(items: DataFrame, n_products: int, least_score: float) -> DataFrame:
+    """``(given, product_id, chance, gain)``: a product's chance in any basket, and what ``given`` adds.
+
+    A pair must exceed chance by more standard deviations than the luckiest of ``n_products`` unrelated ones would.
+    Its gain is taken one standard error low, and must bring the product to ``least_score``.
+    """
     by_chance = F.col("n_orders") / F.col("lift")
     excess = F.col("n_orders") - by_chance
-    pairs = product_pairs(items, MIN_RULE_ORDERS).where(excess >= MIN_DEVIATIONS * F.sqrt(by_chance))
+    pairs = product_pairs(items).where(excess >= F.sqrt(2 * math.log(max(n_products, 2)) * by_chance))
     directions = [
         F.struct(
             F.col(f"product_{given}").alias("given"),
             F.col(f"product_{other}").alias("product_id"),
             (by_chance / F.col(f"n_{given}")).alias("chance"),
-            (excess / (F.col(f"n_{given}") + DAMPING_ORDERS)).alias("gain"),
+            ((excess - F.sqrt("n_orders")) / F.col(f"n_{given}")).alias("gain"),
         )
         for given, other in ("ab", "ba")
     ]
-    rules = pairs.select(F.inline(F.array(*directions))).where(F.col("gain") >= MIN_GAIN)
+    matters = (F.col("gain") > 0) & (F.col("chance") + F.col("gain") >= least_score)
+    rules = pairs.select(F.inline(F.array(*directions))).where(matters)
     # Fixed-point gains add up the same in any order, which keeps ties, and so the result, repeatable.
     return rules.withColumn("gain", F.col("gain").cast("decimal(8,7)"))
 
@@ -58,9 +61,6 @@ def recommend_products(items: DataFrame, orders: DataFrame, k: int = 5) -> DataF
     n_baskets = items.select("order_id").distinct().count()
     baskets = checkpoint(salted_join(items, orders.select("order_id"), ["order_id"], "left_semi"))
 
-    given = baskets.withColumnRenamed("product_id", "given")
-    by_rule = grid_join(given, checkpoint(learn_rules(items)), ["given"]).drop("given")
-
     counts = checkpoint(items.groupBy("product_id").count())
     ranking = checkpoint(number_rows(counts, [], [descending("count"), lot]))
     depths = checkpoint(baskets.groupBy("order_id").agg((F.count("*") + k).alias("depth")))
@@ -68,6 +68,11 @@ def recommend_products(items: DataFrame, orders: DataFrame, k: int = 5) -> DataF
         *ITEM, (F.col("count") / n_baskets).alias("chance")
     )
 
+    # A rule is worth following if it puts its product level with one of the ``k`` best sellers.
+    least_score = ranking.where(F.col("position") <= k).agg(F.min("count") / max(n_baskets, 1)).first()[0] or 0.0
+    rules = checkpoint(learn_rules(items, counts.count(), least_score))
+    by_rule = grid_join(baskets.withColumnRenamed("product_id", "given"), rules, ["given"]).drop("given")
+
     gain = F.coalesce(F.sum("gain"), F.lit(0))
     scored = (
         by_rule.unionByName(by_popularity, allowMissingColumns=True)

@@ -1,25 +1,26 @@
-"""Topics of text files, by latent Dirichlet allocation over their word counts."""
+"""Topics of text files, by non-negative factorization of their TF-IDF weights.
 
+The weights of files and words are fitted in turn by least squares and clipped at zero (Berry et al., "Algorithms and
+applications for approximate nonnegative matrix factorization", 2007). Both stay in DataFrames, so every pass sees
+every word of every file, at any size. Only a matrix of topics by topics leaves the executors.
+"""
+
+import json
+from collections.abc import Callable
 from dataclasses import dataclass
 
-from pyspark.ml.clustering import LDA
-from pyspark.ml.functions import vector_to_array
-from pyspark.ml.linalg import VectorUDT
-from pyspark.sql import Column, DataFrame, Window
+import numpy as np
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
-from linemill.operators.joins import lookup_join
+from linemill.operators.joins import repeated_join, salted_join
 from linemill.operators.ranking import top_per_group
 from linemill.scratch import checkpoint
-from linemill.session import shuffle_partitions
 
-# Words beyond the vocabulary share this many features, so that every word counts in a model of fixed size.
-N_SHARED_FEATURES = 64
-MIN_WEIGHT = 0.01
-# Each iteration of the online optimizer learns from a fresh batch: this share of the files, but at least so many.
-BATCH_SHARE = 0.25
-MIN_BATCH_FILES = 2000
+# The least weight, which keeps a topic alive that no file needs for now and gives every file a mix.
+MIN_WEIGHT = 1e-12
+# Added to the diagonal of the topics' correlations, so that two equal topics can still be solved for.
+RIDGE = 0.01
 
 
 @dataclass(frozen=True)
@@ -38,92 +39,59 @@ class Topics:
 
 
 def learn_topics(
-    counts: DataFrame,
-    max_topics: int = 16,
-    n_words: int = 10,
-    vocabulary_size: int = 4000,
-    iterations: int = 12,
-    seed: int = 0,
+    counts: DataFrame, n_topics: int = 16, n_words: int = 10, iterations: int = 8, seed: int = 0
 ) -> Topics:
-    """Learn topics from ``(word, file_name, cnt)`` rows. Each file's shares add up to 1.
-
-    With no topics to spare the model tends to merge two themes and waste a topic on none. So ``max_topics``
-    should be generous: a topic that turns out to lead in no file is left out.
-    """
-    spark = counts.sparkSession
-    counts = checkpoint(counts)
-    vocabulary = checkpoint(_vocabulary(counts, vocabulary_size))
-    n_known = vocabulary.count()
-    if not n_known:
-        return Topics(
-            spark.createDataFrame([], "topic int, position int, word string"),
-            spark.createDataFrame([], "file_name string, topic int, share double"),
-        )
-    files = checkpoint(_file_vectors(counts, vocabulary, n_known))
-    model = LDA(
-        k=max_topics,
-        maxIter=iterations,
-        subsamplingRate=min(1.0, max(BATCH_SHARE, MIN_BATCH_FILES / files.count())),
-        learningOffset=1.0,
-        seed=seed,
-    ).fit(files)
-    shares = vector_to_array(F.col("topicDistribution")).alias("shares")
-    mixes = checkpoint(model.transform(files).select("file_name", shares))
-    leading = (F.array_position("shares", F.array_max("shares")) - 1).cast("int")
-    in_use = F.col("topic").isin(mixes.agg(F.collect_set(leading)).first()[0])
+    """Learn topics from ``(word, file_name, cnt)`` rows. Each file has a share of every topic, and they add up to 1."""
+    if n_topics < 1 or iterations < 1:
+        raise ValueError("There must be a topic and an iteration")
+    cells = checkpoint(_tf_idf(checkpoint(counts)))
+    lots = [F.pmod(F.xxhash64("file_name", F.lit(topic), F.lit(seed)), F.lit(1000)) + 1.0 for topic in range(n_topics)]
+    files = checkpoint(cells.select("file_name").distinct().withColumn("weights", F.array(*lots)))
+    with repeated_join(cells, ["file_name"]) as with_files, repeated_join(cells, ["word"]) as with_words:
+        for _ in range(iterations):
+            words = _fit("word", files, with_files, n_topics)
+            files = _fit("file_name", words, with_words, n_topics)
+
+    rated = words.select("word", F.posexplode("weights").alias("topic", "weight"))
+    total = F.aggregate("weights", F.lit(0.0), lambda so_far, weight: so_far + weight)
+    mixes = files.withColumn("total", total).select("*", F.posexplode("weights").alias("topic", "weight"))
     return Topics(
-        _main_words(model.describeTopics(model.vocabSize()).where(in_use), vocabulary, n_words),
-        mixes.select("file_name", F.posexplode("shares").alias("topic", "share"))
-        .where(in_use)
-        .withColumn("share", F.col("share") / F.sum("share").over(Window.partitionBy("file_name"))),
+        top_per_group(rated, ["topic"], [F.desc("weight"), "word"], n_words).select("topic", "position", "word"),
+        mixes.select("file_name", "topic", (F.col("weight") / F.col("total")).alias("share")),
     )
 
 
-def _vocabulary(counts: DataFrame, size: int) -> DataFrame:
-    """The words that are in most files, each with a ``feature`` number of its own."""
-    order = [F.desc("count"), "word"]
-    widespread = counts.groupBy("word").count().orderBy(*order).limit(size)
-    return widespread.select("word", (F.row_number().over(Window.orderBy(*order)) - 1).alias("feature"))
+def _tf_idf(counts: DataFrame) -> DataFrame:
+    """``(word, file_name, value)``, scaled so that each file has length 1 and a huge one does not set the topics."""
+    n_files = counts.select("file_name").distinct().count()
+    rarity = counts.groupBy("word").agg(F.ln((n_files + 1) / F.count("*")).alias("rarity"))
+    value = (F.log1p("cnt") * F.col("rarity")).alias("value")
+    cells = checkpoint(salted_join(counts, rarity, ["word"]).select("word", "file_name", value))
+    lengths = cells.groupBy("file_name").agg(F.sqrt(F.sum(F.col("value") ** 2)).alias("length"))
+    scaled = (F.col("value") / F.col("length")).alias("value")
+    return salted_join(cells, lengths, ["file_name"]).select("word", "file_name", scaled)
 
 
-def _file_vectors(counts: DataFrame, vocabulary: DataFrame, n_known: int) -> DataFrame:
-    """One vector per file, no longer than the features however large the file is.
+def _fit(side: str, other: DataFrame, join_cells: Callable[[DataFrame], DataFrame], n_topics: int) -> DataFrame:
+    """The ``weights`` of every word or file that best explain the cells, given those of the ``other`` side.
 
-    A feature weighs as much as its count exceeds what a file of that length would have by chance. On plain
-    counts the words that are common everywhere drown the topics.
+    Each topic of the other side counts as scaled to length 1, which keeps the topics comparable.
     """
-    shared_feature = n_known + F.pmod(F.hash("word"), F.lit(N_SHARED_FEATURES))
-    cells = checkpoint(
-        lookup_join(counts, vocabulary, ["word"], "left")
-        .groupBy("file_name", F.coalesce("feature", shared_feature).alias("feature"))
-        .agg(F.sum("cnt").alias("cnt"))
-    )
-    n_words = cells.agg(F.sum("cnt")).first()[0]
-    rates = checkpoint(cells.groupBy("feature").agg((F.sum("cnt") / n_words).alias("rate")))
-    by_chance = F.col("rate") * F.sum("cnt").over(Window.partitionBy("file_name"))
-    entries = F.sort_array(F.collect_list(F.struct("feature", "weight")))
-    return (
-        lookup_join(cells, rates, ["feature"])
-        .repartition(shuffle_partitions(counts.sparkSession), "file_name")
-        .withColumn("weight", F.greatest(F.col("cnt") - by_chance, F.lit(MIN_WEIGHT)))
-        .groupBy("file_name")
-        .agg(_sparse_vector(n_known + N_SHARED_FEATURES, entries.feature, entries.weight).alias("features"))
-    )
 
+    def sums(factor: str) -> Column:
+        return F.array(*[F.sum(F.col(factor) * F.col("weights")[topic]) for topic in range(n_topics)])
 
-def _sparse_vector(size: int, indices: Column, values: Column) -> Column:
-    """An MLlib vector built in the JVM. Its JSON form is the only way there that needs no Python UDF."""
-    parts = {"type": F.lit(0), "size": F.lit(size), "indices": indices, "values": values}
-    vector = F.struct(*[value.alias(name) for name, value in parts.items()]).alias("vector")
-    return F.from_json(F.to_json(F.struct(vector)), StructType().add("vector", VectorUDT()))["vector"]
+    products = np.eye(n_topics)
+    by_topic = other.select("weights", F.posexplode("weights").alias("topic", "weight")).groupBy("topic")
+    for topic, row in by_topic.agg(sums("weight")).collect():
+        products[topic] = row
+    lengths = np.sqrt(products.diagonal())
+    solver = np.linalg.inv(products / np.outer(lengths, lengths) + RIDGE * np.eye(n_topics)) / lengths
 
+    def weight(row: Column) -> Column:
+        terms = F.zip_with(row, "sums", lambda factor, total: factor * total)
+        return F.greatest(F.aggregate(terms, F.lit(0.0), lambda so_far, term: so_far + term), F.lit(MIN_WEIGHT))
 
-def _main_words(topics: DataFrame, vocabulary: DataFrame, n_words: int) -> DataFrame:
-    """The words that are both likely in a topic and more likely there than in the others."""
-    terms = F.arrays_zip(F.col("termIndices").alias("feature"), F.col("termWeights").alias("weight"))
-    weights = topics.select("topic", F.inline(terms))
-    usual = F.avg("weight").over(Window.partitionBy("feature"))
-    rated = weights.withColumn("relevance", F.col("weight") * F.ln(F.col("weight") / usual))
-    order = [F.desc("relevance"), F.desc("weight"), "word"]
-    best = top_per_group(rated.join(vocabulary, "feature"), ["topic"], order, n_words)
-    return best.select("topic", "position", "word")
+    rows = F.from_json(F.lit(json.dumps(solver.tolist())), "array<array<double>>")
+    totals = join_cells(other).groupBy(side).agg(sums("value").alias("sums"))
+    return checkpoint(totals.select(side, F.transform(rows, weight).alias("weights")))

@@ -9,6 +9,7 @@ input bytes. That misses a join with a table's own aggregate, and a join whose o
 ``salted_join``        the right side may be large, with few rows per key
 ``repeated_join``      as ``salted_join``, with the same left side in every pass of a loop
 ``grid_join``          both sides may have many rows per key
+``pairs_within``       a table with itself, each unordered pair of a key once
 =====================  =====================================================================
 
 Each looks at its inputs before it plans, so checkpoint an input that is expensive to compute.
@@ -116,6 +117,45 @@ def grid_join(left: DataFrame, right: DataFrame, on: Sequence[str]) -> DataFrame
     return left.join(right.hint("merge"), keys).drop("_row", "_column")
 
 
+def pairs_within(rows: DataFrame, key: str, item: str) -> DataFrame:
+    """``(key, <item>_a, <item>_b)`` for every two items of a key, the smaller first. Rows must be distinct.
+
+    The items of a large key are dealt into blocks, and every two blocks meet in one cell of a triangle. So no pair
+    is made twice or discarded, and the pairs of one key come from many tasks.
+    """
+    spark = rows.sparkSession
+    side = math.sqrt(hot_key_rows(spark))
+    sizes = checkpoint(rows.groupBy(key).count().where(F.col("count") > 1))
+    n_pairs, largest = sizes.agg(F.sum(F.col("count") ** 2 / 2), F.max("count")).first()
+    n_partitions = partitions_for(spark, n_pairs or 0)
+    placed = rows.select(key, item, F.lit(0).alias("_block"), F.lit(0).alias("_other"))
+    if (largest or 0) > side:
+        n_blocks = F.least(F.ceil(F.col("count") / side), F.lit(PIECES_PER_PARTITION * n_partitions)).cast("int")
+        heavy = sizes.where(F.col("count") > side).select(key, n_blocks.alias("_n_blocks"))
+        n_blocks = F.coalesce("_n_blocks", F.lit(1))
+        placed = lookup_join(rows.select(key, item), heavy, [key], "left").select(
+            key,
+            item,
+            F.pmod(F.hash(item), n_blocks).alias("_block"),
+            F.explode(F.sequence(F.lit(0), n_blocks - 1)).alias("_other"),
+        )
+    block, other = F.col("_block"), F.col("_other")
+    in_row, in_column = (F.collect_list(F.when(block == F.col(axis), F.col(item))) for axis in ("_row", "_column"))
+    cells = (
+        placed.withColumns({"_row": F.least(block, other), "_column": F.greatest(block, other)})
+        .repartition(n_partitions, key, "_row", "_column")
+        .groupBy(key, "_row", "_column")
+        .agg(in_row.alias("_rows"), in_column.alias("_columns"))
+    )
+    later = F.slice("_rows", F.col("_place") + 2, F.size("_rows"))
+    partners = F.when(F.col("_row") == F.col("_column"), later).otherwise(F.col("_columns"))
+    return (
+        cells.select("*", F.posexplode("_rows").alias("_place", "_one"))
+        .select(key, "_one", F.explode(partners).alias("_two"))
+        .select(key, F.least("_one", "_two").alias(f"{item}_a"), F.greatest("_one", "_two").alias(f"{item}_b"))
+    )
+
+
 @dataclass(frozen=True)
 class HotKeys:
     """The keys of a table that are too frequent for one task.

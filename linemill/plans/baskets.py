@@ -4,11 +4,18 @@ import math
 from fractions import Fraction
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from linemill.operators.joins import grid_join, lookup_join
+from linemill.operators.joins import lookup_join, pairs_within
+from linemill.operators.ranking import top_per_group
 from linemill.scratch import checkpoint
+from linemill.session import hot_key_rows
+
+PRODUCTS_PER_RUN = 64
+
+_ITEM = ["order_id", "product"]
+_PAIR = ["product_a", "product_b"]
 
 
 def basket_items(order_lines: DataFrame) -> DataFrame:
@@ -23,35 +30,28 @@ def product_pairs(items: DataFrame, min_orders: int = 3) -> DataFrame:
     Each has ``n_orders``, the products' own basket counts ``n_a`` and ``n_b``, and ``lift``, the factor by
     which ``n_orders`` exceeds chance. ``items`` is read several times.
 
-    A qualifying pair cannot occur in the ``min_orders - 1`` largest baskets alone. Those baskets are
-    therefore never expanded into pairs: they are only looked up for the pairs that the others propose.
+    The smallest basket that a qualifying pair shares is not among the ``min_orders - 1`` largest of either product.
+    So a product proposes no pair from those, if they are large; they are only looked up for the pairs that other
+    baskets propose.
     """
+    items = items.select("order_id", F.col("product_id").alias("product"))
     sizes = checkpoint(items.groupBy("order_id").count())
-    largest = [row.order_id for row in sizes.orderBy(F.desc("count"), "order_id").take(min_orders - 1)]
-    in_largest = F.col("order_id").isin(largest)
-    products = checkpoint(
-        items.groupBy("product_id")
-        .agg(F.count("*").alias("n"), F.collect_set(F.when(in_largest, F.col("order_id"))).alias("largest"))
-        .where(F.col("n") >= min_orders)
-    )
-    eligible = lookup_join(items.where(~in_largest), products.select("product_id"), ["product_id"])
-    as_a, as_b = (eligible.withColumnRenamed("product_id", name) for name in ("product_a", "product_b"))
-    pairs = checkpoint(
-        grid_join(as_a, as_b, ["order_id"])
-        .where(F.col("product_a") < F.col("product_b"))
-        .groupBy("product_a", "product_b")
-        .count()
-    )
+    products = checkpoint(items.groupBy("product").agg(F.count("*").alias("n")).where(F.col("n") >= min_orders))
+    eligible = lookup_join(items, products.select("product"), ["product"])
+    large = sizes.where(F.col("count") ** 2 > hot_key_rows(items.sparkSession))
+    if min_orders == 1 or large.isEmpty():
+        pairs = _count_pairs(eligible)
+    else:
+        in_large = checkpoint(lookup_join(eligible, large, ["order_id"]))
+        spared = checkpoint(top_per_group(in_large, ["product"], [F.desc("count"), "order_id"], min_orders - 1))
+        proposed = checkpoint(_count_pairs(checkpoint(eligible.join(spared, _ITEM, "left_anti"))))
+        pairs = _with_spared_baskets(proposed, spared, in_large.select(_ITEM), min_orders)
+
+    pairs = checkpoint(pairs.where(F.col("n_orders") >= min_orders))
     for side in "ab":
-        facts = products.toDF(f"product_{side}", f"n_{side}", f"largest_{side}")
-        pairs = lookup_join(pairs, facts, [f"product_{side}"])
+        pairs = lookup_join(pairs, products.toDF(f"product_{side}", f"n_{side}"), [f"product_{side}"])
     by_chance = F.col("n_a").cast("double") * F.col("n_b") / sizes.count()
-    return (
-        pairs.withColumn("n_orders", F.col("count") + F.size(F.array_intersect("largest_a", "largest_b")))
-        .where(F.col("n_orders") >= min_orders)
-        .withColumn("lift", F.col("n_orders") / by_chance)
-        .select("product_a", "product_b", "n_orders", "n_a", "n_b", "lift")
-    )
+    return pairs.select(*_PAIR, "n_orders", "n_a", "n_b", (F.col("n_orders") / by_chance).alias("lift"))
 
 
 def frequent_sets(items: DataFrame, min_orders: int = 5, min_share: Fraction = Fraction(1, 200)) -> DataFrame:
@@ -59,39 +59,69 @@ def frequent_sets(items: DataFrame, min_orders: int = 5, min_share: Fraction = F
 
     Gives ``products``, a sorted array, and ``n_orders``. ``items`` is read several times.
 
-    Sets grow by one product per pass, and only while they are frequent. MLlib's FP-growth is not used, as a
-    single basket with some hundred frequent products overflows its stack.
+    Sets grow by one product per pass, and only while they are frequent. An *occurrence* is a frequent set with the
+    ``tail`` of later products that its basket could add. Each pass trims the tails to the products that proved to
+    extend the set, and stores them. MLlib's FP-growth is not used, as a single basket with some hundred frequent
+    products overflows its stack.
     """
     n_baskets = items.select("order_id").distinct().count()
     is_frequent = F.col("n_orders") >= max(min_orders, math.ceil(n_baskets * min_share))
     singles = checkpoint(items.groupBy("product_id").agg(F.count("*").alias("n_orders")).where(is_frequent))
-    # No basket is longer than the number of frequent products: the mean basket size over ``min_share``.
-    baskets = checkpoint(
+    found = [singles.select(F.array("product_id").alias("products"), "n_orders")]
+    # No tail is longer than the number of frequent products: the mean basket size over ``min_share``.
+    trimmed = (
         lookup_join(items, singles.select("product_id"), ["product_id"])
         .groupBy("order_id")
-        .agg(F.sort_array(F.collect_list("product_id")).alias("basket"))
-        .where(F.size("basket") > 1)
-        .groupBy("basket")
-        .agg(F.count("*").alias("n_alike"))
+        .agg(F.sort_array(F.collect_list("product_id")).alias("tail"))
+        .withColumns({"products": F.array().cast("array<string>"), "n_alike": F.lit(1)})
     )
-    found = [singles.select(F.array("product_id").alias("products"), "n_orders")]
-    occurrences = _extend(baskets.withColumns({"products": F.array().cast("array<string>"), "used": F.lit(0)}))
     while True:
-        occurrences = _extend(occurrences)
-        counts = occurrences.groupBy("products").agg(F.sum("n_alike").alias("n_orders"))
-        frequent = checkpoint(counts.where(is_frequent))
+        occurrences = _extend(trimmed)
+        counts = occurrences.withColumn("product_id", F.explode("tail")).groupBy("products", "product_id")
+        frequent = checkpoint(counts.agg(F.sum("n_alike").alias("n_orders")).where(is_frequent))
         if frequent.isEmpty():
-            return reduce(DataFrame.unionByName, found)
-        found.append(frequent)
-        occurrences = lookup_join(occurrences, frequent.select("products"), ["products"])
+            return reduce(DataFrame.union, found)
+        found.append(frequent.select(F.concat("products", F.array("product_id")), "n_orders"))
+        extensions = frequent.groupBy("products").agg(F.collect_list("product_id").alias("extensions"))
+        survivors = F.array_intersect("tail", "extensions")
+        trimmed = lookup_join(occurrences, extensions, ["products"]).withColumn("tail", survivors)
+
+
+def _count_pairs(items: DataFrame) -> DataFrame:
+    return pairs_within(items, "order_id", "product").groupBy(*_PAIR).agg(F.count("*").alias("n_orders"))
+
+
+def _with_spared_baskets(pairs: DataFrame, spared: DataFrame, items: DataFrame, min_orders: int) -> DataFrame:
+    """Add to ``n_orders`` the baskets that hold both products but were spared for either."""
+    baskets = checkpoint(spared.groupBy("product").agg(F.collect_list("order_id").alias("spared")))
+    for side in "ab":
+        pairs = lookup_join(pairs, baskets.toDF(f"product_{side}", f"spared_{side}"), [f"product_{side}"], "left")
+    of_a, of_b = (F.coalesce(f"spared_{side}", F.array()) for side in "ab")
+    hopeful = checkpoint(pairs.where(F.col("n_orders") + F.size(F.array_union(of_a, of_b)) >= min_orders))
+
+    def questions(orders: Column, product: str) -> Column:
+        return F.transform(orders, lambda order: F.struct(order.alias("order_id"), F.col(product).alias("product")))
+
+    asked = F.concat(questions(of_a, "product_b"), questions(F.array_except(of_b, of_a), "product_a"))
+    shared = lookup_join(hopeful.select(*_PAIR, F.inline(asked)), items, _ITEM).select(*_PAIR, F.lit(1))
+    return hopeful.select(*_PAIR, "n_orders").union(shared).groupBy(*_PAIR).agg(F.sum("n_orders").alias("n_orders"))
 
 
 def _extend(occurrences: DataFrame) -> DataFrame:
-    """Grow each set by every product that comes later in its basket. ``used`` is the place of its last."""
-    later = F.slice("basket", F.col("used") + 1, F.size("basket"))
-    return occurrences.select("*", F.posexplode(later).alias("skipped", "product_id")).select(
-        "basket",
-        "n_alike",
-        F.concat("products", F.array("product_id")).alias("products"),
-        (F.col("used") + F.col("skipped") + 1).alias("used"),
+    """Store the occurrences, equal ones once, and grow each set by every product of its tail but the last.
+
+    A long tail is stored once for each run of its products, so that several tasks share it.
+    """
+    starts = F.sequence(F.lit(0), F.size("tail") - 2, F.lit(PRODUCTS_PER_RUN))
+    runs = occurrences.where(F.size("tail") > 1).withColumn("start", F.explode(starts))
+    runs = runs.groupBy("products", F.slice("tail", F.col("start") + 1, F.size("tail")).alias("tail"))
+    run = F.slice("tail", 1, F.least(F.size("tail") - 1, F.lit(PRODUCTS_PER_RUN)))
+    return (
+        checkpoint(runs.agg(F.sum("n_alike").alias("n_alike")))
+        .select("*", F.posexplode(run).alias("place", "product_id"))
+        .select(
+            F.concat("products", F.array("product_id")).alias("products"),
+            F.slice("tail", F.col("place") + 2, F.size("tail")).alias("tail"),
+            "n_alike",
+        )
     )

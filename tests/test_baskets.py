@@ -7,7 +7,9 @@ from itertools import combinations
 
 import pytest
 
+from linemill.operators.joins import pairs_within
 from linemill.plans.baskets import frequent_sets, product_pairs
+from linemill.session import HOT_KEY_ROWS
 
 
 def as_items(spark, baskets):
@@ -20,14 +22,31 @@ def random_baskets():
     return [sorted(generator.sample("abcdefghij", generator.randrange(1, 8))) for _ in range(40)]
 
 
-@pytest.mark.parametrize("min_orders", [1, 7])
-def test_pairs_count_the_largest_baskets_too(spark, min_orders):
+@pytest.mark.parametrize("min_orders, hot_key_rows", [(1, 4), (7, 50_000), (7, 4), (3, 30)])
+def test_pairs_count_the_largest_baskets_too(spark, configure, min_orders, hot_key_rows):
+    configure(HOT_KEY_ROWS, hot_key_rows)
     counts = Counter(pair for basket in random_baskets() for pair in combinations(basket, 2))
     pairs = product_pairs(as_items(spark, random_baskets()), min_orders).collect()
     found = {(row.product_a, row.product_b): row.n_orders for row in pairs}
     assert found == {pair: count for pair, count in counts.items() if count >= min_orders}
 
 
+def test_three_huge_baskets_are_not_expanded_into_pairs(spark, monkeypatch):
+    n_expanded = []
+
+    def counting(*arguments):
+        pairs = pairs_within(*arguments)
+        n_expanded.append(pairs.count())
+        return pairs
+
+    monkeypatch.setattr("linemill.plans.baskets.pairs_within", counting)
+    huge = [[f"{basket}-{number}" for number in range(3000)] for basket in "abc"]
+    singles = [[product] for basket in huge for product in basket] * 2
+    pairs = product_pairs(as_items(spark, [*huge, *singles, *[["a-1", "a-2", "b-1"]] * 2]), min_orders=3)
+    assert [row[:3] for row in pairs.collect()] == [("a-1", "a-2", 3)]
+    assert n_expanded == [6]
+
+
 def test_frequent_sets_of_every_size(spark):
     baskets = random_baskets()
     counts = Counter(subset for basket in baskets for size in range(1, 8) for subset in combinations(basket, size))

@@ -9,7 +9,7 @@ import pytest
 from linemill.graph.components import connected_components
 from linemill.graph.hops import hops_to
 from linemill.graph.overlap import similar_lists
-from linemill.graph.suggestions import suggest_friends, two_step_paths
+from linemill.graph.suggestions import TwoSteps, suggest_friends
 from linemill.graph.triangles import count_triangles
 from linemill.session import HOT_KEY_ROWS
 from tests.comparison import assert_same_rows, rows_of
@@ -39,7 +39,9 @@ def lists_of(pairs):
     return lists
 
 
-def test_components_of_a_long_chain_a_star_and_a_pair(spark):
+@pytest.mark.parametrize("hot_key_rows", [10, 50_000])
+def test_components_of_a_long_chain_a_star_and_a_pair(spark, configure, hot_key_rows):
+    configure(HOT_KEY_ROWS, hot_key_rows)
     groups = [chain("c", 1500), {(f"s{number}", "star") for number in range(200)}, {("y", "x")}]
     members = [{person for pair in group for person in pair} for group in groups]
     expected = [(person, min(people), len(people)) for people in members for person in people]
@@ -76,7 +78,14 @@ def test_suggestions_are_exact_without_expanding_hubs(spark, configure):
 
     links = as_links(spark, pairs)
     assert rows_of(suggest_friends(links)) == sorted(expected)
-    assert two_step_paths(links, keep=5).count() < 20 * len(people)
+    paths = TwoSteps.of(links)
+    assert paths.expanded.count() + paths.reach.count() < 10 * len(people)
+
+
+def test_many_middling_stars_are_not_expanded_either(spark):
+    spokes = spark.range(160 * 300).selectExpr("string(id) AS person", "concat('star', id div 300) AS friend")
+    paths = TwoSteps.of(spokes.union(spokes.select("friend", "person")).checkpoint())
+    assert paths.expanded.count() + paths.reach.count() < 2 * 96_000
 
 
 def test_triangles_of_a_wheel(spark):

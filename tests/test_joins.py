@@ -3,8 +3,17 @@
 import pytest
 from pyspark.sql import functions as F
 
-from linemill.operators.joins import HotKeys, fits_broadcast, grid_join, lookup_join, repeated_join, salted_join
-from linemill.session import HOT_KEY_ROWS
+from linemill.operators.joins import (
+    HotKeys,
+    as_key_table,
+    fits_broadcast,
+    grid_join,
+    lookup_join,
+    pairs_within,
+    repeated_join,
+    salted_join,
+)
+from linemill.session import BROADCAST_KEYS, HOT_KEY_ROWS
 from tests.comparison import largest_share, plan_of, rows_of
 
 
@@ -35,13 +44,35 @@ def test_salted_join_spreads_identical_rows(facts, table, uncoalesced):
     assert largest_share(salted_join(facts, table, ["key"], "left")) < 0.25
 
 
-def test_keys_beyond_the_salted_ones_still_join(spark, as_if_large, monkeypatch):
-    monkeypatch.setattr("linemill.operators.joins.MAX_SALTED_KEYS", 2)
+def test_keys_beyond_the_salted_ones_still_join(spark, as_if_large, configure):
+    configure("spark.sql.shuffle.partitions", 1)
     rows = spark.range(100).select((F.col("id") % 5).alias("id"))
-    assert len(HotKeys.of(rows, ["id"]).hashes) == 2
+    assert sum(map(len, HotKeys.of(rows, ["id"]).tiers.values())) == 4
     assert rows_of(salted_join(rows, spark.range(5), ["id"])) == rows_of(rows)
 
 
+def test_a_match_is_copied_as_often_as_its_own_key_needs(spark, as_if_large):
+    rows = spark.range(106).select(F.when(F.col("id") < 100, 0).when(F.col("id") < 105, 1).otherwise(2).alias("key"))
+    copies = HotKeys.of(rows, ["key"]).replicate(rows.distinct())
+    assert rows_of(copies.groupBy("key").count()) == [(0, 32), (1, 2), (2, 1)]
+
+
+def test_a_huge_table_is_not_read_to_its_end_to_learn_that_it_does_not_fit(spark, configure):
+    configure(BROADCAST_KEYS, 10)
+    huge, rows = spark.range(10**15, numPartitions=1000), spark.range(5)
+    assert not fits_broadcast(huge)
+    assert "ShuffledHashJoin" in plan_of(rows.join(as_key_table(huge), "id", "left_semi"))
+    assert "BroadcastHashJoin" in plan_of(rows.join(as_key_table(spark.range(10)), "id", "left_semi"))
+
+
+def test_pairs_within_a_key_come_once_each_from_many_tasks(spark, uncoalesced):
+    rows = spark.range(70).select(F.greatest(F.col("id") / 3, F.lit(20)).cast("int").alias("key"), "id")
+    pairs = pairs_within(rows, "key", "id")
+    plain = rows.toDF("key", "id_a").join(rows.toDF("key", "id_b"), "key").where("id_a < id_b")
+    assert rows_of(pairs) == rows_of(plain)
+    assert largest_share(pairs) < 0.6
+
+
 def test_salted_join_refuses_what_it_would_get_wrong(facts, table):
     with pytest.raises(ValueError, match="full join"):
         salted_join(facts, table, ["key"], "full")

@@ -10,15 +10,17 @@ from pyspark.sql import functions as F
 from linemill.graph.links import parse_links
 from linemill.graph.suggestions import suggest_friends
 from linemill.models.failures import fit_failure_model, score_failures
-from linemill.models.links import fit_link_model, hide_links, predict_links
+from linemill.models.links import count_examples, fit_link_model, hide_links, predict_links
 from linemill.models.segments import segment_phones
 from linemill.models.topics import learn_topics
 from linemill.plans.index import term_counts
 from linemill.plans.traffic import parse_traffic
 from linemill.queries import friends, index, orders, traffic
+from linemill.session import HOT_KEY_ROWS
 from linemill.sources.tables import load_table
 from tests.awkward import traffic_line
-from tests.comparison import fetch, rows_of
+from tests.comparison import assert_same_rows, fetch, rows_of
+from tests.test_graph import as_links, lists_of, mutual, random_pairs
 
 
 def records_of(spark, lines):
@@ -128,6 +130,52 @@ def test_predicted_links_are_missing_ones_with_true_evidence(spark, awkward_tabl
     assert scores and all(len(own) <= 5 and own == sorted(own, reverse=True) for own in scores.values())
 
 
+def graph_with_two_hubs():
+    people = [f"r{number}" for number in range(100)]
+    return random_pairs(3, 100, 200) | {(person, "hub1") for person in people} | {(one, "hub2") for one in people[::2]}
+
+
+def test_every_candidate_is_a_training_example(spark, configure):
+    configure(HOT_KEY_ROWS, 500)
+    visible, hidden = hide_links(as_links(spark, graph_with_two_hubs()), 10)
+    known, answers = set(rows_of(visible)), set(rows_of(hidden))
+    around = lists_of(mutual(known))
+    expected = Counter(
+        ((other, person) in known, (person, other) in answers)
+        for person in around
+        for other in around
+        if person != other and (person, other) not in known
+        if around[person] & around[other] or other in around[person]
+    )
+    counts = count_examples(visible, hidden).groupBy("lists_back", "label").sum("count").collect()
+    assert {(lists_back, label): count for lists_back, label, count in counts} == expected
+
+
+def test_the_link_model_does_not_depend_on_who_counts_as_a_hub(spark, configure):
+    links, results = as_links(spark, graph_with_two_hubs()), []
+    for hot_key_rows in (50_000, 500):
+        configure(HOT_KEY_ROWS, hot_key_rows)
+        results.append(predict_links(fit_link_model(links), links).collect())
+    assert_same_rows(*results)
+
+
+def test_a_topic_of_rare_words_is_found_among_thousands_of_files(spark):
+    # Each of 5,000 common words is in 20 of 2,500 files. Each of 500 rare ones is in 16 of the last 100 files.
+    common = spark.range(100_000).selectExpr("concat('c', id % 5000) AS word", "pmod(xxhash64(id), 2500) AS file")
+    rare = spark.range(8_000).selectExpr("concat('r', id % 500) AS word", "2400 + pmod(xxhash64(id), 100) AS file")
+    counts = common.union(rare).groupBy("word", F.col("file").cast("string").alias("file_name"))
+    topics = learn_topics(counts.agg(F.count("*").alias("cnt")), n_topics=3)
+    initials = topics.words.groupBy("topic").agg(F.collect_set(F.substring("word", 1, 1)).alias("initials"))
+    planted = [row.topic for row in initials.collect() if row.initials == ["r"]]
+    shares = topics.mixes.groupBy("file_name").agg(
+        F.count("*").alias("n_topics"), F.sum(F.when(F.col("topic").isin(planted), F.col("share"))).alias("planted")
+    )
+    assert {(int(name) >= 2400, n_topics, share > 0.5) for name, n_topics, share in shares.collect()} == {
+        (False, 3, False),
+        (True, 3, True),
+    }
+
+
 def test_planted_topics_are_recovered(spark):
     generator = random.Random(0)
     themes = {theme: [f"{theme}{number}" for number in range(15)] for theme in "abc"}
@@ -136,7 +184,7 @@ def test_planted_topics_are_recovered(spark):
         for theme in themes
         for number in range(12)
     ]
-    topics = learn_topics(term_counts(spark.createDataFrame(files, "file_name string, line string")), max_topics=3)
+    topics = learn_topics(term_counts(spark.createDataFrame(files, "file_name string, line string")), n_topics=3)
     themes_of_words = rows_of(topics.words.select("topic", F.substring("word", 1, 1)).distinct())
     leading = topics.mixes.where("share > 0.5").select("topic", F.substring("file_name", 1, 1))
     assert sorted(theme for _, theme in themes_of_words) == ["a", "b", "c"]
