@@ -8,9 +8,9 @@ from collections.abc import Callable, Sequence
 
 from pyspark.sql import SparkSession
 
-from linemill.jobs import datasets, file_tables, friends, index, orders, totals, traffic, words
+from linemill.jobs import custom, datasets, file_tables, friends, index, orders, totals, traffic, trees, words
 from linemill.plans.index import search
-from linemill.plans.storage import TARGET_FILE_BYTES, direct_children
+from linemill.plans.storage import BLOCK_SIZE, REPLICATION, TARGET_FILE_BYTES, direct_children
 from linemill.session import build_session
 from linemill.sources.folders import new_folder
 from linemill.sources.sinks import write_rows, write_sorted
@@ -68,6 +68,7 @@ def build_parser() -> argparse.ArgumentParser:
     word_count = command("word-count", _count_words, "source", "output")
     word_count.add_argument("--outputs", type=int, help="spread the counts over this many sorted outputs")
     word_count.add_argument("--by", choices=["hash", "range"], default="hash", help="how words are spread")
+    command("anagrams", _group_anagrams, "source", "output").add_argument("--outputs", type=int, default=5)
     command("term-counts", _count_terms, "source", "output")
     build = command("index", _build_index, "source", "index_path")
     build.add_argument("--from-counts", action="store_true", help="the source is an output of term-counts")
@@ -102,10 +103,15 @@ def build_parser() -> argparse.ArgumentParser:
     compact.add_argument("--target-bytes", type=int, default=TARGET_FILE_BYTES)
     listing = command("list", _list, "root", "output")
     listing.add_argument("--children", action="store_true", help="sum up the root's direct children instead")
+    audit = command("audit", _audit, "root", "output")
+    audit.add_argument("--replication", type=int, default=REPLICATION)
+    audit.add_argument("--block-size", type=int, default=BLOCK_SIZE)
+    command("sync", _sync, "source", "target")
     command("pack", file_tables.pack_tree, "root", "container")
     command("unpack", file_tables.unpack_tree, "container", "root")
     upload = command("upload", _apply_changes, "changes", "container")
     upload.add_argument("--compact", action="store_true", help="then rewrite the container without its deltas")
+    command("move", _apply_moves, "moves", "container")
 
     stream = command("stream", _stream)
     stream.add_argument("kind", choices=STREAMED_TABLE)
@@ -127,6 +133,11 @@ def _count_words(spark: SparkSession, source: str, output: str, outputs: int | N
         words.count_words_by_range(read_lines(spark, source), output, outputs)
 
 
+def _group_anagrams(spark: SparkSession, source: str, output: str, outputs: int) -> None:
+    """Count the words of text files by the letters that they are made of."""
+    custom.anagram_job(outputs).run(spark, source, output)
+
+
 def _count_terms(spark: SparkSession, source: str, output: str) -> None:
     """Count each word per file, as lines of word--file, tab and count."""
     index.write_term_counts(index.count_terms(spark, source), output)
@@ -174,6 +185,27 @@ def _list(spark: SparkSession, root: str, output: str, children: bool) -> None:
         write_rows(direct_children(list_tree(spark, root)) if children else list_files(spark, root), draft)
 
 
+def _audit(spark: SparkSession, root: str, output: str, replication: int, block_size: int) -> None:
+    """Write each directory's storage, name-server memory and gain from compaction."""
+    with new_folder(spark, output) as draft:
+        write_sorted(trees.audit_tree(spark, root, replication, block_size), draft, ["dir_path"])
+
+
+def _sync(spark: SparkSession, source: str, target: str) -> None:
+    """Copy the files of a tree that are missing or different in another."""
+    for action, n_files in sorted(trees.sync_tree(spark, source, target).groupBy("action").count().collect()):
+        print(f"{action}\t{n_files}")
+
+
+def _apply_moves(spark: SparkSession, moves: str, container: str) -> None:
+    """Apply a Parquet table of renames and moves to a container of packed files."""
+    rows = spark.read.schema(SCHEMAS["file_moves"]).parquet(moves)
+    packed = file_tables.packed_files(spark, container)
+    packed.move(rows)
+    for refusal, n_moves in packed.moves().join(rows, "move_id", "left_semi").groupBy("refusal").count().collect():
+        print(f"{refusal or 'moved'}\t{n_moves}")
+
+
 def _apply_changes(spark: SparkSession, changes: str, container: str, compact: bool) -> None:
     """Apply a Parquet table of uploads and deletes to a container of packed files."""
     rows = spark.read.schema(SCHEMAS["file_changes"]).parquet(changes)
@@ -190,7 +222,7 @@ def _stream(spark: SparkSession, kind: str, tables: str, output: str, interval:
         case "word-count":
             await_all(keep_word_counts(rows, output, interval))
         case "traffic-summary":
-            await_all(*keep_traffic_summary(rows, output, f"{output.rstrip('/')}-quarantine", interval))
+            await_all(keep_traffic_summary(rows, output, f"{output.rstrip('/')}-quarantine", interval))
         case "traffic-hourly":
             await_all(keep_hourly_traffic(rows, output, interval))
         case "traffic-dedup":

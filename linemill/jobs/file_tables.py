@@ -1,6 +1,6 @@
-"""Tables derived from whole files, which follow uploads and deletes without being rebuilt.
+"""Tables derived from whole files, which follow uploads, deletes and moves without being rebuilt.
 
-Each version of such a table has three parts:
+Each version of such a table has up to four parts:
 
 ``rows``
     what was derived from the files that this version brought in
@@ -8,10 +8,14 @@ Each version of such a table has three parts:
     the paths whose rows in earlier versions no longer count
 ``catalog``
     for every path so far: whether a file is ``present``, the ``change_id`` of the upload that wrote it
-    (null for an original file), and the ``delete_id`` of the last delete that named it
+    (null for an original file), the ``delete_id`` of the last delete that named it, and for a moved file its
+    ``journey``: the path at which it was written, and how many moves have carried it
+``moves``
+    the moves that this version settled, refused ones included
 
 The catalog keeps only the greatest ids, so changes may come twice or out of order, within a batch or
-across batches, with the same outcome.
+across batches, with the same outcome. A batch of moves closes the changes before it: since their paths may mean
+other files now, no change up to the greatest id seen so far has any further effect.
 """
 
 from collections.abc import Callable
@@ -25,12 +29,16 @@ from pyspark.sql import functions as F
 from linemill.functions.paths import path_and_ancestors
 from linemill.operators.joins import lookup_join
 from linemill.plans.index import whole_file_term_counts
+from linemill.plans.moves import OUTCOME_SCHEMA, replay_moves
 from linemill.scratch import checkpoint
+from linemill.sources.folders import exists
 from linemill.sources.tree import list_files, read_files, write_files
 from linemill.sources.versions import Version, Versions
 
-CATALOG_COLUMNS = ["file_path", "present", "change_id", "delete_id"]
-CATALOG_SCHEMA = "file_path string, present boolean, change_id bigint, delete_id bigint"
+CATALOG_COLUMNS = ["file_path", "present", "change_id", "delete_id", "journey"]
+JOURNEY = "struct<original_path: string, n_moves: bigint>"
+CATALOG_SCHEMA = f"file_path string, present boolean, change_id bigint, delete_id bigint, journey {JOURNEY}"
+MOVES_SCHEMA = f"{OUTCOME_SCHEMA}, after_change bigint"
 
 
 @dataclass(frozen=True)
@@ -44,7 +52,8 @@ class FileTable:
     def create(self, files: DataFrame, paths: DataFrame | None = None) -> None:
         """Store the original files. Give their ``paths`` separately if ``files`` is costly to read twice."""
         no_id = F.lit(None).cast("bigint")
-        catalog = (files if paths is None else paths).select("file_path", F.lit(True), no_id, no_id)
+        paths = files if paths is None else paths
+        catalog = paths.select("file_path", F.lit(True), no_id, no_id, F.lit(None).cast(JOURNEY))
         with self.versions.create() as draft:
             self.derive(files).write.parquet(f"{draft}/rows")
             catalog.toDF(*CATALOG_COLUMNS).write.parquet(f"{draft}/catalog")
@@ -56,6 +65,8 @@ class FileTable:
         Other kinds are ignored. Only the content that ends up current is derived from and stored.
         """
         number = self.versions.next_number()
+        if self._with_moves() and (closed := self.moves().agg(F.max("after_change")).first()[0]) is not None:
+            changes = changes.where(F.col("change_id") > closed)
         catalog = checkpoint(_merge_catalog(self.catalog(), changes))
         if catalog.where(_changed("present", "change_id", "delete_id")).isEmpty():
             return False
@@ -68,6 +79,42 @@ class FileTable:
             catalog.select(*CATALOG_COLUMNS).write.parquet(f"{draft}/catalog")
         return True
 
+    def move(self, moves: DataFrame) -> bool:
+        """Apply ``(move_id, source_path, target_path)`` rows as ``replay_moves`` does; tell whether any was new.
+
+        A move whose id the table has seen is passed over. Refused moves fail nothing, and ``moves`` lists them.
+        Only the rows of the files that end at another path are written again, once, however often they moved.
+        """
+        number = self.versions.next_number()
+        new = checkpoint(moves.join(self.moves(), "move_id", "left_anti"))
+        if new.isEmpty():
+            return False
+        last_change = self.catalog().agg(F.max(F.greatest("change_id", "delete_id"))).first()[0]
+        present = self.catalog().where("present")
+        replay = replay_moves(present, new)
+        all_moves = F.coalesce("journey.n_moves", F.lit(0)) + F.col("n_moves")
+        journey = F.struct(F.coalesce("journey.original_path", "start_path"), all_moves)
+        catalog = (
+            present.withColumnRenamed("file_path", "start_path")
+            .join(replay.files, "start_path")
+            .withColumn("journey", F.when(F.col("n_moves") > 0, journey.cast(JOURNEY)).otherwise(F.col("journey")))
+            .withColumn("delete_id", F.lit(None).cast("bigint"))
+        )
+        moved = replay.files.where(F.col("start_path") != F.col("file_path")).drop("n_moves")
+        rows = self.read()
+        with self.versions.publish(full=False, number=number) as draft:
+            renamed = lookup_join(rows.withColumnRenamed("file_path", "start_path"), moved, ["start_path"])
+            renamed.select(rows.columns).write.parquet(f"{draft}/rows")
+            moved.select(F.col("start_path").alias("file_path")).write.parquet(f"{draft}/retired")
+            catalog.select(*CATALOG_COLUMNS).write.parquet(f"{draft}/catalog")
+            outcomes = replay.outcomes.withColumn("after_change", F.lit(last_change).cast("bigint"))
+            outcomes.hint("rebalance").write.parquet(f"{draft}/moves")
+        return True
+
+    def moves(self) -> DataFrame:
+        """Every move so far, with its ``destination`` and, if it changed nothing, its ``refusal``."""
+        return self.versions.spark.read.schema(MOVES_SCHEMA).parquet(*self._with_moves())
+
     def read(self) -> DataFrame:
         """The rows of the files that are present now."""
         base, *deltas = self.versions.current(required=True)
@@ -89,6 +136,12 @@ class FileTable:
         with self.versions.publish(full=True) as draft:
             self.read().write.parquet(f"{draft}/rows")
             self.catalog().write.parquet(f"{draft}/catalog")
+            if self._with_moves():
+                self.moves().write.parquet(f"{draft}/moves")
+
+    def _with_moves(self) -> list[str]:
+        parts = [f"{version.path}/moves" for version in self.versions.current()]
+        return [part for part in parts if exists(self.versions.spark, part)]
 
     def _read_part(self, versions: list[Version], part: str, schema: str) -> DataFrame:
         reader = self.versions.spark.read.schema(schema)
@@ -143,6 +196,7 @@ def _merge_catalog(catalog: DataFrame, changes: DataFrame) -> DataFrame:
         catalog.withColumnsRenamed({name: f"old_{name}" for name in CATALOG_COLUMNS[1:]})
         .join(named.agg(last("put").alias("change_id"), last("delete").alias("delete_id")), "file_path", "full")
         .withColumns({name: F.greatest(name, f"old_{name}") for name in ("change_id", "delete_id")})
+        .withColumn("journey", F.when(~_changed("change_id"), F.col("old_journey")))
         .fillna(False, ["old_present"])
     )
     # Looking up each path's few ancestors turns "lies below a deleted folder" into an equi-join.

@@ -3,7 +3,6 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from linemill.functions.paths import base_name
 from linemill.plans.index import INDEX_SCHEMA, TERM_COUNTS_SCHEMA, build_index, term_counts
 from linemill.sources.folders import is_complete, new_folder, require_complete
 from linemill.sources.sinks import write_sorted
@@ -15,8 +14,8 @@ TERM_SEPARATOR = "--"
 
 
 def count_terms(spark: SparkSession, source: str) -> DataFrame:
-    """``(word, file_name, cnt)`` for a folder of text files. Files with the same name count as one."""
-    return term_counts(read_lines(spark, source).withColumn("file_name", base_name("file_path")))
+    """``(word, file_name, cnt)`` for a folder of text files, each named by its path below the folder."""
+    return term_counts(read_lines(spark, source).withColumnRenamed("file_path", "file_name"))
 
 
 def write_term_counts(counts: DataFrame, output: str) -> None:

@@ -1,65 +1,78 @@
 """Totals per phone, kept up to date as log files land.
 
 A *delivery* is a folder of log rows in Parquet with one ``file_name=<name>`` subfolder per log file. Each
-version of the table holds the totals together with the names of the files that they cover. Both change in
-one step, so no file is ever counted twice, whatever is delivered again or stopped halfway.
-"""
+version of the table holds totals together with the names of the files that they cover. Both appear in one step,
+so no file is ever counted twice, whatever is delivered again or stopped halfway.
 
-from urllib.parse import unquote
+A merge writes only the phones of the new files, as a delta that readers add to the rest. After ``max_deltas`` the
+next merge writes the table out in full, which bounds the work of a reader.
+"""
 
-import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from linemill.functions.paths import unescape_path
 from linemill.plans.traffic import parse_traffic
-from linemill.plans.usage import PHONE_TOTALS_SCHEMA, phone_totals
-from linemill.sources.folders import child_names, exists, literal_pattern
-from linemill.sources.versions import Versions
+from linemill.plans.usage import PHONE_TOTALS_SCHEMA, add_phone_totals, phone_totals
+from linemill.scratch import checkpoint
+from linemill.sources.folders import exists, literal_pattern
+from linemill.sources.text import list_data_files
+from linemill.sources.versions import MAX_DELTAS, Version, Versions
 
 FILE_FOLDER_PREFIX = "file_name="
 LOG_SCHEMA = "logged_at timestamp_ntz, line string"
+# Spark's reader takes its paths from this process, so a larger delivery is merged in steps of so many log files.
+FILES_PER_STEP = 10_000
 
 
-def merge_delivery(spark: SparkSession, delivery: str, table: str) -> int:
+def merge_delivery(
+    spark: SparkSession, delivery: str, table: str, files_per_step: int = FILES_PER_STEP, max_deltas: int = MAX_DELTAS
+) -> int:
     """Add the files of ``delivery`` that the table does not cover yet, and return how many those were."""
     versions = Versions(spark, table)
-    # Taking the number first makes this merge fail, rather than lose files, if another one overtakes it.
-    number = versions.next_number()
-    is_first = number == 0
-    folders = _delivered_files(spark, delivery)
-    merged = _file_names(spark, []) if is_first else read_merged_files(spark, table)
-    # No more names come back than the delivery has, however long the table's history is.
-    unseen = _file_names(spark, list(folders)).join(merged, "file_name", "left_anti")
-    new_files = [row.file_name for row in unseen.collect()]
-    if new_files or is_first:
-        log = spark.read.schema(LOG_SCHEMA).parquet(*[literal_pattern(folders[name]) for name in new_files])
-        totals = phone_totals(parse_traffic(log), None if is_first else read_totals(spark, table))
-        with versions.publish(full=True, number=number) as draft:
-            totals.write.parquet(f"{draft}/totals")
-            covered = merged.unionByName(_file_names(spark, new_files))
-            covered.hint("rebalance").write.parquet(f"{draft}/files")
-    return len(new_files)
+    delivered, n_merged = _delivered_files(spark, delivery), 0
+    while True:
+        # Taking the number first makes this merge fail, rather than lose files, if another one overtakes it.
+        number, layers = versions.next_number(), versions.current()
+        merged = _read_part(spark, layers, "files", "file_name string")
+        new = checkpoint(delivered.join(merged, "file_name", "left_anti").limit(files_per_step))
+        folders = [literal_pattern(f"{delivery}/{row.folder}") for row in new.collect()]
+        if folders or not layers:
+            totals = phone_totals(parse_traffic(spark.read.schema(LOG_SCHEMA).parquet(*folders)))
+            covered, full = new.select("file_name"), not layers or len(layers) > max_deltas
+            if full and layers:
+                totals = add_phone_totals(totals.union(_read_part(spark, layers, "totals", PHONE_TOTALS_SCHEMA)))
+                covered = covered.union(merged).hint("rebalance")
+            with versions.publish(full, number) as draft:
+                totals.write.parquet(f"{draft}/totals")
+                covered.write.parquet(f"{draft}/files")
+        n_merged += len(folders)
+        if len(folders) < files_per_step:
+            return n_merged
 
 
 def read_totals(spark: SparkSession, table: str) -> DataFrame:
     """The current totals per phone."""
-    return spark.read.schema(PHONE_TOTALS_SCHEMA).parquet(f"{Versions(spark, table).latest().path}/totals")
+    layers = Versions(spark, table).current(required=True)
+    parts = _read_part(spark, layers, "totals", PHONE_TOTALS_SCHEMA)
+    return parts if len(layers) == 1 else add_phone_totals(parts)
 
 
 def read_merged_files(spark: SparkSession, table: str) -> DataFrame:
     """The ``file_name`` of every log file that the current totals cover."""
-    return spark.read.schema("file_name string").parquet(f"{Versions(spark, table).latest().path}/files")
+    return _read_part(spark, Versions(spark, table).current(required=True), "files", "file_name string")
 
 
-def _delivered_files(spark: SparkSession, delivery: str) -> dict[str, str]:
-    """The folder of each log file in a delivery, by the file's name."""
-    if not exists(spark, delivery):
-        raise FileNotFoundError(f"There is no delivery at {delivery}")
-    names = [name for name in child_names(spark, delivery) if not name.startswith(("_", "."))]
-    for name in names:
-        if not name.startswith(FILE_FOLDER_PREFIX):
-            raise ValueError(f"{delivery}/{name} is not a {FILE_FOLDER_PREFIX}<name> folder")
-    return {unquote(name.removeprefix(FILE_FOLDER_PREFIX)): f"{delivery}/{name}" for name in names}
+def _read_part(spark: SparkSession, layers: list[Version], part: str, schema: str) -> DataFrame:
+    return spark.read.schema(schema).parquet(*[f"{version.path}/{part}" for version in layers])
 
 
-def _file_names(spark: SparkSession, names: list[str]) -> DataFrame:
-    return spark.createDataFrame(pa.table({"file_name": pa.array(names, pa.string())}))
+def _delivered_files(spark: SparkSession, delivery: str) -> DataFrame:
+    """The ``file_name`` and ``folder`` of each log file in a delivery."""
+    if not exists(spark, delivery):
+        raise FileNotFoundError(f"There is no delivery at {delivery}")
+    folder = F.substring_index("file_path", "/", 1).alias("folder")
+    folders = checkpoint(list_data_files(spark, delivery).select(folder).distinct())
+    if stray := folders.where(~F.col("folder").startswith(FILE_FOLDER_PREFIX)).first():
+        raise ValueError(f"{delivery}/{stray.folder} is not a {FILE_FOLDER_PREFIX}<name> folder")
+    return folders.withColumn("file_name", unescape_path(F.substr("folder", F.lit(len(FILE_FOLDER_PREFIX) + 1))))

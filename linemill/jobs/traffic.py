@@ -91,22 +91,10 @@ def _run_summary(
     with new_folder(spark, output) as draft:
         lines = read_lines(spark, source)
         if lenient:
-            summary, bad_lines = _summary_and_bad_lines(traffic.check_traffic(lines, min_phone_length))
+            checked = traffic.check_traffic(lines, min_phone_length)
+            summary, bad_lines = traffic.summary_and_bad_lines(checked, "file_path")
             write(summary, draft)
             bad_lines.write.parquet(f"{draft}/{QUARANTINE}")
         else:
             records = traffic.parse_traffic(lines, strict=True, min_phone_length=min_phone_length)
             write(traffic.traffic_summary(records), draft)
-
-
-def _summary_and_bad_lines(checked: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Both results from one pass over the log. Equal bad lines of a file share a row that has ``n_lines``."""
-    measures = {name: F.when(is_ok(), F.col(name)).otherwise(0) for name in ("up_flow", "down_flow")}
-    bad_line = F.when(~is_ok(), F.struct("file_path", "verdict", "line")).alias("bad")
-    tally = checkpoint(
-        checked.withColumns(measures)
-        .groupBy("phone", bad_line)
-        .agg(*traffic.flow_sums(), F.count("*").alias("n_lines"))
-    )
-    is_bad = F.col("bad").isNotNull()
-    return tally.where(~is_bad).drop("bad", "n_lines"), tally.where(is_bad).select("bad.*", "n_lines")

@@ -1,4 +1,4 @@
-"""Reductions inside each input partition, for the two places where Spark has no partial aggregate."""
+"""A reduction inside each input partition for which Spark has no partial aggregate."""
 
 import math
 from collections.abc import Iterator
@@ -43,21 +43,6 @@ def heavy_hitters(rows: DataFrame, column: str, min_share: float) -> DataFrame:
     return estimates.dropna().where(F.col("est_cnt") > n_rows * min_share / 2)
 
 
-def thin_out_copies(rows: DataFrame) -> DataFrame:
-    """Drop the repeated rows inside each Arrow batch, with no shuffle and no state.
-
-    On a stream, ``dropDuplicates`` sends every copy of a row to one task. Put before it, this turns a flood
-    of copies into one per batch.
-    """
-
-    def distinct(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            groups = pa.table(batch).group_by(batch.schema.names, use_threads=False)
-            yield from groups.aggregate([]).to_batches()
-
-    return rows.mapInArrow(distinct, rows.schema)
-
-
 def _shrink(counts: pa.Table, capacity: int) -> pa.Table:
     """Add up equal values, then lower all counts alike until at most ``capacity`` stay positive."""
     merged = counts.group_by("value", use_threads=False).aggregate([("cnt", "sum")])

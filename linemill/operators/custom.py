@@ -1,6 +1,7 @@
-"""Extension points for logic that built-in expressions cannot state.
+"""Extension points for a user's own map, reduce and partition logic. An error in it fails the job.
 
-Rows reach the caller's functions as dicts and travel in Arrow batches. An exception in them fails the job.
+Logic comes in three forms, from fast to flexible: column expressions, which stay in the JVM; functions of whole
+Arrow batches; and functions of single rows, which they get as dicts.
 """
 
 import pickle
@@ -12,6 +13,7 @@ from typing import Any, Generic, TypeVar
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import BinaryType, StructField, StructType
 
@@ -39,24 +41,72 @@ class Fold(Generic[State]):
     finish: Callable[[State], Sequence[Any]]
 
 
-def flat_map(
-    rows: DataFrame, logic: Callable[[Record], Iterable[Sequence[Any]]], schema: StructType | str
-) -> DataFrame:
-    """Replace each row by the tuples, none or many, that ``logic`` gives for it."""
+@dataclass(frozen=True)
+class BatchMap:
+    """A ``function`` from a batch of rows to a table or batch of any number of rows."""
+
+    function: Callable[[pa.RecordBatch], pa.Table | pa.RecordBatch]
+
+
+@dataclass(frozen=True)
+class BatchFold:
+    """A reduction whose first step is a function of whole batches.
+
+    ``combine`` sums up one batch as rows of ``partial_schema``, which includes the keys. ``merge`` is the aggregate
+    expressions that make the output values from all such rows of a key.
+    """
+
+    combine: Callable[[pa.RecordBatch], pa.Table | pa.RecordBatch]
+    partial_schema: StructType | str
+    merge: Sequence[Column]
+
+
+MapLogic = Column | BatchMap | Callable[[Record], Iterable[Sequence[Any]]]
+ReduceLogic = Sequence[Column] | BatchFold | Fold
+
+
+def flat_map(rows: DataFrame, logic: MapLogic, schema: StructType | str) -> DataFrame:
+    """Replace each row by none or many, whose values are taken by position as the columns of ``schema``.
+
+    ``logic`` is an expression for an array of structs, a ``BatchMap``, or a function from a row to tuples.
+    """
+    schema = _as_struct(schema)
+    if isinstance(logic, Column):
+        return _conform(rows.select(F.inline(logic)), schema.fields)
+    if isinstance(logic, BatchMap):
+        return _map_batches(rows, logic.function, schema)
     return _map_records(rows, lambda records: (out for record in records for out in logic(record)), schema)
 
 
 def reduce_groups(
     rows: DataFrame,
     keys: Sequence[str],
-    fold: Fold,
+    fold: ReduceLogic,
     schema: StructType | str,
     max_open_states: int = MAX_OPEN_STATES,
 ) -> DataFrame:
     """Fold the rows of each key into one row: the keys, then the columns of ``schema``.
 
-    Rows are folded where they are read and only states are shuffled, so a key that holds most of the table
-    costs no more than any other. A task that has ``max_open_states`` keys sends them on and starts afresh.
+    ``fold`` is one aggregate expression per column, a ``BatchFold`` or a ``Fold``. In each form rows are folded where
+    they are read and only states are shuffled, so a key that holds most of the table costs no more than any other.
+    """
+    if isinstance(fold, Fold):
+        return _fold_records(rows, keys, fold, schema, max_open_states)
+    if isinstance(fold, BatchFold):
+        rows, fold = flat_map(rows, BatchMap(fold.combine), fold.partial_schema), fold.merge
+    return _conform(rows.groupBy(*keys).agg(*fold), [*rows.select(*keys).schema, *_as_struct(schema)])
+
+
+def with_bucket(rows: DataFrame, rule: Column, n_buckets: int) -> DataFrame:
+    """Add the ``bucket`` that ``rule``, an expression or a Pandas UDF, picks from 0 to ``n_buckets - 1``."""
+    return rows.withColumn("bucket", checked_bucket(rule, n_buckets))
+
+
+def _fold_records(
+    rows: DataFrame, keys: Sequence[str], fold: Fold, schema: StructType | str, max_open_states: int
+) -> DataFrame:
+    """A task that has ``max_open_states`` keys sends them on and starts afresh.
+
     Keys are compared in Python, so they must be scalars other than NaN.
     """
     key_fields = rows.select(*keys).schema.fields
@@ -84,9 +134,19 @@ def reduce_groups(
     return _map_records(grouped, merge_states, StructType([*key_fields, *_as_struct(schema).fields]))
 
 
-def with_bucket(rows: DataFrame, rule: Column, n_buckets: int) -> DataFrame:
-    """Add the ``bucket`` that ``rule``, an expression or a Pandas UDF, picks from 0 to ``n_buckets - 1``."""
-    return rows.withColumn("bucket", checked_bucket(rule, n_buckets))
+def _conform(rows: DataFrame, fields: Sequence[StructField]) -> DataFrame:
+    return rows.toDF(*[field.name for field in fields]).to(StructType(list(fields)))
+
+
+def _map_batches(rows: DataFrame, function: Callable, schema: StructType) -> DataFrame:
+    arrow_schema = to_arrow_schema(schema)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            result = pa.table(function(batch)).rename_columns(arrow_schema.names)
+            yield from result.cast(arrow_schema).to_batches(ROWS_PER_BATCH)
+
+    return rows.mapInArrow(run, schema)
 
 
 def _packed(states: dict[tuple, Any]) -> Iterator[tuple]:

@@ -90,19 +90,22 @@ def number_batches(rows: DataFrame, keys: Sequence[str], order: Sequence[ColumnL
 def collect_in_chunks(
     rows: DataFrame, keys: Sequence[str], fields: Sequence[str], chunk_size: int = ITEMS_PER_CHUNK
 ) -> DataFrame:
-    """Gather each group's rows in the order of ``fields`` as ``(*keys, chunk_no, items)``.
+    """Gather each group's rows in the order of ``fields`` as ``(*keys, chunk_no, items, is_whole)``.
 
-    ``items`` holds at most ``chunk_size`` structs of the fields. Chunk numbers ascend but have gaps. The
-    result is range-partitioned by keys and chunk number.
+    ``items`` holds at most ``chunk_size`` structs of the fields. Chunk numbers ascend but have gaps. A chunk that
+    ``is_whole`` is the only one of its group, as nearly all are. The result is range-partitioned by keys and chunk
+    number.
     """
     ranges = Ranges.of(rows, keys, fields)
     place = F.row_number().over(Window.partitionBy(*keys, RANGE).orderBy(*fields))
     chunk_no = F.shiftleft(F.col(RANGE).cast("bigint"), 32) + F.floor((place - 1) / chunk_size)
+    is_only_chunk = (F.col("chunk_no") % 2**32 == 0) & (F.size("items") < chunk_size)
     return (
         ranges.partition(rows)
         .withColumn("chunk_no", chunk_no)
         .groupBy(*keys, RANGE, "chunk_no")
         .agg(F.sort_array(F.collect_list(F.struct(*fields))).alias("items"))
+        .withColumn("is_whole", is_only_chunk & ~ranges.group_is_cut)
         .drop(RANGE)
     )
 

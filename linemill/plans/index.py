@@ -13,7 +13,7 @@ from linemill.plans.words import explode_words
 from linemill.scratch import checkpoint
 
 TERM_COUNTS_SCHEMA = "word string, file_name string, cnt bigint"
-INDEX_SCHEMA = "word string, chunk_no bigint, postings array<struct<file_name: string, cnt: bigint>>"
+INDEX_SCHEMA = "word string, chunk_no bigint, postings array<struct<file_name: string, cnt: bigint>>, is_whole boolean"
 
 # Scores that differ only by floating-point noise count as tied.
 SCORE_DECIMALS = 6
@@ -42,14 +42,19 @@ def build_index(counts: DataFrame) -> DataFrame:
 
 
 def posting_lists(index: DataFrame) -> DataFrame:
-    """Present an index as one row per word: ``n_files``, ``cnt`` and ``postings`` as ``file:count,...``."""
+    """Present an index as one row per word: ``n_files``, ``cnt`` and ``postings`` as ``file:count,...``.
+
+    Only the few words whose list spans several chunks are shuffled.
+    """
     entries = F.transform("postings", lambda posting: F.concat_ws(":", posting.file_name, posting.cnt))
     occurrences = F.aggregate("postings", F.lit(0).cast("bigint"), lambda total, posting: total + posting.cnt)
-    return index.groupBy("word").agg(
-        F.sum(F.size("postings")).alias("n_files"),
-        F.sum(occurrences).alias("cnt"),
-        join_chunks(entries, ",").alias("postings"),
+    spliced = (
+        index.where("not is_whole")
+        .groupBy("word")
+        .agg(F.sum(F.size("postings")), F.sum(occurrences), join_chunks(entries, ","))
     )
+    whole = index.where("is_whole").select("word", F.size("postings"), occurrences, F.array_join(entries, ","))
+    return spliced.union(whole).toDF("word", "n_files", "cnt", "postings")
 
 
 def search(index: DataFrame, terms: Iterable[str]) -> DataFrame:

@@ -9,6 +9,9 @@ from linemill.functions.paths import parent_path, path_and_ancestors
 # What the name server spends on each file and on each block, and the size of a compacted file.
 METADATA_BYTES_PER_OBJECT = 150
 TARGET_FILE_BYTES = 128 * 1024**2
+# The usual settings of a cluster file system.
+REPLICATION = 3
+BLOCK_SIZE = 128 * 1024**2
 
 UNKNOWN_OWNER = "unknown"
 
@@ -24,6 +27,54 @@ def direct_children(tree: DataFrame) -> DataFrame:
     )
 
 
+def as_storage_listing(files: DataFrame, replication: int = REPLICATION, block_size: int = BLOCK_SIZE) -> DataFrame:
+    """Make the listing of a live tree fit the reports below: paths start at its root, with the given settings."""
+    if replication < 1 or block_size < 1:
+        raise ValueError("replication and block_size must be positive")
+    settings = {"replication": F.lit(replication), "block_size": F.lit(block_size).cast("bigint")}
+    return files.withColumns({"file_path": F.concat(F.lit("/"), "file_path"), **settings})
+
+
+def storage_audit(listing: DataFrame) -> DataFrame:
+    """For every directory with a file below it: what it stores, what it costs the name server, what compaction gains.
+
+    ``n_dirs`` (itself included), ``n_files``, ``n_bytes``, ``stored_bytes`` and ``metadata_bytes`` cover any depth.
+    ``n_small`` counts the files shorter than a block directly in it, and ``n_compacted`` the blocks they would fill.
+    """
+
+    def blocks(n_bytes: Column, block_size: Column) -> Column:
+        return whole_quotient(n_bytes + block_size - 1, block_size)
+
+    small_size = F.when(F.col("n_bytes") < F.col("block_size"), F.col("n_bytes"))
+    at_least_one = F.least(F.count(small_size), F.lit(1))
+    own = listing.groupBy(parent_path("file_path").alias("parent")).agg(
+        *_usage(),
+        F.sum(blocks(F.col("n_bytes"), F.col("block_size"))).alias("n_blocks"),
+        F.count(small_size).alias("n_small"),
+        F.greatest(blocks(F.sum(small_size), F.max("block_size")), at_least_one).alias("n_compacted"),
+    )
+    deep, direct = ["n_files", "n_bytes", "stored_bytes", "n_blocks"], ["n_small", "n_compacted"]
+
+    def roll_up(directories: DataFrame, summed: list[str], kept: list[str]) -> DataFrame:
+        is_own = F.col("ancestor") == F.col("parent")
+        return (
+            directories.withColumn("ancestor", F.explode(path_and_ancestors("parent")))
+            .groupBy("ancestor")
+            .agg(
+                F.count("*").alias("n_dirs"),
+                *[F.sum(name).alias(name) for name in summed],
+                *[F.sum(F.when(is_own, F.col(name)).otherwise(0)).alias(name) for name in kept],
+            )
+            .withColumnRenamed("ancestor", "parent")
+        )
+
+    # The first pass gives a row to the directories that hold only directories, so that the second counts them.
+    report = roll_up(roll_up(own, [], deep + direct), deep, direct)
+    n_objects = F.col("n_dirs") + F.col("n_files") + F.col("n_blocks")
+    metadata_bytes = (n_objects * METADATA_BYTES_PER_OBJECT).alias("metadata_bytes")
+    return report.select(_or_root(F.col("parent")).alias("dir_path"), "n_dirs", *deep[:-1], metadata_bytes, *direct)
+
+
 def directory_usage(listing: DataFrame) -> DataFrame:
     """From a listing with absolute paths: files, bytes and last change below every directory at any depth.
 

@@ -15,6 +15,7 @@ from linemill.operators.joins import lookup_join
 from linemill.operators.ordered import descending, number_rows
 from linemill.operators.ranking import top_per_group
 from linemill.operators.validation import OK, accepted, evaluate_once, is_ok
+from linemill.scratch import checkpoint
 
 # The regional outputs: the phone prefixes that have one of their own, and the one for all other phones.
 REGION_OF_PREFIX = {"136": 0, "137": 1, "138": 2, "139": 3}
@@ -114,6 +115,17 @@ def traffic_summary(records: DataFrame) -> DataFrame:
     return records.groupBy("phone").agg(*flow_sums())
 
 
+def summary_and_bad_lines(checked: DataFrame, *origin: str) -> tuple[DataFrame, DataFrame]:
+    """Both results from one pass over checked lines. Equal bad lines of one ``origin`` share a row with ``n_lines``."""
+    measures = {name: F.when(is_ok(), F.col(name)).otherwise(0) for name in ("up_flow", "down_flow")}
+    bad_line = F.when(~is_ok(), F.struct(*origin, "verdict", "line")).alias("bad")
+    tally = checkpoint(
+        checked.withColumns(measures).groupBy("phone", bad_line).agg(*flow_sums(), F.count("*").alias("n_lines"))
+    )
+    is_bad = F.col("bad").isNotNull()
+    return tally.where(~is_bad).drop("bad", "n_lines"), tally.where(is_bad).select("bad.*", "n_lines")
+
+
 def rank_by_total(summary: DataFrame) -> DataFrame:
     """Give every phone of a stored summary its ``position``, heaviest first, and sort by it."""
     return number_rows(summary, [], [descending("sum_flow"), "phone"]).sortWithinPartitions("position")

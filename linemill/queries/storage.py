@@ -1,6 +1,7 @@
-"""Queries on ``file_listing``, and on the tree of ``small_files`` as ``file_changes`` alter it."""
+"""Queries on ``file_listing``, and on the tree of ``small_files`` as ``file_changes`` or ``file_moves`` alter it."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from linemill.jobs.file_tables import FileTable, fingerprints, packed_files, unpack_tree, with_content, word_index
 from linemill.plans import storage
@@ -102,6 +103,23 @@ def packed_files_merge(spark: SparkSession, tables: str) -> DataFrame:
     return fingerprints(container.read()).join(container.catalog().select("file_path", "change_id"), "file_path")
 
 
+def packed_files_move(spark: SparkSession, tables: str) -> DataFrame:
+    """The files in a container after all renames and moves, each with where it came from and by how many moves."""
+    container = packed_files(spark, scratch_path(spark, "container"))
+    container.create(with_content(load_table(spark, tables, "small_files")))
+    container.move(load_table(spark, tables, "file_moves"))
+    return (
+        fingerprints(container.read())
+        .join(container.catalog(), "file_path")
+        .select(
+            "file_path",
+            F.coalesce("journey.original_path", "file_path").alias("original_path"),
+            F.coalesce("journey.n_moves", F.lit(0)).alias("n_moves"),
+            "content_md5",
+        )
+    )
+
+
 UPDATED_INDEX_SQL = rf"""
     SELECT word, file_path, count(*) AS cnt
     FROM (SELECT file_path, unnest(regexp_extract_all(file_text, '[^ \r\n]+')) AS word FROM ({CURRENT_FILES_SQL}))

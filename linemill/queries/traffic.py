@@ -3,10 +3,11 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from linemill.functions.numbers import checked_add
 from linemill.jobs.traffic import audit_traffic_log, rank_traffic, split_by_province
 from linemill.models.failures import fit_failure_model, score_failures
 from linemill.models.segments import segment_phones
-from linemill.operators.custom import Fold, Record, reduce_groups
+from linemill.operators.custom import reduce_groups
 from linemill.plans import traffic
 from linemill.scratch import scratch_path
 from linemill.sources.sinks import write_partitioned, write_rows
@@ -185,23 +186,11 @@ FOLDED_TRAFFIC_SQL = f"""
 
 
 def custom_reduce(spark: SparkSession, tables: str) -> DataFrame:
-    """A user's own fold at work: records, sums and the largest record per phone, in plain Python."""
-
-    def add(state: tuple, record: Record) -> tuple:
-        up, down = record["up_flow"], record["down_flow"]
-        return merge(state, (1, up, down, up + down))
-
-    def merge(left: tuple, right: tuple) -> tuple:
-        return left[0] + right[0], left[1] + right[1], left[2] + right[2], max(left[3], right[3])
-
-    def finish(state: tuple) -> tuple:
-        n_records, up, down, largest = state
-        return n_records, up, down, up + down, largest
-
+    """A user's own fold at work: records, sums and the largest record per phone, given as aggregates."""
     return reduce_groups(
-        _records(spark, tables).select("phone", "up_flow", "down_flow"),
+        _records(spark, tables),
         keys=["phone"],
-        fold=Fold(start=lambda: (0, 0, 0, float("-inf")), add=add, merge=merge, finish=finish),
+        fold=[F.count("*"), *traffic.flow_sums(), F.max(checked_add("up_flow", "down_flow"))],
         schema="n_records bigint, up_flow bigint, down_flow bigint, sum_flow bigint, max_flow bigint",
     )
 

@@ -1,13 +1,14 @@
 """Queries on the words and lines of ``text_lines``."""
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from linemill.functions.text import tokens
 from linemill.jobs.words import count_words_by_range
 from linemill.operators.combiners import heavy_hitters
-from linemill.operators.custom import Record, flat_map
+from linemill.operators.custom import flat_map
 from linemill.operators.ordered import number_batches
 from linemill.plans import words
 from linemill.scratch import scratch_path
@@ -125,13 +126,7 @@ NUMBERED_TOKENS_SQL = f"""
 
 
 def custom_flat_map(spark: SparkSession, tables: str) -> DataFrame:
-    """A user's own row logic at work: a word splitter in plain Python."""
+    """A user's own row logic at work: a word splitter, given as a column expression."""
+    numbered = F.transform(tokens("line"), lambda word, index: F.struct("file_name", "line_no", index + 1, word))
     schema = "file_name string, line_no bigint, word_no int, word string"
-    return flat_map(load_table(spark, tables, "text_lines"), _numbered_tokens, schema)
-
-
-def _numbered_tokens(row: Record) -> Iterator[tuple]:
-    trimmed = (row["line"] or "").rstrip(" ")
-    if trimmed or row["line"] == "":
-        for word_no, word in enumerate(trimmed.split(" "), start=1):
-            yield row["file_name"], row["line_no"], word_no, word
+    return flat_map(load_table(spark, tables, "text_lines"), numbered, schema)

@@ -11,8 +11,12 @@ from linemill.streaming.sinks import upsert_stream
 
 def order_totals_table(spark: SparkSession, path: str) -> UpsertTable:
     """The table that ``keep_order_totals`` maintains."""
+
+    def add_up(parts: DataFrame) -> DataFrame:
+        return parts.groupBy("product_name").agg(*[F.sum(name).alias(name) for name in ("n_orders", "total_amount")])
+
     schema = "product_name string, n_orders bigint, total_amount bigint"
-    return UpsertTable(Versions(spark, path), schema, ("product_name",))
+    return UpsertTable(Versions(spark, path), schema, ("product_name",), add_up=add_up)
 
 
 def keep_order_totals(
@@ -21,23 +25,7 @@ def keep_order_totals(
     """Keep the orders and units per product name current.
 
     Each batch is summed per product before it meets the product list, so neither a best seller nor a long
-    list strains the join. The stored totals are the only state.
+    list strains the join. The stored totals are the only state, and a batch adds to them without reading them.
     """
     table = order_totals_table(orders.sparkSession, path)
-
-    def new_totals(batch: DataFrame) -> DataFrame:
-        return (
-            units_per_name(batch, products)
-            .withColumn("in_batch", F.lit(True))
-            .unionByName(table.read(), allowMissingColumns=True)
-            .groupBy("product_name")
-            .agg(
-                F.sum("n_orders").alias("n_orders"),
-                F.sum("total_amount").alias("total_amount"),
-                F.bool_or("in_batch").alias("in_batch"),
-            )
-            .where("in_batch")
-            .drop("in_batch")
-        )
-
-    return upsert_stream(orders, table, interval, prepare=new_totals)
+    return upsert_stream(orders, table, interval, prepare=lambda batch, _: units_per_name(batch, products))

@@ -10,6 +10,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from linemill.sources.folders import exists, new_folder
 from linemill.sources.versions import UpsertTable
 
 CHECKPOINT_FOLDER = "_checkpoint"
@@ -22,21 +23,42 @@ def upsert_stream(
     rows: DataFrame,
     table: UpsertTable,
     interval: str | None,
-    prepare: Callable[[DataFrame], DataFrame] = lambda batch: batch,
+    prepare: Callable[[DataFrame, int], DataFrame] = lambda batch, number: batch,
 ) -> StreamingQuery:
-    """Upsert the changed rows of each micro-batch, passed through ``prepare``, into ``table``."""
+    """Upsert into ``table`` what ``prepare`` makes of each micro-batch's changed rows and number."""
 
     def store(batch: DataFrame, number: int) -> None:
         if number >= table.versions.next_number():
-            table.upsert(prepare(batch), number)
+            table.upsert(prepare(batch, number), number)
         else:
-            # The rows are stored already, but the stream's state advances only if they are computed.
-            batch.write.format("noop").mode("append").save()
+            _replay(batch)
 
     writer = rows.writeStream.outputMode("update").foreachBatch(store)
     return _start(rows.sparkSession, writer, table.versions.path, interval)
 
 
+def append_changes(
+    rows: DataFrame, path: str, interval: str | None, prepare: Callable[[DataFrame], DataFrame]
+) -> StreamingQuery:
+    """Append what ``prepare`` makes of each micro-batch's changed rows, with ``append_batch``."""
+
+    def store(batch: DataFrame, number: int) -> None:
+        if not append_batch(prepare(batch), path, number):
+            _replay(batch)
+
+    return _start(rows.sparkSession, rows.writeStream.outputMode("update").foreachBatch(store), path, interval)
+
+
+def append_batch(rows: DataFrame, path: str, number: int) -> bool:
+    """Add rows to a Parquet table as its folder ``batch=<number>``, unless that is there. Tell whether it was new."""
+    folder = f"{path}/batch={number}"
+    if exists(rows.sparkSession, folder):
+        return False
+    with new_folder(rows.sparkSession, folder) as draft:
+        rows.write.parquet(draft)
+    return True
+
+
 def append_stream(
     rows: DataFrame, path: str, fmt: str, interval: str | None, partition_by: Sequence[str] = ()
 ) -> StreamingQuery:
@@ -56,6 +78,11 @@ def await_all(*queries: StreamingQuery) -> None:
             query.stop()
 
 
+def _replay(batch: DataFrame) -> None:
+    """Compute a batch that is stored already, since only that advances the stream's state."""
+    batch.write.format("noop").mode("append").save()
+
+
 def _start(spark: SparkSession, writer: DataStreamWriter, path: str, interval: str | None) -> StreamingQuery:
     """Run a batch every ``interval``, such as ``"1 minute"``, or without one until the input is used up."""
     writer = writer.option("checkpointLocation", f"{path}/{CHECKPOINT_FOLDER}")

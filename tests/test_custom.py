@@ -1,14 +1,19 @@
-"""The extension points for a user's own logic, and the in-task combiners."""
+"""The extension points for a user's own logic, and the in-task summary of frequent values."""
 
 from collections import Counter
+from dataclasses import replace
 from operator import add
 
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from linemill.operators.combiners import heavy_hitters, thin_out_copies
-from linemill.operators.custom import Fold, flat_map, reduce_groups
-from tests.comparison import rows_of
+from linemill.jobs.custom import anagram_job
+from linemill.operators.combiners import heavy_hitters
+from linemill.operators.custom import BatchFold, BatchMap, Fold, flat_map, reduce_groups
+from linemill.queries import traffic, words
+from tests.comparison import plan_of, rows_of
+from tests.files import output_text, write_tree
 
 
 def test_flat_map_gives_none_or_many_rows(spark):
@@ -57,6 +62,48 @@ def test_heavy_hitters_keep_their_bounds_however_rows_are_laid_out(spark, config
     assert all(0 <= counts[value] - estimate < threshold / 4 for value, estimate in found.items())
 
 
-def test_thinning_leaves_one_copy_per_batch(spark):
-    rows = spark.range(1000, numPartitions=2).selectExpr("nullif(id % 2, 0) AS a", "'x' AS b")
-    assert rows_of(thin_out_copies(rows)) == [(None, "x")] * 2 + [(1, "x")] * 2
+def anagram_forms():
+    """The anagram job with its logic as expressions, as functions of batches, and as functions of rows."""
+
+    def map_row(row):
+        return [("".join(sorted(word)), word) for word in row["line"].split(" ") if word]
+
+    def map_batch(batch):
+        pairs = [pair for row in batch.to_pylist() for pair in map_row(row)]
+        return pa.table({"key": [key for key, _ in pairs], "word": [word for _, word in pairs]})
+
+    by_batch = BatchFold(
+        combine=lambda batch: pa.table(batch).group_by(["letters", "word"]).aggregate([([], "count_all")]),
+        partial_schema="letters string, word string, n bigint",
+        merge=[F.sum("n"), F.count_distinct("word")],
+    )
+    by_row = Fold(Counter, lambda seen, row: seen + Counter([row["word"]]), add, lambda seen: (seen.total(), len(seen)))
+    job = anagram_job(n_outputs=3)
+    return job, replace(job, mapper=BatchMap(map_batch), reducer=by_batch), replace(job, mapper=map_row, reducer=by_row)
+
+
+def test_a_job_writes_the_same_bytes_in_every_form(spark, tmp_path):
+    source = write_tree(tmp_path / "in", {"a": "tea eat  ate tea\n\nEat 😀é é😀", "b/c": "a\tb b\ta"})
+    for number, job in enumerate(anagram_forms()):
+        job.run(spark, source, str(tmp_path / f"out{number}"))
+        outputs = [output_text(tmp_path / f"out{number}/bucket={bucket}") for bucket in range(3)]
+        assert outputs == ["\tab\t2\t2\nEat\t1\t1\naet\t4\t3\n", "", "é😀\t2\t2\n"]
+
+
+def test_a_job_with_failing_logic_leaves_no_output(spark, tmp_path):
+    source, job = write_tree(tmp_path / "in", {"a": "word"}), anagram_job()
+    broken = {
+        "no mapping": replace(job, mapper=F.array(F.struct(F.raise_error("no mapping").cast("string"), "line"))),
+        "ZeroDivisionError": replace(job, mapper=BatchMap(lambda batch: 1 // 0)),
+        "DIVIDE_BY_ZERO": replace(job, reducer=[F.count("*") % 0, F.count("*")]),
+        "Bucket 4 is not one of 0 to 1": replace(job, n_outputs=2),
+    }
+    for message, failing in broken.items():
+        with pytest.raises(Exception, match=message):
+            failing.run(spark, source, str(tmp_path / "out"))
+    assert [path.name for path in tmp_path.iterdir()] == ["in"]
+
+
+@pytest.mark.parametrize("query", [words.custom_flat_map, traffic.custom_reduce])
+def test_logic_given_as_expressions_stays_in_the_jvm(spark, tiny_tables, query):
+    assert "Arrow" not in plan_of(query(spark, tiny_tables))

@@ -8,12 +8,14 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
-from linemill.jobs import datasets, file_tables, index, totals
+from linemill.jobs import datasets, file_tables, index, totals, traffic
 from linemill.plans.index import TERM_COUNTS_SCHEMA, posting_lists
+from linemill.plans.traffic import SUMMARY_SCHEMA
 from linemill.sources.tables import SCHEMAS
+from linemill.sources.versions import Versions
 from tests.awkward import traffic_line
 from tests.comparison import in_order, rows_of
-from tests.files import part_files, read_tree, write_tree
+from tests.files import output_text, part_files, read_tree, write_tree
 
 NOON = datetime(2025, 3, 1, 12)
 
@@ -75,6 +77,51 @@ def test_totals_count_each_log_file_once(spark, tmp_path):
     assert rows_of(totals.read_merged_files(spark, table)) == [("a",), ("b[1]",)]
 
 
+def test_a_merge_writes_only_the_phones_it_touches_until_the_deltas_pile_up(spark, tmp_path):
+    rows = [(f"log{number}", None, traffic_line(phone, 1, 0)) for number in range(4) for phone in (str(number), "all")]
+    log = spark.createDataFrame(rows, f"file_name string, {totals.LOG_SCHEMA}").coalesce(1)
+    log.write.partitionBy("file_name").parquet(str(tmp_path / "in"))
+    table = str(tmp_path / "table")
+    assert totals.merge_delivery(spark, str(tmp_path / "in"), table, files_per_step=1, max_deltas=2) == 4
+    sizes = [spark.read.parquet(f"{version.path}/totals").count() for version in Versions(spark, table).published()]
+    assert sizes == [2, 2, 2, 5]
+    assert ("all", 4, 4, 0, 4, None) in rows_of(totals.read_totals(spark, table))
+
+
+def test_files_of_the_same_name_in_two_folders_stay_apart(spark, tmp_path):
+    counts = index.count_terms(spark, write_tree(tmp_path, {"2024/part-0": "a b", "2025/part-0": "a"}))
+    assert rows_of(counts) == [("a", "2024/part-0", 1), ("a", "2025/part-0", 1), ("b", "2024/part-0", 1)]
+
+
+def test_a_compaction_that_the_listing_misjudged_is_done_again(spark, tmp_path):
+    source = write_tree(tmp_path / "in", {"_logs/huge": "x" * 7000, "data": "line\n" * 300})
+    datasets.compact_text(spark, source, str(tmp_path / "out"), target_bytes=1000)
+    assert len(part_files(tmp_path / "out")) == 2 and output_text(tmp_path / "out") == "line\n" * 300
+    assert sorted(path.name for path in tmp_path.iterdir()) == ["in", "out"]
+
+
+def test_the_audit_of_a_log_quarantines_every_bad_line(spark, tmp_path):
+    # The broken lines are made up for the test.
+    rows = [("a", 1, traffic_line("136", 1, 2)), ("a", 2, "cut"), ("a", 3, "cut"), ("b", 1, traffic_line("13", 1, 2))]
+    log = spark.createDataFrame(rows, "file_name string, line_no bigint, line string")
+    traffic.audit_traffic_log(log, str(tmp_path / "bad"))
+    assert rows_of(spark.read.parquet(str(tmp_path / "bad"))) == [
+        ("a", 2, "too_few_fields", "cut"),
+        ("a", 3, "too_few_fields", "cut"),
+        ("b", 1, "short_phone", rows[3][2]),
+    ]
+
+
+def test_each_province_is_written_in_the_order_of_its_phones(spark, tmp_path):
+    phones = random.Random(0).sample([f"13{number}" for number in range(600, 800)], 200)
+    summary = spark.createDataFrame([(phone, 1, 2, 3) for phone in phones], SUMMARY_SCHEMA)
+    prefixes = spark.createDataFrame([("136", "North"), ("137", "South")], SCHEMAS["phone_prefixes"])
+    traffic.split_by_province(summary, prefixes, str(tmp_path / "out"))
+    for province, first in [("North", 600), ("South", 700)]:
+        expected = "".join(f"13{number}\t1\t2\t3\n" for number in range(first, first + 100))
+        assert output_text(tmp_path / f"out/province={province}") == expected
+
+
 def test_a_delivery_in_another_layout_is_refused(spark, tmp_path):
     with pytest.raises(ValueError, match="is not a file_name="):
         totals.merge_delivery(spark, write_tree(tmp_path / "in", {"gateway.log": "x"}), str(tmp_path / "table"))

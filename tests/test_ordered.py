@@ -74,9 +74,21 @@ def test_chunks_are_bounded_and_splice_into_whole_lists(events):
     assert rows_of(spliced) == rows_of(whole)
 
 
-def test_top_per_group_refuses_a_k_that_spark_would_not_push_down(events):
+def test_only_a_chunk_that_is_alone_counts_as_whole(spark):
+    rows = spark.range(600).select(F.greatest(F.col("id") / 2, F.lit(100)).cast("int").alias("key"), "id")
+    chunks = ordered.collect_in_chunks(rows, ["key"], ["id"], chunk_size=25).groupBy("key")
+    flags = rows_of(chunks.agg(F.count("*"), F.bool_or("is_whole")).drop("key"))
+    assert all(n_chunks == 1 for n_chunks, is_whole in flags if is_whole) and flags.count((1, True)) > 100
+
+
+def test_top_per_group_takes_a_k_that_spark_would_not_push_down(events, configure):
+    order = [F.desc("id")]
+    expected = rows_of(ranking.top_per_group(events, ["key"], order, k=7))
+    configure(ranking.GROUP_LIMIT_SETTING, 5)
+    configure("spark.sql.shuffle.partitions", 40)
+    assert rows_of(ranking.top_per_group(events, ["key"], order, k=7)) == expected
     with pytest.raises(ValueError, match="k must be"):
-        ranking.top_per_group(events, ["key"], ["id"], k=1001)
+        ranking.top_per_group(events, ["key"], order, k=0)
 
 
 def test_rank_descending_equals_sql_rank(events):

@@ -52,7 +52,7 @@ def test_routes(spark, feed, path, awkward_tables):
 
 
 def test_traffic_summary_and_its_quarantine(spark, feed, path, awkward_tables):
-    feed("traffic_log", lambda log: traffic.keep_traffic_summary(log, path, f"{path}-bad"))
+    feed("traffic_log", lambda log: [traffic.keep_traffic_summary(log, path, f"{path}-bad")])
     assert_matches_sql(traffic.summary_table(spark, path).read(), REGIONAL_SUMMARY_SQL, awkward_tables)
     quarantined = spark.read.parquet(f"{path}-bad").groupBy("file_name", "verdict").count()
     failing = f"SELECT file_name, verdict, n_lines AS count FROM ({LOG_QUALITY_SQL}) WHERE verdict <> 'ok'"
@@ -69,14 +69,13 @@ def test_copies_in_later_batches_are_dropped(spark, feed, path, awkward_tables):
     assert_matches_sql(traffic.read_landed(spark, path), stream_queries.DISTINCT_LINES_SQL, awkward_tables)
 
 
-@pytest.mark.parametrize(("memory", "n_copies"), [("1 hour", 1), ("1 millisecond", 2)])
-def test_a_bounded_memory_forgets_lines_but_drops_no_late_one(spark, tmp_path, path, configure, memory, n_copies):
+def test_no_line_is_forgotten_or_dropped_for_being_late(spark, tmp_path, path, configure):
     configure("spark.sql.shuffle.partitions", 2)
     recent, ancient = datetime(2025, 3, 1), datetime(1999, 1, 1)
     for number, time in enumerate([recent, ancient, recent]):
         write_table(tmp_path / f"traffic_log.parquet/{number}.parquet", "traffic_log", [("f", number, time, time, "x")])
-        await_all(traffic.land_once(stream_table(spark, str(tmp_path), "traffic_log"), path, memory=memory))
-    assert rows_of(traffic.read_landed(spark, path)) == [("x", ancient)] + [("x", recent)] * n_copies
+        await_all(traffic.land_once(stream_table(spark, str(tmp_path), "traffic_log"), path))
+    assert rows_of(traffic.read_landed(spark, path)) == [("x", ancient), ("x", recent)]
 
 
 def test_order_totals(spark, feed, path, awkward_tables):

@@ -2,13 +2,18 @@
 
 import gzip
 import os
+import tracemalloc
+from collections import Counter
 
 import pytest
 from pyspark.sql import functions as F
 
 from linemill.jobs.file_tables import pack_tree, unpack_tree
-from linemill.plans.storage import direct_children
-from linemill.sources.tree import list_files, list_tree, read_tree_lines, write_files
+from linemill.jobs.trees import audit_tree, sync_tree
+from linemill.plans.storage import as_storage_listing, direct_children, directory_usage, small_file_report
+from linemill.sources.task_files import TaskFolder
+from linemill.sources.text import read_tree_lines
+from linemill.sources.tree import list_files, list_tree, walk, write_files
 from tests.comparison import in_order, rows_of
 from tests.files import read_tree, write_tree
 
@@ -49,16 +54,70 @@ def test_listing_a_missing_folder_fails(spark, tmp_path):
         list_files(spark, str(tmp_path / "missing"))
 
 
-@pytest.mark.parametrize("max_small_bytes", [20, 1000])
-def test_lines_are_the_same_whether_a_file_counts_as_small_or_large(spark, tmp_path, max_small_bytes):
-    visible = {path: content for path, content in TEXT_FILES.items() if "_" not in path}
+def test_one_large_folder_is_listed_in_bounded_memory_and_measured_by_many_tasks(spark, tmp_path):
+    root = write_tree(tmp_path, {f"hot/{number}": "x" * (number % 3) for number in range(3000)})
+    folder = TaskFolder.at(spark, root)
+    tracemalloc.start()
+    kinds = Counter(entry["kind"] for entry in walk(folder, "", max_folders=4, max_status_calls=100))
+    _, peak_bytes = tracemalloc.get_traced_memory()
+    tracemalloc.stop()
+    assert kinds["file"] == 100 and kinds.total() == 3001 and peak_bytes < 100_000
+    files = list_tree(spark, root, status_calls=100).where("kind = 'file'")
+    assert rows_of(files.groupBy("n_bytes").count()) == [(0, 1000), (1, 1000), (2, 1000)]
+
+
+def test_storage_reports_run_on_a_live_listing(spark, tmp_path):
+    root = write_tree(tmp_path, {"top": "x" * 10, "a/b/one": "xxx", "a/b/two": "xx", "a/b/_empty": "", "c/big": "xxxx"})
+    listing = as_storage_listing(list_files(spark, root), replication=2, block_size=4)
+    assert ("/a", 1, 3, 5, 10) in rows_of(directory_usage(listing).drop("last_modified_at"))
+    assert rows_of(small_file_report(listing, target_bytes=4)) == [("/a/b", 3, 3, 5, 750, 2)]
+    assert rows_of(audit_tree(spark, root, replication=2, block_size=4)) == [
+        ("/", 4, 5, 19, 38, 150 * (4 + 5 + 6), 0, 0),
+        ("/a", 2, 3, 5, 10, 150 * (2 + 3 + 2), 0, 0),
+        ("/a/b", 1, 3, 5, 10, 150 * (1 + 3 + 2), 3, 2),
+        ("/c", 1, 1, 4, 8, 150 * (1 + 1 + 1), 0, 0),
+    ]
+
+
+def test_sync_writes_only_what_is_missing_or_differs(spark, tmp_path):
+    large = os.urandom(3 * 1024**2)
+    files = {"same": large, "same length": large + b"a", "shorter": b"", "new/.deep/er": b"n"}
+    source = write_tree(tmp_path / "source", files)
+    drifted = {"same": large, "same length": large + b"b", "shorter": b"x", "extra": b"e"}
+    target = write_tree(tmp_path / "target", drifted)
+    os.utime(f"{target}/same", (0, 0))
+    actions = dict(sync_tree(spark, source, target).select("file_path", "action").collect())
+    assert actions == {"same": "kept", "same length": "replaced", "shorter": "replaced", "new/.deep/er": "copied"}
+    assert read_tree(tmp_path / "source") == files and read_tree(tmp_path / "target") == files | {"extra": b"e"}
+    assert os.stat(f"{target}/same").st_mtime == 0 and sorted(os.listdir(tmp_path)) == ["source", "target"]
+    assert {row.action for row in sync_tree(spark, source, target).collect()} == {"kept"}
+
+
+def test_sync_refuses_what_would_take_a_deletion_or_change_the_source(spark, tmp_path):
+    source = write_tree(tmp_path / "source", {"a": "file", "b": "new"})
+    with pytest.raises(FileExistsError, match="a is a file"):
+        sync_tree(spark, source, write_tree(tmp_path / "target", {"a/inside": "kept"}))
+    assert read_tree(tmp_path / "target") == {"a/inside": b"kept"}
+    with pytest.raises(ValueError, match="within"):
+        sync_tree(spark, source, f"{source}/copy")
+
+
+@pytest.mark.parametrize("max_whole_bytes", [0, 20, 1000])
+def test_lines_are_the_same_whether_a_file_is_read_whole_or_split(spark, tmp_path, configure, max_whole_bytes):
+    configure("spark.sql.files.maxPartitionBytes", 25)
+    mark = "\N{ZERO WIDTH NO-BREAK SPACE}".encode()
+    files = TEXT_FILES | {"marked": (mark + b"a line\n") * 5, "only a mark": mark}
+    visible = {path: content for path, content in files.items() if "_" not in path}
     expected = [(path, line.decode()) for path, content in visible.items() for line in content.splitlines()]
-    assert rows_of(read_tree_lines(spark, write_tree(tmp_path, TEXT_FILES), max_small_bytes)) == in_order(expected)
+    assert rows_of(read_tree_lines(spark, write_tree(tmp_path, files), max_whole_bytes)) == in_order(expected)
 
 
-def test_a_file_that_is_not_text_is_not_mangled(spark, tmp_path):
-    with pytest.raises(Exception, match="Not UTF-8 text: packed.gz"):
-        read_tree_lines(spark, write_tree(tmp_path, {"packed.gz": gzip.compress(b"x")})).collect()
+@pytest.mark.parametrize("max_whole_bytes", [0, 1000])
+@pytest.mark.parametrize("name, content", [("packed.gz", gzip.compress(b"x", mtime=0)), ("bad", b"good\nb\xffd")])
+def test_a_file_that_is_not_text_is_not_mangled_at_any_size(spark, tmp_path, name, content, max_whole_bytes):
+    # The invalid byte is made up for the test.
+    with pytest.raises(Exception, match=f"Not UTF-8 text: {name}"):
+        read_tree_lines(spark, write_tree(tmp_path, {name: content}), max_whole_bytes).collect()
 
 
 def test_pack_and_unpack_restore_every_byte(spark, tmp_path):
