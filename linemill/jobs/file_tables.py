@@ -30,7 +30,7 @@ from linemill.functions.paths import path_and_ancestors
 from linemill.operators.joins import lookup_join
 from linemill.plans.index import whole_file_term_counts
 from linemill.plans.moves import OUTCOME_SCHEMA, replay_moves
-from linemill.scratch import checkpoint
+from linemill.scratch import checkpoint, release, spools_made
 from linemill.sources.folders import exists
 from linemill.sources.tree import list_files, read_files, write_files
 from linemill.sources.versions import Version, Versions
@@ -91,7 +91,8 @@ class FileTable:
             return False
         last_change = self.catalog().agg(F.max(F.greatest("change_id", "delete_id"))).first()[0]
         present = self.catalog().where("present")
-        replay = replay_moves(present, new)
+        with spools_made() as scratch_tables:
+            replay = replay_moves(present, new)
         all_moves = F.coalesce("journey.n_moves", F.lit(0)) + F.col("n_moves")
         journey = F.struct(F.coalesce("journey.original_path", "start_path"), all_moves)
         catalog = (
@@ -109,6 +110,7 @@ class FileTable:
             catalog.select(*CATALOG_COLUMNS).write.parquet(f"{draft}/catalog")
             outcomes = replay.outcomes.withColumn("after_change", F.lit(last_change).cast("bigint"))
             outcomes.hint("rebalance").write.parquet(f"{draft}/moves")
+        release(*scratch_tables)
         return True
 
     def moves(self) -> DataFrame:

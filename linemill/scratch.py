@@ -6,6 +6,9 @@ import shutil
 import tempfile
 import uuid
 import weakref
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 from urllib.parse import urlsplit
 
 from pyspark.sql import DataFrame, SparkSession
@@ -13,6 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 CHECKPOINT_DIR = "spark.checkpoint.dir"
 
 _spool_paths: weakref.WeakKeyDictionary[DataFrame, str] = weakref.WeakKeyDictionary()
+_watchers: ContextVar[tuple[list[DataFrame], ...]] = ContextVar("spool watchers", default=())
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -56,9 +60,22 @@ def spool(rows: DataFrame) -> DataFrame:
     rows.write.parquet(path)
     table = spark.read.schema(rows.schema).parquet(path)
     _spool_paths[table] = path
+    for made in _watchers.get():
+        made.append(table)
     return table
 
 
+@contextmanager
+def spools_made() -> Iterator[list[DataFrame]]:
+    """Give a list that collects the tables spooled inside the block, to ``release`` once its result is stored."""
+    made: list[DataFrame] = []
+    token = _watchers.set((*_watchers.get(), made))
+    try:
+        yield made
+    finally:
+        _watchers.reset(token)
+
+
 def release(*tables: DataFrame) -> None:
     """Remove the files behind tables that ``spool`` returned, once nothing will read them again.
 

@@ -4,7 +4,7 @@ from pathlib import Path
 from urllib.parse import urlsplit
 
 from linemill.graph.components import connected_components
-from linemill.scratch import release, shared_folder, spool
+from linemill.scratch import release, shared_folder, spool, spools_made
 from tests.test_graph import as_links, chain
 
 
@@ -23,6 +23,15 @@ def test_only_spooled_tables_are_removed(spark, tmp_path):
     assert spools(spark) == before
 
 
+def test_a_block_can_release_what_was_spooled_inside_it(spark):
+    earlier = spool(spark.range(2))
+    before = spools(spark)
+    with spools_made() as made:
+        spool(spool(earlier).limit(1))
+    release(*made)
+    assert len(made) == 2 and spools(spark) == before
+
+
 def test_components_leave_no_table_behind(spark, as_if_large):
     before = spools(spark)
     assert {row.n_members for row in connected_components(as_links(spark, chain("c", 20))).collect()} == {20}
