@@ -9,6 +9,7 @@ of any length are handled whole, and an empty table stays empty.
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from linemill.llm.command import run_as_command
 from linemill.llm.corpus import DOCUMENT_COLUMNS, load_corpus_table
 from linemill.llm.decontamination import drop_contaminated
 from linemill.llm.near_duplicates import drop_near_duplicates
@@ -17,7 +18,7 @@ from linemill.llm.quality_model import score_quality, train_quality_model
 from linemill.llm.queries import quality_labels
 from linemill.llm.secret_scan import redact_secrets
 from linemill.llm.tokens import Tokenizer
-from linemill.scratch import release, spool
+from linemill.scratch import release, spool, spools_made
 
 
 def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -68,7 +69,12 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply the stages to ``documents``, storing each result as Parquet in the shared folder for the next to read."""
     docs = load_corpus_table(spark, sf_dir, "documents")
     for _, stage in STAGES:
-        result = spool(stage(spark, docs, sf_dir))
-        release(docs)
-        docs = result
+        with spools_made() as scratch_tables:
+            result = stage(spark, docs, sf_dir)
+        before, docs = docs, spool(result)
+        release(before, *scratch_tables)
     return docs
+
+
+if __name__ == "__main__":
+    run_as_command({"run": run})

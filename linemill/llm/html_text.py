@@ -25,6 +25,7 @@ SURGE_CHARACTERS = 80
 RIVAL_SHARE = 0.6
 HEADLINE_BONUS = 3
 MAX_LINK_SHARE = 0.7
+MIN_MARKED_SHARE = 0.3
 
 # Comments, and elements whose content is not text of the page. An unclosed one runs to the end, as in a browser.
 NOT_TEXT = r"(?is)<!--.*?(?:-->|\z)|<(script|style|title|textarea|noscript|iframe)(?=[\s>]).*?(?:</\1\s*>|\z)"
@@ -43,9 +44,10 @@ FURNITURE_NAMES = frozenset(
     nav navbar navigation menu breadcrumb pagination pager toolbar topbar header masthead banner footer contentinfo
     copyright legal sidebar aside complementary widget related recommended trending teaser notice alert cookie consent
     gdpr disclaimer popup modal dialog ad advert advertisement advertising sponsor sponsored promo newsletter subscribe
-    signup login search share sharing social byline tags comment reply replies discussion
+    signup login search share sharing social byline meta tags comment reply replies discussion
     """.split()
 )
+STORY_NAMES = frozenset("article content entry post story".split())
 # A name with one of these words describes a layout or a topic, as "has-sidebar" does, not the element itself.
 MODIFIERS = frozenset("has with without no tag category".split())
 
@@ -54,13 +56,14 @@ class Element(NamedTuple):
     """What an open element makes of the text inside it.
 
     ``home`` numbers its container, and ``outer`` the one around that. ``standing`` is 2 inside what the page marks
-    as an article, 1 inside its main part, and otherwise 0.
+    as an article, 1 inside its main part, and otherwise 0. ``is_story`` is set if the element is named like either.
     """
 
     tag: str = ""
     home: int = 0
     outer: int = 0
     standing: int = 0
+    is_story: bool = False
     is_furniture: bool = False
     is_link: bool = False
     is_headline: bool = False
@@ -123,7 +126,7 @@ def _lay_out(blocks: list[Line], window: int) -> list[Line]:
     Where a page marks its article, the text outside counts as furniture. A container with a single block is no more
     than a paragraph of the container around it.
     """
-    standing = max((block.within.standing for block in blocks if block.text), default=0)
+    standing = _trusted_standing(blocks)
     n_blocks = Counter(block.within.home for block in blocks if block.text)
     lines, previous, n_stripped = [], Element(), 0
     for text, within in blocks:
@@ -142,6 +145,16 @@ def _lay_out(blocks: list[Line], window: int) -> list[Line]:
     return lines
 
 
+def _trusted_standing(blocks: list[Line]) -> int:
+    """The narrowest marking that holds a headline or a fair share of the text. Teasers are marked as articles too."""
+    for standing in (2, 1):
+        marked = [block for block in blocks if block.text and block.within.standing >= standing]
+        n_marked, n_all = (sum(len(block.text) for block in some) for some in (marked, blocks))
+        if n_marked > MIN_MARKED_SHARE * n_all or any(block.within.is_headline for block in marked):
+            return standing
+    return 0
+
+
 def _strip_markup(markup: str) -> list[Line]:
     """One line per block that holds text; a blank one for furniture and for a block that is mostly links."""
     blocks: list[Line] = []
@@ -195,7 +208,8 @@ def _enter(parent: Element, tag: str, attributes: str) -> tuple[Element, tuple |
     names = " ".join(values.get(name, "") for name in ("class", "id", "role")).split()
     named = [{word.lower() for word in re.findall(r"[A-Z]?[a-z]+|[A-Z]+", name)} for name in names]
     words = {tag, *(word for parts in named if not parts & MODIFIERS for word in parts)}
-    if parent.standing == 2 or words & {"article", "entry", "post"}:
+    is_story = tag == "main" or not words.isdisjoint(STORY_NAMES)
+    if parent.standing == 2 or parent.is_story or is_story:
         # An article's own header holds its headline.
         words.discard("header")
 
@@ -207,6 +221,7 @@ def _enter(parent: Element, tag: str, attributes: str) -> tuple[Element, tuple |
     element = parent._replace(
         tag=tag,
         standing=max(parent.standing, 2 * is_article, is_main),
+        is_story=is_story and tag != "body",
         is_furniture=is_furniture and not is_main and tag not in ("html", "body"),
         is_link=parent.is_link or (tag == "a" and "href" in values),
         is_headline=parent.is_headline or tag == "h1",

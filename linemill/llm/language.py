@@ -114,8 +114,8 @@ def train_language_model(
     id or language, and texts without a letter, teach nothing. ``cost`` is the SVM's penalty for a violated margin.
     """
     spark = labelled.sparkSession
-    labels = labelled.select("doc_id", F.col("lang").alias("label"))
-    sample = labelled_sample(labelled, labels, max_examples, per_label=True).where(F.col("text").rlike(r"\p{L}"))
+    docs = labelled.select("doc_id", "text", F.col("lang").alias("label"))
+    sample = labelled_sample(docs, docs, max_examples, per_label=True).where(F.col("text").rlike(r"\p{L}"))
     features = for_each_text(character_features, SPARSE_VECTOR).alias("features")
     examples = checkpoint(_with_excerpts(sample).select("position", "label", "excerpt_no", features))
     members = _group_by_family(sorted(row.label for row in examples.select("label").distinct().collect()), families)

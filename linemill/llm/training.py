@@ -16,14 +16,16 @@ from linemill.scratch import checkpoint
 def labelled_sample(docs: DataFrame, labels: DataFrame, max_examples: int, per_label: bool = False) -> DataFrame:
     """At most ``max_examples`` rows of ``(position, label, text)``, in all or for each label.
 
-    ``labels`` is ``(doc_id, label)``. The sample is the ids with the lowest hashes, so it does not depend on how
-    the input is partitioned, and ``position`` numbers it from 1 in that random order. It is drawn from the ids
-    alone; only the chosen texts are moved. Null ids and labels, and labels without a document, are passed over.
-    Of several texts with one id, the first in byte order is used.
+    ``labels`` has ``doc_id`` and ``label``, and may be ``docs`` itself. The sample is the ids with the lowest hashes,
+    so it does not depend on how the input is partitioned, and ``position`` numbers it from 1 in that random order.
+    It is drawn from the ids alone; only the chosen texts are moved. Null ids and labels, and labels without a
+    document, are passed over. Of several texts with one id, the first in byte order is used.
     """
-    known = labels.select("doc_id", "label").dropna().distinct().join(docs.select("doc_id").distinct(), "doc_id")
+    known = labels.select("doc_id", "label").dropna().distinct()
+    if labels is not docs:
+        known = known.join(docs.select("doc_id").distinct(), "doc_id")
     order = [F.xxhash64("doc_id"), "doc_id", "label"]
-    chosen = checkpoint(top_per_group(checkpoint(known), ["label"] if per_label else [], order, max_examples))
+    chosen = checkpoint(top_per_group(known, ["label"] if per_label else [], order, max_examples))
     texts = docs.select("doc_id", text_or_empty().alias("text")).join(as_key_table(chosen), "doc_id")
     return texts.groupBy("position", "label").agg(F.min("text").alias("text"))
 

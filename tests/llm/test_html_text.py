@@ -26,6 +26,8 @@ LAYOUTS = {
     f'<div class="content">{BODY}</div><div class="user_comments"><p>{LONG_COMMENT}</p></div></div>',
     "nameless divs": f"<div>{MENU}</div><div>{NOTICE}</div><div><div>{BODY}</div><div><h3>More</h3><p>{NOTICE}</p>"
     f"</div></div><div><div><b>Ann</b><p>{prose(60, 13)}</p></div></div><div>{NOTICE}</div>",
+    "teasers as articles": f'<div class="post"><header>{HEADLINE}</header>{"".join(PARAGRAPHS)}</div>'
+    f"<div><article><h2>Next</h2><p>{NOTICE}</p></article></div>",
     "a table": f"<table><tr><td>{MENU}<td>{BODY}<td><p>{NOTICE}</p><p>Buy now</p></table><p>{NOTICE}</p>",
     "no containers": f"<p>Welcome</p>{MENU}{BODY}{MENU}<p>All rights reserved</p>",
     "divs as paragraphs": f"{MENU}<div>{''.join(f'<div>{block}</div>' for block in BLOCKS)}</div><div>{NOTICE}</div>",
