@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from linemill.llm.hashing import SPARSE_VECTOR, SparseVector, hash_ngrams, unit_vector
+from linemill.llm.hashing import GOLDEN_GAMMA, SPARSE_VECTOR, SparseVector, unit_vector
 from linemill.llm.tasks import for_each_text
 from linemill.llm.training import labelled_sample, sparse_vectors
 from linemill.operators.joins import lookup_join
@@ -23,7 +23,7 @@ from linemill.scratch import checkpoint
 
 UNDETERMINED = "und"
 FEATURE_BITS = 16
-NGRAM_SIZES = (1, 2, 3, 4)
+LONGEST_NGRAM = 4
 MAX_EXAMPLES_PER_LANGUAGE = 1_000
 EXCERPTS_PER_EXAMPLE = 3
 EXCERPT_CHARACTERS = 24
@@ -99,7 +99,10 @@ def character_features(text: str) -> SparseVector:
     is_letter = np.char.isalpha(characters)
     code_points = np.where(is_letter, characters.view(np.uint32), ord(" "))
     code_points = code_points[is_letter | np.append(True, is_letter[:-1])].astype(np.uint64)
-    return unit_vector(np.concatenate([hash_ngrams(code_points, n) for n in NGRAM_SIZES]), FEATURE_BITS)
+    ngrams = [code_points * GOLDEN_GAMMA]
+    for offset in range(1, LONGEST_NGRAM):
+        ngrams.append((ngrams[-1][:-1] + code_points[offset:]) * GOLDEN_GAMMA)
+    return unit_vector(np.concatenate(ngrams), FEATURE_BITS)
 
 
 def train_language_model(

@@ -141,4 +141,4 @@ def _digest(text: str) -> Column:
 
 
 def _has_cue(text: str) -> Column:
-    return reduce(or_, [F.lower(text).contains(cue) for cue in CUES])
+    return let(F.lower(text), lambda lowered: reduce(or_, [lowered.contains(cue) for cue in CUES]))

@@ -6,7 +6,7 @@ own part of the examples, and Spark averages the changes.
 """
 
 import math
-import re
+import string
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -25,8 +25,10 @@ MAX_EXAMPLES = 20_000
 EXAMPLES_PER_TASK = 2_500
 KEEP_SCORE = 0.3
 
-# A run of punctuation is a word of its own, so that "buy!!" and "now!!" have something in common.
-TOKEN = re.compile(r"\w+|[^\w\s]+")
+# A run of punctuation is a unigram of its own, so that "buy!!" and "now!!" have something in common.
+PUNCTUATION = string.punctuation.encode()
+WORDS_ONLY = bytes(ord(" ") if byte in PUNCTUATION else byte for byte in range(256))
+PUNCTUATION_ONLY = bytes(byte if byte in PUNCTUATION else ord(" ") for byte in range(256))
 REPEATED_BIGRAM = hash_words(["<repeated bigram>"])[0]
 
 
@@ -75,10 +77,11 @@ def ngram_features(text: str) -> SparseVector:
     A doubled word, and each further use of a bigram, counts towards one shared feature. Repetition is thereby
     learned once, not again for every word that someone might repeat.
     """
-    words = hash_words(TOKEN.findall(text))
+    encoded = text.encode()
+    words, marks = (hash_words(encoded.translate(only).split()) for only in (WORDS_ONLY, PUNCTUATION_ONLY))
     bigrams = np.sort(np.where(words[1:] == words[:-1], REPEATED_BIGRAM, hash_ngrams(words, 2)))
     bigrams[1:][bigrams[1:] == bigrams[:-1]] = REPEATED_BIGRAM
-    indices, values = unit_vector(np.concatenate([words, bigrams]), FEATURE_BITS)
+    indices, values = unit_vector(np.concatenate([words, marks, bigrams]), FEATURE_BITS)
     return np.append(indices, np.int32(2**FEATURE_BITS)), np.append(values, np.float32(1))
 
 

@@ -117,6 +117,12 @@ def apply_rules(
 def text_counts(text: Column, stop_words: Collection[str] = STOP_WORDS) -> Column:
     """A struct of the ``COUNTS`` of a non-null text. Its cost is that of sorting the text's words."""
 
+    def is_stop_word(word: Column) -> Column:
+        return (F.length(word) <= max(map(len, stop_words), default=0)) & F.lower(word).isin(sorted(stop_words))
+
+    def ends_in_ellipsis(line: Column) -> Column:
+        return (line.contains("...") | line.contains("…")) & line.rlike(ELLIPSIS_LINE)
+
     def count(parts: Column) -> Column:
         words, lines = parts["words"], parts["lines"]
         counts = {
@@ -124,13 +130,13 @@ def text_counts(text: Column, stop_words: Collection[str] = STOP_WORDS) -> Colum
             "word_chars": F.length(F.concat_ws("", words)),
             "n_symbols": F.regexp_count(text, F.lit(SYMBOL)),
             "n_repeat_words": F.when(F.size(words) > REPEAT_WINDOW, _repeat_words(words)).otherwise(0),
-            "n_stop_words": F.size(F.filter(words, lambda word: F.lower(word).isin(sorted(stop_words)))),
+            "n_stop_words": F.size(F.filter(words, is_stop_word)),
             "n_letterless_words": F.size(F.filter(words, lambda word: ~word.rlike(r"\p{L}"))),
             "n_capitals": F.regexp_count(text, F.lit(r"\p{Lu}")),
             "n_lines": F.size(lines),
             "n_dup_lines": F.size(lines) - F.size(F.array_distinct(lines)),
             "n_bullet_lines": F.size(F.filter(lines, lambda line: line.rlike(BULLET_LINE))),
-            "n_ellipsis_lines": F.size(F.filter(lines, lambda line: line.rlike(ELLIPSIS_LINE))),
+            "n_ellipsis_lines": F.size(F.filter(lines, ends_in_ellipsis)),
         }
         return F.struct(*[counts[name].cast("bigint").alias(name) for name in COUNTS])
 
@@ -140,15 +146,21 @@ def text_counts(text: Column, stop_words: Collection[str] = STOP_WORDS) -> Colum
 
 
 def _repeat_words(words: Column) -> Column:
-    """How many words lie in a window that occurs more than once, for a text of at least two windows."""
-    starts = F.sequence(F.lit(1), F.size(words) - (REPEAT_WINDOW - 1))
+    """How many words lie in a window that occurs more than once, for a text of at least two windows.
+
+    Windows are compared by 64-bit hashes, which confuse two in one of ten million texts of a million words.
+    """
+    starts = F.sequence(F.lit(0), F.size(words) - REPEAT_WINDOW)
+
+    def hash_windows(hashes: Column) -> Column:
+        return F.transform(starts, lambda start: F.xxhash64(*[hashes[start + n] for n in range(REPEAT_WINDOW)]))
 
     def count(windows: Column) -> Column:
         in_order = F.sort_array(F.arrays_zip(windows.alias("window"), starts.alias("start")))
         covered = let(let(in_order, _starts_of_repeats), _words_covered)
         return F.when(F.size(F.array_distinct(windows)) < F.size(windows), covered).otherwise(0)
 
-    return let(F.transform(starts, lambda start: F.concat_ws(" ", F.slice(words, start, REPEAT_WINDOW))), count)
+    return let(let(F.transform(words, lambda word: F.xxhash64(word)), hash_windows), count)
 
 
 def _starts_of_repeats(in_order: Column) -> Column:

@@ -8,11 +8,14 @@ credential by its cost; a weak one is no less a leak.
 
 import re
 from collections.abc import Iterator
+from functools import reduce
+from operator import or_
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from linemill.functions.columns import let
 from linemill.llm.guess_cost import Segment, cheapest_segmentation, guess_bits
 from linemill.llm.tasks import for_each_text
 
@@ -130,8 +133,5 @@ def _is_credential(value: str, segments: list[Segment]) -> bool:
 
 
 def _text_if_suspicious() -> Column:
-    text = F.col("text")
-    suspicious = text.rlike("[0-9a-f]{24}")
-    for cue in CUES:
-        suspicious = F.lower(text).contains(cue) | suspicious
-    return F.when(suspicious, text)
+    has_cue = let(F.lower("text"), lambda lowered: reduce(or_, [lowered.contains(cue) for cue in CUES]))
+    return F.when(has_cue | F.col("text").rlike("[0-9a-f]{24}"), F.col("text"))
