@@ -84,12 +84,10 @@ def repeated_join(rows: DataFrame, on: Sequence[str]) -> Iterator[Callable[[Data
     executor is lost. It is released when the block ends, so checkpoint the results inside the block.
     """
     hot = HotKeys.of(rows, on)
-    laid_out = (
-        hot.scatter(rows)
-        .repartition(partitions_for(rows.sparkSession, rows.count()), *hot.join_keys)
-        .sortWithinPartitions(*hot.join_keys)
-        .persist()
-    )
+    # With fewer partitions than an ordinary shuffle, it would be this side that Spark deals out again.
+    n_partitions = max(partitions_for(rows.sparkSession, rows.count()), shuffle_partitions(rows.sparkSession))
+    dealt = hot.scatter(rows).repartition(n_partitions, *hot.join_keys)
+    laid_out = dealt.sortWithinPartitions(*hot.join_keys).persist()
     try:
         yield lambda table: laid_out.join(hot.replicate(table).hint("merge"), hot.join_keys).drop(_SALT)
     finally:
@@ -128,11 +126,11 @@ def pairs_within(rows: DataFrame, key: str, item: str) -> DataFrame:
     sizes = checkpoint(rows.groupBy(key).count().where(F.col("count") > 1))
     n_pairs, largest = sizes.agg(F.sum(F.col("count") ** 2 / 2), F.max("count")).first()
     n_partitions = partitions_for(spark, n_pairs or 0)
-    placed = rows.select(key, item, F.lit(0).alias("_block"), F.lit(0).alias("_other"))
+    cell, placed = [key], rows.select(key, item, F.lit(0).alias("_block"), F.lit(0).alias("_other"))
     if (largest or 0) > side:
         n_blocks = F.least(F.ceil(F.col("count") / side), F.lit(PIECES_PER_PARTITION * n_partitions)).cast("int")
         heavy = sizes.where(F.col("count") > side).select(key, n_blocks.alias("_n_blocks"))
-        n_blocks = F.coalesce("_n_blocks", F.lit(1))
+        cell, n_blocks = [key, "_row", "_column"], F.coalesce("_n_blocks", F.lit(1))
         placed = lookup_join(rows.select(key, item), heavy, [key], "left").select(
             key,
             item,
@@ -143,7 +141,7 @@ def pairs_within(rows: DataFrame, key: str, item: str) -> DataFrame:
     in_row, in_column = (F.collect_list(F.when(block == F.col(axis), F.col(item))) for axis in ("_row", "_column"))
     cells = (
         placed.withColumns({"_row": F.least(block, other), "_column": F.greatest(block, other)})
-        .repartition(n_partitions, key, "_row", "_column")
+        .repartition(n_partitions, *cell)
         .groupBy(key, "_row", "_column")
         .agg(in_row.alias("_rows"), in_column.alias("_columns"))
     )

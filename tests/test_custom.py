@@ -95,7 +95,7 @@ def test_a_job_with_failing_logic_leaves_no_output(spark, tmp_path):
     broken = {
         "no mapping": replace(job, mapper=F.array(F.struct(F.raise_error("no mapping").cast("string"), "line"))),
         "ZeroDivisionError": replace(job, mapper=BatchMap(lambda batch: 1 // 0)),
-        "DIVIDE_BY_ZERO": replace(job, reducer=[F.count("*") % 0, F.count("*")]),
+        "REMAINDER_BY_ZERO": replace(job, reducer=[F.count("*") % 0, F.count("*")]),
         "Bucket 4 is not one of 0 to 1": replace(job, n_outputs=2),
     }
     for message, failing in broken.items():

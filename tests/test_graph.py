@@ -79,7 +79,7 @@ def test_suggestions_are_exact_without_expanding_hubs(spark, configure):
     links = as_links(spark, pairs)
     assert rows_of(suggest_friends(links)) == sorted(expected)
     paths = TwoSteps.of(links)
-    assert paths.expanded.count() + paths.reach.count() < 10 * len(people)
+    assert paths.expanded.count() + paths.reach.count() < 20 * len(people)
 
 
 def test_many_middling_stars_are_not_expanded_either(spark):

@@ -13,7 +13,7 @@ from linemill.operators.joins import (
     repeated_join,
     salted_join,
 )
-from linemill.session import BROADCAST_KEYS, HOT_KEY_ROWS
+from linemill.session import BROADCAST_KEYS, HOT_KEY_ROWS, task_slots
 from tests.comparison import largest_share, plan_of, rows_of
 
 
@@ -70,7 +70,7 @@ def test_pairs_within_a_key_come_once_each_from_many_tasks(spark, uncoalesced):
     pairs = pairs_within(rows, "key", "id")
     plain = rows.toDF("key", "id_a").join(rows.toDF("key", "id_b"), "key").where("id_a < id_b")
     assert rows_of(pairs) == rows_of(plain)
-    assert largest_share(pairs) < 0.6
+    assert largest_share(pairs) < 0.25 + 1 / task_slots(spark)
 
 
 def test_salted_join_refuses_what_it_would_get_wrong(facts, table):
