@@ -148,7 +148,9 @@ def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
     return guessed.withColumns({"lang_pred": F.col("lang_pred.language"), "score": F.col("lang_pred.score")})
 
 
-def fit_svm(examples: Sequence[SparseVector], signs: Sequence[int], cost: float) -> np.ndarray:
+def fit_svm(
+    examples: Sequence[SparseVector], signs: Sequence[int], cost: float, tolerance: float = TOLERANCE
+) -> np.ndarray:
     """The weights of a linear SVM with squared hinge loss, whose two sides count equally whatever their sizes."""
     weights, duals = np.zeros(2**FEATURE_BITS), np.zeros(len(examples))
     ridge = {sign: signs.count(sign) / (cost * len(signs)) for sign in (1, -1)}
@@ -162,7 +164,7 @@ def fit_svm(examples: Sequence[SparseVector], signs: Sequence[int], cost: float)
                 duals[number] += step
                 weights[indices] += step * sign * values
                 largest_step = max(largest_step, abs(step))
-        if largest_step < TOLERANCE:
+        if largest_step < tolerance:
             break
     return weights.astype(np.float32)
 
