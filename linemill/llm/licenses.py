@@ -18,6 +18,7 @@ from linemill.functions.columns import let
 from linemill.llm.corpus import document_key
 from linemill.llm.license_texts import CATEGORIES, known_texts
 from linemill.operators.joins import as_key_table
+from linemill.operators.validation import evaluate_once
 from linemill.scratch import checkpoint
 
 # Spellings that mean the same in a licence, each with the one that stands for it. "Version" may be left out.
@@ -58,8 +59,8 @@ COPYRIGHT_LINE = (
 LIST_MARKER = r"(?m)^[^\p{L}\p{N}\r\n]*+(?:[0-9]{1,2}|[a-z])[.)][ \t]"
 # Words, and numbers without a final ".0".
 TOKEN = r"\p{L}++|&|(?!(?<=[0-9]\.)0(?![0-9]))\p{N}++"
-# Fragments that no step of the canonical form can create or destroy.
-CUES = ("licen", "reserved", "permi", "domain")
+# Every default wording holds one of these fragments, in each of its spellings.
+CUES = ("licen", "reserved", "permi", "released", "distributed", "available")
 
 
 def default_catalogue(spark: SparkSession) -> DataFrame:
@@ -72,7 +73,8 @@ def canonical_form(text: Column) -> Column:
     spellings = F.create_map(*map(F.lit, chain(*EQUIVALENT_WORDS.items())))
     stripped = F.regexp_replace(F.regexp_replace(F.lower(text), COPYRIGHT_LINE, ""), LIST_MARKER, "")
     words = F.regexp_extract_all(stripped, F.lit(TOKEN), 0)
-    return F.array_join(F.transform(words, lambda word: F.coalesce(F.try_element_at(spellings, word), word)), "")
+    respelled = F.transform(words, lambda word: F.when(word.isin(*EQUIVALENT_WORDS), spellings[word]).otherwise(word))
+    return F.array_join(respelled, "")
 
 
 def find_licenses(docs: DataFrame, catalogue: DataFrame | None = None) -> DataFrame:
@@ -119,14 +121,19 @@ def _matches(docs: DataFrame, catalogue: DataFrame | None) -> DataFrame:
         labels = F.lit(size).alias("size"), F.lit(scope).alias("scope")
         return F.transform(texts, lambda text: F.struct(*labels, text.alias("text")))
 
-    whole = parts(3, "document", F.array("text"))
-    paragraphs = parts(2, "paragraph", F.split("text", r"\n[^\p{L}\p{N}\n]*+\n"))
-    lines = parts(1, "line", F.split("text", r"[\r\n]++"))
-    units = docs.where(may_match).select(document_key(docs).alias("key"), F.inline(F.concat(whole, paragraphs, lines)))
+    whole = F.array("text")
+    paragraphs = F.split("text", r"\n[^\p{L}\p{N}\n]*+\n")
+    lines = F.split("text", r"[\r\n]++")
+    distinct_parts = F.concat(
+        parts(3, "document", whole),
+        parts(2, "paragraph", F.array_except(paragraphs, whole)),
+        parts(1, "line", F.array_except(lines, paragraphs)),
+    )
+    keyed = docs.where(may_match).select(document_key(docs).alias("key"), "text")
+    units = keyed.select("key", F.inline(distinct_parts)).where(may_match)
     is_whole = F.col("scope") == "document"
     return (
-        units.where(may_match)
-        .select("key", "size", "scope", _digest("text"))
+        evaluate_once(units, _digest("text"))
         .join(as_key_table(wordings.drop("has_cue")), "digest")
         .groupBy("key", "license", "category")
         .agg(F.max_by("scope", "size").alias("scope"))

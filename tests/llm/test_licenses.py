@@ -6,8 +6,8 @@ from pyspark.sql import functions as F
 
 from linemill.llm import queries
 from linemill.llm.corpus import load_corpus_table
-from linemill.llm.license_texts import APACHE_GRANT, FULL_TEXTS, MIT
-from linemill.llm.licenses import canonical_form, default_catalogue, find_licenses, scan_licenses
+from linemill.llm.license_texts import APACHE_GRANT, FULL_TEXTS, MIT, known_texts
+from linemill.llm.licenses import CUES, canonical_form, default_catalogue, find_licenses, scan_licenses
 from tests.comparison import plan_of, rows_of
 from tests.llm.texts import LONG_TEXT, assert_passed_through, documents, no_documents, odd_documents, prose
 
@@ -24,6 +24,10 @@ def test_no_default_wording_stands_for_two_licences(spark):
     assert forms.agg(F.max("n")).first()[0] == 1
 
 
+def test_every_default_wording_has_a_cue_so_that_other_texts_can_be_skipped():
+    assert all(any(cue in text.lower() for cue in CUES) for _, _, text in known_texts())
+
+
 def test_entire_texts_match_whatever_their_form(spark):
     # The copyright holders are made up.
     texts = [
