@@ -21,9 +21,9 @@ def mix(values: np.ndarray) -> np.ndarray:
     return values ^ (values >> 31)
 
 
-def hash_words(words: Sequence[str]) -> np.ndarray:
-    """One hash per word, the same in every process."""
-    return np.fromiter(map(xxh3_64_intdigest, map(str.encode, words)), np.uint64, len(words))
+def hash_words(words: Sequence[str | bytes]) -> np.ndarray:
+    """One hash of each word's UTF-8 bytes, the same in every process."""
+    return np.fromiter(map(xxh3_64_intdigest, words), np.uint64, len(words))
 
 
 def hash_ngrams(items: np.ndarray, n: int) -> np.ndarray:

@@ -17,8 +17,9 @@ def verified_links(pairs: DataFrame, bags: DataFrame, threshold: float) -> DataF
     """
     numerator, denominator = Fraction(str(threshold)).as_integer_ratio()
     pairs, bags = spool(pairs), bags.select("node", "bag")
-    with_bag = HotKeys.of(pairs, ["node"]).join(pairs, bags)
-    with_both = HotKeys.of(pairs, ["other"]).join(with_bag, bags.toDF("other", "other_bag"))
+    hot = HotKeys.of(pairs.select(F.explode(F.array("node", "other")).alias("node")), ["node"])
+    flipped = hot.join(pairs, bags).select("other", "node", "bag").toDF("node", "other", "other_bag")
+    with_both = hot.join(flipped, bags)
     n_shared = F.size(F.array_intersect("bag", "other_bag")).cast("bigint")
     n_total = F.size("bag").cast("bigint") + F.size("other_bag")
     links = spool(with_both.where(n_shared * (numerator + denominator) >= n_total * numerator).select("node", "other"))

@@ -46,7 +46,7 @@ class Likeness:
         if not 0 < self.threshold <= 1 or min(self.shingle_words, self.n_bands, self.band_size) < 1:
             raise ValueError("The threshold must be above 0 and at most 1, and all sizes positive")
 
-    def shingle_counts(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
+    def shingle_counts(self, words: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
         """The distinct shingle hashes and how often each occurs. A text with too few words is one shingle."""
         return np.unique(hash_ngrams(hash_words(words), min(self.shingle_words, len(words))), return_counts=True)
 
@@ -58,12 +58,12 @@ class Likeness:
 
 
 def duplicate_classes(docs: DataFrame, likeness: Likeness = Likeness()) -> DataFrame:
-    """``(doc_id, class_id, class_size, kept)`` for every document.
+    """``(doc_id, class_id, class_size, kept)`` for every row.
 
-    ``class_id`` is the smallest id in the class, and that document alone is ``kept``. Words are split at white
+    ``class_id`` is the smallest id in the class, and that document alone is ``kept``. Words are split at ASCII white
     space and compared in lower case. Texts shorter than a shingle match only equal ones, and all texts without a
-    word, null among them, form one class. Rows that repeat an id and its text count as one document. A null id
-    sorts last, further columns are ignored, and an empty table gives no rows.
+    word, null among them, form one class. Rows that repeat an id and its text get the same result. A null id sorts
+    last, further columns are ignored, and an empty table gives no rows.
     """
     classes = _classify(docs, likeness)
     kept = (F.col("key") == F.col("first")).alias("kept")
@@ -75,52 +75,46 @@ def drop_near_duplicates(docs: DataFrame, likeness: Likeness = Likeness()) -> Da
 
     If that document is there several times, any one of its rows stays.
     """
-    classes = spool(_classify(docs, likeness).where((F.col("key") != F.col("first")) | (F.col("n_rows") > 1)))
-    untouched = join_on_key(docs, classes.select("key"), "left_anti")
-    repeated = classes.where(F.col("key") == F.col("first")).select("key")
+    members = _classify(docs, likeness).where(F.col("class_size") > 1)
+    members = members.groupBy("key", (F.col("key") == F.col("first")).alias("kept")).count()
+    surplus = spool(members.where(~F.col("kept") | (F.col("count") > 1)))
+    untouched = join_on_key(docs, surplus.select("key"), "left_anti")
+    repeated = surplus.where("kept").select("key")
     if repeated.isEmpty():
         return untouched
     return untouched.union(join_on_key(docs, repeated, "left_semi").dropDuplicates(["doc_id", "text"]))
 
 
 def _classify(docs: DataFrame, likeness: Likeness) -> DataFrame:
-    """For each document ``key``: its ``n_rows``, and the ``first`` key and ``class_size`` of its class."""
+    """For each row: its document ``key``, and the ``first`` key and ``class_size`` of its class."""
     docs = docs.select("doc_id", "text")
     sketches = spool(_sketch(docs, likeness))
     nodes = spool(_merge_exact_copies(sketches))
     classes = _connect(docs, nodes, likeness)
 
-    # Only the nodes that stand for several documents, or are linked, have anything to tell their documents.
-    grouped = nodes.drop("bands").join(classes, "node", "left").where(F.col("label").isNotNull() | (F.col("size") > 1))
+    # Only the nodes that stand for several rows, or are linked, have anything to tell their rows.
+    labelled = nodes.drop("bands").join(as_key_table(classes), "node", "left")
+    grouped = labelled.where(F.col("label").isNotNull() | (F.col("size") > 1))
     grouped = spool(grouped.withColumn("label", F.coalesce("label", "node")))
     totals = grouped.groupBy("label").agg(F.min("first")["key"].alias("first"), F.sum("size").alias("class_size"))
     verdicts = spool(salted_join(grouped.select("label", "digest"), totals, ["label"]).drop("label"))
     release(nodes, classes, grouped)
-    return (
-        sketches.drop("bands")
-        .join(as_key_table(verdicts), "digest", "left")
-        .select(
-            "key",
-            "n_rows",
-            F.coalesce("first", "key").alias("first"),
-            F.coalesce("class_size", F.lit(1)).alias("class_size"),
-        )
-    )
+    judged = sketches.drop("bands").join(as_key_table(verdicts), "digest", "left").fillna(1, ["class_size"])
+    return judged.select("key", F.coalesce("first", "key").alias("first"), "class_size")
 
 
 def _sketch(docs: DataFrame, likeness: Likeness) -> DataFrame:
-    """``(key, digest, bands, n_rows)``: a 128-bit digest of each document's words, and one hash per band."""
+    """``(key, digest, bands)``: a 128-bit digest of each row's words, and one hash per band."""
     hasher = DartMinHash(likeness.n_bands * likeness.band_size)
 
     def sketch(text: str) -> tuple[bytes, np.ndarray]:
         words = _words(text)
         signature = hasher.signature(*likeness.shingle_counts(words))
         bands = mix(signature.reshape(likeness.n_bands, -1).sum(axis=1))
-        return xxhash.xxh3_128_digest(" ".join(words).encode()), bands.view(np.int64)
+        return xxhash.xxh3_128_digest(b" ".join(words)), bands.view(np.int64)
 
     sketched = for_each_text(sketch, "struct<digest: binary, bands: array<bigint>>")
-    rows = docs.select(document_key(docs).alias("key"), sketched.alias("sketch")).select("key", "sketch.*")
-    return rows.groupBy("key", "digest", "bands").agg(F.count("*").alias("n_rows"))
+    return docs.select(document_key(docs).alias("key"), sketched.alias("sketch")).select("key", "sketch.*")
 
 
 def _merge_exact_copies(sketches: DataFrame) -> DataFrame:
@@ -134,27 +128,32 @@ def _merge_exact_copies(sketches: DataFrame) -> DataFrame:
 
 def _connect(docs: DataFrame, nodes: DataFrame, likeness: Likeness) -> DataFrame:
     """``(node, label)`` for the linked nodes, with one label per class."""
-    suspects = spool(_suspects(nodes))
-    keys = spool(suspects.join(nodes, "node").select(F.col("first.key").alias("key"), "node", "crowded"))
+    suspects = _suspects(nodes)
+    keys = nodes.select(F.col("first.key").alias("key"), "node")
+    keys = spool(keys.join(as_key_table(suspects.drop("small_buckets")), "node"))
     bag = for_each_text(likeness.shingle_bag, "array<bigint>").alias("bag")
-    bags = spool(join_on_key(docs, keys).select("node", "crowded", bag).dropDuplicates(["node"]))
+    bags = spool(join_on_key(docs, keys).select("node", "crowded", bag))
+    n_suspects, n_crowded = keys.agg(F.count("*"), F.count_if("crowded")).first()
+    if bags.count() > n_suspects:
+        with_repeated_rows, bags = bags, spool(bags.dropDuplicates(["node"]))
+        release(with_repeated_rows)
 
     links = verified_links(_pairs_of_small_buckets(suspects), bags, likeness.threshold)
-    if keys.where("crowded").isEmpty():
-        classes = classes_of(links)
-    else:
-        classes = link_crowds(bags.where("crowded"), links, likeness.threshold)
+    classes = link_crowds(bags.where("crowded"), links, likeness.threshold) if n_crowded else classes_of(links)
     release(suspects, keys, bags, links)
     return classes
 
 
 def _suspects(nodes: DataFrame) -> DataFrame:
-    """The nodes that share a bucket: whether one of theirs is ``crowded``, and their ``small_buckets``."""
+    """The nodes that share a bucket, stored: whether one of theirs is ``crowded``, and their ``small_buckets``."""
     entries = nodes.select("node", F.explode("bands").alias("bucket"))
     shared = entries.groupBy("bucket").count().where(F.col("count") > 1)
     buckets = spool(shared.select("bucket", (F.col("count") > MAX_PAIRED_BUCKET).alias("crowded")))
     small = F.collect_list(F.when(~F.col("crowded"), F.col("bucket"))).alias("small_buckets")
-    return entries.join(as_key_table(buckets), "bucket").groupBy("node").agg(F.max("crowded").alias("crowded"), small)
+    by_node = entries.join(as_key_table(buckets), "bucket").groupBy("node")
+    suspects = spool(by_node.agg(F.max("crowded").alias("crowded"), small))
+    release(buckets)
+    return suspects
 
 
 def _pairs_of_small_buckets(suspects: DataFrame) -> DataFrame:
@@ -170,5 +169,5 @@ def _pairs_of_small_buckets(suspects: DataFrame) -> DataFrame:
     )
 
 
-def _words(text: str) -> list[str]:
-    return text.lower().split()
+def _words(text: str) -> list[bytes]:
+    return text.lower().encode().split()

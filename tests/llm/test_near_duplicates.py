@@ -88,8 +88,8 @@ def test_threshold_is_inclusive_and_whole_texts_count(spark):
 def test_odd_rows(spark):
     docs = odd_documents(spark)
     wordless = [(None, 1, 4, False), (1, 1, 4, True), (2, 1, 4, False), (3, 1, 4, False)]
-    alone = [(doc_id, doc_id, 1, True) for doc_id in (None, 4, 4, -(2**63), 2**63 - 1)]
-    assert_same_rows(duplicate_classes(docs).collect(), wordless + alone)
+    alone = [(doc_id, doc_id, 1, True) for doc_id in (None, 4, -(2**63), 2**63 - 1)]
+    assert_same_rows(duplicate_classes(docs).collect(), wordless + alone + [(4, 4, 2, True)] * 2)
     kept = drop_near_duplicates(docs)
     assert kept.columns == docs.columns
     assert_same_rows([row[:5] for row in kept.collect()], [ODD_ROWS[index] for index in (0, 3, 5, 6, 8, 9)])
