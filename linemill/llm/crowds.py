@@ -30,28 +30,28 @@ def link_crowds(bags: DataFrame, known_links: DataFrame, threshold: float) -> Da
     """``(node, label)``, stored: the classes under ``known_links`` and all links among ``bags``."""
     entries = _front_entries(bags, Fraction(str(threshold)))
     affordable = PAIRS_PER_ENTRY * entries.count()
-    classes, links = None, known_links
-    contested = _contested(entries.withColumn("label", F.col("node")))
-    while (n_pairs := _count_pairs(contested)) > 0:
-        last_round = n_pairs <= affordable
-        if not last_round:
-            found = verified_links(_pairs_with_centres(contested), bags, threshold)
-            last_round = found.isEmpty()
-        if last_round:
-            found = verified_links(_pairs_across_classes(contested), bags, threshold)
-        if classes is None or not found.isEmpty():
-            merged = classes_of(links.union(found))
-            if classes is not None:
-                release(classes)
-            classes, links = merged, merged.where(F.col("node") != F.col("label"))
-        release(found)
-        if last_round:
-            break
-        relabelled = contested.select(entries.columns).join(classes, "node", "left")
-        earlier, contested = contested, _contested(relabelled.withColumn("label", F.coalesce("label", "node")))
+    classes = classes_of(known_links)
+    while True:
+        earlier, entries = entries, _contested(entries, classes)
         release(earlier)
-    release(entries, contested)
-    return classes_of(links) if classes is None else classes
+        n_pairs = _count_pairs(entries)
+        if n_pairs <= affordable:
+            break
+        links = verified_links(_pairs_with_centres(entries), bags, threshold)
+        if links.isEmpty():
+            break
+        classes = _merged(classes, links)
+    if n_pairs:
+        classes = _merged(classes, verified_links(_pairs_across_classes(entries), bags, threshold))
+    release(entries)
+    return classes
+
+
+def _merged(classes: DataFrame, links: DataFrame) -> DataFrame:
+    """The classes after further links. Both inputs are used up."""
+    merged = classes_of(classes.where(F.col("node") != F.col("label")).union(links))
+    release(classes, links)
+    return merged
 
 
 def _front_entries(bags: DataFrame, threshold: Fraction) -> DataFrame:
@@ -75,12 +75,14 @@ def _front_entries(bags: DataFrame, threshold: Fraction) -> DataFrame:
     return entries
 
 
-def _contested(entries: DataFrame) -> DataFrame:
-    """The labelled entries, stored, that might still link two classes.
+def _contested(entries: DataFrame, classes: DataFrame) -> DataFrame:
+    """The entries, stored, that might still link two classes.
 
-    Each gets its shingle's ``n_entries``, its ``leader``, the label with the most entries, and its ``centre``, that
-    label's entry with the fewest rarer shingles.
+    Each gets its own ``label``, and its shingle's ``n_entries``, ``leader``, the label with the most entries, and
+    ``centre``, that label's entry with the fewest rarer shingles.
     """
+    entries = entries.select("shingle", "node", "weight", "reach").join(as_key_table(classes), "node", "left")
+    entries = entries.withColumn("label", F.coalesce("label", "node"))
     entry = F.struct((F.col("reach") / F.col("weight")).alias("centrality"), "node", "weight", "reach")
     per_class = entries.groupBy("shingle", "label").agg(
         F.count("*").alias("n_entries"),
