@@ -35,7 +35,7 @@ LONG_REFERENCE = re.compile(r"&#0*+([0-9]{0,8})(?<=[0-9]{8})[0-9]*+")
 
 VOID = frozenset("area base br col embed hr img input link meta source track wbr".split())
 CONTAINERS = frozenset("article body center div main section td".split())
-FURNITURE = frozenset("aside button dialog footer form header label menu nav select svg template".split())
+FURNITURE = frozenset("aside button dialog footer header label menu nav select svg template".split())
 PARAGRAPHS = frozenset("address blockquote caption dd dt figcaption h1 h2 h3 h4 h5 h6 li p pre summary th".split())
 BLOCKS = CONTAINERS | PARAGRAPHS | frozenset("aside br dl figure footer form header hr nav ol table tr ul".split())
 # Words in a class, id or role that name page furniture.
@@ -44,9 +44,10 @@ FURNITURE_NAMES = frozenset(
     nav navbar navigation menu breadcrumb pagination pager toolbar topbar header masthead banner footer contentinfo
     copyright legal sidebar aside complementary widget related recommended trending teaser notice alert cookie consent
     gdpr disclaimer popup modal dialog ad advert advertisement advertising sponsor sponsored promo newsletter subscribe
-    signup login search share sharing social byline meta tags comment reply replies discussion
+    form signup login search share sharing social byline meta tags comment reply replies discussion
     """.split()
 )
+COMMENTS_HEADING = re.compile(r"(?i)[\d ]*+(?:comments?|replies|kommentare|commentaires|comentarios)[\d ():]*+")
 STORY_NAMES = frozenset("article content entry post story".split())
 # A name with one of these words describes a layout or a topic, as "has-sidebar" does, not the element itself.
 MODIFIERS = frozenset("has with without no tag category".split())
@@ -104,42 +105,64 @@ def dense_runs(lengths: list[int], window: int, surge: int) -> list[range]:
 
 
 def _main_text(markup: str, window: int, surge: int) -> str:
-    lines = _lay_out(_strip_markup(markup), window)
-    runs = dense_runs([len(line.text) for line in lines], window, surge)
-    passages = [[line for line in lines[run.start : run.stop] if line.text] for run in runs]
-    if not passages:
-        return ""
+    def find_runs(trust_names: bool) -> list[list[Line]]:
+        lines = _lay_out(_strip_markup(markup, trust_names), window)
+        spans = dense_runs([len(line.text) for line in lines], window, surge)
+        return [[line for line in lines[span.start : span.stop] if line.text] for span in spans]
 
-    def weight(passage: list[Line]) -> int:
-        has_headline = any(line.within.is_headline for line in passage)
-        return sum(len(line.text) for line in passage) * (HEADLINE_BONUS if has_headline else 1)
+    # A form or a misleading name around the whole page hides everything. A headline with text then proves it wrong.
+    runs = find_runs(True) or [run for run in find_runs(False) if len(run) > 1 and _has_headline(run)]
+    return "\n".join(line.text for run in _runs_of_article(runs, surge) for line in run) if runs else ""
 
-    heaviest = max(passages, key=weight)
-    home, enough = max(heaviest, key=lambda line: len(line.text)).within.home, RIVAL_SHARE * weight(heaviest)
-    kept = [run for run in passages if weight(run) >= enough or any(line.within.home == home for line in run)]
-    return "\n".join(line.text for passage in kept for line in passage)
+
+def _runs_of_article(runs: list[list[Line]], surge: int) -> list[list[Line]]:
+    """The leading run, those that continue it in its container, and any of about its weight.
+
+    A headline with two full paragraphs leads whatever its weight, and then no run outside its container counts.
+    """
+
+    def weight(run: list[Line]) -> int:
+        return sum(len(line.text) for line in run) * (HEADLINE_BONUS if _has_headline(run) else 1)
+
+    stories = [run for run in runs if _has_headline(run) and sum(len(line.text) >= surge for line in run) > 1]
+    leading = max(stories or runs, key=weight)
+    home, enough = max(leading, key=lambda line: len(line.text)).within.home, RIVAL_SHARE * weight(leading)
+
+    def belongs(run: list[Line]) -> bool:
+        is_rival = weight(run) >= enough and (not stories or run[0].within.outer == home)
+        return is_rival or any(line.within.home == home for line in run)
+
+    return list(filter(belongs, runs))
+
+
+def _has_headline(lines: list[Line]) -> bool:
+    return any(line.within.is_headline for line in lines)
 
 
 def _lay_out(blocks: list[Line], window: int) -> list[Line]:
     """The lines of the page, with blank ones where the markup puts distance between two blocks.
 
-    Where a page marks its article, the text outside counts as furniture. A container with a single block is no more
-    than a paragraph of the container around it.
+    Where a page marks its article, the text outside counts as furniture. A container with a single block, or in the
+    midst of another's text, is no more than a part of the container around it.
     """
     standing = _trusted_standing(blocks)
     n_blocks = Counter(block.within.home for block in blocks if block.text)
+    last_block = {block.within.home: number for number, block in enumerate(blocks) if block.text}
     lines, previous, n_stripped = [], Element(), 0
-    for text, within in blocks:
-        if not text or within.standing < standing:
+    for number, (text, within) in enumerate(blocks):
+        if lines and within.tag in ("h2", "h3", "h4") and COMMENTS_HEADING.fullmatch(text):
+            break
+        if not text or within.standing < (min(standing, 1) if within.is_headline else standing):
             n_stripped += 1
             continue
-        if n_blocks[within.home] == 1 and within.standing < 2:
+        is_inset = 0 < within.outer == previous.home and last_block.get(within.outer, 0) > number
+        if (is_inset or n_blocks[within.home] == 1) and within.standing < 2:
             within = within._replace(home=within.outer)
-        if within.home != previous.home:
-            distance = 0 if previous.is_headline and within.standing < 2 else window
-        else:
+        if within.home == previous.home:
             # Within a container, an advert interrupts the article but does not end it.
             distance = min(n_stripped, window - 1) if within.home else n_stripped
+        else:
+            distance = n_stripped if previous.is_headline and not within.is_headline else window
         lines += [Line()] * distance + [Line(text, within)]
         previous, n_stripped = within, 0
     return lines
@@ -150,12 +173,12 @@ def _trusted_standing(blocks: list[Line]) -> int:
     for standing in (2, 1):
         marked = [block for block in blocks if block.text and block.within.standing >= standing]
         n_marked, n_all = (sum(len(block.text) for block in some) for some in (marked, blocks))
-        if n_marked > MIN_MARKED_SHARE * n_all or any(block.within.is_headline for block in marked):
+        if n_marked > MIN_MARKED_SHARE * n_all or _has_headline(marked):
             return standing
     return 0
 
 
-def _strip_markup(markup: str) -> list[Line]:
+def _strip_markup(markup: str, trust_names: bool) -> list[Line]:
     """One line per block that holds text; a blank one for furniture and for a block that is mostly links."""
     blocks: list[Line] = []
     pieces: list[Line] = []
@@ -192,7 +215,7 @@ def _strip_markup(markup: str) -> list[Line]:
                 close("p")
             if tag == stack[-1].tag and tag in ("a", "dd", "dt", "li", "td"):
                 close(tag)
-            element, kinship = _enter(stack[-1], tag, attributes)
+            element, kinship = _enter(stack[-1], tag, attributes, trust_names)
             if tag in CONTAINERS and tag != "body" and stack[-1].standing < 2:
                 home = homes.setdefault(kinship, next(numbers)) if kinship else next(numbers)
                 element = element._replace(home=home, outer=stack[-1].home)
@@ -202,27 +225,28 @@ def _strip_markup(markup: str) -> list[Line]:
     return blocks
 
 
-def _enter(parent: Element, tag: str, attributes: str) -> tuple[Element, tuple | None]:
+def _enter(parent: Element, tag: str, attributes: str, trust_names: bool) -> tuple[Element, tuple | None]:
     """The element that a start tag opens, and what it has in common with the siblings that continue it, if any."""
     values = {name.lower(): value.strip("\"'") for name, value in ATTRIBUTE.findall(attributes)}
     names = " ".join(values.get(name, "") for name in ("class", "id", "role")).split()
     named = [{word.lower() for word in re.findall(r"[A-Z]?[a-z]+|[A-Z]+", name)} for name in names]
     words = {tag, *(word for parts in named if not parts & MODIFIERS for word in parts)}
-    is_story = tag == "main" or not words.isdisjoint(STORY_NAMES)
-    if parent.standing == 2 or parent.is_story or is_story:
-        # An article's own header holds its headline.
-        words.discard("header")
+    words |= {word.removesuffix("s") for word in words}
 
     is_article = tag == "article" or values.get("itemprop") == "articleBody"
     is_main = tag == "main" or values.get("role") == "main"
+    is_story = is_main or not words.isdisjoint(STORY_NAMES)
+    signs = {tag} & FURNITURE | (words & FURNITURE_NAMES if trust_names else set())
+    if parent.standing == 2 or parent.is_story or is_story:
+        # An article's own header holds its headline.
+        signs.discard("header")
     is_hidden = "hidden" in values or "display:none" in values.get("style", "").replace(" ", "")
-    is_named = any(word in FURNITURE_NAMES or word.removesuffix("s") in FURNITURE_NAMES for word in words)
-    is_furniture = parent.is_furniture or is_hidden or is_named or (tag in FURNITURE and tag in words)
+    is_page = tag in ("html", "body")
     element = parent._replace(
         tag=tag,
         standing=max(parent.standing, 2 * is_article, is_main),
-        is_story=is_story and tag != "body",
-        is_furniture=is_furniture and not is_main and tag not in ("html", "body"),
+        is_story=is_story and not is_page,
+        is_furniture=(parent.is_furniture or is_hidden or bool(signs)) and not (is_main or is_page),
         is_link=parent.is_link or (tag == "a" and "href" in values),
         is_headline=parent.is_headline or tag == "h1",
     )

@@ -1,7 +1,7 @@
 """A quality classifier: logistic regression on hashed word n-grams, trained by FTRL-Proximal.
 
 The update rule is that of McMahan et al., "Ad click prediction: a view from the trenches" (2013). Training is
-spread over tasks by iterative parameter mixing: in each round every task continues from the shared state on its
+spread over tasks by iterative parameter mixing: in each epoch every task continues from the shared state on its
 own part of the examples, and Spark averages the changes.
 """
 
@@ -40,8 +40,8 @@ class Ftrl:
     beta: float = 0.1
     l1: float = 0.01
     l2: float = 0.01
-    n_rounds: int = 3
-    passes_per_round: int = 2
+    n_epochs: int = 3
+    passes_per_epoch: int = 2
 
     def weights(self, z: np.ndarray, n: np.ndarray) -> np.ndarray:
         """The regularised leader for the adjusted gradient sums ``z`` and the squared gradient sums ``n``."""
@@ -99,7 +99,7 @@ def train_quality_model(
     if n_tasks:
         dealt = sample.repartitionById(n_tasks, F.col("position").cast("int")).sortWithinPartitions("position")
         examples = checkpoint(dealt.select("label", for_each_text(ngram_features, SPARSE_VECTOR).alias("features")))
-        for _ in range(ftrl.n_rounds):
+        for _ in range(ftrl.n_epochs):
             state = state + _total_change(examples, state, ftrl) / n_tasks
     return QualityModel(ftrl.weights(*state))
 
@@ -115,12 +115,12 @@ def score_quality(docs: DataFrame, model: QualityModel, keep_score: float = KEEP
 
 
 def _total_change(examples: DataFrame, state: np.ndarray, ftrl: Ftrl) -> np.ndarray:
-    """One round: let each partition train on from ``state``, and add up how they changed it."""
+    """One epoch: let each partition train on from ``state``, and add up how they changed it."""
 
     def train(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         own = [pair for batch in batches for pair in zip(sparse_vectors(batch["features"]), batch["label"].tolist())]
         local = state.copy()
-        for example, label in own * ftrl.passes_per_round:
+        for example, label in own * ftrl.passes_per_epoch:
             ftrl.learn(local[0], local[1], example, label)
         change = local - state
         touched = np.flatnonzero(change.any(axis=0))

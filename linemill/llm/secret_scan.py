@@ -43,7 +43,7 @@ CONTEXTS = (
     re.compile(r"://[^\s:/@]*+:([^\s/@]++)@"),
 )
 # Variables, calls and template slots name a secret without holding one.
-REFERENCE = re.compile(r"[<\[{]|\$[{(]|%[(s]|\$[A-Za-z_]++\Z|[A-Za-z_.]++[(\[]|[A-Za-z_]++(?:\.[A-Za-z_]++)++\Z")
+INDIRECTION = re.compile(r"[<\[{]|\$[{(]|%[(s]|\$[A-Za-z_]++\Z|[A-Za-z_.]++[(\[]|[A-Za-z_]++(?:\.[A-Za-z_]++)++\Z")
 # Every match of the patterns above holds one of these fragments in lower case, or is hexadecimal.
 CUES = ("pass", "pwd", "secret", "token", "credential", "key", "bearer", "akia", "://")
 
@@ -113,7 +113,7 @@ def _values_in_context(text: str) -> Iterator[tuple[int, int]]:
             if end == match.end():
                 # A bare value may run into the punctuation of its sentence.
                 end = start + len(text[start:end].rstrip(".:)"))
-            if end - start >= MIN_VALUE_LENGTH and not REFERENCE.match(text[start:end]):
+            if end - start >= MIN_VALUE_LENGTH and not INDIRECTION.match(text[start:end]):
                 yield start, end
 
 

@@ -28,6 +28,12 @@ LAYOUTS = {
     f"</div></div><div><div><b>Ann</b><p>{prose(60, 13)}</p></div></div><div>{NOTICE}</div>",
     "teasers as articles": f'<div class="post"><header>{HEADLINE}</header>{"".join(PARAGRAPHS)}</div>'
     f"<div><article><h2>Next</h2><p>{NOTICE}</p></article></div>",
+    "a form around the page": f'<form><div class="sidebar-left">{MENU}<div>{BODY}</div></div><footer>{NOTICE}</form>',
+    "long nameless comments": f"<div>{BODY}</div><div><p>{LONG_COMMENT}</p><p>{LONG_COMMENT}</p></div>",
+    "a comments heading": f"<section>{BODY}</section><section><h2>2 Comments</h2><p>{LONG_COMMENT}</p></section>",
+    "a site title": f"<div><h1>My site</h1></div>{MENU}<div>{BODY}</div><div>{NOTICE}</div>",
+    "the headline apart": f"<main>{HEADLINE}<article>{''.join(PARAGRAPHS)}</article></main>",
+    "an inset": f"<div>{HEADLINE}{PARAGRAPHS[0]}<div>{''.join(PARAGRAPHS[1:3])}</div>{PARAGRAPHS[3]}</div>",
     "a table": f"<table><tr><td>{MENU}<td>{BODY}<td><p>{NOTICE}</p><p>Buy now</p></table><p>{NOTICE}</p>",
     "no containers": f"<p>Welcome</p>{MENU}{BODY}{MENU}<p>All rights reserved</p>",
     "divs as paragraphs": f"{MENU}<div>{''.join(f'<div>{block}</div>' for block in BLOCKS)}</div><div>{NOTICE}</div>",
