@@ -4,7 +4,7 @@ from collections.abc import Callable
 from typing import Any
 
 import pyarrow as pa
-from pyspark.sql import Column
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import DataType
@@ -13,15 +13,23 @@ from linemill.functions.columns import ColumnLike
 from linemill.llm.corpus import text_or_empty
 
 TEXTS_AT_ONCE = 256
+BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+BATCH_BYTES = 2 * 1024**2
 
 
 def for_each_text(function: Callable[[str], Any], result_type: str, text: ColumnLike = "text") -> Column:
     """The column of ``function(text)``, of the SQL type ``result_type``.
 
-    The function sees a null text as empty, and U+FFFD in place of bytes that are not UTF-8. Only a few texts
-    and results are Python objects at any time, however large Spark's batches are. A model that the function holds
-    travels with it, and Spark broadcasts it once per executor.
+    The function sees a null text as empty, and U+FFFD in place of bytes that are not UTF-8. Only a few texts and
+    results are Python objects at any time. A model that the function holds travels with it, and Spark broadcasts it
+    once per executor.
+
+    A batch is copied several times outside the heap, and Spark's default size suits narrow rows. So this lowers
+    the session's ``spark.sql.execution.arrow.maxBytesPerBatch``, unless that has been set.
     """
+    settings = SparkSession.active().conf
+    if settings.get(BATCH_BYTES_SETTING, None) is None:
+        settings.set(BATCH_BYTES_SETTING, BATCH_BYTES)
     spark_type = DataType.fromDDL(result_type)
     arrow_type = to_arrow_type(spark_type)
 
