@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from linemill.functions.columns import ColumnLike, as_column
-from linemill.operators.joins import as_key_table
+from linemill.llm.sieve import sieved_join
 
 SCHEMAS = {
     "documents": "doc_id bigint, text string, lang string, source string, n_chars bigint",
@@ -38,4 +38,4 @@ def document_key(docs: DataFrame) -> Column:
 
 def join_on_key(docs: DataFrame, keyed: DataFrame, how: str = "inner") -> DataFrame:
     """Join documents with a stored, fixed-width table whose column ``key`` holds ``document_key`` values."""
-    return docs.join(as_key_table(keyed), document_key(docs) == keyed["key"], how)
+    return sieved_join(docs, document_key(docs), keyed, "key", how)

@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 
 from linemill.functions.numbers import whole_quotient
 from linemill.llm.corpus import document_key, join_on_key, text_or_empty
+from linemill.llm.sieve import sieved_join
 from linemill.operators.joins import as_key_table
 from linemill.scratch import checkpoint
 
@@ -73,7 +74,8 @@ def _matches(docs: DataFrame, items: DataFrame, min_containment: float, shingle_
     held = _shingles(suspects, document_key(suspects), shingle_words).select("key", "shingle")
     wanted = candidates.join(as_key_table(index.select("item", "shingle", "n_shingles", "n_required")), "item")
     # Looking the shingles up first keeps all the rest of a long suspect out of the shuffle.
-    held = held.join(as_key_table(index.select("shingle")), "shingle", "left_semi").distinct()
+    of_items = index.select(F.col("shingle").alias("value"))
+    held = sieved_join(held, F.col("shingle"), of_items, "value", "left_semi").distinct()
     shared = wanted.join(held, ["key", "shingle"]).groupBy("key", "item", "n_shingles", "n_required")
     return shared.agg(F.count("*").alias("n_shared")).where(F.col("n_shared") >= F.col("n_required"))
 
@@ -110,15 +112,16 @@ def _index_items(items: DataFrame, min_containment: Fraction, shingle_words: int
 
 
 def _search(docs: DataFrame, signatures: DataFrame, shingle_words: int) -> DataFrame:
-    """The candidates ``(key, item)``. Only the hashes that match a signature are shuffled."""
+    """The candidates ``(key, item)``. Hashes that match no signature are set aside before the shuffle."""
     partitions = signatures.groupBy("partition").agg(F.min("n_required"), F.max("shingle")).collect()
     ceilings = [F.when(F.col("n_positions") >= least, F.lit(highest)) for _, least, highest in partitions]
     nothing = F.lit(None).cast("bigint")
     sketches = _shingles(docs, document_key(docs), shingle_words).where(
         F.col("shingle") <= F.greatest(nothing, nothing, *ceilings)
     )
+    values = signatures.select(F.col("shingle").alias("value"), "item", "n_matches")
     return (
-        sketches.join(as_key_table(signatures.select("shingle", "item", "n_matches")), "shingle")
+        sieved_join(sketches, F.col("shingle"), values, "value")
         .groupBy("key", "item", "n_matches")
         .agg(F.count_distinct("shingle").alias("n_found"))
         .where(F.col("n_found") >= F.col("n_matches"))

@@ -8,6 +8,7 @@ import pytest
 
 from linemill.llm import queries
 from linemill.llm.decontamination import drop_contaminated, find_contamination
+from linemill.session import BROADCAST_KEYS
 from tests.comparison import assert_same_rows, plan_of, rows_of
 from tests.llm.texts import LONG_TEXT, ODD_ROWS, documents, edited, no_documents, odd_documents, prose
 
@@ -57,6 +58,13 @@ def test_the_same_when_nothing_can_be_broadcast(spark, planted, without_broadcas
     assert_same_rows(found.collect(), every_pair(texts, items, 80))
 
 
+def test_the_same_when_only_a_filter_of_the_items_can_be_broadcast(spark, planted, as_if_large, configure):
+    configure(BROADCAST_KEYS, 30)
+    texts, items = planted
+    found = find_contamination(documents(spark, texts), spark.createDataFrame(enumerate(items), ITEMS))
+    assert_same_rows(found.collect(), every_pair(texts, items, 80))
+
+
 def test_case_punctuation_and_line_breaks_hide_nothing(spark):
     items = spark.createDataFrame([(7, "Which of these éclairs is the 2nd best?")], ITEMS)
     docs = documents(spark, ["Quiz: WHICH of\nthese **Éclairs** is, the 2nd -- best!", "Which of these is best?"])
