@@ -46,9 +46,8 @@ def test_ordered_sums_equal_a_window(events, monkeypatch, keys, rows_per_range):
     assert rows_of(actual) == rows_of(expected)
 
 
-def test_a_hot_group_spans_many_tasks_in_global_order(events, monkeypatch):
-    monkeypatch.setattr("linemill.session.ROWS_PER_PARTITION", 250)
-    numbered = ordered.number_rows(events.dropna(subset=["key"]), ["key"], ["id"])
+def test_a_hot_group_spans_many_tasks_in_global_order(events):
+    numbered = ordered.number_rows(events.dropna(subset=["key"]), ["key"], ["id"], "position", 250)
     assert largest_share(numbered) < 0.25
     as_stored = numbered.sortWithinPartitions("key", "position").select("key", "id").collect()
     assert as_stored == sorted(as_stored)
