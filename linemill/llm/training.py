@@ -8,10 +8,13 @@ from pyspark.sql import functions as F
 
 from linemill.llm.corpus import text_or_empty
 from linemill.llm.hashing import SparseVector
-from linemill.operators.joins import as_key_table
+from linemill.operators.joins import as_key_table, lookup_join
 from linemill.operators.ranking import top_per_group
 from linemill.scratch import checkpoint
 
+# A label keeps about twice the ids that it needs, and these on top, so that chance never leaves it too few.
+SPARE_IDS = 64
+
 
 def labelled_sample(docs: DataFrame, labels: DataFrame, max_examples: int, per_label: bool = False) -> DataFrame:
     """At most ``max_examples`` rows of ``(position, label, text)``, in all or for each label.
@@ -21,9 +24,11 @@ def labelled_sample(docs: DataFrame, labels: DataFrame, max_examples: int, per_l
     It is drawn from the ids alone; only the chosen texts are moved. Null ids and labels, and labels without a
     document, are passed over. Of several texts with one id, the first in byte order is used.
     """
-    known = labels.select("doc_id", "label").dropna().distinct()
-    if labels is not docs:
-        known = known.join(docs.select("doc_id").distinct(), "doc_id")
+    known = labels.select("doc_id", "label").dropna()
+    if labels is docs:
+        known = _front_runners(known, max_examples).distinct()
+    else:
+        known = known.distinct().join(docs.select("doc_id").distinct(), "doc_id")
     order = [F.xxhash64("doc_id"), "doc_id", "label"]
     chosen = checkpoint(top_per_group(known, ["label"] if per_label else [], order, max_examples))
     texts = docs.select("doc_id", text_or_empty().alias("text")).join(as_key_table(chosen), "doc_id")
@@ -34,3 +39,10 @@ def sparse_vectors(column: pa.StructArray) -> Iterator[SparseVector]:
     """The vectors of an Arrow column of the type ``SPARSE_VECTOR``, without copying them."""
     for indices, values in zip(*column.flatten()):
         yield indices.values.to_numpy(), values.values.to_numpy()
+
+
+def _front_runners(known: DataFrame, max_examples: int) -> DataFrame:
+    """The ids with a hash low enough to make their label's sample. The others need not be shuffled or sorted."""
+    sizes = checkpoint(known.groupBy("label").agg(F.approx_count_distinct("doc_id").alias("n_ids")))
+    expected_rank = (F.xxhash64("doc_id") / 2.0**64 + 0.5) * F.col("n_ids")
+    return lookup_join(known, sizes, ["label"]).where(expected_rank <= 2 * max_examples + SPARE_IDS).drop("n_ids")
