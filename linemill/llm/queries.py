@@ -12,7 +12,7 @@ from linemill.llm.near_duplicates import duplicate_classes
 from linemill.llm.packing import pack_sequences
 from linemill.llm.quality_model import score_quality, train_quality_model
 from linemill.llm.quality_rules import BASE_RULES, apply_rules
-from linemill.llm.secret_scan import FIXED_SHAPES, scan_secrets
+from linemill.llm.secret_scan import FIXED_SHAPES, KINDS, scan_secrets
 from linemill.llm.sharding import ShardTree, write_shards
 from linemill.llm.tokens import Tokenizer
 from linemill.scratch import scratch_path
@@ -95,13 +95,22 @@ def benchmark_leaks(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def secret_spans(spark: SparkSession, tables: str) -> DataFrame:
-    """Where every document has secrets, with counts and a digest of those of a fixed shape. No value is shown."""
+    """Where every document has secrets, with counts and a digest of those of a fixed shape. No value is shown.
+
+    A fixed shape is listed as its whole match, so an assignment begins at its name.
+    """
 
     def of_kinds(*kinds: str) -> Column:
         return F.filter("secrets", lambda span: span["kind"].isin(*kinds))
 
+    def whole_match(span: Column) -> Column:
+        rank = F.array_position(F.lit(list(KINDS)), span["kind"])
+        fields = {"start": span["match_start"], "rank": rank, "end": span["end"], "kind": span["kind"]}
+        return F.struct(*[value.alias(name) for name, value in fields.items()])
+
     def listed(spans: Column | str) -> Column:
-        places = F.transform(spans, lambda span: F.concat_ws(":", span["kind"], span["start"], span["end"]))
+        in_order = F.sort_array(F.transform(spans, whole_match))
+        places = F.transform(in_order, lambda span: F.concat_ws(":", span["kind"], span["start"], span["end"]))
         return F.array_join(places, ",")
 
     return scan_secrets(load_corpus_table(spark, tables, "documents")).select(

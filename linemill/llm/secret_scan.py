@@ -47,17 +47,21 @@ INDIRECTION = re.compile(r"[<\[{]|\$[{(]|%[(s]|\$[A-Za-z_]++\Z|[A-Za-z_.]++[(\[]
 # Every match of the patterns above holds one of these fragments in lower case, or is hexadecimal.
 CUES = ("pass", "pwd", "secret", "token", "credential", "key", "bearer", "akia", "://")
 
-SPANS = "array<struct<kind: string, start: int, end: int, guess_bits: double, pattern: string>>"
+SPANS = "array<struct<kind: string, start: int, end: int, guess_bits: double, pattern: string, match_start: int>>"
 
 
 class Span(NamedTuple):
-    """A secret's place in code points, end exclusive, its cost, and its segments' kinds joined by ``+``."""
+    """A secret's place in code points, end exclusive, its cost, and its segments' kinds joined by ``+``.
+
+    ``match_start`` is where the whole shape begins: at the name for an ``assign``, and at ``start`` for other kinds.
+    """
 
     kind: str
     start: int
     end: int
     guess_bits: float
     pattern: str
+    match_start: int
 
 
 def scan_secrets(docs: DataFrame) -> DataFrame:
@@ -90,19 +94,20 @@ def find_secrets(text: str) -> list[Span]:
     """The leftmost non-overlapping matches of each fixed shape, and the credentials that those do not cover."""
     spans, covered = [], bytearray(len(text))
 
-    def add(kind: str, start: int, end: int, segments: list[Segment]) -> None:
-        spans.append(Span(kind, start, end, guess_bits(segments), "+".join(segment.kind for segment in segments)))
+    def add(kind: str, start: int, end: int, segments: list[Segment], match_start: int) -> None:
+        pattern = "+".join(segment.kind for segment in segments)
+        spans.append(Span(kind, start, end, guess_bits(segments), pattern, match_start))
         covered[start:end] = b"\1" * (end - start)
 
     for kind, (shape, least_length) in FIXED_SHAPES.items():
         for match in shape.finditer(text):
             if len(match[1]) >= least_length:
-                add(kind, *match.span(1), cheapest_segmentation(match[1]))
+                add(kind, *match.span(1), cheapest_segmentation(match[1]), match.start())
     for start, end in _values_in_context(text):
         if 0 in covered[start:end]:
             segments = cheapest_segmentation(text[start:end])
             if _is_credential(text[start:end], segments):
-                add("strong" if guess_bits(segments) >= STRONG_BITS else "weak", start, end, segments)
+                add("strong" if guess_bits(segments) >= STRONG_BITS else "weak", start, end, segments, start)
     return sorted(spans, key=lambda span: (span.start, KINDS.index(span.kind)))
 
 
