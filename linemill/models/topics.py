@@ -1,26 +1,28 @@
 """Topics of text files, by non-negative factorization of their TF-IDF weights.
 
 The weights of files and words are fitted in turn by least squares and clipped at zero (Berry et al., "Algorithms and
-applications for approximate nonnegative matrix factorization", 2007). Both stay in DataFrames, so every pass sees
-every word of every file, at any size. Only a matrix of topics by topics leaves the executors.
+applications for approximate nonnegative matrix factorization", 2007). Every pass sees every word of every file, at any
+size. The words are fitted where they lie, in ``word_blocks``, so a pass shuffles only the weights of files. Only a
+matrix of topics by topics leaves the executors.
 """
 
 import json
-from collections.abc import Callable
 from dataclasses import dataclass
 
 import numpy as np
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from linemill.operators.joins import repeated_join, salted_join
+from linemill.models.word_blocks import MIN_WEIGHT, WordBlocks, blocks_for, word_blocks
+from linemill.operators.joins import PIECES_PER_PARTITION, lookup_join
 from linemill.operators.ranking import top_per_group
-from linemill.scratch import checkpoint
+from linemill.scratch import checkpoint, release, spool, spools_made
+from linemill.session import hot_key_rows
 
-# The least weight, which keeps a topic alive that no file needs for now and gives every file a mix.
-MIN_WEIGHT = 1e-12
 # Added to the diagonal of the topics' correlations, so that two equal topics can still be solved for.
 RIDGE = 0.01
+# The block number of the words that are in too many files for one task. They are fitted by joins instead.
+HOT_BLOCK = -1
 
 
 @dataclass(frozen=True)
@@ -44,54 +46,123 @@ def learn_topics(
     """Learn topics from ``(word, file_name, cnt)`` rows. Each file has a share of every topic, and they add up to 1."""
     if n_topics < 1 or iterations < 1:
         raise ValueError("There must be a topic and an iteration")
-    cells = checkpoint(_tf_idf(checkpoint(counts)))
-    lots = [F.pmod(F.xxhash64("file_name", F.lit(topic), F.lit(seed)), F.lit(1000)) + 1.0 for topic in range(n_topics)]
-    files = checkpoint(cells.select("file_name").distinct().withColumn("weights", F.array(*lots)))
-    with repeated_join(cells, ["file_name"]) as with_files, repeated_join(cells, ["word"]) as with_words:
-        for _ in range(iterations):
-            words = _fit("word", files, with_files, n_topics)
-            files = _fit("file_name", words, with_words, n_topics)
-
-    rated = words.select("word", F.posexplode("weights").alias("topic", "weight"))
-    total = F.aggregate("weights", F.lit(0.0), lambda so_far, weight: so_far + weight)
-    mixes = files.withColumn("total", total).select("*", F.posexplode("weights").alias("topic", "weight"))
+    with spools_made() as made:
+        counts = spool(counts.select("word", "file_name", "cnt"))
+        vocabulary, n_blocks = _vocabulary(counts, n_topics)
+        hot_words = vocabulary.where(F.col("block") == HOT_BLOCK)
+        hot_cells = None if hot_words.isEmpty() else spool(_tf_idf(counts, hot_words))
+        with word_blocks(_tf_idf(counts, vocabulary.where(F.col("block") != HOT_BLOCK)), n_blocks) as blocks:
+            words, files = _factorize(blocks, hot_cells, n_topics, n_words, iterations, seed)
+            rated = vocabulary.join(words, ["block", "slot"]).select(
+                "word", F.posexplode("weights").alias("topic", "weight")
+            )
+            leading = checkpoint(top_per_group(rated, ["topic"], [F.desc("weight"), "word"], n_words))
+            files = checkpoint(files)
+    release(*made)
+
+    mixes = files.withColumn("total", _total("weights")).select("*", F.posexplode("weights").alias("topic", "weight"))
     return Topics(
-        top_per_group(rated, ["topic"], [F.desc("weight"), "word"], n_words).select("topic", "position", "word"),
+        leading.select("topic", "position", "word"),
         mixes.select("file_name", "topic", (F.col("weight") / F.col("total")).alias("share")),
     )
 
 
-def _tf_idf(counts: DataFrame) -> DataFrame:
-    """``(word, file_name, value)``, scaled so that each file has length 1 and a huge one does not set the topics."""
-    n_files = counts.select("file_name").distinct().count()
-    rarity = counts.groupBy("word").agg(F.ln((n_files + 1) / F.count("*")).alias("rarity"))
-    value = (F.log1p("cnt") * F.col("rarity")).alias("value")
-    cells = checkpoint(salted_join(counts, rarity, ["word"]).select("word", "file_name", value))
-    lengths = cells.groupBy("file_name").agg(F.sqrt(F.sum(F.col("value") ** 2)).alias("length"))
-    scaled = (F.col("value") / F.col("length")).alias("value")
-    return salted_join(cells, lengths, ["file_name"]).select("word", "file_name", scaled)
-
+def _vocabulary(counts: DataFrame, n_topics: int) -> tuple[DataFrame, int]:
+    """``(word, rarity, block, slot)`` for every word, and the number of blocks.
 
-def _fit(side: str, other: DataFrame, join_cells: Callable[[DataFrame], DataFrame], n_topics: int) -> DataFrame:
-    """The ``weights`` of every word or file that best explain the cells, given those of the ``other`` side.
+    A hot word has over a quarter of an average block's cells, so there are at most four of them per block.
+    """
+    spark = counts.sparkSession
+    n_files = counts.select("file_name").distinct().count()
+    sizes = counts.groupBy("word").agg(F.count("*").alias("n_cells"), F.count("file_name").alias("n_named"))
+    sizes = spool(sizes.where("word IS NOT NULL AND n_named > 0").drop("n_named"))
+    n_cells = counts.count()
+    n_blocks = blocks_for(spark, n_cells, sizes.count(), n_files, n_topics)
+    is_hot = F.col("n_cells") > max(hot_key_rows(spark), n_cells / (PIECES_PER_PARTITION * n_blocks))
+    block = F.when(is_hot, HOT_BLOCK).otherwise(F.pmod(F.xxhash64("word"), F.lit(n_blocks)).cast("int"))
+    placed = sizes.select("word", F.ln((n_files + 1) / F.col("n_cells")).alias("rarity"), block.alias("block"))
+    slot = F.row_number().over(Window.partitionBy("block").orderBy("word")) - 1
+    return spool(placed.withColumn("slot", slot)), n_blocks
+
+
+def _tf_idf(counts: DataFrame, vocabulary: DataFrame) -> DataFrame:
+    """``(block, slot, file_name, value)`` for the words of ``vocabulary``."""
+    value = F.coalesce(F.log1p("cnt") * F.col("rarity"), F.lit(0.0))
+    cells = lookup_join(counts.where("file_name IS NOT NULL"), vocabulary, ["word"])
+    return cells.select("block", "slot", "file_name", value.alias("value"))
+
+
+def _factorize(
+    blocks: WordBlocks, hot_cells: DataFrame | None, n_topics: int, n_words: int, iterations: int, seed: int
+) -> tuple[DataFrame, DataFrame]:
+    """The ``weights`` of the words that can be among a topic's first ``n_words``, and those of every file."""
+    shapes = spool(_file_shapes(blocks, hot_cells))
+    lots = [F.pmod(F.xxhash64("file_name", F.lit(topic), F.lit(seed)), F.lit(1000)) + 1.0 for topic in range(n_topics)]
+    files = shapes.withColumn("weights", F.array(*lots))
+    for _ in range(iterations):
+        solver = _solver(_products(files, n_topics), n_topics)
+        scaled = files.withColumn("weights", _times("weights", "scale"))
+        parts = blocks.partial_sums(scaled, solver)
+        if hot_cells is not None:
+            hot_sums = hot_cells.join(scaled, "file_name").groupBy("block", "slot").agg(_sums("value", n_topics))
+            hot_words = spool(hot_sums.select("block", "slot", _solved(solver)))
+            by_file = lookup_join(hot_cells, hot_words, ["slot"]).groupBy("file_name").agg(_sums("value", n_topics))
+            for part in (by_file, _products(hot_words, n_topics)):
+                parts = parts.unionByName(part, allowMissingColumns=True)
+        added = F.array(*[F.sum(F.col("sums")[topic]) for topic in range(n_topics)])
+        totals = spool(parts.groupBy("file_name", "topic").agg(added.alias("sums")))
+        file_sums = totals.join(shapes, "file_name").withColumn("sums", _times("sums", "scale"))
+        files = spool(file_sums.select(*shapes.columns, _solved(_solver(totals.where("topic IS NOT NULL"), n_topics))))
+        release(totals)
+
+    words = blocks.leading_words(scaled, solver, n_words)
+    return words if hot_cells is None else words.unionByName(hot_words), files.select("file_name", "weights")
+
+
+def _file_shapes(blocks: WordBlocks, hot_cells: DataFrame | None) -> DataFrame:
+    """Each file's ``blocks``, and the ``scale`` that gives it length 1, so that a huge one does not set the topics."""
+    squares = _total(F.transform("values", lambda value: value * value))
+    parts = blocks.rows.select("file_name", "block", squares.alias("squares"))
+    if hot_cells is not None:
+        hot_parts = hot_cells.select("file_name", (F.col("value") ** 2).alias("squares"))
+        parts = parts.unionByName(hot_parts, allowMissingColumns=True)
+    scale = F.when(F.sum("squares") > 0, 1 / F.sqrt(F.sum("squares"))).otherwise(0.0)
+    return parts.groupBy("file_name").agg(F.collect_list("block").alias("blocks"), scale.alias("scale"))
+
+
+def _products(side: DataFrame, n_topics: int) -> DataFrame:
+    """``(topic, sums)``: the dot products of all topics, over the ``weights`` of words or of files."""
+    by_topic = side.select("weights", F.posexplode("weights").alias("topic", "weight")).groupBy("topic")
+    return by_topic.agg(_sums("weight", n_topics))
+
+
+def _solver(products: DataFrame, n_topics: int) -> np.ndarray:
+    """The matrix that turns ``sums`` into the weights that best explain the cells, given the other side's products.
 
     Each topic of the other side counts as scaled to length 1, which keeps the topics comparable.
     """
+    matrix = np.eye(n_topics)
+    for topic, row in products.select("topic", "sums").collect():
+        matrix[topic] = row
+    lengths = np.sqrt(matrix.diagonal())
+    return np.linalg.inv(matrix / np.outer(lengths, lengths) + RIDGE * np.eye(n_topics)) / lengths
 
-    def sums(factor: str) -> Column:
-        return F.array(*[F.sum(F.col(factor) * F.col("weights")[topic]) for topic in range(n_topics)])
-
-    products = np.eye(n_topics)
-    by_topic = other.select("weights", F.posexplode("weights").alias("topic", "weight")).groupBy("topic")
-    for topic, row in by_topic.agg(sums("weight")).collect():
-        products[topic] = row
-    lengths = np.sqrt(products.diagonal())
-    solver = np.linalg.inv(products / np.outer(lengths, lengths) + RIDGE * np.eye(n_topics)) / lengths
 
+def _solved(solver: np.ndarray) -> Column:
     def weight(row: Column) -> Column:
-        terms = F.zip_with(row, "sums", lambda factor, total: factor * total)
-        return F.greatest(F.aggregate(terms, F.lit(0.0), lambda so_far, term: so_far + term), F.lit(MIN_WEIGHT))
+        return F.greatest(_total(F.zip_with(row, "sums", lambda factor, total: factor * total)), F.lit(MIN_WEIGHT))
 
     rows = F.from_json(F.lit(json.dumps(solver.tolist())), "array<array<double>>")
-    totals = join_cells(other).groupBy(side).agg(sums("value").alias("sums"))
-    return checkpoint(totals.select(side, F.transform(rows, weight).alias("weights")))
+    return F.transform(rows, weight).alias("weights")
+
+
+def _sums(factor: str, n_topics: int) -> Column:
+    return F.array(*[F.sum(F.col(factor) * F.col("weights")[topic]) for topic in range(n_topics)]).alias("sums")
+
+
+def _times(numbers: str, factor: str) -> Column:
+    return F.transform(numbers, lambda number: number * F.col(factor))
+
+
+def _total(numbers: Column | str) -> Column:
+    return F.aggregate(numbers, F.lit(0.0), lambda so_far, number: so_far + number)

@@ -191,6 +191,22 @@ def test_planted_topics_are_recovered(spark):
     assert Counter(rows_of(leading)) == dict.fromkeys(themes_of_words, 12)
 
 
+def test_a_further_pass_over_topics_stores_less_than_a_byte_per_word(spark):
+    n_words = 100_000
+    counts = spark.range(n_words).selectExpr("string(id) AS word", "string(id % 20) AS file_name", "1 + id % 7 AS cnt")
+
+    def bytes_written() -> int:
+        file_systems = spark._jvm.org.apache.hadoop.fs.FileSystem.getAllStatistics()
+        return sum(statistics.getBytesWritten() for statistics in file_systems)
+
+    def stored(iterations: int) -> int:
+        before = bytes_written()
+        assert learn_topics(counts, n_topics=3, iterations=iterations).mixes.count() == 60
+        return bytes_written() - before
+
+    assert stored(2) - stored(1) < n_words
+
+
 def test_every_file_with_a_word_has_a_whole_mix(spark, awkward_tables):
     totals = dict(index.file_topics(spark, awkward_tables).groupBy("file_name").sum("share").collect())
     names = fetch(f"SELECT DISTINCT file_name FROM ({index.TERM_COUNTS_SQL})", awkward_tables)
