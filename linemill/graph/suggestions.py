Shuffle most paths of friend_suggestions only once

Symptom: friend_suggestions wrote and read 166 MB of shuffle for 50,000 friend lists (1.4 MB).
Evidence: Everyone's longest list was spared, however short, so all candidate pairs crossed five shuffles to be summed, given a circle, looked up, cleared of known friends and ranked: 105 of the 166 MB.
Fix: Spare a list only where that moves fewer rows or a person has too many paths for one task; other people's paths and own links meet in one shuffle by person, and circle members carry their circle and links along, which leaves them three shuffles. friend_link_model shares this code.
Effect: at 1 GB of input CPU 705 -> 555 s, shuffle 2.17 -> 0.76 GB, spill 0.00 -> 0.00 GB, read 0.01 -> 0.01 GB, longest task 3 -> 4 s, peak JVM execution memory of a task 176 -> 104 MB; at 6 GB of input CPU 1926 -> 1113 s, shuffle 13.54 -> 4.73 GB, spill 0.00 -> 0.00 GB, read 0.09 -> 0.09 GB, longest task 7 -> 7 s, peak JVM execution memory of a task 386 -> 168 MB; with hot keys, at 1 GB of input CPU 716 -> 534 s, shuffle 2.17 -> 0.76 GB, spill 0.00 -> 0.00 GB, read 0.01 -> 0.01 GB, longest task 3 -> 4 s, peak JVM execution memory of a task 176 -> 104 MB.

@@ -3,8 +3,10 @@
 Writing out every path from a person through a friend is quadratic in that friend's popularity. So some friends of
 each person are *spared*: the one with the longest list, and any hubs. People who spare the same friends form a
 *circle*, and those lists are merged once per circle. Candidates from the other friends are looked up in the merged
-list, and of the rest only the first few can be anyone's best. Which friends are spared changes the work, never a
-result.
+list, and of the rest only the first few can be anyone's best.
+
+The lookup takes shuffles of its own, so people who would gain little spare nobody and are in no circle. All their
+paths are shuffled once, by person. Which friends are spared changes the work, never a result.
 """
 
 from collections.abc import Sequence
@@ -16,30 +18,37 @@ from pyspark.sql import functions as F
 from linemill.functions.columns import ColumnLike
 from linemill.functions.numbers import whole_quotient
 from linemill.graph.links import degrees
-from linemill.operators.joins import grid_join, lookup_join, salted_join
+from linemill.operators.joins import fits_broadcast, grid_join, lookup_join, salted_join
 from linemill.operators.ordered import descending, number_rows
 from linemill.operators.ranking import join_leading, top_per_group
 from linemill.scratch import checkpoint
-from linemill.session import hot_key_rows
+from linemill.session import hot_key_rows, partitions_for, shuffle_partitions
 
 PAIR = ["person", "candidate"]
 EVIDENCE = ["n_via", "closeness"]
 # Closeness is counted in parts of this many, since whole numbers add up the same in any order.
 FULL_CLOSENESS = 10**9
+# A pair is shuffled to be summed, to be looked up and to be ranked. Outside a circle, one shuffle does it all.
+SHUFFLES_IN_CIRCLE = 3
 
 
 def suggest_friends(links: DataFrame, k: int = 5) -> DataFrame:
     """For each person, the ``k`` people they do not list whom most of their friends (``n_via``) do."""
-    paths = TwoSteps.of(links)
-    pairs = paths.contenders(paths.reach, [descending("n_via"), "candidate"], k)
+    paths = TwoSteps.of(links, k, measures=["n_via"])
+    pairs = paths.contenders(paths.reach, [descending("n_via"), "candidate"], k, also=paths.linked)
     best = top_per_group(not_yet_linked(pairs, links), ["person"], [F.desc("n_via"), "candidate"], k)
     return best.select("person", "position", "candidate", "n_via")
 
 
 def not_yet_linked(pairs: DataFrame, links: DataFrame) -> DataFrame:
-    """The pairs whose ``candidate`` is neither the ``person`` nor on the person's list."""
-    known = links.select("person", F.col("friend").alias("candidate"))
-    return pairs.where(F.col("person") != F.col("candidate")).join(known, PAIR, "left_anti")
+    """The pairs whose ``candidate`` is neither the ``person`` nor on the person's list.
+
+    If ``links`` are already marked among the pairs as ``is_linked``, this takes no shuffle.
+    """
+    pairs = pairs.where(F.col("person") != F.col("candidate"))
+    if "is_linked" in pairs.columns:
+        return pairs.where(~F.col("is_linked").eqNullSafe(True))
+    return pairs.join(links.select("person", F.col("friend").alias("candidate")), PAIR, "left_anti")
 
 
 @dataclass(frozen=True)
@@ -48,56 +57,61 @@ class TwoSteps:
 
     The ``EVIDENCE`` for a pair is ``n_via``, the number of such friends, and ``closeness``, the sum of one over the
     lengths of their lists. ``expanded`` has a row per path through a friend who is not spared. ``members`` is
-    ``(person, circle, size)``, and ``reach`` the evidence for each ``(circle, candidate)``.
+    ``(person, circle, size, n_paths)``, and ``reach`` the evidence for each ``(circle, candidate)``. ``linked`` has
+    the links themselves as pairs, marked ``is_linked``. The ``circle`` of someone who spares nobody is null.
     """
 
     expanded: DataFrame
     members: DataFrame
     reach: DataFrame
+    linked: DataFrame
+    measures: Sequence[str]
 
     @classmethod
-    def of(cls, links: DataFrame) -> "TwoSteps":
+    def of(cls, links: DataFrame, k: int = 5, measures: Sequence[str] = tuple(EVIDENCE)) -> "TwoSteps":
         """A hub is someone through whom more paths lead than the graph has links.
 
         There are fewer hubs than twice the square root of the number of links, which bounds the arrays.
+        ``k``, the number of candidates wanted for each person, only helps to decide who joins a circle.
+        ``measures`` is the part of the ``EVIDENCE`` that is summed.
         """
         many_paths = max(links.count(), hot_key_rows(links.sparkSession))
         is_hub = F.col("n_friends").cast("double") * F.col("n_listed_by") > many_paths
         lists = degrees(links).where(F.col("n_friends") > 0)
         lists = checkpoint(lists.select(F.col("person").alias("via"), "n_friends", is_hub.alias("is_hub")))
         first = checkpoint(lookup_join(links.select("person", F.col("friend").alias("via")), lists, ["via"], "left"))
-        onward = lookup_join(links.select(F.col("person").alias("via"), "friend"), lists, ["via"]).select(
-            "via",
-            F.col("friend").alias("candidate"),
-            F.lit(1).cast("bigint").alias("n_via"),
-            whole_quotient(F.lit(FULL_CLOSENESS), F.col("n_friends")).alias("closeness"),
-        )
-        onward = checkpoint(onward)
-
-        longest = F.max(F.struct("n_friends", "via"))["via"]
-        spared = F.array_union(F.collect_list(F.when(F.col("is_hub"), F.col("via"))), F.array(longest))
-        members = first.groupBy("person").agg(F.sort_array(spared).alias("spared"), F.count("*").alias("size"))
-        members = checkpoint(members.withColumn("circle", F.unhex(F.md5(F.to_json("spared")))))
-        spared_links = members.select("person", "circle", F.explode("spared").alias("via"))
-        others = checkpoint(first.select("person", "via").join(spared_links, ["person", "via"], "left_anti"))
-        merged = grid_join(checkpoint(spared_links.drop("person").distinct()), onward, ["via"])
+        members = checkpoint(_number_circles(checkpoint(_choose_spared(first, k))))
+        circles = members.where(_in_circle()).select("person", "circle", "spared")
+        is_spared = _in_circle() & F.array_contains("spared", F.col("via"))
+        steps = lookup_join(first, circles, ["person"], "left")
+        steps = checkpoint(steps.select("person", "circle", "via", "n_friends", is_spared.alias("is_spared")))
+
+        spared = checkpoint(steps.where("is_spared").select("circle", "via", "n_friends").distinct())
         return cls(
-            grid_join(others, onward, ["via"]).drop("via"),
+            _paths(steps.where("not is_spared").drop("is_spared"), links),
             members.drop("spared"),
-            checkpoint(merged.groupBy("circle", "candidate").agg(*_sums())),
+            checkpoint(_paths(spared, links).groupBy("circle", "candidate").agg(*_sums(measures))),
+            steps.select("person", "circle", F.col("via").alias("candidate"), F.lit(True).alias("is_linked")),
+            measures,
         )
 
     def evidence(self, also: DataFrame) -> DataFrame:
         """The whole evidence for the expanded pairs and for those of ``also``, whose further columns are kept.
 
-        The struct ``spared`` is the part of it that comes through spared friends.
+        The struct ``spared`` is the part of it that comes through spared friends. All pairs of someone outside a
+        circle lie in one partition, so a top-k cuts them down before it shuffles.
         """
-        marks = [F.max(name).alias(name) for name in also.columns if name not in PAIR]
-        pairs = self.expanded.unionByName(also, allowMissingColumns=True).groupBy(*PAIR).agg(*_sums(), *marks)
-        pairs = checkpoint(lookup_join(checkpoint(pairs), self.members.drop("size"), ["person"], "left"))
-        reach = self.reach.select("circle", "candidate", F.struct(*EVIDENCE).alias("spared"))
-        totals = {name: F.col(name) + F.coalesce(f"spared.{name}", F.lit(0)) for name in EVIDENCE}
-        return salted_join(pairs, reach, ["circle", "candidate"], "left").withColumns(totals).drop("circle")
+        marks = [F.max(name).alias(name) for name in also.columns if name not in [*PAIR, "circle"]]
+        summed = [*_sums(self.measures), *marks]
+        paths = self.expanded.unionByName(self._with_circle(also), allowMissingColumns=True)
+        by_person = paths.where(~_in_circle()).repartition(self._width(), "person")
+        outside = by_person.groupBy(*PAIR).agg(*summed)
+
+        inside = checkpoint(paths.where(_in_circle()).groupBy(*PAIR, "circle").agg(*summed))
+        reach = self.reach.select("circle", "candidate", F.struct(*self.measures).alias("spared"))
+        totals = {name: F.col(name) + F.coalesce(f"spared.{name}", F.lit(0)) for name in self.measures}
+        inside = salted_join(inside, reach, ["circle", "candidate"], "left").withColumns(totals).drop("circle")
+        return inside.unionByName(outside, allowMissingColumns=True)
 
     def contenders(
         self, rated: DataFrame, order: Sequence[ColumnLike], k: int, also: DataFrame | None = None
@@ -108,10 +122,65 @@ class TwoSteps:
         """
         ranking = checkpoint(number_rows(rated, ["circle"], order).select("circle", "candidate", "position"))
         # Of the entries ahead of a candidate, only the person and their own friends can be ruled out later.
-        depths = self.members.withColumn("depth", F.col("size") + 1 + k)
-        leading = join_leading(depths, ranking, ["circle"], "depth").select(*PAIR)
-        return self.evidence(leading if also is None else leading.unionByName(also, allowMissingColumns=True))
+        depths = self.members.where(_in_circle()).withColumn("depth", F.col("size") + 1 + k)
+        leading = join_leading(depths, ranking, ["circle"], "depth").select(*PAIR, "circle")
+        if also is None:
+            return self.evidence(leading)
+        return self.evidence(leading.unionByName(self._with_circle(also), allowMissingColumns=True))
 
+    def _with_circle(self, pairs: DataFrame) -> DataFrame:
+        if "circle" in pairs.columns:
+            return pairs
+        circles = self.members.where(_in_circle()).select("person", "circle")
+        return checkpoint(lookup_join(pairs, circles, ["person"], "left"))
 
-def _sums() -> list[Column]:
-    return [F.coalesce(F.sum(name), F.lit(0)).alias(name) for name in EVIDENCE]
+    def _width(self) -> int:
+        """Partitions for the paths outside circles: twice the usual, since one task both sums and ranks them."""
+        spark = self.members.sparkSession
+        n_rows = self.members.where(~_in_circle()).agg(F.sum(F.col("n_paths") + F.col("size"))).first()[0]
+        return 2 * max(partitions_for(spark, n_rows or 0), shuffle_partitions(spark))
+
+
+def _choose_spared(first: DataFrame, k: int) -> DataFrame:
+    """``(person, spared, size, n_paths)``, where ``spared`` is null unless sparing friends moves fewer rows.
+
+    Someone with too many paths for one task always joins a circle, whose pairs are spread by candidate.
+    """
+    longest = F.max(F.struct("n_friends", "via", "is_hub"))
+    spared = F.array_union(F.collect_list(F.when(F.col("is_hub"), F.col("via"))), F.array(longest["via"]))
+    past_hubs = F.sum(F.when(~F.col("is_hub"), F.col("n_friends")).otherwise(0))
+    members = first.groupBy("person").agg(
+        F.sort_array(spared).alias("spared"),
+        F.count("*").alias("size"),
+        F.coalesce(F.sum("n_friends"), F.lit(0)).alias("n_paths"),
+        (past_hubs - F.when(~longest["is_hub"], longest["n_friends"]).otherwise(0)).alias("n_unspared"),
+    )
+    size, n_paths = F.col("size"), F.col("n_paths")
+    pays = n_paths > SHUFFLES_IN_CIRCLE * (F.col("n_unspared") + size + 1 + k)
+    is_hot = n_paths + size > hot_key_rows(first.sparkSession)
+    return members.withColumn("spared", F.when(pays | is_hot, F.col("spared"))).drop("n_unspared")
+
+
+def _number_circles(members: DataFrame) -> DataFrame:
+    """Add a ``circle`` for each set of ``spared`` friends. It is a number, since every path of a member carries it."""
+    circles = members.select("spared").dropna().distinct().withColumn("circle", F.monotonically_increasing_id())
+    return lookup_join(members, checkpoint(circles), ["spared"], "left")
+
+
+def _paths(steps: DataFrame, links: DataFrame) -> DataFrame:
+    """Go on from each step to every ``candidate`` whom its ``via`` lists, with the evidence of that one path."""
+    onward = links.select(F.col("person").alias("via"), F.col("friend").alias("candidate"))
+    # Spared lists are usually few, and then the other lists need not be shuffled.
+    if fits_broadcast(wanted := steps.select("via")):
+        onward = onward.join(F.broadcast(wanted), "via", "left_semi")
+    closeness = whole_quotient(F.lit(FULL_CLOSENESS), F.col("n_friends"))
+    paths = grid_join(steps, onward, ["via"]).withColumns({"n_via": F.lit(1).cast("bigint"), "closeness": closeness})
+    return paths.drop("via", "n_friends")
+
+
+def _in_circle() -> Column:
+    return F.col("circle").isNotNull()
+
+
+def _sums(measures: Sequence[str]) -> list[Column]:
+    return [F.coalesce(F.sum(name), F.lit(0)).alias(name) for name in measures]

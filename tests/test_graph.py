@@ -8,11 +8,13 @@ import pytest
 
 from linemill.graph.components import connected_components
 from linemill.graph.hops import hops_to
+from linemill.graph.links import parse_links
 from linemill.graph.overlap import similar_lists
 from linemill.graph.suggestions import TwoSteps, suggest_friends
 from linemill.graph.triangles import count_triangles
 from linemill.session import HOT_KEY_ROWS
-from tests.comparison import assert_same_rows, rows_of
+from tests.comparison import assert_same_rows, largest_share, rows_of
+from tests.shuffles import rows_shuffled
 
 
 def as_links(spark, pairs):
@@ -39,6 +41,15 @@ def lists_of(pairs):
     return lists
 
 
+def suggestions_for(pairs, k=5):
+    lists, expected = lists_of(pairs), []
+    for person, friends in list(lists.items()):
+        via = Counter(other for friend in friends for other in lists[friend] - friends - {person})
+        best = sorted(via, key=lambda other: (-via[other], other))[:k]
+        expected += [(person, position, other, via[other]) for position, other in enumerate(best, start=1)]
+    return sorted(expected)
+
+
 @pytest.mark.parametrize("hot_key_rows", [10, 50_000])
 def test_components_of_a_long_chain_a_star_and_a_pair(spark, configure, hot_key_rows):
     configure(HOT_KEY_ROWS, hot_key_rows)
@@ -88,6 +99,38 @@ def test_many_middling_stars_are_not_expanded_either(spark):
     assert paths.expanded.count() + paths.reach.count() < 2 * 96_000
 
 
+def test_paths_through_short_lists_are_shuffled_once(spark, configure):
+    configure("spark.sql.autoBroadcastJoinThreshold", -1)
+    pairs = random_pairs(4, 1000, 20_000)
+    links, lists, found = as_links(spark, pairs), lists_of(pairs), []
+    n_shuffled = rows_shuffled(spark, lambda: found.extend(rows_of(suggest_friends(links))))
+    assert found == suggestions_for(pairs)
+    assert n_shuffled < 2 * sum(len(lists[friend]) for _, friend in pairs)
+
+
+def test_suggestions_are_exact_inside_and_outside_circles(spark):
+    pairs = random_pairs(5, 200, 400) | {("long", f"r{number}") for number in range(150)}
+    pairs |= {(f"r{number}", "long") for number in range(0, 200, 4)} | {("r0", "no list"), ("stuck", "no list")}
+    links = as_links(spark, pairs)
+    assert 0 < TwoSteps.of(links).members.where("circle IS NOT NULL").count() <= 50
+    assert rows_of(suggest_friends(links, k=3)) == suggestions_for(pairs, k=3)
+
+
+def test_the_pairs_of_someone_who_lists_everyone_are_spread(spark, configure):
+    configure(HOT_KEY_ROWS, 500)
+    configure("spark.sql.adaptive.coalescePartitions.enabled", False)
+    pairs = {pair for number in range(1000) for pair in [("keen", f"f{number}"), (f"f{number}", f"c{number}")]}
+    paths = TwoSteps.of(as_links(spark, pairs))
+    assert largest_share(paths.evidence(paths.linked).where("person = 'keen'")) < 0.25
+
+
+def test_odd_and_repeated_lines_add_no_suggestions(spark):
+    # The broken lines are made up for the test.
+    lines = [None, "", "a", ":b", "a:", "a:b,b, c ,a,", "a:b", "b:d,a,c", "b:d,a,c", "c:d,D", "e:nobody"]
+    links = parse_links(spark.createDataFrame([(line,) for line in lines], "line string"))
+    assert rows_of(suggest_friends(links)) == [("a", 1, "d", 2), ("a", 2, "D", 1), ("b", 1, "D", 1)]
+
+
 def test_triangles_of_a_wheel(spark):
     rim = chain("w", 50) | {("w0049", "w0000")}
     wheel = as_links(spark, rim | {("hub", person) for person, _ in rim})
