@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from linemill.functions.columns import ColumnLike, as_column
 from linemill.plans.index import INDEX_SCHEMA, TERM_COUNTS_SCHEMA, build_index, term_counts
 from linemill.sources.folders import is_complete, new_folder, require_complete
 from linemill.sources.sinks import write_sorted
@@ -13,9 +14,13 @@ from linemill.sources.tsv import read_output
 TERM_SEPARATOR = "--"
 
 
-def count_terms(spark: SparkSession, source: str) -> DataFrame:
-    """``(word, file_name, cnt)`` for a folder of text files, each named by its path below the folder."""
-    return term_counts(read_lines(spark, source).withColumnRenamed("file_path", "file_name"))
+def count_terms(spark: SparkSession, source: str, file_name: ColumnLike = "file_path") -> DataFrame:
+    """``(word, file_name, cnt)`` for a folder of text files, each named by its path below the folder.
+
+    ``file_name`` may derive another name from ``file_path``. Files that get the same name, such as the parts of a
+    long text, are counted as one, with no further shuffle.
+    """
+    return term_counts(read_lines(spark, source).withColumn("file_name", as_column(file_name)))
 
 
 def write_term_counts(counts: DataFrame, output: str) -> None:

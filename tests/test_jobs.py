@@ -8,13 +8,14 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
+from linemill.functions.paths import base_name
 from linemill.jobs import datasets, file_tables, index, totals, traffic
 from linemill.plans.index import TERM_COUNTS_SCHEMA, posting_lists
 from linemill.plans.traffic import SUMMARY_SCHEMA
 from linemill.sources.tables import SCHEMAS
 from linemill.sources.versions import Versions
 from tests.awkward import traffic_line
-from tests.comparison import in_order, rows_of
+from tests.comparison import in_order, plan_of, rows_of
 from tests.files import output_text, part_files, read_tree, write_tree
 
 NOON = datetime(2025, 3, 1, 12)
@@ -93,6 +94,13 @@ def test_files_of_the_same_name_in_two_folders_stay_apart(spark, tmp_path):
     assert rows_of(counts) == [("a", "2024/part-0", 1), ("a", "2025/part-0", 1), ("b", "2024/part-0", 1)]
 
 
+def test_the_parts_of_a_file_are_counted_together_in_one_shuffle(spark, tmp_path):
+    parts = {"0/long": "a b\na b\n\n  \n", "1/long": " a  A", "0/short": "a", "0/empty": ""}
+    counts = index.count_terms(spark, write_tree(tmp_path, parts), file_name=base_name("file_path"))
+    assert plan_of(counts).count("- Exchange ") == 1
+    assert rows_of(counts) == [("A", "long", 1), ("a", "long", 3), ("a", "short", 1), ("b", "long", 2)]
+
+
 def test_a_compaction_that_the_listing_misjudged_is_done_again(spark, tmp_path):
     source = write_tree(tmp_path / "in", {"_logs/huge": "x" * 7000, "data": "line\n" * 300})
     datasets.compact_text(spark, source, str(tmp_path / "out"), target_bytes=1000)
