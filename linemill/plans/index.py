@@ -11,12 +11,15 @@ from linemill.operators.ordered import collect_in_chunks, descending, join_chunk
 from linemill.operators.ranking import top_per_group
 from linemill.plans.words import explode_words
 from linemill.scratch import checkpoint
+from linemill.session import broadcast_keys
 
 TERM_COUNTS_SCHEMA = "word string, file_name string, cnt bigint"
 INDEX_SCHEMA = "word string, chunk_no bigint, postings array<struct<file_name: string, cnt: bigint>>, is_whole boolean"
 
 # Scores that differ only by floating-point noise count as tied.
 SCORE_DECIMALS = 6
+# Longer words are never broadcast, so that a bound on the rows of a broadcast is one on its bytes too.
+MAX_BROADCAST_WORD_BYTES = 32
 
 
 def term_counts(lines: DataFrame, file_column: str = "file_name", text: ColumnLike = "line") -> DataFrame:
@@ -77,9 +80,23 @@ def file_keywords(counts: DataFrame, k: int = 10) -> DataFrame:
     """Each file's ``k`` words with the highest TF-IDF ``score``, ``cnt * ln(all files / n_files)``."""
     counts = checkpoint(counts)
     all_files = counts.agg(F.count_distinct("file_name")).scalar()
-    spread = counts.groupBy("word").agg(F.count("*").alias("n_files"))
-    scored = salted_join(counts, spread, ["word"]).withColumn(
-        "score", F.col("cnt") * F.ln(all_files / F.col("n_files"))
-    )
-    best = top_per_group(scored, ["file_name"], [F.round("score", SCORE_DECIMALS).desc(), "word"], k)
-    return best.select("file_name", "position", "word", "cnt", "n_files", "score")
+    score = F.col("cnt") * F.ln(all_files / F.col("n_files"))
+    best = top_per_group(_with_n_files(counts), ["file_name"], [F.round(score, SCORE_DECIMALS).desc(), "word"], k)
+    return best.select("file_name", "position", "word", "cnt", "n_files", score.alias("score"))
+
+
+def _with_n_files(counts: DataFrame) -> DataFrame:
+    """Add ``n_files``, the number of files that hold the word, shuffling only the rows of rare words.
+
+    A few common words make up most rows, and are looked up in a broadcast. Each has more than one in
+    ``spark.linemill.broadcastKeys`` of the rows, so there are fewer than that many, however large the vocabulary.
+    """
+    # Most words are in a single file, and need no entry.
+    spread = checkpoint(counts.groupBy("word").agg(F.count("*").alias("n_files")).where(F.col("n_files") > 1))
+    n_rows = spread.agg(F.sum("n_files")).first()[0] or 0
+    is_short = F.octet_length("word") <= MAX_BROADCAST_WORD_BYTES
+    is_common = is_short & (F.col("n_files") * broadcast_keys(counts.sparkSession) > n_rows)
+    common = F.broadcast(spread.where(is_common))
+    rare = counts.dropna(subset="word").join(common, "word", "left_anti")
+    rare = salted_join(rare, spread.where(~is_common), ["word"], "left").fillna(1, ["n_files"])
+    return counts.join(common, "word").unionByName(rare)
